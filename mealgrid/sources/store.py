@@ -1,0 +1,135 @@
+"""Parquet tables that an incremental job changes a batch at a time.
+
+Every batch adds one folder, ``NUMBER_LABEL/TABLE/``, with just the rows that it adds or replaces.
+The folder appears in one rename, so a batch changes all of its tables or none, and its label tells
+a resumed run that it is done. Nothing is overwritten or deleted. One run may write at a time.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from mealgrid.operators.ranking import first_per_group
+from mealgrid.sources import files
+from mealgrid.sources.scratch import write_and_measure
+
+_SNAPSHOT = "snapshot"
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """A table's name and columns.
+
+    Without a ``key`` its rows only accumulate. With one, a key's current row is the highest by
+    ``version``, by default the one written last. Files are sorted by ``sorted_by``, so that a
+    filter on that column skips the row groups of other dates.
+    """
+
+    name: str
+    schema: str
+    key: Sequence[str] = ()
+    version: Sequence[str] = ("batch_number",)
+    sorted_by: str | None = None
+
+    @property
+    def stored_schema(self) -> StructType:
+        """The columns in the files: the table's own, and the number of the batch that wrote the row."""
+        return StructType.fromDDL(f"{self.schema}, batch_number int")
+
+
+class Batch:
+    """The folder of a batch that is still being written."""
+
+    def __init__(self, folder: str, number: int):
+        self._folder = folder
+        self.number = number
+        self.measured: dict = {}
+
+    def write(self, table: StoredTable, rows: DataFrame, **measures: str) -> DataFrame:
+        """Write the batch's rows of a table and return a reader of them; SQL ``measures`` go to ``measured``."""
+        rows = rows.withColumn("batch_number", F.lit(self.number)).to(table.stored_schema)
+        written, measured = write_and_measure(_laid_out(table, rows), f"{self._folder}/{table.name}", **measures)
+        self.measured.update(measured)
+        return written.drop("batch_number")
+
+
+class Store:
+    """The batches in one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def _batches(self) -> list[str]:
+        return [name for name in files.children(self.spark, self.folder) if name[0].isdigit()]
+
+    def labels(self) -> dict[str, int]:
+        """The labels of the stored batches, with their numbers."""
+        names = (name.split("_", 1) for name in self._batches())
+        return {label: int(number) for number, label in names if label != _SNAPSHOT}
+
+    @contextmanager
+    def new_batch(self, label: str) -> Iterator[Batch]:
+        """Write a batch, which becomes visible when the block ends without an error."""
+        if not label.replace("-", "").isalnum() or label == _SNAPSHOT:
+            raise ValueError(f"{label!r} cannot label a batch; use letters, digits and hyphens")
+        number = len(self._batches())
+        with files.appearing_at_once(self.spark, self.folder, f"{number:08d}_{label}") as draft:
+            yield Batch(draft, number)
+
+    def _parts(self, table: StoredTable) -> tuple[list[str], list[str]]:
+        """The table's folders: those that a snapshot has replaced, and those to be read."""
+        parts = files.matching(self.spark, self.folder, f"[0-9]*/{table.name}")
+        snapshots = [index for index, part in enumerate(parts) if part.endswith(f"_{_SNAPSHOT}/{table.name}")]
+        start = max(snapshots, default=0)
+        return parts[:start], parts[start:]
+
+    def read(self, table: StoredTable, where: Column | None = None, like: DataFrame | None = None) -> DataFrame:
+        """The table's current rows, with the ``batch_number`` that wrote each.
+
+        ``like`` keeps the rows that equal one of its rows in all of its columns, nulls included.
+        Both it and ``where`` apply before versions are compared, so neither may accept an old
+        version of a row while rejecting the current one.
+        """
+        _, parts = self._parts(table)
+        if not parts:
+            # The limit shows the optimizer that there are no rows, so it drops the joins with them.
+            return self.spark.createDataFrame([], table.stored_schema).limit(0)
+        rows = self.spark.read.schema(table.stored_schema).parquet(*parts)
+        if where is not None:
+            rows = rows.where(where)
+        if like is not None:
+            rows = _join_on_all(rows, like, "left_semi")
+        if table.key and len(parts) > 1:
+            rows = first_per_group(rows, table.key, [F.desc_nulls_last(column) for column in table.version])
+        return rows
+
+    def unseen(self, table: StoredTable, rows: DataFrame, where: Column) -> DataFrame:
+        """Those of ``rows`` that the part of the table within ``where`` does not hold yet."""
+        # Narrowing the table to the repeats first lets a small batch be broadcast to it.
+        return _join_on_all(rows, self.read(table, where, like=rows).select(*rows.columns), "left_anti")
+
+    def compact(self, tables: Sequence[StoredTable], most_parts: int) -> None:
+        """Write the current rows of each keyed table that has over ``most_parts`` folders into a single one."""
+        due = [table for table in tables if table.key and len(self._parts(table)[1]) > most_parts]
+        if due:
+            with files.appearing_at_once(self.spark, self.folder, f"{len(self._batches()):08d}_{_SNAPSHOT}") as draft:
+                for table in due:
+                    _laid_out(table, self.read(table)).write.parquet(f"{draft}/{table.name}")
+
+    def superseded(self, table: StoredTable) -> list[str]:
+        """The table's folders that are no longer read, which a retention policy may remove."""
+        return self._parts(table)[0]
+
+
+def _laid_out(table: StoredTable, rows: DataFrame) -> DataFrame:
+    return rows.sortWithinPartitions(table.sorted_by) if table.sorted_by else rows
+
+
+def _join_on_all(rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+    equal = " AND ".join(f"mine.{column} <=> other.{column}" for column in other.columns)
+    return rows.alias("mine").join(other.alias("other"), F.expr(equal), how)
