@@ -44,6 +44,11 @@ def with_total_before(
     return totals.withColumn(name, F.expr(f"coalesce({name}, 0)"))
 
 
+def with_position(frame: DataFrame, keys: Sequence[str], order_by: Ordering, name: str, hot: HotKeys) -> DataFrame:
+    """Number each key's rows from 0."""
+    return with_total_before(frame, keys, order_by, F.lit(1), name, hot)
+
+
 def _fold_earlier_rows(
     frame: DataFrame, keys: Sequence[str], order_by: Ordering, name: str, hot: HotKeys, fold: _Fold
 ) -> DataFrame:

@@ -45,8 +45,14 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
     if estimated_bytes(frame) < threshold:
         return HotKeys()
     fraction = min(1.0, _EXPECTED_HITS / threshold)
-    hits = frame.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
-    hottest = hits.where(f"count >= {threshold * fraction}").orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+    sampled = frame.select(*keys).sample(fraction, seed=0)
+    return hot_keys_by_weight(sampled, keys, f"{1 / fraction}D")
+
+
+def hot_keys_by_weight(frame: DataFrame, keys: Sequence[str], weight: str) -> HotKeys:
+    """The hot keys of a table in which each row stands for ``weight`` rows, the hottest thousand at most."""
+    sizes = frame.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.expr(f"sum({weight}) AS size"))
+    hottest = sizes.where(f"size >= {hot_key_rows(frame)}").orderBy(F.desc("size")).take(_MOST_HOT_KEYS)
     return HotKeys(tuple(row["hash"] for row in hottest))
 
 

@@ -53,6 +53,12 @@ def last_arrival_date(activity: DataFrame) -> date | None:
     return activity.selectExpr("to_date(max(loaded_at))").first()[0]
 
 
+def first_of_last_days(activity: DataFrame, days: int) -> Column:
+    """The date on which the log's last ``days`` days begin, as a constant that filters can push to the files."""
+    today = last_arrival_date(activity)
+    return F.date_sub(F.lit(today and today.isoformat()).cast("date"), days - 1)
+
+
 def in_sessions(activity: DataFrame) -> DataFrame:
     """The rows that can be placed in a session's timeline."""
     return activity.where("session_id IS NOT NULL AND event_timestamp IS NOT NULL")
