@@ -14,6 +14,11 @@ def lower_trimmed(text: Column | str) -> Column:
     return F.lower(F.trim(text))
 
 
+def single_spaced(text: Column | str) -> Column:
+    """Trimmed text in which every run of white space of any kind is one plain space."""
+    return F.trim(F.regexp_replace(text, r"[\s\p{Z}]+", " "))
+
+
 def unquoted_tag(text: Column | str) -> Column:
     """A recipe's tag without the double quotes that editors leave in, in comparable form."""
     return lower_trimmed(F.replace(text, F.lit('"')))

@@ -8,7 +8,7 @@ from mealgrid.operators.sequences import with_previous
 from mealgrid.operators.skew import find_hot_keys
 from mealgrid.sources import files, scratch
 from mealgrid.sources.tables import Tables
-from mealgrid.staging.activity import PAYLOAD_KEYS, parsed_events
+from mealgrid.staging.activity import USUAL_FIELDS, parsed_events
 
 _FLAW = """CASE WHEN event_timestamp IS NULL THEN 'no_timestamp'
                 WHEN session_id IS NULL THEN 'no_session'
@@ -20,12 +20,11 @@ def with_outcome(activity: DataFrame) -> DataFrame:
 
     Of an event's flawless rows, the one that arrived first is loaded, ties to the earliest timestamp.
     """
-    # The other columns make the choice repeatable, and the split's number lets a flood of exact copies be cut up.
-    arrival = ["loaded_at", "event_timestamp", "session_id", "user_id", "event_details", "split"]
-    checked = parsed_events(activity.withColumn("split", F.spark_partition_id())).withColumn("flaw", F.expr(_FLAW))
+    arrival = ["loaded_at", "event_timestamp", "session_id", "user_id", "event_details"]
+    checked = parsed_events(activity).withColumn("flaw", F.expr(_FLAW))
     hot = find_hot_keys(activity, ["event_id"])
     return with_previous(checked, ["event_id"], arrival, F.expr("IF(flaw IS NULL, true, NULL)"), "taken", hot).selectExpr(
-        *activity.columns, "event_date", *PAYLOAD_KEYS, "coalesce(flaw, IF(taken, 'repeated', 'loaded')) AS outcome"
+        *activity.columns, "event_date", *USUAL_FIELDS, "coalesce(flaw, IF(taken, 'repeated', 'loaded')) AS outcome"
     )
 
 

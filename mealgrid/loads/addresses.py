@@ -3,31 +3,16 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mealgrid.loads.incremental import IncrementalJob
-from mealgrid.operators.ranking import first_per_group
-from mealgrid.sources.store import Batch, StoredTable
+from mealgrid.loads.store import Batch, StoredTable
 from mealgrid.sources.tables import SCHEMAS, Tables
+from mealgrid.staging.address_changes import CHANGE_ORDER, as_changes, latest_changes
 
-# An address is decided by its latest change, whenever that arrived. Deletes are stored like any
-# other change, so that an older change which arrives later cannot bring the address back.
-CHANGE_ORDER = ("updated_at", "update_id")
+# Deletes are stored like any other change, so that an older change which arrives later cannot undo one.
 ADDRESSES = StoredTable("addresses", SCHEMAS["address_updates"], key=["address_id"], version=CHANGE_ORDER)
 
 
-def as_changes(addresses: DataFrame) -> DataFrame:
-    """A starting table in the form of the feed: inserts that are older than any real change."""
-    return addresses.selectExpr(
-        "*", "false AS is_deleted", "CAST(NULL AS timestamp_ntz) AS updated_at", "CAST(NULL AS bigint) AS update_id"
-    )
-
-
-def latest_changes(updates: DataFrame) -> DataFrame:
-    """The deciding change of each address in a batch."""
-    return first_per_group(updates, ["address_id"], [F.desc(column) for column in CHANGE_ORDER])
-
-
 class AddressBook(IncrementalJob):
     """The stored addresses. A batch writes only the addresses that it changes, and reads none."""
 

@@ -5,9 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealgrid.loads.incremental import IncrementalJob, on_dates
+from mealgrid.loads.incremental import IncrementalJob
+from mealgrid.loads.store import Batch, StoredTable
 from mealgrid.plans.reports.daily_sessions import IS_REPORTED, SESSION_SHARES, daily_means, daily_totals, tally_events
-from mealgrid.sources.store import Batch, StoredTable
 from mealgrid.sources.tables import Tables
 from mealgrid.staging.activity import last_arrival_date
 
@@ -18,7 +18,7 @@ TALLIES = StoredTable(
     "tallies",
     """session_id string, event_date date, recipe_id string, session_start timestamp_ntz,
        session_end timestamp_ntz, events bigint, searches bigint, recipe_views bigint""",
-    sorted_by="event_date",
+    dated_by="event_date",
 )
 # The report's rows with the sums behind them. A deleted date keeps its sums, as it may come back.
 REPORT = StoredTable(
@@ -40,10 +40,10 @@ class StoredDailyReport(IncrementalJob):
     tables = (TALLIES, REPORT)
 
     def merge(self, rows: DataFrame, batch: Batch) -> None:
-        arrived = batch.write(TALLIES, tally_events(rows), recipe_dates="collect_set(event_date)")
+        arrived, recipe_dates = batch.write(TALLIES, tally_events(rows))
         is_session = F.isnull("event_date")
-        sessions = self.store.read(TALLIES, is_session, like=arrived.where(is_session).select("session_id"))
-        recipes = self.store.read(TALLIES, on_dates(batch.measured["recipe_dates"]))
+        sessions = self.store.read(TALLIES, where=is_session, like=arrived.where(is_session).select("session_id"))
+        recipes = self.store.read(TALLIES, dates=recipe_dates)
         before_and_after = (
             sessions.withColumn("sign", F.expr("explode(array(-1, 1))"))
             .unionByName(recipes.withColumn("sign", F.lit(1)))

@@ -4,18 +4,17 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from mealgrid.loads.store import Batch, Store, StoredTable
 from mealgrid.sources import scratch
-from mealgrid.sources.store import Batch, Store, StoredTable
 
 
-def on_dates(dates: Iterable[date], margin_days: int = 0) -> Column:
-    """A filter on ``event_date`` that reaches the files: the given dates, and as many days on either side."""
-    days = [f"DATE '{day}' + {shift}" for day in dates for shift in range(-margin_days, margin_days + 1)]
-    return F.expr(f"event_date IN ({', '.join(days)})") if days else F.lit(False)
+def with_adjacent(dates: Iterable[date]) -> set[date]:
+    """The dates and the days on either side of them, for rules that reach across midnight."""
+    ordinals = {day.toordinal() + shift for day in dates for shift in (-1, 0, 1)}
+    return {date.fromordinal(ordinal) for ordinal in ordinals if 1 <= ordinal <= date.max.toordinal()}
 
 
 class IncrementalJob(ABC):

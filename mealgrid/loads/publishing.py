@@ -1,7 +1,9 @@
 """Running the five reports and storing each as a table."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from mealgrid.plans.reports.daily_sessions import daily_session_report
@@ -31,13 +33,15 @@ def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     Tables(spark, data_dir).validate(*_REPORT_INPUTS)
     output_dir = output_dir or scratch.new_folder(spark, "reports").path
-    summaries = []
-    for name, report in REPORTS.items():
+
+    def publish(name: str) -> DataFrame:
         if not files.exists(spark, f"{output_dir}/{name}"):
             with scratch.temporary(), files.appearing_at_once(spark, output_dir, name) as draft:
-                report(spark, data_dir).write.parquet(draft)
+                REPORTS[name](spark, data_dir).write.parquet(draft)
         stored = spark.read.parquet(f"{output_dir}/{name}")
-        summaries.append(
-            stored.selectExpr(f"'{name}' AS report", "count(*) AS row_count", f"{len(stored.columns)} AS column_count")
-        )
-    return reduce(DataFrame.unionByName, summaries)
+        return stored.selectExpr(f"'{name}' AS report", "count(*) AS row_count", f"{len(stored.columns)} AS column_count")
+
+    # The reports are independent, so each fills the cores that the others' small stages leave idle.
+    with ThreadPoolExecutor(len(REPORTS)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(publish), name) for name in REPORTS]
+    return reduce(DataFrame.unionByName, (report.result() for report in running))

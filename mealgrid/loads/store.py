@@ -5,9 +5,11 @@ The folder appears in one rename, so a batch changes all of its tables or none,
 a resumed run that it is done. Nothing is overwritten or deleted. One run may write at a time.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +17,11 @@ from pyspark.sql.types import StructType
 
 from mealgrid.operators.ranking import first_per_group
 from mealgrid.sources import files
+from mealgrid.sources.literals import small_table
 from mealgrid.sources.scratch import write_and_measure
 
 _SNAPSHOT = "snapshot"
+_DATES_MARKER = "_dates_"
 
 
 @dataclass(frozen=True)
@@ -25,15 +29,15 @@ class StoredTable:
     """A table's name and columns.
 
     Without a ``key`` its rows only accumulate. With one, a key's current row is the highest by
-    ``version``, by default the one written last. Files are sorted by ``sorted_by``, so that a
-    filter on that column skips the row groups of other dates.
+    ``version``, by default the one written last. A table that is ``dated_by`` a column can be read
+    for a few dates cheaply: each batch notes its first and last date, and sorts its files by date.
     """
 
     name: str
     schema: str
     key: Sequence[str] = ()
     version: Sequence[str] = ("batch_number",)
-    sorted_by: str | None = None
+    dated_by: str | None = None
 
     @property
     def stored_schema(self) -> StructType:
@@ -41,20 +45,23 @@ class StoredTable:
         return StructType.fromDDL(f"{self.schema}, batch_number int")
 
 
+class Written(NamedTuple):
+    """A reader of the rows that a batch wrote to a table, and their distinct dates if it is dated."""
+
+    rows: DataFrame
+    dates: list[date]
+
+
 class Batch:
     """The folder of a batch that is still being written."""
 
     def __init__(self, folder: str, number: int):
         self._folder = folder
-        self.number = number
-        self.measured: dict = {}
+        self._number = number
 
-    def write(self, table: StoredTable, rows: DataFrame, **measures: str) -> DataFrame:
-        """Write the batch's rows of a table and return a reader of them; SQL ``measures`` go to ``measured``."""
-        rows = rows.withColumn("batch_number", F.lit(self.number)).to(table.stored_schema)
-        written, measured = write_and_measure(_laid_out(table, rows), f"{self._folder}/{table.name}", **measures)
-        self.measured.update(measured)
-        return written.drop("batch_number")
+    def write(self, table: StoredTable, rows: DataFrame) -> Written:
+        """Write the batch's rows of a table. Columns that the table does not have are left out."""
+        return _write(table, rows.withColumn("batch_number", F.lit(self._number)), self._folder)
 
 
 class Store:
@@ -88,18 +95,38 @@ class Store:
         start = max(snapshots, default=0)
         return parts[:start], parts[start:]
 
-    def read(self, table: StoredTable, where: Column | None = None, like: DataFrame | None = None) -> DataFrame:
+    def _parts_on(self, table: StoredTable, dates: Collection[date]) -> set[str]:
+        """The table's folders whose span of dates includes one of these."""
+        found = set()
+        for marker in files.matching(self.spark, self.folder, f"[0-9]*/{table.name}/{_DATES_MARKER}*"):
+            part, span = marker.rsplit(f"/{_DATES_MARKER}", 1)
+            first, last = map(date.fromisoformat, span.split("_"))
+            if any(first <= day <= last for day in dates):
+                found.add(part)
+        return found
+
+    def read(
+        self,
+        table: StoredTable,
+        *,
+        dates: Collection[date] | None = None,
+        where: Column | None = None,
+        like: DataFrame | None = None,
+    ) -> DataFrame:
         """The table's current rows, with the ``batch_number`` that wrote each.
 
         ``like`` keeps the rows that equal one of its rows in all of its columns, nulls included.
-        Both it and ``where`` apply before versions are compared, so neither may accept an old
-        version of a row while rejecting the current one.
+        All three filters apply before versions are compared, so none may accept an old version of
+        a row while rejecting the current one.
         """
         _, parts = self._parts(table)
+        if dates is not None:
+            parts = sorted(self._parts_on(table, dates).intersection(parts))
         if not parts:
-            # The limit shows the optimizer that there are no rows, so it drops the joins with them.
-            return self.spark.createDataFrame([], table.stored_schema).limit(0)
+            return small_table(self.spark, [], table.stored_schema)
         rows = self.spark.read.schema(table.stored_schema).parquet(*parts)
+        if dates is not None:
+            rows = rows.where(f"""{table.dated_by} IN ({", ".join(f"DATE '{day}'" for day in dates)})""")
         if where is not None:
             rows = rows.where(where)
         if like is not None:
@@ -108,10 +135,10 @@ class Store:
             rows = first_per_group(rows, table.key, [F.desc_nulls_last(column) for column in table.version])
         return rows
 
-    def unseen(self, table: StoredTable, rows: DataFrame, where: Column) -> DataFrame:
-        """Those of ``rows`` that the part of the table within ``where`` does not hold yet."""
+    def unseen(self, table: StoredTable, rows: DataFrame, dates: Collection[date]) -> DataFrame:
+        """Those of ``rows``, which all lie on the given dates, that the table does not hold yet."""
         # Narrowing the table to the repeats first lets a small batch be broadcast to it.
-        return _join_on_all(rows, self.read(table, where, like=rows).select(*rows.columns), "left_anti")
+        return _join_on_all(rows, self.read(table, dates=dates, like=rows).select(*rows.columns), "left_anti")
 
     def compact(self, tables: Sequence[StoredTable], most_parts: int) -> None:
         """Write the current rows of each keyed table that has over ``most_parts`` folders into a single one."""
@@ -119,15 +146,22 @@ class Store:
         if due:
             with files.appearing_at_once(self.spark, self.folder, f"{len(self._batches()):08d}_{_SNAPSHOT}") as draft:
                 for table in due:
-                    _laid_out(table, self.read(table)).write.parquet(f"{draft}/{table.name}")
+                    _write(table, self.read(table), draft)
 
     def superseded(self, table: StoredTable) -> list[str]:
         """The table's folders that are no longer read, which a retention policy may remove."""
         return self._parts(table)[0]
 
 
-def _laid_out(table: StoredTable, rows: DataFrame) -> DataFrame:
-    return rows.sortWithinPartitions(table.sorted_by) if table.sorted_by else rows
+def _write(table: StoredTable, rows: DataFrame, batch_folder: str) -> Written:
+    rows, path, measures = rows.to(table.stored_schema), f"{batch_folder}/{table.name}", {}
+    if table.dated_by:
+        rows, measures = rows.sortWithinPartitions(table.dated_by), {"dates": f"collect_set({table.dated_by})"}
+    written, measured = write_and_measure(rows, path, **measures)
+    dates = measured.get("dates", [])
+    if dates:
+        files.create_empty(rows.sparkSession, f"{path}/{_DATES_MARKER}{min(dates)}_{max(dates)}")
+    return Written(written.drop("batch_number"), dates)
 
 
 def _join_on_all(rows: DataFrame, other: DataFrame, how: str) -> DataFrame:

@@ -13,9 +13,12 @@ def _undirected(edges: DataFrame) -> WorkTable:
 
 
 def _leaders(graph: DataFrame, seed: int) -> DataFrame:
-    """Each node's leader: whichever of itself and its neighbours hashes lowest."""
-    lowest_neighbour = f"min_by(b, xxhash64(b, {seed}))"
-    leads_itself = f"xxhash64(a, {seed}) < min(xxhash64(b, {seed}))"
+    """Each node's leader: whichever of itself and its neighbours comes first in an order drawn from ``seed``.
+
+    Seed 0 is the order of the ids, in which stars around their lowest node collapse at once.
+    """
+    own, neighbours = (f"xxhash64({node}, {seed})" if seed else node for node in "ab")
+    lowest_neighbour, leads_itself = f"min_by(b, {neighbours})", f"{own} < min({neighbours})"
     return graph.groupBy("a").agg(F.expr(f"IF({leads_itself}, a, {lowest_neighbour})")).toDF("node", "leader")
 
 

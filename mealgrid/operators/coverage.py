@@ -4,30 +4,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealgrid.operators.skew import lookup_join
+from mealgrid.sources.literals import small_table
 from mealgrid.sources.scratch import WorkTable, materialize
 
 
 def greedy_cover(covers: DataFrame, needs: DataFrame, picks: int) -> DataFrame:
     """Pick, one after another, the candidate that meets the most weight not met so far.
 
-    ``covers`` has distinct ``(candidate, need)`` pairs and ``needs`` has ``(need, weight)`` with
-    positive weights. Ties go to the least candidate, and picking stops when nothing more can be
-    met. The result has ``pick``, ``candidate``, its ``gain`` and the weight that is still ``unmet``.
-    Each pick is one aggregation, of which only the winning row is fetched.
+    ``covers`` has ``(candidate, need)`` pairs and ``needs`` has ``(need, weight)`` with positive
+    weights. Needs are integers from a list of bounded length, such as tags or cities; candidates may
+    be many. Ties go to the least candidate, and picking stops when nothing more can be met. The result
+    has ``pick``, ``candidate``, its ``gain`` and the weight that is still ``unmet``. Each pick is one
+    scan without a shuffle, of which only the winning row is fetched.
     """
     weights = WorkTable(needs, total="coalesce(sum(weight), 0)")
-    weighted = materialize(lookup_join(covers, weights.rows, ["need"]))
-    unmet, chosen, rows = weights.measured["total"], [], []
-    still_open = weighted
+    candidates = materialize(
+        lookup_join(covers, weights.rows, ["need"])
+        .groupBy("candidate")
+        .agg(F.expr("collect_set(struct(need, weight)) AS meets"))
+    )
+    unmet, met, chosen = weights.measured["total"], set(), []
     while unmet and len(chosen) < picks:
-        gains = still_open.groupBy("candidate").agg(F.expr("sum(weight) AS gain"))
+        is_met = f"m.need IN ({', '.join(f'{need}L' for need in met)})" if met else "false"
+        gain = f"aggregate(meets, 0L, (total, m) -> total + IF({is_met}, 0, m.weight)) AS gain"
+        gains = candidates.selectExpr("candidate", gain, "meets.need AS needs")
         best = gains.orderBy(F.desc("gain"), "candidate").first()
-        if best is None:
+        if best is None or not best.gain:
             break
-        chosen.append(best.candidate)
+        met.update(best.needs)
         unmet -= best.gain
-        rows.append((len(chosen), best.candidate, best.gain, unmet))
-        met = weighted.where(F.col("candidate").isin(chosen)).select("need")
-        still_open = lookup_join(weighted, met, ["need"], "left_anti", bounded_by=weights.rows)
+        chosen.append((len(chosen) + 1, best.candidate, best.gain, unmet))
     candidate_type = dict(covers.dtypes)["candidate"]
-    return covers.sparkSession.createDataFrame(rows, f"pick int, candidate {candidate_type}, gain bigint, unmet bigint")
+    return small_table(covers.sparkSession, chosen, f"pick int, candidate {candidate_type}, gain bigint, unmet bigint")

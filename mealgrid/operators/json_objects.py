@@ -21,20 +21,30 @@ def may_mention(text: str, *words: str) -> Column:
     return reduce(or_, (F.contains(text, F.lit(part)) for part in (*words, "\\u")))
 
 
-def _with_object(frame: DataFrame, text: str, strict: bool) -> DataFrame:
-    # Spark's parser ignores whatever follows the first value. So the text is parsed as the first
-    # element of an array whose second is the text's own hash: only a lone value leaves that in place.
-    sealed = occupy_cores(frame).withColumn(
-        "_sealed", F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
-    )
-    is_json = f"try_variant_get(_sealed, '$[1]', 'bigint') <=> xxhash64({text})"
-    rejected = f"raise_error(concat('{text} is not JSON: ', {text}))" if strict else "NULL"
-    parsed = F.expr(
-        rf"""CASE WHEN {text} IS NULL THEN NULL
-                  WHEN NOT {is_json} THEN {rejected}
-                  WHEN startswith(trim(LEADING ' \t\r\n' FROM {text}), '{{') THEN variant_get(_sealed, '$[0]') END"""
-    )
-    return sealed.withColumn("_object", parsed).drop("_sealed")
+def _plain_object_pattern(most_members: int) -> str:
+    """Matches the usual text: a few members with different keys whose values are strings without escapes."""
+    rest = ""
+    for member in range(most_members, 0, -1):
+        is_new_key = "".join(rf"(?!\{earlier})" for earlier in range(1, member))
+        rest = rf'{is_new_key}("\w+"): ?"[^"\\\x00-\x1f]*"{rest}'
+        rest = f"(?:, ?{rest})?" if member > 1 else rest
+    return rf"^\{{{rest}\}}\z"
+
+
+def _sealed(text: str) -> str:
+    """Parse text as the first element of an array whose second is the text's own hash.
+
+    Spark's parser ignores whatever follows the first value. Only a lone value leaves the hash in its place.
+    """
+    return f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+
+
+def _is_object(text: str, strict: bool = False) -> str:
+    """Whether the column ``_sealed`` shows the text to be one JSON object."""
+    rejected = f"raise_error(concat('{text} is not JSON: ', {text}))" if strict else "false"
+    return rf"""CASE WHEN {text} IS NULL THEN false
+                     WHEN try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64({text}) THEN {text} RLIKE r'^\s*\{{'
+                     ELSE {rejected} END"""
 
 
 def extract_fields(
@@ -42,22 +52,32 @@ def extract_fields(
 ) -> DataFrame:
     """Add a string column for each of ``{column: top-level key}``, and the flag ``is_malformed``.
 
-    Keys are case-sensitive. Strings are decoded, other values give their compact JSON, and the
+    Keys are case-sensitive words. Strings are decoded, other values give their compact JSON, and the
     characters in ``strip`` are removed from both ends. A missing key, a JSON null and malformed
     text give null. With ``strict``, text that does not parse fails the job instead.
+
+    Values of plain, flat objects are simply cut out of the text, at about a third of the cost of parsing it.
     """
 
     def value_of(key: str) -> Column:
-        value = f"try_variant_get(_object, '$.{key}', 'string')"
+        label = f"""'"{key}":'"""
+        after_label = f"substring_index({text}, {label}, -1)"
+        cut = f"""IF(contains({text}, {label}), substring_index(substring_index({after_label}, '"', 2), '"', -1), NULL)"""
+        parsed = f"try_variant_get(_sealed, '$[0].{key}', 'string')"
         # A variant prints 1.0 as 1 and sorts keys, so the rare values like that are read as written.
-        as_written = rf"IF({value} RLIKE r'^(?:-?\d+$|[\[{{])', get_json_object({text}, '$.{key}'), {value})"
-        return F.btrim(F.expr(as_written), F.lit(strip))
+        as_written = rf"IF({parsed} RLIKE r'^(?:-?\d+$|[\[{{])', get_json_object({text}, '$.{key}'), {parsed})"
+        return F.btrim(F.expr(f"CASE WHEN _is_plain THEN {cut} WHEN _is_object THEN {as_written} END"), F.lit(strip))
 
     columns = [value_of(key).alias(name) for name, key in fields.items()]
-    # Emitting the fields from a generator stops later filters from being pushed below the parse,
-    # where each of them would parse the text again.
-    extracted = F.inline(F.array(F.struct(*columns, F.expr("_object IS NULL AS is_malformed"))))
-    return _with_object(frame, text, strict).select(*frame.columns, extracted)
+    return (
+        occupy_cores(frame)
+        .withColumn("_is_plain", F.rlike(text, F.lit(_plain_object_pattern(most_members=5))))
+        .selectExpr("*", f"IF(_is_plain, NULL, {_sealed(text)}) AS _sealed")
+        .selectExpr("*", f"_is_plain IS TRUE OR {_is_object(text, strict)} AS _is_object")
+        # Emitting the fields from a generator stops later filters from being pushed below the parse,
+        # where each of them would parse the text again.
+        .select(*frame.columns, F.inline(F.array(F.struct(*columns, F.expr("NOT _is_object AS is_malformed")))))
+    )
 
 
 def explode_members(frame: DataFrame, text: str) -> DataFrame:
@@ -65,9 +85,13 @@ def explode_members(frame: DataFrame, text: str) -> DataFrame:
 
     Malformed text and empty objects give no rows.
     """
-    members = frame.sparkSession.tvf.variant_explode(F.col("_object").outer())
+    objects = (
+        occupy_cores(frame)
+        .selectExpr("*", f"{_sealed(text)} AS _sealed")
+        .selectExpr("*", f"IF({_is_object(text)}, variant_get(_sealed, '$[0]'), NULL) AS _object")
+    )
+    members = objects.lateralJoin(frame.sparkSession.tvf.variant_explode(F.col("_object").outer()))
     value_type = """CASE left(schema_of_variant(value), 4)
                     WHEN 'STRI' THEN 'string' WHEN 'OBJE' THEN 'object' WHEN 'ARRA' THEN 'array'
                     WHEN 'BOOL' THEN 'boolean' WHEN 'VOID' THEN 'null' ELSE 'number' END"""
-    exploded = _with_object(frame, text, strict=False).lateralJoin(members)
-    return exploded.selectExpr(*frame.columns, "key AS json_key", f"{value_type} AS value_type", "value")
+    return members.selectExpr(*frame.columns, "key AS json_key", f"{value_type} AS value_type", "value")

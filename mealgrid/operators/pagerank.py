@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealgrid.operators.sizing import is_small
-from mealgrid.operators.skew import HotKeys, find_hot_keys, lookup_join, salted_join
+from mealgrid.operators.skew import find_hot_keys, lookup_join, salted_join
 from mealgrid.sources.scratch import WorkTable, materialize
 
-_STEPS_PER_TABLE = 6
+_STEPS_PER_TABLE = 5
 _RELAY = -1
 
 
@@ -37,8 +36,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: floa
     fraction of itself.
     """
     moves = materialize(_transitions(nodes, edges))
-    fits_broadcast = is_small(nodes)
-    hot = HotKeys() if fits_broadcast else find_hot_keys(moves, ["source"])
+    hot = find_hot_keys(moves, ["source"])
     jump = 1 - damping
     new_mass = F.expr(f"IF(target = {_RELAY}, 0, {jump}D) + {damping}D * sum(chance * mass) AS mass")
     old_mass = F.expr("max(IF(source = target, mass, NULL)) AS old_mass")
@@ -49,7 +47,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: floa
     while True:
         for _ in range(_STEPS_PER_TABLE):
             sources = masses.selectExpr("target AS source", "mass")
-            flows = salted_join(moves, F.broadcast(sources) if fits_broadcast else sources, ["source"], "inner", hot)
+            flows = salted_join(moves, sources.hint("shuffle_hash"), ["source"], "inner", hot)
             masses = flows.groupBy("target").agg(new_mass, old_mass)
         superseded, table = table, WorkTable(masses, change=largest_change)
         if superseded:

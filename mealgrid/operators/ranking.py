@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mealgrid.functions.numbers import dearest_first
 from mealgrid.sources.scratch import materialize
 
 Ordering = Sequence[Column | str]
@@ -60,7 +61,7 @@ def list_top(frame: DataFrame, keys: Sequence[str], item: str, amount: str, n: i
 
     ``items`` lists them in their own order, separated by commas, and ``amount`` is their sum.
     """
-    top = top_per_group(frame, keys, [F.desc_nulls_last(amount), item], n, "_rank")
+    top = top_per_group(frame, keys, [dearest_first(amount), item], n, "_rank")
     return top.groupBy(*keys).agg(
         F.expr(f"listagg({item}, ', ') WITHIN GROUP (ORDER BY {item}) AS items"),
         F.expr(f"sum({amount}) AS amount"),

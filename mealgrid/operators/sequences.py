@@ -63,7 +63,9 @@ def _fold_earlier_rows(
     in_range = Window.partitionBy("_key", "_range").orderBy(*order_by)
     ranges = materialize(
         frame.where(is_hot)
-        .repartitionByRange(shuffle_partitions(frame), *keys, *order_by)
+        # Rows that tie in the order are told apart by where they come from, so even exact copies are cut up.
+        .withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(shuffle_partitions(frame), *keys, *order_by, "_source")
         .withColumns({"_key": F.struct(*keys), "_range": F.spark_partition_id()})
         .withColumns({name: over_earlier("_value", in_range), "_followed": F.lead(F.lit(True)).over(in_range)})
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mealgrid.functions.numbers import dearest_first
 from mealgrid.operators.ranking import top_per_group
 from mealgrid.operators.skew import lookup_join
 from mealgrid.plans.reports.impacted_customers import AFFECTED_REGIONS, affected_addresses
@@ -43,7 +44,7 @@ def reconcile_urgent_orders(spark: SparkSession, data_dir: str, *, top: int = 3)
     """
 
     def highest_total(priced: DataFrame, price: str, name: str) -> DataFrame:
-        highest = top_per_group(priced.select("c_custkey", price), ["c_custkey"], [F.desc_nulls_last(price)], top)
+        highest = top_per_group(priced.select("c_custkey", price), ["c_custkey"], [dearest_first(price)], top)
         return highest.groupBy("c_custkey").agg(F.expr(f"sum({price}) AS {name}"))
 
     tables = Tables(spark, data_dir)

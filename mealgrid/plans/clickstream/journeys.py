@@ -1,87 +1,26 @@
-"""Questions about the order of events within a session. Repeated deliveries of an event count once."""
+"""Visitors' paths through a session. Repeated deliveries of an event count once."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.functions.clock import exact_seconds_between
 from mealgrid.operators.pagerank import pagerank
-from mealgrid.operators.quantiles import exact_median
 from mealgrid.operators.ranking import with_order_code
-from mealgrid.operators.sequences import with_previous
-from mealgrid.operators.skew import find_hot_keys, lookup_join
+from mealgrid.operators.skew import lookup_join
 from mealgrid.sources.scratch import materialize
 from mealgrid.sources.tables import Tables
-from mealgrid.staging.activity import SEARCH, VIEW, in_sessions, parsed_events, recipe_views, searches_and_views
-
-
-def _with_next(steps: DataFrame, order_by: list[str], value: Column, name: str, activity: DataFrame) -> DataFrame:
-    """Add the first non-null ``value`` later in the session. Huge sessions are found in the unparsed log."""
-    backwards = [F.desc(column) for column in order_by]
-    return with_previous(steps, ["session_id"], backwards, value, name, find_hot_keys(activity, ["session_id"]))
-
-
-def searches_before_recipe_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how many searches came between each recipe view and the session's view before it.
-
-    The daily report only divides a session's searches by its views; this respects their order.
-    """
-    activity = in_sessions(Tables(spark, data_dir)["website_activity"])
-    order = ["event_timestamp", "event_id", "event_type"]
-    steps = searches_and_views(activity).select("session_id", *order).distinct()
-    own_view = F.expr(f"IF(event_type = '{VIEW}', struct(event_timestamp, event_id), NULL)")
-    views = (
-        _with_next(steps, order, own_view, "next_view", activity)
-        .groupBy("session_id", F.coalesce(own_view, "next_view").alias("view"))
-        .agg(F.expr("count(*) - 1 AS searches"))
-        .where("view IS NOT NULL")
-    )
-    return views.groupBy(F.expr("to_date(view.event_timestamp) AS view_date")).agg(
-        F.expr("count(*) AS recipe_views"),
-        F.expr("count_if(searches = 0) AS direct_views"),
-        F.expr("max(searches) AS max_searches"),
-        F.expr("avg(searches) AS avg_searches"),
-    )
-
-
-def search_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day: the sessions, those that search, those that view a recipe after their first search, and the median wait."""
-    activity = in_sessions(Tables(spark, data_dir)["website_activity"])
-    steps = parsed_events(activity, ["event_type"]).selectExpr(
-        "session_id", "event_timestamp", f"event_type <=> '{SEARCH}' AS is_search", f"event_type <=> '{VIEW}' AS is_view"
-    )
-    # At equal times a search sorts last, so that only a strictly later view follows it.
-    view_time = F.expr("IF(is_view, event_timestamp, NULL)")
-    sessions = (
-        _with_next(steps.distinct(), ["event_timestamp", "is_search"], view_time, "next_view", activity)
-        .groupBy("session_id")
-        .agg(
-            F.expr("to_date(min(event_timestamp)) AS session_date"),
-            F.expr("min(event_timestamp) FILTER (WHERE is_search) AS first_search"),
-            F.expr("min(next_view) FILTER (WHERE is_search) AS first_view"),
-        )
-    )
-    waits = materialize(
-        sessions.groupBy("session_date", exact_seconds_between("first_search", "first_view").alias("wait")).agg(
-            F.expr("count(*) AS sessions"), F.expr("count(first_search) AS searched")
-        )
-    )
-    days = waits.groupBy("session_date").agg(
-        F.expr("sum(sessions) AS sessions"),
-        F.expr("sum(searched) AS searched"),
-        F.expr("sum(IF(wait IS NULL, 0, sessions)) AS converted"),
-    )
-    return days.join(exact_median(waits, "session_date", "wait", "sessions"), "session_date", "left").selectExpr(
-        *days.columns, "try_divide(converted, searched) AS conversion_rate", "median AS median_seconds"
-    )
+from mealgrid.staging.activity import in_sessions, parsed_events, recipe_views, with_next_in_session
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """From each page: where visitors go next, how often, and after how long. A null ``to_page`` means that they left."""
     activity = in_sessions(Tables(spark, data_dir)["website_activity"])
     order = ["event_timestamp", "event_id", "page_type"]
-    steps = parsed_events(activity, ["page_type"]).where("page_type IS NOT NULL").select("session_id", *order).distinct()
+    steps = parsed_events(activity, ["page_type"]).where("page_type IS NOT NULL").select("session_id", *order)
     moves = materialize(
-        _with_next(steps, order, F.struct("page_type", "event_timestamp"), "next", activity)
+        with_next_in_session(steps, order, F.struct(*order), "next", activity)
+        # Copies of a step follow one another, and only the last of them is kept.
+        .where(f"NOT next <=> struct({', '.join(order)})")
         .withColumn("seconds", exact_seconds_between("event_timestamp", "next.event_timestamp"))
         .groupBy(F.expr("page_type AS from_page"), F.expr("next.page_type AS to_page"))
         .agg(F.expr("count(*) AS transitions"), F.expr("double(sum(seconds)) / count(*) AS avg_seconds"))
@@ -99,9 +38,9 @@ def recipe_pagerank(spark: SparkSession, data_dir: str, *, damping: float = 0.85
     """
     activity = in_sessions(Tables(spark, data_dir)["website_activity"])
     order = ["event_timestamp", "event_id", "recipe_id"]
-    views = recipe_views(activity).select("session_id", *order).distinct()
+    views = recipe_views(activity).select("session_id", *order)
     steps = materialize(
-        _with_next(views, order, F.col("recipe_id"), "next_id", activity)
+        with_next_in_session(views, order, F.col("recipe_id"), "next_id", activity)
         .groupBy("recipe_id", "next_id")
         .agg(F.expr("count(DISTINCT session_id) AS weight"))
     )
@@ -109,3 +48,22 @@ def recipe_pagerank(spark: SparkSession, data_dir: str, *, damping: float = 0.85
     leaving = lookup_join(steps.where("recipe_id <> next_id"), recipes.toDF("recipe_id", "source"), ["recipe_id"])
     edges = lookup_join(leaving, recipes.toDF("next_id", "target"), ["next_id"], skewed_like=steps)
     return recipes.join(pagerank(recipes.select("node"), edges, damping, tolerance), "node").drop("node")
+
+
+def anonymous_event_owners(spark: SparkSession, data_dir: str, *, minutes: int = 30) -> DataFrame:
+    """Credit each event from before sign-in to the user who next appears in its session, within 30 minutes.
+
+    The per-user jobs ignore such events. The time limit keeps a shared device from crediting one
+    person's browsing to the next; events that nobody follows in time keep a null ``user_id``.
+    """
+    activity = in_sessions(Tables(spark, data_dir)["website_activity"])
+    # At equal times the anonymous rows sort first, since their user is null.
+    order = ["event_timestamp", "user_id", "event_id"]
+    appearance = F.expr("IF(user_id IS NULL, NULL, struct(user_id, event_timestamp))")
+    return (
+        with_next_in_session(activity.select("session_id", *order), order, appearance, "owner", activity)
+        .where("user_id IS NULL")
+        .withColumn("owner", F.expr(f"IF(owner.event_timestamp <= event_timestamp + INTERVAL {minutes} MINUTES, owner, NULL)"))
+        .selectExpr("session_id", "event_id", "event_timestamp", "owner.user_id", "owner.event_timestamp AS seen_at")
+        .distinct()
+    )

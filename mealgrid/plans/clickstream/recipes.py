@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from mealgrid.operators.cooccurrence import top_companions
 from mealgrid.operators.ranking import most_frequent, top_per_group
 from mealgrid.sources.tables import Tables
-from mealgrid.staging.activity import in_sessions, recipe_events, recipe_views
+from mealgrid.staging.activity import SAVE, VIEW, in_sessions, recipe_events, recipe_views
+
+# The normal quantile of a two-sided 95% interval.
+_Z = 1.96
 
 
 def most_frequent_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +39,22 @@ def trending_recipes(spark: SparkSession, data_dir: str, *, top: int = 10, days:
     return top_per_group(rising, ["view_date"], [F.desc("whole_rise"), "recipe_id"], top, "trend_rank").selectExpr(
         "view_date", "trend_rank", "recipe_id", "sessions", "prior_sessions", f"whole_rise / {days} AS rise"
     )
+
+
+def recipe_save_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each viewed recipe, the share of its viewing sessions that also saved it.
+
+    Views mostly show what the site features; saves show what people like. Rank by ``least_save_rate``,
+    the lower end of the 95% Wilson interval, so that one save of one view does not come first.
+    """
+    events = recipe_events(Tables(spark, data_dir)["website_activity"].where("session_id IS NOT NULL"), "event_type")
+    margin = f"{_Z}D * sqrt(saves * (1 - save_rate) + {_Z**2 / 4}D)"
+    return (
+        events.groupBy("recipe_id", "session_id")
+        .agg(F.expr(f"any(event_type = '{VIEW}') AS viewed"), F.expr(f"any(event_type = '{SAVE}') AS saved"))
+        .where("viewed")
+        .groupBy("recipe_id")
+        .agg(F.expr("count(*) AS sessions"), F.expr("count_if(saved) AS saves"))
+        .withColumn("save_rate", F.expr("saves / sessions"))
+        .withColumn("least_save_rate", F.expr(f"round((saves + {_Z**2 / 2}D - {margin}) / (sessions + {_Z**2}D), 6)"))
+    )

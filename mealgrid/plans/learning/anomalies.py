@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.functions.clock import slot_number
+from mealgrid.operators.skew import lookup_join
+from mealgrid.plans.reports.daily_sessions import build_daily_session_report
 from mealgrid.sources.scratch import materialize
 from mealgrid.sources.tables import Tables
 from mealgrid.staging.activity import event_counts, parsed_events, session_bounds, with_date_and_length
@@ -13,6 +15,7 @@ _MEASURES = ("events", "recipe_views", "searches", "length_in_sec", "active_minu
 _DEVIATIONS_TO_P95 = 1.645
 # Keeps a measure on which nearly all sessions agree from making any difference look enormous.
 _LEAST_SPREAD = 0.25
+_THRESHOLD = 6.0
 
 
 def _measured_sessions(activity: DataFrame) -> DataFrame:
@@ -31,7 +34,7 @@ def _measured_sessions(activity: DataFrame) -> DataFrame:
     return with_date_and_length(sessions).select("session_id", "session_date", *_MEASURES)
 
 
-def session_anomaly_scores(spark: SparkSession, data_dir: str, *, threshold: float = 6.0) -> DataFrame:
+def session_anomaly_scores(spark: SparkSession, data_dir: str, *, threshold: float = _THRESHOLD) -> DataFrame:
     """Score every session by how far it exceeds ordinary ones, to find crawlers and stuck devices.
 
     For each measure, on a log scale, the ordinary level and spread are learned from the median and
@@ -61,3 +64,13 @@ def session_anomaly_scores(spark: SparkSession, data_dir: str, *, threshold: flo
             f"IF(is_anomalous, greatest({reasons}).name, NULL) AS main_reason",
         )
     )
+
+
+def ordinary_session_report(spark: SparkSession, data_dir: str, *, threshold: float = _THRESHOLD) -> DataFrame:
+    """The daily session report without the anomalous sessions and the rows that have no session.
+
+    A single stuck device can multiply a day's mean session length and decide its top recipe.
+    """
+    activity = Tables(spark, data_dir)["website_activity"].where("session_id IS NOT NULL")
+    flagged = session_anomaly_scores(spark, data_dir, threshold=threshold).where("is_anomalous").select("session_id")
+    return build_daily_session_report(lookup_join(activity, materialize(flagged), ["session_id"], "left_anti"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mealgrid.operators.ranking import top_per_group
 from mealgrid.operators.sequences import with_position
+from mealgrid.operators.sizing import spread
 from mealgrid.operators.skew import find_hot_keys, lookup_join
 from mealgrid.sources.scratch import WorkTable, materialize
 from mealgrid.sources.tables import Tables
@@ -18,9 +19,11 @@ from mealgrid.staging.tags import recipe_tag_sets
 
 # The size of the model: interests per user, and favourites per circle for each recipe to recommend.
 _INTERESTS = 3
-_FAVOURITES_PER_SLOT = 4
+_FAVOURITES_PER_SLOT = 3
 # Imagined members who viewed nothing, which keeps a tiny circle from being too sure.
 _SILENT_MEMBERS = 5
+# The chart is dealt out in pages, as a shared device may have viewed most of it.
+_PLACES_PER_PAGE = 10_000
 
 
 def _interests(viewings: WorkTable, users: DataFrame, audiences: DataFrame, recipes: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def _circle_scores(viewings: DataFrame, interests: DataFrame, favourites: int) -
     members = interests.groupBy("tag").agg(F.expr("count(*) AS members"))
     liked = top_per_group(views, ["tag"], [F.desc("count"), "recipe_id"], favourites).join(members, "tag")
     return lookup_join(interests, materialize(liked), ["tag"]).selectExpr(
-        "user_id", "recipe_id", f"strength * strength * count / (members + {_SILENT_MEMBERS}) AS score"
+        "user_id", "recipe_id", f"pow(least(strength, 100), 2) * count / (members + {_SILENT_MEMBERS}) AS score"
     )
 
 
@@ -59,7 +62,10 @@ def _popular_reserves(users: DataFrame, audiences: DataFrame, count: int) -> Dat
     chart = audiences.withColumn("chart", F.lit(0))
     hot = find_hot_keys(chart, ["chart"])
     placed = with_position(chart, ["chart"], [F.desc("viewers"), "recipe_id"], "place", hot)
-    wanted = users.selectExpr("user_id", f"explode(sequence(0L, viewed + {count - 1})) AS place")
+    last = f"viewed + {count - 1}"
+    pages = users.selectExpr("*", f"explode(sequence(0L, {last}, {_PLACES_PER_PAGE})) AS page")
+    places = f"explode(sequence(page, least(page + {_PLACES_PER_PAGE - 1}, {last}))) AS place"
+    wanted = spread(pages, "user_id", "page").selectExpr("user_id", places)
     return lookup_join(wanted, placed, ["place"], bounded_by=audiences).selectExpr(
         "user_id", "recipe_id", "1e-3 / (place + 1) AS score"
     )
@@ -80,12 +86,13 @@ def recipe_recommender(spark: SparkSession, data_dir: str, *, count: int = 10, h
 
     interests = materialize(_interests(viewings, users, audiences, recipes))
     # A recipe that the user has viewed comes along without a score, which rules it out.
+    # Scores are added in whole billionths, so that the order of adding cannot change a rank.
     scored = (
         _circle_scores(viewings.rows, interests, _FAVOURITES_PER_SLOT * count)
         .unionByName(_popular_reserves(users, audiences, count))
         .unionByName(viewings.rows, allowMissingColumns=True)
         .groupBy("user_id", "recipe_id")
-        .agg(F.expr("round(sum(score), 12) AS score"), F.expr("count(score) = count(*) AS is_new"))
+        .agg(F.expr("sum(bigint(score * 1e9)) / 1e9 AS score"), F.expr("count(score) = count(*) AS is_new"))
         .where("is_new")
     )
     ranked = top_per_group(scored, ["user_id"], [F.desc("score"), "recipe_id"], count, "recipe_rank")

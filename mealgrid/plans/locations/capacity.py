@@ -8,7 +8,7 @@ on the options, whose number depends on the map and not on the customers. Ids ar
 where equal rounded distances make them decide.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mealgrid.functions.geo import tenths_to_miles
@@ -22,27 +22,54 @@ from mealgrid.staging.places import CityMap
 # A ring is a site with all cities at one distance from it. They compete for a stretch by address id.
 _RING = ["site_id", "tenths"]
 _STRETCH = [*_RING, "first_seat"]
-_LINK = ["city_id", "demand", *_RING, "seats"]
+# An option's two limits only ever tighten: the seats before ``taken`` are lost to nearer cities,
+# and the addresses from position ``cutoff`` on have lost to lower ids.
+_OPTION = ["city_id", *_STRETCH, "end_seat", "first_supplier", "is_split", "taken", "cutoff"]
 _MOST_BLOCKS = 100_000
 
 
 def _lined_up(rows: DataFrame, place: str, identifier: str) -> WorkTable:
     """Give each row its ``position`` among the rows of its place, in id order."""
     rows = rows.select(place, identifier)
-    return WorkTable(with_position(rows, [place], [identifier], "position", find_hot_keys(rows, [place])), rows="count(*)")
-
-
-def _unopposed(stretches: DataFrame) -> DataFrame:
-    """Options as they start out: every seat is on ``offer``, and nobody is ``seated`` yet."""
-    return stretches.selectExpr(
-        *_LINK,
-        "first_supplier",
-        "first_seat",
-        "end_seat",
-        "is_split",
-        "end_seat - first_seat AS room",
-        "end_seat - first_seat AS offer",
-        "0L AS seated",
+    numbered = with_position(rows, [place], [identifier], "position", find_hot_keys(rows, [place]))
+    return WorkTable(numbered, rows="count(*)")
+
+
+def _with_proposals(options: DataFrame, capacity: int) -> DataFrame:
+    """Deal each queue out over its options, best first: ``asking`` addresses from position ``start`` on.
+
+    A queue that reaches several sites at one distance is *tangled*, and waits until they are split.
+    """
+    so_far = "OVER (PARTITION BY city_id ORDER BY tenths, first_supplier ROWS UNBOUNDED PRECEDING)"
+    equally_far = "OVER (PARTITION BY city_id, tenths)"
+    return (
+        options.selectExpr("*", "end_seat - taken AS room", f"sum(end_seat - taken) {so_far} AS all_room")
+        .selectExpr("*", f"all_room + least(0, min(cutoff - all_room) {so_far}) AS stop")
+        .selectExpr("*", "lag(stop, 1, 0L) OVER (PARTITION BY city_id ORDER BY tenths, first_supplier) AS start")
+        .selectExpr(
+            "*",
+            f"""count(*) {equally_far} > 1 AND max(stop - start) {equally_far} > 0
+                AND NOT min(is_split) {equally_far} AND max(end_seat) {equally_far} > {capacity} AS is_tangled""",
+        )
+        .selectExpr(*_OPTION, "start", "is_tangled", "IF(is_tangled, 0, stop - start) AS asking")
+    )
+
+
+def _with_seats_taken(proposals: DataFrame) -> DataFrame:
+    """Fill each site's seats from the nearest ring outwards, and see how much ``room`` each option has left.
+
+    Proposals to a whole site just add up. The few to a split site count only as far as their stretch goes.
+    """
+    nearer = "OVER (PARTITION BY site_id ORDER BY tenths RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    split_proposal = "IF(is_split AND asking > 0, struct(tenths, taken, end_seat, asking, whole), NULL)"
+    by_split_proposals = """aggregate(sort_array(filter(splits, s -> s.tenths < tenths)), 0L,
+        (n, s) -> greatest(n, least(s.end_seat, greatest(s.whole + n, s.taken) + s.asking) - s.whole))"""
+    return (
+        proposals.selectExpr("*", f"coalesce(sum(IF(is_split, 0, asking)) {nearer}, 0) AS whole")
+        .selectExpr("*", f"collect_list({split_proposal}) OVER (PARTITION BY site_id) AS splits")
+        .withColumn("taken", F.expr(f"greatest(taken, whole + IF(size(splits) = 0, 0, {by_split_proposals}))"))
+        .selectExpr(*proposals.columns, "greatest(end_seat - taken, 0) AS room", "least(asking, room) AS fitting")
+        .selectExpr("*", f"sum(fitting) OVER (PARTITION BY {', '.join(_STRETCH)}) AS all_fitting")
     )
 
 
@@ -55,110 +82,81 @@ class _Market:
         self.queues = queues.rows
         self.suppliers = suppliers.rows
 
-    def settle(self, links: DataFrame) -> WorkTable:
-        """Repeat passes over the links between cities and sites until nobody moves."""
-        options = _unopposed(links.selectExpr("*", "0L AS first_seat", "seats AS end_seat", "false AS is_split"))
+    def settle(self, options: DataFrame) -> WorkTable:
+        """Repeat proposals and refusals until nobody is refused."""
         table = None
         while True:
-            superseded, table = table, WorkTable(
-                self._after_pass(options),
-                moves="count_if(has_moved)",
-                contests="count_if(all_asking > room)",
+            judged = _with_seats_taken(_with_proposals(options, self.capacity))
+            superseded = table
+            table = WorkTable(
+                judged.where("room > 0 OR asking > 0 OR is_tangled"),
+                overflows="count_if(asking > room)",
+                contests="count_if(all_fitting > room)",
                 tangles="count_if(is_tangled)",
-                longest_line="coalesce(max(all_asking), 0)",
+                longest_line="coalesce(max(all_fitting), 0)",
             )
             if superseded:
                 superseded.discard()
-            if not (table.measured["moves"] or table.measured["tangles"]):
+            if not any(table.measured[trouble] for trouble in ("overflows", "contests", "tangles")):
                 return table
-            options = self._with_offers(table)
+            options = (self._with_cutoffs(table) if table.measured["contests"] else table.rows).select(*_OPTION)
             if table.measured["tangles"]:
                 options = self._untangled(options, table.rows)
+            options = options.where("taken < end_seat")
 
-    def _after_pass(self, options: DataFrame) -> DataFrame:
-        """Let each queue take its offers from the nearest on, then see what ``room`` nearer cities leave."""
-
-        def total(column: str, window) -> Column:
-            return F.coalesce(F.sum(column).over(window), F.lit(0))
-
-        by_choice = Window.partitionBy("city_id").orderBy("tenths", "first_supplier")
-        equally_far = Window.partitionBy("city_id").orderBy("tenths").rangeBetween(0, 0)
-        nearer = Window.partitionBy("site_id").orderBy("tenths").rangeBetween(Window.unboundedPreceding, -1)
-        return (
-            options.withColumn("start", total("offer", by_choice.rowsBetween(Window.unboundedPreceding, -1)))
-            .withColumn("waiting", F.expr("greatest(demand - start, 0)"))
-            .withColumns(
-                {
-                    "arriving": F.max("waiting").over(equally_far),
-                    "open_options": F.expr("count_if(room > 0)").over(equally_far),
-                    "most_seats": F.expr("max(IF(room > 0, seats, 0))").over(equally_far),
-                    "has_moved": F.expr("seated <> least(waiting, offer)"),
-                    "seated": F.least("waiting", "offer"),
-                }
-            )
-            .withColumn(
-                "is_tangled",
-                F.expr(f"NOT is_split AND room > 0 AND arriving > 0 AND open_options > 1 AND most_seats > {self.capacity}"),
-            )
-            .withColumn("taken", total("seated", nearer))
-            .withColumn("free", F.expr("greatest(end_seat - greatest(first_seat, taken), 0)"))
-            # An option that opens in front of a queue may be a new tangle, so it counts as a move.
-            .withColumn("has_moved", F.expr("has_moved OR (arriving > 0 AND room = 0 AND free > 0)"))
-            .withColumns({"room": F.col("free"), "asking": F.least("waiting", "free")})
-            .withColumn("all_asking", F.sum("asking").over(Window.partitionBy(*_STRETCH)))
-            .drop("offer", "waiting", "arriving", "open_options", "most_seats", "taken", "free")
-        )
-
-    def _in_line(self, table: WorkTable, options: DataFrame, count: str) -> DataFrame:
-        """The first ``count`` waiting addresses of each option, with their ``turn`` among all at its stretch."""
-        blocks = f"sequence(start div {self.block_size}, (start + {count} - 1) div {self.block_size})"
-        spans = options.where(f"{count} > 0").selectExpr(
-            "city_id", *_STRETCH, "end_seat", "room", "start", count, f"explode({blocks}) AS block"
+    def _in_line(self, table: WorkTable, options: DataFrame) -> DataFrame:
+        """The single addresses that fit on each option, with their ``turn`` among all at its stretch."""
+        blocks = f"sequence(start div {self.block_size}, (start + fitting - 1) div {self.block_size})"
+        spans = options.where("fitting > 0").selectExpr(
+            "city_id", *_STRETCH, "taken", "room", "start", "fitting", f"explode({blocks}) AS block"
         )
         queues = self.queues.selectExpr("*", f"position div {self.block_size} AS block")
-        applicants = lookup_join(queues, spans, ["city_id", "block"]).where(f"position - start BETWEEN 0 AND {count} - 1")
+        applicants = lookup_join(queues, spans, ["city_id", "block"]).where("position - start BETWEEN 0 AND fitting - 1")
         is_crowded = table.measured["longest_line"] >= hot_key_rows(options)
-        hot = hot_keys_by_weight(options, _STRETCH, count) if is_crowded else HotKeys()
+        hot = hot_keys_by_weight(options, _STRETCH, "fitting") if is_crowded else HotKeys()
         return with_position(applicants, _STRETCH, ["address_id"], "turn", hot)
 
-    def _with_offers(self, table: WorkTable) -> DataFrame:
-        """Offer each queue the room that is left; where a ring asks for more, the lowest address ids get it."""
-        if not table.measured["contests"]:
-            return table.rows.withColumn("offer", F.col("room"))
-        turned_down = (
-            self._in_line(table, table.rows.where("all_asking > room"), "asking")
+    def _with_cutoffs(self, table: WorkTable) -> DataFrame:
+        """Where the cities of a ring together ask for more than there is room for, refuse the highest ids."""
+        refused = (
+            self._in_line(table, table.rows.where("all_fitting > room"))
             .groupBy("city_id", *_STRETCH)
-            .agg(F.expr("nullif(count_if(turn < room), count(*)) AS won"))
+            .agg(F.expr("min(IF(turn >= room, position, NULL)) AS first_refused"))
         )
-        decided = lookup_join(table.rows, turned_down, ["city_id", *_STRETCH], "left", bounded_by=table.rows)
-        return decided.withColumn("offer", F.coalesce("won", "room")).drop("won")
+        decided = lookup_join(table.rows, refused, ["city_id", *_STRETCH], "left", bounded_by=table.rows)
+        return decided.withColumn("cutoff", F.least("cutoff", "first_refused"))
 
-    def _untangled(self, options: DataFrame, stored: DataFrame) -> DataFrame:
+    def _untangled(self, options: DataFrame, judged: DataFrame) -> DataFrame:
         """Split the seats of sites that a queue finds open at the same distance.
 
         Such a queue goes back and forth between the sites in order of supplier id. So their seats are
         cut into stretches wherever the next id belongs to another site, and each becomes an option.
         """
-        rings = stored.where("is_tangled OR is_split").select(*_RING, "seats").distinct()
+        rings = judged.where("is_tangled OR is_split").groupBy(*_RING).agg(F.expr("max(end_seat) AS seats"))
         hot = hot_keys_by_weight(rings, ["tenths"], f"seats / {self.capacity}")
         merged = lookup_join(self.suppliers, rings, ["site_id"])
-        next_start = F.lead("first_seat").over(Window.partitionBy(*_RING).orderBy("first_seat"))
-        stretches = (
+        cuts = (
             with_previous(merged, ["tenths"], ["supplier_id"], F.col("site_id"), "previous_site", hot)
             .where("NOT site_id <=> previous_site")
-            .selectExpr(*rings.columns, "supplier_id AS first_supplier", f"position * {self.capacity} AS first_seat")
-            .withColumns({"end_seat": F.coalesce(next_start, "seats"), "is_split": F.lit(True)})
+            .selectExpr(*_RING, "supplier_id", f"position * {self.capacity} AS cut")
+            .withColumn("next_cut", F.lead("cut").over(Window.partitionBy(*_RING).orderBy("cut")))
         )
-        split = _unopposed(stored.where("first_seat = 0").select(*_LINK).join(stretches, rings.columns))
-        return options.join(rings, _RING, "left_anti").select(*split.columns).union(split)
+        narrowed = {
+            "first_supplier": F.greatest("first_supplier", "supplier_id"),
+            "first_seat": F.greatest("first_seat", "cut"),
+            "taken": F.greatest("taken", "cut"),
+            "end_seat": F.least("end_seat", "next_cut"),
+            "is_split": F.isnotnull("cut"),
+        }
+        return lookup_join(options, materialize(cuts), _RING, "left").withColumns(narrowed).select(*_OPTION)
 
     def assignments(self, settled: WorkTable) -> DataFrame:
         """Spell the settled counts out as one row per address; without a supplier for those left standing."""
-        seats = self._in_line(settled, settled.rows, "seated").selectExpr(
-            "address_id", *_RING, f"(end_seat - room + turn) div {self.capacity} AS position"
+        seats = self._in_line(settled, settled.rows).selectExpr(
+            "address_id", *_RING, f"(taken + turn) div {self.capacity} AS position"
         )
         assigned = seats.join(self.suppliers, ["site_id", "position"]).select("address_id", "supplier_id", "tenths")
-        served = settled.rows.groupBy("city_id").agg(F.expr("sum(seated) AS served"))
+        served = settled.rows.groupBy("city_id").agg(F.expr("sum(fitting) AS served"))
         standing = lookup_join(self.queues, served, ["city_id"], "left").where("position >= coalesce(served, 0)")
         return assigned.unionByName(standing.select("address_id"), allowMissingColumns=True)
 
@@ -171,17 +169,18 @@ def capacity_supplier_assignment(spark: SparkSession, data_dir: str, *, miles: f
     what they got, and only one assignment is like that. An address may stay without a supplier.
     """
     tables = Tables(spark, data_dir)
-    city_map = CityMap(tables["us_cities"])
+    city_map = CityMap(tables["us_cities"]).stored()
     market = _Market(
         _lined_up(city_map.located_addresses(tables["customer_address"]), "city_id", "address_id"),
         _lined_up(city_map.located_suppliers(tables["supplier_info"]), "site_id", "supplier_id"),
     )
     points = city_map.located_cities.select("city_id", "point")
-    cities = market.queues.groupBy("city_id").agg(F.expr("count(*) AS demand")).join(points, "city_id")
+    cities = market.queues.groupBy("city_id").agg(F.expr("count(*) AS cutoff")).join(points, "city_id")
     sites = (
         market.suppliers.groupBy("site_id")
-        .agg(F.expr(f"count(*) * {market.capacity} AS seats"), F.expr("min(supplier_id) AS first_supplier"))
+        .agg(F.expr(f"count(*) * {market.capacity} AS end_seat"), F.expr("min(supplier_id) AS first_supplier"))
         .join(points.toDF("site_id", "point"), "site_id")
     )
-    assigned = market.assignments(market.settle(pairs_within(cities, materialize(sites), miles)))
-    return assigned.select("address_id", "supplier_id", tenths_to_miles("tenths").alias("miles"))
+    links = pairs_within(cities, materialize(sites), miles)
+    settled = market.settle(links.selectExpr("*", "0L AS first_seat", "0L AS taken", "false AS is_split"))
+    return market.assignments(settled).select("address_id", "supplier_id", tenths_to_miles("tenths").alias("miles"))

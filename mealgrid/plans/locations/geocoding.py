@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mealgrid.functions.text import single_spaced
 from mealgrid.operators.edit_distance import edit_distance_join
-from mealgrid.operators.ranking import commonest, first_per_group
+from mealgrid.operators.ranking import commonest, first_per_group, most_frequent
 from mealgrid.plans.reports.impacted_customers import AFFECTED_REGIONS, HUBS
+from mealgrid.sources.scratch import materialize
 from mealgrid.sources.tables import Tables
 from mealgrid.staging.places import PLACE, CityMap, in_regions, with_place
 
 
 def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city list with cleaned names and one row per place: the listing with the lowest id."""
-    return CityMap(Tables(spark, data_dir)["us_cities"]).cities.drop("point")
+    cities = CityMap(Tables(spark, data_dir)["us_cities"]).cities
+    return cities.select("city_id", "city_name", "state_name", "state_abbr", "lat", "lon")
 
 
 def geocode_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +63,21 @@ def geocode_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_closest_city(places: DataFrame, names: DataFrame, most_edits: int) -> DataFrame:
+    """Add to each ``typed_city`` and ``state_abbr`` the city of that state fewest edits away, ties to the lowest id."""
+    place = ["typed_city", "state_abbr"]
+    names = names.where("city_name IS NOT NULL").select("city_id", *PLACE)
+    close = edit_distance_join(places.select(*place), names, "typed_city", "city_name", "state_abbr", most_edits)
+    return places.join(first_per_group(close, place, ["edit_distance", "city_id"]), place, "left")
+
+
+def _unknown_places(addresses: DataFrame, city_map: CityMap) -> DataFrame:
+    """The completely typed places that match no city, with their number of ``addresses``."""
+    typed = with_place(addresses).where("city_name <> '' AND state_abbr <> ''").groupBy(*PLACE).count()
+    unknown = city_map.attach(typed, city_map.listings.select(*PLACE), "left_anti")
+    return unknown.toDF("customer_city", "customer_state", "addresses")
+
+
 def fuzzy_city_match(spark: SparkSession, data_dir: str, *, most_edits: int = 2) -> DataFrame:
     """For each typed place that matches no city, the city of that state which was probably meant.
 
@@ -67,14 +85,39 @@ def fuzzy_city_match(spark: SparkSession, data_dir: str, *, most_edits: int = 2)
     """
     tables = Tables(spark, data_dir)
     city_map = CityMap(tables["us_cities"])
-    typed = with_place(tables["customer_address"]).where("city_name <> '' AND state_abbr <> ''").groupBy(*PLACE).count()
-    place = ["customer_city", "customer_state"]
-    unknown = city_map.attach(typed, city_map.listings.select(*PLACE), "left_anti").toDF(*place, "addresses")
-    names = city_map.listings.where("city_name IS NOT NULL").selectExpr(
-        "city_id", "city_name", "state_abbr AS customer_state"
+    unknown = _unknown_places(tables["customer_address"], city_map)
+    as_typed = unknown.selectExpr("*", "customer_city AS typed_city", "customer_state AS state_abbr")
+    proposed = _with_closest_city(as_typed, city_map.listings, most_edits)
+    return proposed.select(*unknown.columns, "city_id", "city_name", "edit_distance")
+
+
+def place_repairs(spark: SparkSession, data_dir: str, *, most_edits: int = 2) -> DataFrame:
+    """A correction table for the typed places that match no city: the city to use, and what had to be repaired.
+
+    Three repairs are combined. Tabs, no-break spaces and runs of spaces become one space; a state's
+    name becomes its code; and the closest city name is taken. Places that still fit no city are left out.
+    """
+    tables = Tables(spark, data_dir)
+    city_map = CityMap(tables["us_cities"])
+    unknown = materialize(_unknown_places(tables["customer_address"], city_map))
+    respaced = unknown.withColumns(
+        {"typed_city": single_spaced("customer_city"), "state_name": single_spaced("customer_state")}
+    )
+    codes = most_frequent(city_map.listings, ["state_name"], "state_abbr").select("state_name", "state_abbr")
+    coded = city_map.attach(respaced, codes, "left", on=["state_name"])
+    coded = coded.withColumn("state_abbr", F.coalesce("state_abbr", "state_name"))
+    return (
+        _with_closest_city(coded, city_map.cities, most_edits)
+        .where("city_id IS NOT NULL")
+        .selectExpr(
+            *unknown.columns,
+            "city_id",
+            *PLACE,
+            "typed_city <> customer_city OR state_name <> customer_state AS spacing_repaired",
+            "state_abbr <> state_name AS state_repaired",
+            "edit_distance",
+        )
     )
-    close = edit_distance_join(unknown.select(*place), names, "customer_city", "city_name", "customer_state", most_edits)
-    return unknown.join(first_per_group(close, place, ["edit_distance", "city_id"]), place, "left")
 
 
 def anchor_distances(spark: SparkSession, data_dir: str) -> DataFrame:

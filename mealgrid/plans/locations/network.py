@@ -41,7 +41,7 @@ def relay_routes(spark: SparkSession, data_dir: str, *, leg_miles: float = 25.0,
     Ties go to fewer legs, then to the lowest supplier id. Cities out of reach are not listed.
     """
     tables = Tables(spark, data_dir)
-    city_map = CityMap(tables["us_cities"])
+    city_map = CityMap(tables["us_cities"]).stored()
     stops = city_map.located_cities.select("city_id", "point")
     legs = pairs_within(stops.toDF("node", "point"), stops.toDF("next_node", "point"), leg_miles)
     routes = shortest_routes(
@@ -60,7 +60,7 @@ def new_supplier_sites(spark: SparkSession, data_dir: str, *, miles: float = 50.
     Any city with a located address can be chosen; ties go to the lowest id.
     """
     tables = Tables(spark, data_dir)
-    city_map = CityMap(tables["us_cities"])
+    city_map = CityMap(tables["us_cities"]).stored()
     cities = materialize(city_map.inhabited_cities(tables["customer_address"]))
     sites = materialize(city_map.located_suppliers(tables["supplier_info"]).select("point").distinct())
     covered = pairs_within(cities, sites, miles).select("city_id").distinct()

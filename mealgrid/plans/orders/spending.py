@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mealgrid.functions.numbers import dearest_first
 from mealgrid.operators.ranking import list_top, pivot_top
 from mealgrid.sources.tables import Tables
 from mealgrid.staging.orders import AUTOMOBILE, URGENT, lines_of, priced_orders, segment_orders
@@ -51,4 +52,4 @@ def top_n_wide(
         .agg(F.expr("sum(l_quantity) AS quantity"), F.expr("sum(line_price) AS spent"))
     )
     slots = {"part_{}_key": "l_partkey", "part_{}_quantity": "quantity", "part_{}_total_spent": "double(spent)"}
-    return pivot_top(parts, ["c_custkey"], [F.desc_nulls_last("spent"), "l_partkey"], slots, top)
+    return pivot_top(parts, ["c_custkey"], [dearest_first("spent"), "l_partkey"], slots, top)

@@ -14,7 +14,7 @@ from mealgrid.operators.skew import lookup_join
 from mealgrid.plans.reports.recipe_suggestion import with_suggestion
 from mealgrid.sources.scratch import materialize
 from mealgrid.sources.tables import Tables
-from mealgrid.staging.tags import chosen_tags, customer_tag_sets, recipe_tag_sets
+from mealgrid.staging.tags import chosen_tags, customer_tag_sets, offered_tags, recipe_tag_sets
 
 
 def recommend_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,14 +77,16 @@ def best_recipe_match(spark: SparkSession, data_dir: str, *, preferences: int =
 def menu_cover(spark: SparkSession, data_dir: str, *, picks: int = 10) -> DataFrame:
     """A menu of ten recipes, chosen one after another to meet the first preference of most customers."""
     tables = Tables(spark, data_dir)
-    needs = (
+    tag_ids = offered_tags(tables["recipe_tags"]).withColumnRenamed("tag_id", "need")
+    first_preferences = (
         chosen_tags(tables["customer_survey"], tables["recipe_tags"])
         .groupBy("customer_id")
-        .agg(F.expr("min(tag) AS need"))
-        .groupBy("need")
+        .agg(F.expr("min(tag) AS tag"))
+        .groupBy("tag")
         .agg(F.expr("count(*) AS weight"))
     )
-    covers = recipe_tag_sets(tables["recipe"]).selectExpr("recipe_id AS candidate", "explode(tags) AS need")
+    carried = recipe_tag_sets(tables["recipe"]).selectExpr("recipe_id AS candidate", "explode(tags) AS tag")
+    covers, needs = (lookup_join(side, tag_ids, ["tag"]).drop("tag") for side in (carried, first_preferences))
     menu = greedy_cover(covers, needs, picks).toDF("pick", "recipe_id", "newly_served", "still_unserved")
     # The menu has at most ``picks`` rows.
     named = tables["recipe"].join(F.broadcast(menu), "recipe_id")

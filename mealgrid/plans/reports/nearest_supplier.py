@@ -18,6 +18,8 @@ def build_nearest_supplier_report(
     return (
         city_map.attach(with_place(owned), city_map.supplier_of_every_city(suppliers))
         .withColumn("distance_to_supplier_miles", tenths_to_miles("tenths"))
+        # The address id lets the sort cut up a customer who has very many addresses.
+        .orderBy(F.asc_nulls_last("last_name"), F.asc_nulls_last("first_name"), "customer_id", "address_id")
         .selectExpr(
             "customer_id",
             "first_name AS customer_first_name",
@@ -27,7 +29,6 @@ def build_nearest_supplier_report(
             "supplier_name",
             "distance_to_supplier_miles",
         )
-        .orderBy(F.asc_nulls_last("customer_last_name"), F.asc_nulls_last("customer_first_name"), "customer_id")
     )
 
 

@@ -39,10 +39,12 @@ def build_recipe_suggestion_report(
 ) -> DataFrame:
     """See :func:`recipe_suggestion_report`."""
     tastes = customers.join(leading_preferences(answers, recipe_tags, preferences), "customer_id")
-    reachable = CityMap(us_cities).matched_addresses(addresses).select("customer_id")
+    reachable = CityMap(us_cities).matched_addresses(addresses).select("customer_id", "address_id")
     listed = lookup_join(reachable, tastes, ["customer_id"], bounded_by=customers, skewed_like=addresses)
     return (
         with_suggestion(listed, _PREFERENCE.format(1), recipe_tags, recipes)
+        # The address id lets the sort cut up a customer who has very many addresses.
+        .orderBy(F.asc_nulls_last("email"), "customer_id", "address_id")
         .selectExpr(
             "customer_id",
             "email AS customer_email",
@@ -50,7 +52,6 @@ def build_recipe_suggestion_report(
             *(_PREFERENCE.format(slot) for slot in range(1, preferences + 1)),
             "suggested_recipe",
         )
-        .orderBy(F.asc_nulls_last("customer_email"), "customer_id")
     )
 
 

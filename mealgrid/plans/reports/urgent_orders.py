@@ -3,11 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mealgrid.functions.numbers import dearest_first
 from mealgrid.operators.ranking import list_top, pivot_top
+from mealgrid.operators.sizing import is_small
+from mealgrid.operators.skew import lookup_join
+from mealgrid.sources.scratch import WorkTable, materialize
 from mealgrid.sources.tables import Tables
 from mealgrid.staging.orders import AUTOMOBILE, URGENT, lines_of, segment_orders
 
 _LINE_TIE_BREAKS = ("l_orderkey", "l_linenumber", "l_partkey", "l_quantity")
+_SHORTLISTED_PER_ROW = 4
+
+
+def _latest_first(customers: DataFrame) -> DataFrame:
+    return customers.orderBy(F.desc_nulls_last("last_order_date"), "c_custkey")
+
+
+def _last_order_dates(orders: DataFrame) -> DataFrame:
+    return orders.groupBy("c_custkey").agg(F.expr("max(order_date) AS last_order_date"))
+
+
+def _summaries(orders: DataFrame, lineitem: DataFrame, top: int, line_key: str) -> DataFrame:
+    """The sorted report rows of every customer who has a line in the given orders."""
+    dearest_orders = list_top(orders, ["c_custkey"], "o_orderkey", "order_price", top).selectExpr(
+        "c_custkey", "items AS order_numbers", "double(amount) AS total_spent"
+    )
+    dearest_lines = pivot_top(
+        lines_of(orders, lineitem),
+        ["c_custkey"],
+        [dearest_first("line_price"), *map(F.asc_nulls_last, _LINE_TIE_BREAKS)],
+        {"part_{}_key": line_key, "part_{}_quantity": "l_quantity", "part_{}_total_spent": "double(line_price)"},
+        top,
+    )
+    return _latest_first(_last_order_dates(orders).join(dearest_orders, "c_custkey").join(dearest_lines, "c_custkey"))
 
 
 def build_urgent_orders_report(
@@ -24,25 +52,21 @@ def build_urgent_orders_report(
     """See :func:`urgent_orders_report`.
 
     ``customers=None`` lists everyone, and ``line_key="l_partkey"`` shows real part keys.
+
+    When the orders are too many to broadcast, joining them would shuffle every line. The orders alone
+    already tell who ordered last, so a shortlist of those customers is tried first. Only if too few
+    of them have lines is everyone joined.
     """
     urgent = segment_orders(customer, orders, segment, priority)
-    latest = urgent.groupBy("c_custkey").agg(F.expr("max(order_date) AS last_order_date"))
-    dearest_orders = list_top(urgent, ["c_custkey"], "o_orderkey", "order_price", top).selectExpr(
-        "c_custkey", "items AS order_numbers", "double(amount) AS total_spent"
-    )
-    dearest_lines = pivot_top(
-        lines_of(urgent, lineitem),
-        ["c_custkey"],
-        [F.desc_nulls_last("line_price"), *map(F.asc_nulls_last, _LINE_TIE_BREAKS)],
-        {"part_{}_key": line_key, "part_{}_quantity": "l_quantity", "part_{}_total_spent": "double(line_price)"},
-        top,
-    )
-    report = (
-        latest.join(dearest_orders, "c_custkey")
-        .join(dearest_lines, "c_custkey")
-        .orderBy(F.desc_nulls_last("last_order_date"), "c_custkey")
-    )
-    return report if customers is None else report.limit(customers)
+    if customers is None:
+        return _summaries(urgent, lineitem, top, line_key)
+    if not is_small(urgent):
+        shortlist = _latest_first(_last_order_dates(urgent)).limit(_SHORTLISTED_PER_ROW * customers)
+        their_orders = materialize(lookup_join(urgent, shortlist, ["c_custkey"], "left_semi"))
+        attempt = WorkTable(_summaries(their_orders, lineitem, top, line_key).limit(customers), rows="count(*)")
+        if attempt.measured["rows"] == customers:
+            return _latest_first(attempt.rows)
+    return _summaries(urgent, lineitem, top, line_key).limit(customers)
 
 
 def urgent_orders_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 TUNING = {
     # Split a skewed join even when the next step would have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The passes of an iterative job then share compiled code instead of compiling it anew.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 from mealgrid.functions.clock import whole_seconds_between
 from mealgrid.functions.numbers import rounded_ratio
 from mealgrid.operators.json_objects import extract_fields, may_mention
+from mealgrid.operators.sequences import with_previous
+from mealgrid.operators.skew import find_hot_keys
 
 # The event values that the jobs count, and the payload key behind each parsed column.
 SEARCH = "search"
 VIEW = "view_recipe"
-PAYLOAD_KEYS = {"event_type": "event", "page_type": "page", "recipe_id": "recipe_id"}
+SAVE = "save_recipe"
+PAYLOAD_KEYS = {"event_type": "event", "page_type": "page", "recipe_id": "recipe_id", "search_text": "query"}
+USUAL_FIELDS = ("event_type", "page_type", "recipe_id")
 
 
-def parsed_events(activity: DataFrame, fields: Sequence[str] = tuple(PAYLOAD_KEYS), *, strict: bool = False) -> DataFrame:
+def parsed_events(activity: DataFrame, fields: Sequence[str] = USUAL_FIELDS, *, strict: bool = False) -> DataFrame:
     """Add ``event_date``, the named payload fields and ``is_malformed`` to every row.
 
     The tracker wraps some values in asterisks, which are stripped. With ``strict``, a payload that
@@ -30,10 +34,10 @@ def parsed_events(activity: DataFrame, fields: Sequence[str] = tuple(PAYLOAD_KEY
     return extract_fields(dated, "event_details", keys, strip="*", strict=strict)
 
 
-def recipe_events(activity: DataFrame) -> DataFrame:
-    """The rows that name a recipe, whatever their event."""
+def recipe_events(activity: DataFrame, *fields: str) -> DataFrame:
+    """The rows that name a recipe, whatever their event, with the ``recipe_id`` and any further payload fields."""
     candidates = activity.where(may_mention("event_details", PAYLOAD_KEYS["recipe_id"]))
-    return parsed_events(candidates, ["recipe_id"]).where("recipe_id IS NOT NULL")
+    return parsed_events(candidates, ["recipe_id", *fields]).where("recipe_id IS NOT NULL")
 
 
 def recipe_views(activity: DataFrame) -> DataFrame:
@@ -42,9 +46,9 @@ def recipe_views(activity: DataFrame) -> DataFrame:
     return parsed.where(f"event_type = '{VIEW}' AND recipe_id IS NOT NULL")
 
 
-def searches_and_views(activity: DataFrame) -> DataFrame:
-    """The search and view events, with their ``event_type``."""
-    parsed = parsed_events(activity.where(may_mention("event_details", SEARCH, VIEW)), ["event_type"])
+def searches_and_views(activity: DataFrame, *fields: str) -> DataFrame:
+    """The search and view events, with their ``event_type`` and any further payload fields."""
+    parsed = parsed_events(activity.where(may_mention("event_details", SEARCH, VIEW)), ["event_type", *fields])
     return parsed.where(f"event_type IN ('{SEARCH}', '{VIEW}')")
 
 
@@ -69,6 +73,14 @@ def signed_in(activity: DataFrame) -> DataFrame:
     return activity.where("user_id IS NOT NULL AND event_timestamp IS NOT NULL")
 
 
+def with_next_in_session(
+    steps: DataFrame, order_by: Sequence[str], value: Column, name: str, activity: DataFrame
+) -> DataFrame:
+    """Add the first non-null ``value`` later in the session. Huge sessions are found in the unparsed ``activity``."""
+    backwards = [F.desc(column) for column in order_by]
+    return with_previous(steps, ["session_id"], backwards, value, name, find_hot_keys(activity, ["session_id"]))
+
+
 def user_days(activity: DataFrame) -> DataFrame:
     """The distinct dates on which each signed-in user has an event."""
     return signed_in(activity).selectExpr("user_id", "to_date(event_timestamp) AS activity_date").distinct()

@@ -8,16 +8,18 @@ Distances are always measured between cities, so their cost does not grow with t
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealgrid.functions.geo import point_at, whole_miles_between
 from mealgrid.functions.text import lower_trimmed, upper_trimmed
-from mealgrid.operators.ranking import first_per_group, top_per_group
+from mealgrid.operators.ranking import top_per_group
 from mealgrid.operators.sizing import broadcast_if_small
 from mealgrid.operators.skew import lookup_join
 from mealgrid.operators.spatial import nearest_join
+from mealgrid.sources.scratch import materialize
 
 PLACE = ["city_name", "state_abbr"]
 
@@ -56,7 +58,17 @@ class CityMap:
             "geo_location.lat",
             "geo_location.lon",
         ).withColumn("point", point_at("lat", "lon"))
-        self.cities = first_per_group(self.listings, PLACE, ["city_id"])
+        of_first_listing = (F.expr(f"min_by({name}, city_id) AS {name}") for name in ("state_name", "lat", "lon"))
+        self.cities = (
+            self.listings.groupBy(*PLACE)
+            .agg(F.expr("min(city_id) AS city_id"), *of_first_listing)
+            .withColumn("point", point_at("lat", "lon"))
+        )
+
+    def stored(self) -> Self:
+        """Work the cities out now, for a job that reads them many times."""
+        self.cities = materialize(self.cities.drop("state_name"))
+        return self
 
     @property
     def located_cities(self) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.functions.clock import slot_number
-from mealgrid.loads.incremental import IncrementalJob, on_dates
+from mealgrid.loads.incremental import IncrementalJob, with_adjacent
+from mealgrid.loads.store import Batch, StoredTable
 from mealgrid.operators.sequences import with_previous
 from mealgrid.operators.skew import find_hot_keys
-from mealgrid.sources.store import Batch, StoredTable
 from mealgrid.sources.tables import Tables
 from mealgrid.staging.activity import VIEW, in_sessions, searches_and_views
 
@@ -17,7 +17,7 @@ _LOOKBACK_SECONDS = 10 * 60
 STEPS = StoredTable(
     "steps",
     "session_id string, event_timestamp timestamp_ntz, is_view boolean, event_id bigint, event_date date, slot bigint",
-    sorted_by="event_date",
+    dated_by="event_date",
 )
 # A link can only ever be improved by a later search, so the latest search is also the current version.
 LINKS = StoredTable(
@@ -42,9 +42,9 @@ class SearchAttribution(IncrementalJob):
             .distinct()
             .withColumn("slot", slot_number("event_timestamp", _LOOKBACK_SECONDS))
         )
-        arrived = batch.write(STEPS, steps, dates="collect_set(event_date)")
+        arrived, dates = batch.write(STEPS, steps)
         around = arrived.selectExpr("session_id", "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
-        stored = self.store.read(STEPS, on_dates(batch.measured["dates"], margin_days=1), like=around)
+        stored = self.store.read(STEPS, dates=with_adjacent(dates), like=around)
         timeline = arrived.selectExpr("session_id", *order, "true AS is_new").union(
             stored.selectExpr("session_id", *order, "false")
         )

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mealgrid.loads.incremental import IncrementalJob, on_dates
+from mealgrid.loads.incremental import IncrementalJob
+from mealgrid.loads.store import Batch, StoredTable
 from mealgrid.sources.scratch import WorkTable
-from mealgrid.sources.store import Batch, StoredTable
 from mealgrid.sources.tables import SCHEMAS, Tables
 from mealgrid.staging.activity import parsed_events
 
@@ -12,7 +12,7 @@ EVENTS = StoredTable(
     "events",
     """event_id bigint, session_id string, user_id bigint, event_timestamp timestamp_ntz, event_date date,
        event_type string, page_type string, recipe_id string""",
-    sorted_by="event_date",
+    dated_by="event_date",
 )
 QUARANTINE = StoredTable("quarantine", SCHEMAS["website_activity"])
 
@@ -28,7 +28,7 @@ class ActivityIngest(IncrementalJob):
         parsed = WorkTable(parsed_events(rows), dates="collect_set(event_date)")
         batch.write(QUARANTINE, parsed.rows.where(_IS_BAD))
         clean = parsed.rows.where(f"NOT {_IS_BAD}").drop("event_details", "loaded_at", "is_malformed").distinct()
-        batch.write(EVENTS, self.store.unseen(EVENTS, clean, on_dates(parsed.measured["dates"])))
+        batch.write(EVENTS, self.store.unseen(EVENTS, clean, parsed.measured["dates"]))
 
     def result(self) -> DataFrame:
         return self.store.read(EVENTS).drop("batch_number")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealgrid.loads.incremental import IncrementalJob, on_dates
+from mealgrid.loads.incremental import IncrementalJob
+from mealgrid.loads.store import Batch, StoredTable
 from mealgrid.sources.scratch import WorkTable
-from mealgrid.sources.store import Batch, StoredTable
 from mealgrid.sources.tables import Tables
 from mealgrid.staging.activity import event_counts, parsed_events
 from mealgrid.staging.places import CityMap
@@ -13,11 +13,12 @@ from mealgrid.staging.places import CityMap
 _COUNTS = ("events", "searches", "recipe_views", "users")
 
 HOME_STATES = StoredTable("home_states", "user_id bigint, state string")
-VISITORS = StoredTable("visitors", "event_date date, state string, user_id bigint", sorted_by="event_date")
+VISITORS = StoredTable("visitors", "event_date date, state string, user_id bigint", dated_by="event_date")
 TRAFFIC = StoredTable(
     "traffic",
     "event_date date, state string, events bigint, searches bigint, recipe_views bigint, users bigint",
     key=["event_date", "state"],
+    dated_by="event_date",
 )
 
 
@@ -41,12 +42,12 @@ class StateTraffic(IncrementalJob):
             .join(self.store.read(HOME_STATES), "user_id", "left")
         )
         arrived = WorkTable(per_user, dates="collect_set(event_date)")
-        touched = on_dates(arrived.measured["dates"])
+        dates = arrived.measured["dates"]
         seen = arrived.rows.where("user_id IS NOT NULL").select("event_date", "state", "user_id")
-        newcomers = batch.write(VISITORS, self.store.unseen(VISITORS, seen, touched))
+        newcomers = batch.write(VISITORS, self.store.unseen(VISITORS, seen, dates)).rows
         totals = (
             arrived.rows.unionByName(newcomers.withColumn("users", F.lit(1)), allowMissingColumns=True)
-            .unionByName(self.store.read(TRAFFIC, touched), allowMissingColumns=True)
+            .unionByName(self.store.read(TRAFFIC, dates=dates), allowMissingColumns=True)
             .groupBy("event_date", "state")
             .agg(*(F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in _COUNTS))
         )

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mealgrid.functions.geo import tenths_to_miles
-from mealgrid.loads.addresses import CHANGE_ORDER, as_changes, latest_changes
 from mealgrid.loads.incremental import IncrementalJob
+from mealgrid.loads.store import Batch, StoredTable
 from mealgrid.operators.skew import lookup_join
-from mealgrid.sources.store import Batch, StoredTable
 from mealgrid.sources.tables import Tables
+from mealgrid.staging.address_changes import CHANGE_ORDER, as_changes, latest_changes
 from mealgrid.staging.places import PLACE, CityMap, with_place
 
 CITY_SUPPLIERS = StoredTable("city_suppliers", "city_name string, state_abbr string, supplier_id bigint, miles double")
@@ -34,7 +34,7 @@ class SupplierAssignments(IncrementalJob):
 
         def write(batch: Batch) -> None:
             nearest = CityMap(us_cities).nearest_suppliers(suppliers).withColumn("miles", tenths_to_miles("tenths"))
-            batch.write(ASSIGNMENTS, _assigned(as_changes(addresses), batch.write(CITY_SUPPLIERS, nearest)))
+            batch.write(ASSIGNMENTS, _assigned(as_changes(addresses), batch.write(CITY_SUPPLIERS, nearest).rows))
 
         self.once("start", write)
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.functions.clock import slot_number, slot_start
-from mealgrid.loads.incremental import IncrementalJob, on_dates
+from mealgrid.loads.incremental import IncrementalJob, with_adjacent
+from mealgrid.loads.store import Batch, StoredTable
 from mealgrid.operators.ranking import top_per_group
 from mealgrid.operators.skew import lookup_join
 from mealgrid.sources.scratch import WorkTable
-from mealgrid.sources.store import Batch, StoredTable
 from mealgrid.sources.tables import Tables
 from mealgrid.staging.activity import recipe_views
 
@@ -18,7 +18,7 @@ _LISTED = 3
 _IN_TIME = "loaded_at <= event_timestamp + INTERVAL 24 HOURS"
 
 VIEWS = StoredTable(
-    "views", "event_id bigint, event_timestamp timestamp_ntz, recipe_id string, event_date date", sorted_by="event_date"
+    "views", "event_id bigint, event_timestamp timestamp_ntz, recipe_id string, event_date date", dated_by="event_date"
 )
 # Counts only grow, so a window's ranks are replaced but never vacated.
 TOP_RECIPES = StoredTable(
@@ -36,13 +36,12 @@ class TopRecipes(IncrementalJob):
     def merge(self, rows: DataFrame, batch: Batch) -> None:
         views = recipe_views(rows.where(_IN_TIME)).select("event_id", "event_timestamp", "recipe_id", "event_date")
         arrived = WorkTable(views.distinct(), dates="collect_set(event_date)")
-        dates = arrived.measured["dates"]
-        fresh = batch.write(VIEWS, self.store.unseen(VIEWS, arrived.rows, on_dates(dates)))
+        fresh, dates = batch.write(VIEWS, self.store.unseen(VIEWS, arrived.rows, arrived.measured["dates"]))
 
         slot = slot_number("event_timestamp", _SLOT_SECONDS).alias("slot")
         its_windows = f"explode(sequence(slot - {_SLOTS_PER_WINDOW - 1}, slot)) AS first_slot"
         touched = fresh.select(slot).selectExpr(its_windows).distinct()
-        nearby = self.store.read(VIEWS, on_dates(dates, margin_days=1)).drop("batch_number").unionByName(fresh)
+        nearby = self.store.read(VIEWS, dates=with_adjacent(dates)).drop("batch_number").unionByName(fresh)
         slot_counts = nearby.groupBy(slot, "recipe_id").count().selectExpr(its_windows, "recipe_id", "count")
         counts = (
             lookup_join(slot_counts, touched, ["first_slot"], "left_semi")

@@ -1,28 +1,27 @@
 """Cutting each user's events into visits."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mealgrid.functions.clock import slot_number
-from mealgrid.loads.incremental import IncrementalJob, on_dates
+from mealgrid.loads.incremental import IncrementalJob
+from mealgrid.loads.store import Batch, StoredTable
 from mealgrid.sources.scratch import WorkTable
-from mealgrid.sources.store import Batch, StoredTable
 from mealgrid.sources.tables import Tables
 from mealgrid.staging.activity import signed_in
 
 _LONGEST_PAUSE = timedelta(minutes=30)
 
 EVENTS = StoredTable(
-    "events", "user_id bigint, event_id bigint, event_timestamp timestamp_ntz, event_date date", sorted_by="event_date"
+    "events", "user_id bigint, event_id bigint, event_timestamp timestamp_ntz, event_date date", dated_by="event_date"
 )
 # A visit that is joined to an earlier one stays behind as absorbed, with the end of the joint visit.
 VISITS = StoredTable(
     "visits",
     "user_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, events bigint, is_absorbed boolean",
     key=["user_id", "visit_start"],
-    sorted_by="visit_end",
 )
 
 
@@ -60,17 +59,18 @@ class UserVisits(IncrementalJob):
         events = signed_in(rows).selectExpr(
             "user_id", "event_id", "event_timestamp", "to_date(event_timestamp) AS event_date"
         )
-        arrived = WorkTable(events.distinct(), dates="collect_set(event_date)", first_date="min(event_date)")
-        fresh = batch.write(EVENTS, self.store.unseen(EVENTS, arrived.rows, on_dates(arrived.measured["dates"])))
+        arrived = WorkTable(events.distinct(), dates="collect_set(event_date)")
+        fresh, dates = batch.write(EVENTS, self.store.unseen(EVENTS, arrived.rows, arrived.measured["dates"]))
         new_spans = fresh.groupBy("user_id", slot_number("event_timestamp", _LONGEST_PAUSE.seconds)).agg(
             F.expr("min(event_timestamp) AS visit_start"),
             F.expr("max(event_timestamp) AS visit_end"),
             F.expr("count(*) AS events"),
         )
-        earliest_end = F.lit(arrived.measured["first_date"]).cast("timestamp_ntz") - F.lit(_LONGEST_PAUSE)
-        stored = self.store.read(VISITS, F.col("visit_end") >= earliest_end, like=fresh.select("user_id").distinct())
+        earliest_end = F.lit(str(min(dates, default=date.max))).cast("timestamp_ntz") - F.lit(_LONGEST_PAUSE)
+        users = fresh.select("user_id").distinct()
+        stored = self.store.read(VISITS, where=F.col("visit_end") >= earliest_end, like=users).where("NOT is_absorbed")
         span = ["user_id", "visit_start", "visit_end", "events"]
-        spans = new_spans.selectExpr(*span, "true AS is_new").union(stored.where("NOT is_absorbed").selectExpr(*span, "false"))
+        spans = new_spans.selectExpr(*span, "true AS is_new").union(stored.selectExpr(*span, "false"))
         batch.write(VISITS, _changed_visits(spans))
 
     def result(self) -> DataFrame:
