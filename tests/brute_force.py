@@ -292,3 +292,17 @@ def check_session_anomaly_scores(rows: list, data_dir: str) -> None:
     assert all(0 <= score < math.inf and flagged == (reason is not None) for *_, score, flagged, reason in rows)
     assert max(rows, key=lambda row: row[-3]) == max(rows, key=lambda row: row[2])
     assert all(row[-2] for row in rows if row[2] >= 200) and sum(row[-2] for row in rows) <= max(1, 0.01 * len(rows))
+
+
+def check_ordinary_session_report(rows: list, data_dir: str) -> None:
+    """Which sessions are flagged is learned, but the very long ones must be and the short ones must not."""
+    bounds = select(
+        data_dir,
+        """SELECT session_date, count(*) FILTER (events <= 10), count(*), max(length_in_sec) FROM session_metrics
+           WHERE session_id IS NOT NULL AND events < 200 GROUP BY session_date""",
+    )
+    by_day = {day: limits for day, *limits in bounds}
+    assert rows
+    for day, sessions, mean_length, *_ in rows:
+        fewest, most, longest = by_day[day]
+        assert fewest <= sessions <= most and mean_length <= longest

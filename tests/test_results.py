@@ -1,17 +1,20 @@
 """Every job against its SQL statement or its brute-force check."""
 
+import re
+
 import pytest
 
 from mealgrid.catalog import jobs
 from mealgrid.crosscheck import crosscheck_sql
 from tests import brute_force
-from tests.support import AS_IF_HUGE, assert_matches_sql, sample_dir, settings, tuples
+from tests.support import AS_IF_HUGE, assert_matches_sql, physical_plan, sample_dir, settings, tuples
 
 pytestmark = pytest.mark.parametrize("job", jobs().values(), ids=list(jobs()))
 
 
 def verify(spark, job, data_dir):
     result = job(spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoop|EvalPython", physical_plan(result))
     if crosscheck_sql(job):
         assert_matches_sql(result, job, data_dir)
     else:
