@@ -23,7 +23,9 @@ def with_outcome(activity: DataFrame) -> DataFrame:
     arrival = ["loaded_at", "event_timestamp", "session_id", "user_id", "event_details"]
     checked = parsed_events(activity).withColumn("flaw", F.expr(_FLAW))
     hot = find_hot_keys(activity, ["event_id"])
-    return with_previous(checked, ["event_id"], arrival, F.expr("IF(flaw IS NULL, true, NULL)"), "taken", hot).selectExpr(
+    return with_previous(
+        checked, ["event_id"], arrival, F.expr("IF(flaw IS NULL, true, NULL)"), "taken", hot
+    ).selectExpr(
         *activity.columns, "event_date", *USUAL_FIELDS, "coalesce(flaw, IF(taken, 'repeated', 'loaded')) AS outcome"
     )
 

@@ -1,8 +1,10 @@
 WITH early AS (
     SELECT * FROM event_fields WHERE loaded_at < (SELECT max(loaded_at)::DATE FROM website_activity)
 ), early_sessions AS (
-    SELECT session_id, min(event_date) AS day, date_diff('second', min(event_timestamp), max(event_timestamp)) AS seconds,
-           round(count(*) FILTER (event_type = 'search') / nullif(count(*) FILTER (event_type = 'view_recipe'), 0)) AS ratio
+    SELECT session_id, min(event_date) AS day,
+           date_diff('second', min(event_timestamp), max(event_timestamp)) AS seconds,
+           round(count(*) FILTER (event_type = 'search') / nullif(count(*) FILTER (event_type = 'view_recipe'), 0))
+               AS ratio
     FROM early GROUP BY session_id
 ), early_report AS (
     SELECT day, count(session_id) AS sessions, round(avg(seconds)) AS seconds, round(avg(ratio)) AS ratio,

@@ -39,7 +39,9 @@ def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
             with scratch.temporary(), files.appearing_at_once(spark, output_dir, name) as draft:
                 REPORTS[name](spark, data_dir).write.parquet(draft)
         stored = spark.read.parquet(f"{output_dir}/{name}")
-        return stored.selectExpr(f"'{name}' AS report", "count(*) AS row_count", f"{len(stored.columns)} AS column_count")
+        return stored.selectExpr(
+            f"'{name}' AS report", "count(*) AS row_count", f"{len(stored.columns)} AS column_count"
+        )
 
     # The reports are independent, so each fills the cores that the others' small stages leave idle.
     with ThreadPoolExecutor(len(REPORTS)) as pool:

@@ -17,7 +17,9 @@ def _probes(most_edits: int) -> str:
     )
 
 
-def edit_distance_join(typed: DataFrame, names: DataFrame, text: str, name: str, block: str, most_edits: int) -> DataFrame:
+def edit_distance_join(
+    typed: DataFrame, names: DataFrame, text: str, name: str, block: str, most_edits: int
+) -> DataFrame:
     """Pair rows of the same ``block`` whose ``text`` and ``name`` are at most ``most_edits`` apart.
 
     A name cut into one piece more than there are edits keeps at least one piece untouched. So texts

@@ -10,8 +10,6 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mealgrid.operators.sizing import occupy_cores
-
 
 def may_mention(text: str, *words: str) -> Column:
     """False only for JSON text that cannot hold any of the plain words, even spelled with escapes.
@@ -61,8 +59,8 @@ def extract_fields(
 
     def value_of(key: str) -> Column:
         label = f"""'"{key}":'"""
-        after_label = f"substring_index({text}, {label}, -1)"
-        cut = f"""IF(contains({text}, {label}), substring_index(substring_index({after_label}, '"', 2), '"', -1), NULL)"""
+        next_string = f"""substring_index(substring_index(substring_index({text}, {label}, -1), '"', 2), '"', -1)"""
+        cut = f"IF(contains({text}, {label}), {next_string}, NULL)"
         parsed = f"try_variant_get(_sealed, '$[0].{key}', 'string')"
         # A variant prints 1.0 as 1 and sorts keys, so the rare values like that are read as written.
         as_written = rf"IF({parsed} RLIKE r'^(?:-?\d+$|[\[{{])', get_json_object({text}, '$.{key}'), {parsed})"
@@ -70,8 +68,7 @@ def extract_fields(
 
     columns = [value_of(key).alias(name) for name, key in fields.items()]
     return (
-        occupy_cores(frame)
-        .withColumn("_is_plain", F.rlike(text, F.lit(_plain_object_pattern(most_members=5))))
+        frame.withColumn("_is_plain", F.rlike(text, F.lit(_plain_object_pattern(most_members=5))))
         .selectExpr("*", f"IF(_is_plain, NULL, {_sealed(text)}) AS _sealed")
         .selectExpr("*", f"_is_plain IS TRUE OR {_is_object(text, strict)} AS _is_object")
         # Emitting the fields from a generator stops later filters from being pushed below the parse,
@@ -85,11 +82,8 @@ def explode_members(frame: DataFrame, text: str) -> DataFrame:
 
     Malformed text and empty objects give no rows.
     """
-    objects = (
-        occupy_cores(frame)
-        .selectExpr("*", f"{_sealed(text)} AS _sealed")
-        .selectExpr("*", f"IF({_is_object(text)}, variant_get(_sealed, '$[0]'), NULL) AS _object")
-    )
+    sealed = frame.selectExpr("*", f"{_sealed(text)} AS _sealed")
+    objects = sealed.selectExpr("*", f"IF({_is_object(text)}, variant_get(_sealed, '$[0]'), NULL) AS _object")
     members = objects.lateralJoin(frame.sparkSession.tvf.variant_explode(F.col("_object").outer()))
     value_type = """CASE left(schema_of_variant(value), 4)
                     WHEN 'STRI' THEN 'string' WHEN 'OBJE' THEN 'object' WHEN 'ARRA' THEN 'array'

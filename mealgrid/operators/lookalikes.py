@@ -80,7 +80,9 @@ def _candidates(sets: DataFrame, small: int, remembered: int) -> DataFrame:
     A small set's parts are all its subsets of at least half its size; a large set's are MinHash
     bands. ``largest`` is the size beyond which sharing just that part no longer makes a partner similar.
     """
-    sized = spread(sets, "set_id").selectExpr("set_id", "size(items) AS size", "transform(items, x -> xxhash64(x)) AS hashes")
+    sized = spread(sets, "set_id").selectExpr(
+        "set_id", "size(items) AS size", "transform(items, x -> xxhash64(x)) AS hashes"
+    )
     subset_hash = " ^ ".join(f"IF(getbit(subset, {bit}) = 1, get(hashes, {bit}), 0)" for bit in range(small))
     subsets = (
         sized.where(f"size <= {small}")

@@ -78,7 +78,9 @@ def similar_pairs(owners: DataFrame, threshold: Fraction) -> DataFrame:
     owners = materialize(owners)
     sets = materialize(owners.groupBy("items").agg(F.expr("min(owner) AS set_id"), F.expr("count(*) AS owners")))
     ordered = materialize(rarest_first(sets))
-    copies = sets.where("owners > 1").selectExpr("set_id", "set_id AS other_id", "size(items) AS shared", "1D AS jaccard")
+    copies = sets.where("owners > 1").selectExpr(
+        "set_id", "set_id AS other_id", "size(items) AS shared", "1D AS jaccard"
+    )
     matches = materialize(similar_sets(ordered, ordered, threshold).unionByName(copies))
 
     members = lookup_join(owners, sets, ["items"]).select("set_id", "owner")
@@ -86,5 +88,7 @@ def similar_pairs(owners: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         tiled_join(one_side, members.toDF("other_id", "other_owner"), "other_id", "owner")
         .where("set_id <> other_id OR owner < other_owner")
-        .selectExpr("least(owner, other_owner) AS owner_a", "greatest(owner, other_owner) AS owner_b", "shared", "jaccard")
+        .selectExpr(
+            "least(owner, other_owner) AS owner_a", "greatest(owner, other_owner) AS owner_b", "shared", "jaccard"
+        )
     )

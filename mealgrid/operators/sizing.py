@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-_BYTES_WORTH_A_TASK = 512 * 1024
-
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's size for a DataFrame: file sizes for a scan, the worst case after a join."""
@@ -31,20 +29,9 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over all shuffle partitions ahead of a step that multiplies them.
+    """Hash rows over many tasks ahead of a step that multiplies them: one per core if they are few.
 
-    Adaptive execution sizes partitions by the bytes going in, and would hand such a step to few tasks.
+    Adaptive execution sizes partitions by the bytes going in, and would hand such a step to a single task.
     """
-    return frame.repartition(shuffle_partitions(frame), *keys)
-
-
-def occupy_cores(frame: DataFrame) -> DataFrame:
-    """Deal out an input that has fewer file splits than there are cores, ahead of costly row work."""
-    if frame.isStreaming:
-        return frame
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = estimated_bytes(frame)
-    smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return frame.repartition(tasks) if tasks > 1 and 2 * size < cores * smallest_split else frame
+    tasks, cores = shuffle_partitions(frame), frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores if cores < tasks and is_small(frame) else tasks, *keys)

@@ -1,5 +1,6 @@
 WITH listed AS (
-    SELECT city_id, upper(trim(city_name, ' ')) AS city, upper(trim(state_abbr, ' ')) AS state, geo_location.* FROM us_cities
+    SELECT city_id, upper(trim(city_name, ' ')) AS city, upper(trim(state_abbr, ' ')) AS state, geo_location.*
+    FROM us_cities
 )
 SELECT a.city AS city_name, a.state AS state_abbr, count(DISTINCT a.city_id) AS listings,
        list_sort(list(DISTINCT a.city_id)) AS city_ids,

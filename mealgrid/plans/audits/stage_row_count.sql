@@ -1,4 +1,6 @@
-WITH matched AS (SELECT customer_id FROM address_cities JOIN customer_data USING (customer_id) WHERE city_id IS NOT NULL)
+WITH matched AS (
+    SELECT customer_id FROM address_cities JOIN customer_data USING (customer_id) WHERE city_id IS NOT NULL
+)
 SELECT 'cities' AS stage, count(*) AS row_count FROM us_cities
 UNION ALL SELECT 'distinct_cities', count(*) FROM city_list
 UNION ALL SELECT 'customers', count(*) FROM customer_data

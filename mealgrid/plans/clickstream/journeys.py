@@ -13,7 +13,7 @@ from mealgrid.staging.activity import in_sessions, parsed_events, recipe_views,
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From each page: where visitors go next, how often, and after how long. A null ``to_page`` means that they left."""
+    """From each page: where visitors go next, how often, and after how long; a null ``to_page`` is leaving."""
     activity = in_sessions(Tables(spark, data_dir)["website_activity"])
     order = ["event_timestamp", "event_id", "page_type"]
     steps = parsed_events(activity, ["page_type"]).where("page_type IS NOT NULL").select("session_id", *order)
@@ -63,7 +63,9 @@ def anonymous_event_owners(spark: SparkSession, data_dir: str, *, minutes: int =
     return (
         with_next_in_session(activity.select("session_id", *order), order, appearance, "owner", activity)
         .where("user_id IS NULL")
-        .withColumn("owner", F.expr(f"IF(owner.event_timestamp <= event_timestamp + INTERVAL {minutes} MINUTES, owner, NULL)"))
+        .withColumn(
+            "owner", F.expr(f"IF(owner.event_timestamp <= event_timestamp + INTERVAL {minutes} MINUTES, owner, NULL)")
+        )
         .selectExpr("session_id", "event_id", "event_timestamp", "owner.user_id", "owner.event_timestamp AS seen_at")
         .distinct()
     )

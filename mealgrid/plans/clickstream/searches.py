@@ -35,10 +35,16 @@ def searches_before_recipe_view(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def search_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day: the sessions, those that search, those that view a recipe after their first search, and the median wait."""
+    """Per day: the sessions, those that search, and those that view a recipe after their first search.
+
+    ``median_seconds`` is the exact median time from that search to the first view that is strictly later.
+    """
     activity = in_sessions(Tables(spark, data_dir)["website_activity"])
     steps = parsed_events(activity, ["event_type"]).selectExpr(
-        "session_id", "event_timestamp", f"event_type <=> '{SEARCH}' AS is_search", f"event_type <=> '{VIEW}' AS is_view"
+        "session_id",
+        "event_timestamp",
+        f"event_type <=> '{SEARCH}' AS is_search",
+        f"event_type <=> '{VIEW}' AS is_view",
     )
     # At equal times a search sorts last, so that only a strictly later view follows it.
     view_time = F.expr("IF(is_view, event_timestamp, NULL)")

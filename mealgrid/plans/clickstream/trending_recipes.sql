@@ -7,7 +7,8 @@ WITH daily AS (
     FROM daily d
 )
 SELECT view_date,
-       row_number() OVER (PARTITION BY view_date ORDER BY prior_sessions - 7 * sessions, recipe_id)::INTEGER AS trend_rank,
+       row_number() OVER (PARTITION BY view_date ORDER BY prior_sessions - 7 * sessions, recipe_id)::INTEGER
+           AS trend_rank,
        recipe_id, sessions, prior_sessions, (7 * sessions - prior_sessions) / 7 AS rise
 FROM compared
 WHERE 7 * sessions > prior_sessions

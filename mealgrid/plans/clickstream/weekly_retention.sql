@@ -1,5 +1,6 @@
 WITH weeks AS (
-    SELECT user_id, date_trunc('week', event_timestamp)::DATE AS week, min(week) OVER (PARTITION BY user_id) AS cohort_week
+    SELECT user_id, date_trunc('week', event_timestamp)::DATE AS week,
+           min(week) OVER (PARTITION BY user_id) AS cohort_week
     FROM website_activity WHERE user_id IS NOT NULL AND event_timestamp IS NOT NULL
 ), cohorts AS (
     SELECT cohort_week, count(DISTINCT user_id) AS cohort_users FROM weeks GROUP BY cohort_week

@@ -40,6 +40,13 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(viewing, "customer_id", "left")
         .fillna({"addresses": 0, "can_order": False, "sessions": 0, "recipes_viewed": 0})
         .select(
-            "customer_id", "email", "addresses", "can_order", "food_pref_count", "sessions", "recipes_viewed", "last_seen"
+            "customer_id",
+            "email",
+            "addresses",
+            "can_order",
+            "food_pref_count",
+            "sessions",
+            "recipes_viewed",
+            "last_seen",
         )
     )

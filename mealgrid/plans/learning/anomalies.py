@@ -15,7 +15,7 @@ _MEASURES = ("events", "recipe_views", "searches", "length_in_sec", "active_minu
 _DEVIATIONS_TO_P95 = 1.645
 # Keeps a measure on which nearly all sessions agree from making any difference look enormous.
 _LEAST_SPREAD = 0.25
-_THRESHOLD = 6.0
+_THRESHOLD = 5.0
 
 
 def _measured_sessions(activity: DataFrame) -> DataFrame:
@@ -38,9 +38,9 @@ def session_anomaly_scores(spark: SparkSession, data_dir: str, *, threshold: flo
     """Score every session by how far it exceeds ordinary ones, to find crawlers and stuck devices.
 
     For each measure, on a log scale, the ordinary level and spread are learned from the median and
-    the 95th percentile, which the odd sessions themselves hardly move. ``anomaly_score`` is the
-    length of a session's vector of excesses, in standard deviations, and ``main_reason`` names the
-    largest of them for the sessions that are flagged.
+    the 95th percentile, which the odd sessions themselves hardly move. ``anomaly_score`` is a
+    session's largest excess, in standard deviations, and ``main_reason`` names its measure for the
+    sessions that are flagged.
     """
     sessions = materialize(_measured_sessions(Tables(spark, data_dir)["website_activity"]))
     ordinary = sessions.select(
@@ -50,18 +50,16 @@ def session_anomaly_scores(spark: SparkSession, data_dir: str, *, threshold: flo
     def excess(measure: str) -> str:
         median, high = f"ordinary.{measure}[0]", f"ordinary.{measure}[1]"
         spread = f"greatest(({high} - {median}) / {_DEVIATIONS_TO_P95}, {_LEAST_SPREAD})"
-        return f"greatest(log1p({measure}) - {median}, 0) / {spread} AS {measure}_excess"
+        return f"struct(greatest(log1p({measure}) - {median}, 0) / {spread} AS excess, '{measure}' AS measure)"
 
-    score = f"sqrt({' + '.join(f'pow({measure}_excess, 2)' for measure in _MEASURES)})"
-    reasons = ", ".join(f"struct({measure}_excess AS excess, '{measure}' AS name)" for measure in _MEASURES)
     return (
         sessions.withColumn("ordinary", ordinary.scalar())
-        .selectExpr("*", *map(excess, _MEASURES))
+        .withColumn("worst", F.expr(f"greatest({', '.join(map(excess, _MEASURES))})"))
         .selectExpr(
             *sessions.columns,
-            f"{score} AS anomaly_score",
-            f"anomaly_score > {threshold} AS is_anomalous",
-            f"IF(is_anomalous, greatest({reasons}).name, NULL) AS main_reason",
+            "worst.excess AS anomaly_score",
+            f"worst.excess > {threshold} AS is_anomalous",
+            "IF(is_anomalous, worst.measure, NULL) AS main_reason",
         )
     )
 

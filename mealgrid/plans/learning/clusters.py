@@ -34,7 +34,9 @@ def taste_segments(spark: SparkSession, data_dir: str, *, segments: int = 12) ->
         return unit_length.transform(one_hot.transform(frame))
 
     tastes = spread(customers.rows.groupBy("tags").count(), "tags").sortWithinPartitions("tags")
-    model = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=15, seed=0).fit(with_features(tastes))
+    model = KMeans(
+        k=segments, weightCol="count", predictionCol="segment", maxIter=15, seed=0
+    ).fit(with_features(tastes))
     return model.transform(with_features(customers.rows)).selectExpr(*columns)
 
 

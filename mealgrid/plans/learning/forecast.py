@@ -21,7 +21,9 @@ def daily_tag_views(activity: DataFrame, recipes: DataFrame) -> DataFrame:
     and only an event whose deliveries name several keeps its id, as ``shared_id``.
     """
     event = ["event_date", "event_id"]
-    views = materialize(recipe_views(activity.where("event_timestamp IS NOT NULL")).select(*event, "recipe_id").distinct())
+    views = materialize(
+        recipe_views(activity.where("event_timestamp IS NOT NULL")).select(*event, "recipe_id").distinct()
+    )
     ambiguous = views.groupBy(*event).count().where("count > 1").selectExpr(*event, "event_id AS shared_id")
     return (
         lookup_join(views, ambiguous, event, "left")

@@ -36,6 +36,10 @@ def recipe_tag_prediction(spark: SparkSession, data_dir: str, *, count: int = 5)
     asked = named.where(f"NOT ({is_training})").selectExpr(
         "recipe_id", "size(tags) > 0 AS held_out", f"explode({_WORDS}) AS word"
     )
-    scored = lookup_join(asked, evidence, ["word"]).groupBy("recipe_id", "held_out", "tag").agg(F.expr("max(score) AS score"))
+    scored = (
+        lookup_join(asked, evidence, ["word"])
+        .groupBy("recipe_id", "held_out", "tag")
+        .agg(F.expr("max(score) AS score"))
+    )
     ranked = top_per_group(scored, ["recipe_id"], [F.desc("score"), "tag"], count, "tag_rank")
     return ranked.select("recipe_id", "tag_rank", "tag", "score", "held_out")

@@ -17,7 +17,7 @@ from mealgrid.operators.skew import HotKeys, find_hot_keys, hot_key_rows, hot_ke
 from mealgrid.operators.spatial import pairs_within
 from mealgrid.sources.scratch import WorkTable, materialize
 from mealgrid.sources.tables import Tables
-from mealgrid.staging.places import CityMap
+from mealgrid.staging.places import CityMap, with_place
 
 # A ring is a site with all cities at one distance from it. They compete for a stretch by address id.
 _RING = ["site_id", "tenths"]
@@ -82,6 +82,17 @@ class _Market:
         self.queues = queues.rows
         self.suppliers = suppliers.rows
 
+    def opening_options(self, points: DataFrame, miles: float) -> DataFrame:
+        """One option for each city and site within reach of each other, with nobody refused yet."""
+        cities = self.queues.groupBy("city_id").agg(F.expr("count(*) AS cutoff")).join(points, "city_id")
+        sites = (
+            self.suppliers.groupBy("site_id")
+            .agg(F.expr(f"count(*) * {self.capacity} AS end_seat"), F.expr("min(supplier_id) AS first_supplier"))
+            .join(points.toDF("site_id", "point"), "site_id")
+        )
+        links = pairs_within(cities, materialize(sites), miles)
+        return links.selectExpr("*", "0L AS first_seat", "0L AS taken", "false AS is_split")
+
     def settle(self, options: DataFrame) -> WorkTable:
         """Repeat proposals and refusals until nobody is refused."""
         table = None
@@ -111,7 +122,9 @@ class _Market:
             "city_id", *_STRETCH, "taken", "room", "start", "fitting", f"explode({blocks}) AS block"
         )
         queues = self.queues.selectExpr("*", f"position div {self.block_size} AS block")
-        applicants = lookup_join(queues, spans, ["city_id", "block"]).where("position - start BETWEEN 0 AND fitting - 1")
+        applicants = lookup_join(queues, spans, ["city_id", "block"]).where(
+            "position - start BETWEEN 0 AND fitting - 1"
+        )
         is_crowded = table.measured["longest_line"] >= hot_key_rows(options)
         hot = hot_keys_by_weight(options, _STRETCH, "fitting") if is_crowded else HotKeys()
         return with_position(applicants, _STRETCH, ["address_id"], "turn", hot)
@@ -169,18 +182,16 @@ def capacity_supplier_assignment(spark: SparkSession, data_dir: str, *, miles: f
     what they got, and only one assignment is like that. An address may stay without a supplier.
     """
     tables = Tables(spark, data_dir)
-    city_map = CityMap(tables["us_cities"]).stored()
+    city_map = CityMap(tables["us_cities"])
+    # Cities at one point are alike to everyone, so they form one queue, and one site, under their lowest id.
+    lowest_id = F.min("city_id").over(Window.partitionBy("point"))
+    places = materialize(city_map.located_cities.withColumn("city_id", lowest_id))
+    addresses = city_map.attach(with_place(tables["customer_address"]), places)
+    suppliers = city_map.attach(with_place(tables["supplier_info"], "supplier_city", "supplier_state"), places)
     market = _Market(
-        _lined_up(city_map.located_addresses(tables["customer_address"]), "city_id", "address_id"),
-        _lined_up(city_map.located_suppliers(tables["supplier_info"]), "site_id", "supplier_id"),
-    )
-    points = city_map.located_cities.select("city_id", "point")
-    cities = market.queues.groupBy("city_id").agg(F.expr("count(*) AS cutoff")).join(points, "city_id")
-    sites = (
-        market.suppliers.groupBy("site_id")
-        .agg(F.expr(f"count(*) * {market.capacity} AS end_seat"), F.expr("min(supplier_id) AS first_supplier"))
-        .join(points.toDF("site_id", "point"), "site_id")
+        _lined_up(addresses, "city_id", "address_id"),
+        _lined_up(suppliers.withColumnRenamed("city_id", "site_id"), "site_id", "supplier_id"),
     )
-    links = pairs_within(cities, materialize(sites), miles)
-    settled = market.settle(links.selectExpr("*", "0L AS first_seat", "0L AS taken", "false AS is_split"))
+    points = places.select("city_id", "point").distinct()
+    settled = market.settle(market.opening_options(points, miles))
     return market.assignments(settled).select("address_id", "supplier_id", tenths_to_miles("tenths").alias("miles"))

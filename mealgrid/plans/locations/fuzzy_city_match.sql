@@ -5,8 +5,9 @@ WITH unknown AS (
 ), compared AS (
     SELECT city, state, city_id, upper(trim(city_name, ' ')) AS name,
            CASE WHEN strlen(city || name) = length(city || name) THEN levenshtein(city, name)
-                ELSE levenshtein(array_to_string([chr(1 + instr(name, c)::INTEGER) FOR c IN split(city, '') IF c <> ''], ''),
-                                 array_to_string([chr(1 + instr(name, c)::INTEGER) FOR c IN split(name, '') IF c <> ''], ''))
+                ELSE levenshtein(
+                    array_to_string([chr(1 + instr(name, c)::INTEGER) FOR c IN split(city, '') IF c <> ''], ''),
+                    array_to_string([chr(1 + instr(name, c)::INTEGER) FOR c IN split(name, '') IF c <> ''], ''))
            END::INTEGER AS edits
     FROM unknown
     JOIN us_cities ON upper(trim(state_abbr, ' ')) = state AND abs(length(city) - length(trim(city_name, ' '))) <= 2

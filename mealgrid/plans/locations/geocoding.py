@@ -87,7 +87,7 @@ def fuzzy_city_match(spark: SparkSession, data_dir: str, *, most_edits: int = 2)
     city_map = CityMap(tables["us_cities"])
     unknown = _unknown_places(tables["customer_address"], city_map)
     as_typed = unknown.selectExpr("*", "customer_city AS typed_city", "customer_state AS state_abbr")
-    proposed = _with_closest_city(as_typed, city_map.listings, most_edits)
+    proposed = _with_closest_city(as_typed, city_map.cities, most_edits)
     return proposed.select(*unknown.columns, "city_id", "city_name", "edit_distance")
 
 

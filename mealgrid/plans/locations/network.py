@@ -41,16 +41,28 @@ def relay_routes(spark: SparkSession, data_dir: str, *, leg_miles: float = 25.0,
     Ties go to fewer legs, then to the lowest supplier id. Cities out of reach are not listed.
     """
     tables = Tables(spark, data_dir)
-    city_map = CityMap(tables["us_cities"]).stored()
-    stops = city_map.located_cities.select("city_id", "point")
-    legs = pairs_within(stops.toDF("node", "point"), stops.toDF("next_node", "point"), leg_miles)
-    routes = shortest_routes(
-        city_map.located_suppliers(tables["supplier_info"]).selectExpr("site_id AS node", "supplier_id AS origin"),
-        legs.where("node <> next_node").withColumnRenamed("tenths", "length"),
-        most_legs,
+    city_map = CityMap(tables["us_cities"])
+    origins = (
+        city_map.located_suppliers(tables["supplier_info"])
+        .groupBy(F.expr("site_id AS city_id"))
+        .agg(F.expr("min(supplier_id) AS own_supplier"))
+    )
+    # Cities at one point have the same legs, so they share a stop: one for those with a supplier, one for the rest.
+    stops = materialize(
+        city_map.attach(city_map.located_cities, origins, "left", on=["city_id"])
+        .groupBy("point", F.expr("own_supplier IS NOT NULL AS is_origin"))
+        .agg(
+            F.expr("min(city_id) AS node"),
+            F.expr("min(own_supplier) AS origin"),
+            F.expr("collect_list(struct(city_id, own_supplier)) AS cities"),
+        )
     )
-    return routes.withColumn("route_miles", tenths_to_miles("length")).selectExpr(
-        "node AS city_id", "origin AS supplier_id", "route_miles", "legs"
+    legs = pairs_within(stops.select("node", "point"), stops.selectExpr("node AS next_node", "point"), leg_miles)
+    routes = shortest_routes(stops.where("is_origin"), legs.withColumnRenamed("tenths", "length"), most_legs)
+    return (
+        routes.join(stops.selectExpr("node", "inline(cities)"), "node")
+        .withColumn("route_miles", tenths_to_miles("length"))
+        .selectExpr("city_id", "coalesce(own_supplier, origin) AS supplier_id", "route_miles", "legs")
     )
 
 
@@ -60,13 +72,16 @@ def new_supplier_sites(spark: SparkSession, data_dir: str, *, miles: float = 50.
     Any city with a located address can be chosen; ties go to the lowest id.
     """
     tables = Tables(spark, data_dir)
-    city_map = CityMap(tables["us_cities"]).stored()
-    cities = materialize(city_map.inhabited_cities(tables["customer_address"]))
-    sites = materialize(city_map.located_suppliers(tables["supplier_info"]).select("point").distinct())
-    covered = pairs_within(cities, sites, miles).select("city_id").distinct()
-    uncovered = materialize(
-        cities.join(covered, "city_id", "left_anti").selectExpr("city_id AS need", "point", "addresses AS weight")
+    city_map = CityMap(tables["us_cities"])
+    # Cities at one point cover and are covered alike, so the lowest id stands for them all.
+    cities = materialize(
+        city_map.located_addresses(tables["customer_address"])
+        .groupBy("point")
+        .agg(F.expr("min(city_id) AS need"), F.expr("count(*) AS weight"))
     )
-    covers = pairs_within(cities.selectExpr("city_id AS candidate", "point"), uncovered, miles)
+    sites = materialize(city_map.located_suppliers(tables["supplier_info"]).select("point").distinct())
+    covered = pairs_within(cities, sites, miles).select("need").distinct()
+    uncovered = materialize(cities.join(covered, "need", "left_anti"))
+    covers = pairs_within(cities.selectExpr("need AS candidate", "point"), uncovered, miles)
     chosen = greedy_cover(covers.select("candidate", "need"), uncovered.drop("point"), picks)
     return chosen.toDF("pick", "city_id", "newly_covered", "still_uncovered")

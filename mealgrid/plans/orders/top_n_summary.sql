@@ -1,6 +1,7 @@
 WITH ranked AS (
     SELECT *, TRY_CAST(o_totalprice::VARCHAR AS DECIMAL(28, 2)) AS price,
-           row_number() OVER (PARTITION BY c_custkey, o_orderpriority ORDER BY price DESC NULLS LAST, o_orderkey) AS place
+           row_number() OVER (PARTITION BY c_custkey, o_orderpriority ORDER BY price DESC NULLS LAST, o_orderkey)
+               AS place
     FROM orders JOIN customer ON c_custkey = o_custkey
 )
 SELECT c_custkey, o_orderpriority, c_mktsegment, count(*) AS order_count, max(o_orderdate)::DATE AS last_order_date,

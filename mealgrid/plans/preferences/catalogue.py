@@ -44,5 +44,7 @@ def frequent_tag_sets(
     return (
         frequent_itemsets(baskets.rows, max(least_recipes, ceil(least_support * recipes)))
         .where("size(items) > 1")
-        .selectExpr("items AS tags", "size(items) AS size", "count AS recipes", f"try_divide(count, {recipes}) AS support")
+        .selectExpr(
+            "items AS tags", "size(items) AS size", "count AS recipes", f"try_divide(count, {recipes}) AS support"
+        )
     )

@@ -44,11 +44,12 @@ def preference_tag_rules(spark: SparkSession, data_dir: str, *, least_customers:
     together = (
         customers.groupBy("tags")
         .count()
-        .selectExpr("count", "tags", "explode(tags) AS if_tag")
-        .selectExpr("count", "if_tag", "explode(tags) AS then_tag")
-        .groupBy("if_tag", "then_tag")
+        .selectExpr("count", "tags", "posexplode(tags) AS (position, a)")
+        .selectExpr("count", "a", "explode(slice(tags, position + 1, size(tags))) AS b")
+        .groupBy("a", "b")
         .agg(F.expr("sum(count) AS customers"))
         .where(f"customers >= {least_customers}")
+        .selectExpr("stack(2, a, b, b, a) AS (if_tag, then_tag)", "customers")
     )
     sizes = {f"with_{tag}": F.max("customers").over(Window.partitionBy(tag)) for tag in ("if_tag", "then_tag")}
     return (

@@ -8,7 +8,6 @@ Distances are always measured between cities, so their cost does not grow with t
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
-from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,6 @@ from mealgrid.operators.ranking import top_per_group
 from mealgrid.operators.sizing import broadcast_if_small
 from mealgrid.operators.skew import lookup_join
 from mealgrid.operators.spatial import nearest_join
-from mealgrid.sources.scratch import materialize
 
 PLACE = ["city_name", "state_abbr"]
 
@@ -65,11 +63,6 @@ class CityMap:
             .withColumn("point", point_at("lat", "lon"))
         )
 
-    def stored(self) -> Self:
-        """Work the cities out now, for a job that reads them many times."""
-        self.cities = materialize(self.cities.drop("state_name"))
-        return self
-
     @property
     def located_cities(self) -> DataFrame:
         """The id, place and point of the cities that have a point."""

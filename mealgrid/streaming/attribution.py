@@ -22,7 +22,8 @@ STEPS = StoredTable(
 # A link can only ever be improved by a later search, so the latest search is also the current version.
 LINKS = StoredTable(
     "links",
-    "session_id string, view_event_id bigint, view_time timestamp_ntz, search_event_id bigint, search_time timestamp_ntz",
+    """session_id string, view_event_id bigint, view_time timestamp_ntz,
+       search_event_id bigint, search_time timestamp_ntz""",
     key=["session_id", "view_event_id", "view_time"],
     version=["search_time", "search_event_id"],
 )

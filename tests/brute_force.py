@@ -34,7 +34,9 @@ def tenths(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _inhabited(data_dir: str) -> tuple[list, np.ndarray, np.ndarray]:
-    rows = select(data_dir, "SELECT city_id, lat, lon, count(*) FROM address_cities WHERE is_located GROUP BY ALL ORDER BY 1")
+    rows = select(
+        data_dir, "SELECT city_id, lat, lon, count(*) FROM address_cities WHERE is_located GROUP BY ALL ORDER BY 1"
+    )
     return [row[0] for row in rows], np.array([row[1:3] for row in rows]), np.array([row[3] for row in rows])
 
 
@@ -87,7 +89,9 @@ def check_menu_cover(rows: list, data_dir: str) -> None:
 
 def check_capacity_supplier_assignment(rows: list, data_dir: str) -> None:
     """Both sides rank pairs alike, so taking them from the shortest on gives the stable assignment."""
-    assigned = {row[0]: (None, None) for row in select(data_dir, "SELECT address_id FROM address_cities WHERE is_located")}
+    assigned = {
+        row[0]: (None, None) for row in select(data_dir, "SELECT address_id FROM address_cities WHERE is_located")
+    }
     [(suppliers,)] = select(data_dir, "SELECT count(*) FROM supplier_cities WHERE is_located")
     load = Counter()
     allowed = "SELECT tenths, supplier_id, address_id FROM served_addresses WHERE tenths <= 1500 ORDER BY ALL"
@@ -154,7 +158,9 @@ def check_approx_session_length_quantiles(rows: list, data_dir: str) -> None:
     for (day, sessions, *estimates), (true_day, lengths) in zip(sorted(rows), exact, strict=True):
         assert (day, sessions) == (true_day, len(lengths)) and estimates == sorted(estimates)
         for q, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
-            assert estimate in lengths[max(math.floor((q - 0.005) * sessions) - 1, 0) : math.ceil((q + 0.005) * sessions)]
+            assert estimate in lengths[
+                max(math.floor((q - 0.005) * sessions) - 1, 0) : math.ceil((q + 0.005) * sessions)
+            ]
 
 
 def check_approx_top_recipes(rows: list, data_dir: str) -> None:
@@ -165,7 +171,9 @@ def check_approx_top_recipes(rows: list, data_dir: str) -> None:
     )
     counts, totals = Counter(views), Counter(week for week, _ in views)
     listed = {row[:2] for row in rows}
-    assert len(listed) == len(rows) and listed >= {key for key, count in counts.items() if count >= 0.005 * totals[key[0]]}
+    assert len(listed) == len(rows) and listed >= {
+        key for key, count in counts.items() if count >= 0.005 * totals[key[0]]
+    }
     for week, recipe, estimate, total in rows:
         assert total == totals[week] and counts[week, recipe] >= 0.004 * total
         assert abs(estimate - counts[week, recipe]) <= 0.001 * total

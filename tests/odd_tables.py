@@ -40,7 +40,9 @@ def _typed(random: Random, text: str | None) -> str | None:
     """Text as a hurried person might enter it."""
     if text is None or random.random() < 0.7:
         return text
-    return random.choice([text.lower(), f" {text.title()} ", text.upper(), f"{text}\t", text[1:], f"É{text[:-1]}", " ", None])
+    return random.choice(
+        [text.lower(), f" {text.title()} ", text.upper(), f"{text}\t", text[1:], f"É{text[:-1]}", " ", None]
+    )
 
 
 def _hot_or(random: Random, hot, other):
@@ -49,9 +51,15 @@ def _hot_or(random: Random, hot, other):
 
 
 def _cities(random: Random) -> list[tuple]:
-    named = [("CHICAGO", "IL"), ("GARY", "IN"), ("GARY", "IN"), ("CONCORD", "KY"), (" concord ", "ky"), ("Concord", "KY")]
-    named += [("EAST OAKLAND", "CA"), ("ARLINGTON", "TX"), (None, "TX"), (None, "TX"), ("A", None), ("", "CA"), ("Ö", "CA")]
-    named += [("".join(random.choices("ABÉN ", k=random.randint(2, 7))), random.choice(["CA", "TX"])) for _ in range(140)]
+    named = [
+        ("CHICAGO", "IL"), ("GARY", "IN"), ("GARY", "IN"), ("CONCORD", "KY"), (" concord ", "ky"), ("Concord", "KY")
+    ]
+    named += [
+        ("EAST OAKLAND", "CA"), ("ARLINGTON", "TX"), (None, "TX"), (None, "TX"), ("A", None), ("", "CA"), ("Ö", "CA")
+    ]
+    named += [
+        ("".join(random.choices("ABÉN ", k=random.randint(2, 7))), random.choice(["CA", "TX"])) for _ in range(140)
+    ]
     cities = []
     for city_id, (name, state) in zip(random.sample(range(-20, 400), len(named)), named):
         # Lattices give many equal distances. One straddles the date line and one circles the pole.
@@ -75,8 +83,12 @@ def _activity(random: Random, recipe_ids: list[str]) -> list[tuple]:
     for event_id in range(900):
         session = random.randrange(40)
         day = session % 5 * 9 + (random.random() < 0.05)
-        moment = LOG_START + timedelta(days=day, minutes=5 * random.randrange(48), microseconds=random.choice([0, 0, 1, 900_000]))
-        event = random.choice(["search", "*search*", "view_recipe", "view_recipe", "**view_recipe*", "save_recipe", "Search"])
+        moment = LOG_START + timedelta(
+            days=day, minutes=5 * random.randrange(48), microseconds=random.choice([0, 0, 1, 900_000])
+        )
+        event = random.choice(
+            ["search", "*search*", "view_recipe", "view_recipe", "**view_recipe*", "save_recipe", "Search"]
+        )
         payload = {"event": event, "page": random.choice(["home", "*home*", "recipe", "search"])}
         if "recipe" in event and day != 9:
             payload["recipe_id"] = _hot_or(random, "r1", random.choice([*recipe_ids, "unknown"]))
@@ -109,14 +121,18 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
 
     def tag_list() -> list | None:
         tags = random.sample([*_TAGS[:9], "unlisted"], random.randint(0, 8))
-        listed = [random.choice([tag, f' "{tag.upper()}"']) for tag in tags] + random.choice([[], [None, '""'], tags[:1]])
+        listed = [
+            random.choice([tag, f' "{tag.upper()}"']) for tag in tags
+        ] + random.choice([[], [None, '""'], tags[:1]])
         return None if random.random() < 0.05 else listed
 
     def price() -> float | None:
         return random.choice([0.1, 0.2, 0.3, 10.004, 10.001, 1.005, 99.99, -5.0, None, float("nan"), float("inf")])
 
     def email() -> str | None:
-        return _typed(random, random.choices(["none@example.invalid", f"{random.randrange(300)}@example.invalid"], [1, 5])[0])
+        return _typed(
+            random, random.choices(["none@example.invalid", f"{random.randrange(300)}@example.invalid"], [1, 5])[0]
+        )
 
     recipes = [
         (f"r{number}", random.choice([None, "Stew", "stew", "Épinard pie", "Beef stew", "Quick rice", ""]), tag_list())
@@ -124,19 +140,33 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
     ]
     recipes += [(f"copy{number}", "Stew", ["beef", "rice", "quick", "zesty"]) for number in range(25)]
     updates = [
-        (number, random.randrange(380, 420), owner(), *place(), random.random() < 0.3, LOG_START + timedelta(random.randrange(3)))
+        (
+            number,
+            random.randrange(380, 420),
+            owner(),
+            *place(),
+            random.random() < 0.3,
+            LOG_START + timedelta(random.randrange(3)),
+        )
         for number in range(120)
     ]
     order_dates = [None, *(datetime(1998, 8, day, 13) for day in range(1, 5))]
     return {
         "us_cities": cities,
         "customer_data": [
-            (number, _typed(random, random.choice(["Ann", "Bo", "Zoë"])), _typed(random, random.choice("KLMNOP")), email())
+            (
+                number,
+                _typed(random, random.choice(["Ann", "Bo", "Zoë"])),
+                _typed(random, random.choice("KLMNOP")),
+                email(),
+            )
             for number in range(120)
         ],
         "customer_address": [(number, owner(), *place()) for number in random.sample(range(400), 400)],
         "address_updates": updates + random.sample(updates, 20),
-        "supplier_info": [(number, random.choice([None, "Farm", "Mill"]), *place()) for number in random.sample(range(90), 40)],
+        "supplier_info": [
+            (number, random.choice([None, "Farm", "Mill"]), *place()) for number in random.sample(range(90), 40)
+        ],
         "recipe_tags": list(enumerate([*_TAGS, " BEEF ", None, " ", '"quoted"'])),
         "customer_survey": [
             (owner(), _hot_or(random, 0, random.randrange(18)), random.choice([True, True, True, False, None]))

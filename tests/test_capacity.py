@@ -13,7 +13,9 @@ from tests.support import tuples, write_tables
 def test_on_a_lattice(spark, tmp_path, side, sites, suppliers, addresses):
     random = Random(side)
     cells = [(row, column) for row in range(side) for column in range(side)]
-    cities = [(n, f"C{n}", None, "KY", {"lat": row * 0.1, "lon": column * 0.1}) for n, (row, column) in enumerate(cells)]
+    cities = [
+        (n, f"C{n}", None, "KY", {"lat": row * 0.1, "lon": column * 0.1}) for n, (row, column) in enumerate(cells)
+    ]
     names = [city[1] for city in cities]
     site_names, sizes = random.sample(names, sites), [random.paretovariate(1) for _ in names]
     data_dir = write_tables(

@@ -77,7 +77,9 @@ def test_older_address_changes_that_arrive_later_undo_nothing(spark, odd_dir, tm
 def test_the_incremental_report_needs_only_each_days_arrivals(spark, tmp_path):
     def arrivals(day, *views):
         rows = [
-            (1, session, None, datetime(2025, 1, on), '{"recipe_id":"r"}', datetime(2025, 1, day)) for session, on in views
+            (
+                1, session, None, datetime(2025, 1, on), '{"recipe_id":"r"}', datetime(2025, 1, day)
+            ) for session, on in views
         ]
         data_dir = write_tables(tmp_path / str(day), website_activity=rows)
         report = daily_session_report_incremental(spark, data_dir, str(tmp_path / "output"))

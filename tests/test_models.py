@@ -15,7 +15,13 @@ from tests.support import assert_same_rows, sample_dir, tuples, write_tables
 
 @pytest.mark.parametrize(
     "job",
-    [return_visit_model, tag_demand_forecast, approx_similar_customers, approx_unique_sessions, approx_tag_audience_overlap],
+    [
+        return_visit_model,
+        tag_demand_forecast,
+        approx_similar_customers,
+        approx_unique_sessions,
+        approx_tag_audience_overlap,
+    ],
 )
 def test_accuracy(spark, job):
     data_dir = sample_dir("sf0.1")
@@ -31,7 +37,9 @@ def test_events_of_the_predicted_period_do_not_move_the_predictions(spark, odd_d
         for event in rows["website_activity"]
     ]
     with_period, without = (
-        tuples(job(spark, data_dir).drop("returned", "actual_views")) for data_dir in (odd_dir, write_tables(tmp_path, **rows))
+        tuples(
+            job(spark, data_dir).drop("returned", "actual_views")
+        ) for data_dir in (odd_dir, write_tables(tmp_path, **rows))
     )
     assert with_period
     assert_same_rows(without, with_period)

@@ -92,7 +92,9 @@ class TestSequences:
 
     def test_exact_median(self, spark, table):
         random = Random(0)
-        tallies = [(key, value, random.randint(1, 2)) for key in range(30) for value in random.sample(range(99), key + 1)]
+        tallies = [
+            (key, value, random.randint(1, 2)) for key in range(30) for value in random.sample(range(99), key + 1)
+        ]
         expected = [(key, float(median(v for k, v, n in tallies if k == key for _ in range(n)))) for key in range(30)]
         with settings(spark, AS_IF_HUGE):
             frame = table([*tallies, (3, None, 50)], "key long, value long, n long")
@@ -143,7 +145,9 @@ class TestSpatial:
         left, right = scattered(Random(1), 150), scattered(Random(2), 150)
         distances = tenths(left, right)
         expected = [(int(a), int(b), int(distances[a, b])) for a, b in np.argwhere(distances <= miles * 10)]
-        assert_same_rows(pairs_within(points("a", left), points("b", right), miles).select("a", "b", "tenths"), expected)
+        assert_same_rows(
+            pairs_within(points("a", left), points("b", right), miles).select("a", "b", "tenths"), expected
+        )
 
     def test_diameters(self, points):
         random = Random(3)
@@ -186,11 +190,15 @@ def levenshtein(a: str, b: str) -> int:
 def test_edit_distance_join(table, most_edits):
     random = Random(most_edits)
     typed, names = (
-        {(random.randrange(2), "".join(random.choices("abéè😀", k=random.randrange(9)))) for _ in range(250)} for _ in "12"
+        {
+            (random.randrange(2), "".join(random.choices("abéè😀", k=random.randrange(9)))) for _ in range(250)
+        } for _ in "12"
     )
     pairs = [(block, a, b, levenshtein(a, b)) for block, a in typed for other, b in names if block == other]
     found = edit_distance_join(
-        table(typed, "block int, text string"), table(names, "block int, name string"), "text", "name", "block", most_edits
+        table(
+            typed, "block int, text string"
+        ), table(names, "block int, name string"), "text", "name", "block", most_edits
     )
     assert_same_rows(found.distinct(), [pair for pair in pairs if pair[3] <= most_edits])
 
@@ -202,12 +210,16 @@ def families_of_sets(random: Random, sizes: list[int], vocabulary: int) -> list[
         base = random.sample(range(vocabulary), size)
         for _ in range(random.randint(1, 7)):
             dropped, added = (random.randint(0, size // 4 + 1) for _ in "12")
-            sets.append(frozenset(random.sample(base, max(size - dropped, 1)) + random.sample(range(vocabulary), added)))
+            sets.append(
+                frozenset(random.sample(base, max(size - dropped, 1)) + random.sample(range(vocabulary), added))
+            )
     return sets + [sets[5]] * 30
 
 
 def as_owners(table, sets):
-    return table(((owner, sorted(map(str, items))) for owner, items in enumerate(sets)), "owner long, items array<string>")
+    return table(
+        ((owner, sorted(map(str, items))) for owner, items in enumerate(sets)), "owner long, items array<string>"
+    )
 
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
@@ -258,12 +270,20 @@ def test_field_extraction_agrees_with_a_strict_parser_on_damaged_text(table):
         if not isinstance(parsed, dict):
             return text, None, None, True
         values = (parsed.get(key) for key in "ab")
-        texts = (v if v is None or isinstance(v, str) else json.dumps(v, separators=(",", ":"), ensure_ascii=False) for v in values)
+        texts = (
+            v if v is None or isinstance(v, str) else json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+            for v in values
+        )
         return text, *(value and value.strip("*") for value in texts), False
 
     # Made-up payloads, each damaged at a few random places.
     random = Random(7)
-    sound = ['{"a":"*x*","b":"a"}', '{"b": "a:", "c": "b", "aa":"é"}', '{"c":{"a":"y"},"a":[1,true],"b":17}', '{"a":"\\"b\\":"}']
+    sound = [
+        '{"a":"*x*","b":"a"}',
+        '{"b": "a:", "c": "b", "aa":"é"}',
+        '{"c":{"a":"y"},"a":[1,true],"b":17}',
+        '{"a":"\\"b\\":"}',
+    ]
     texts = set(sound)
     while len(texts) < 6000:
         text = random.choice(sound)
@@ -271,5 +291,7 @@ def test_field_extraction_agrees_with_a_strict_parser_on_damaged_text(table):
             at = random.randrange(len(text) + 1)
             text = text[:at] + random.choice(["", *'ab"\\{}[],: \t\n*']) + text[at + random.randrange(2) :]
         texts.add(text)
-    extracted = extract_fields(table(((text,) for text in texts), "text string"), "text", {"a": "a", "b": "b"}, strip="*")
+    extracted = extract_fields(
+        table(((text,) for text in texts), "text string"), "text", {"a": "a", "b": "b"}, strip="*"
+    )
     assert_same_rows(extracted, map(fields, texts))

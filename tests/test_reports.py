@@ -23,7 +23,9 @@ def city(city_id, name, state, miles_east=0.0):
 
 
 def event(session, moment, kind, recipe=None):
-    return 1, session, None, datetime.fromisoformat(moment), json.dumps({"event": kind, "recipe_id": recipe}), datetime.max
+    return 1, session, None, datetime.fromisoformat(moment), json.dumps(
+        {"event": kind, "recipe_id": recipe}
+    ), datetime.max
 
 
 class TestNearestSupplier:
@@ -40,7 +42,9 @@ class TestNearestSupplier:
             folder,
             us_cities=self.CITIES,
             customer_data=[(1, "Ann", None, "a"), (2, "Bo", "Zed", "b"), (3, "Cy", "Abel", "c")],
-            customer_address=[(1, 1, "Home ", "ky"), (2, 2, "lost", "KY"), (3, 3, "home\t", "KY"), (4, 9, "HOME", "KY")],
+            customer_address=[
+                (1, 1, "Home ", "ky"), (2, 2, "lost", "KY"), (3, 3, "home\t", "KY"), (4, 9, "HOME", "KY")
+            ],
             supplier_info=suppliers,
         )
         return [(row[0], *row[4:]) for row in tuples(nearest_supplier_report(spark, data_dir))]
@@ -66,7 +70,9 @@ def test_recipe_suggestions(spark, tmp_path):
         customer_address=[(number, number, "Home", "KY") for number in range(1, 6)],
         recipe_tags=[(1, "vegan"), (2, "Asian"), (3, "quick"), (4, " beef ")],
         customer_survey=[(4, 1, False), *((customer, tag, True) for customer, tags in answers.items() for tag in tags)],
-        recipe=[("1", "Stew", ["beef"]), ("2", "Chili", [' "Beef"']), ("3", "Apple", None), ("4", None, ["beef", None])],
+        recipe=[
+            ("1", "Stew", ["beef"]), ("2", "Chili", [' "Beef"']), ("3", "Apple", None), ("4", None, ["beef", None])
+        ],
     )
     assert [(row[0], *row[3:]) for row in tuples(recipe_suggestion_report(spark, data_dir))] == [
         (3, "beef", "beef", "vegan", "Chili"),
@@ -107,7 +113,9 @@ class TestDailySessions:
         assert self.run(spark, tmp_path, events) == [(date(2025, 1, 1), 3, 0, 1, "r")]
 
     def test_length_counts_second_boundaries_and_any_event_names_a_recipe(self, spark, tmp_path):
-        events = [event(None, "2025-01-01 00:00:00.9", "view_recipe", "b"), event(None, "2025-01-01 00:00:01.1", "x", "a")]
+        events = [
+            event(None, "2025-01-01 00:00:00.9", "view_recipe", "b"), event(None, "2025-01-01 00:00:01.1", "x", "a")
+        ]
         assert self.run(spark, tmp_path, events) == [(date(2025, 1, 1), 0, 1, 0, "a")]
 
     def test_a_day_needs_both_a_session_start_and_a_recipe(self, spark, tmp_path):

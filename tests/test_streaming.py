@@ -56,7 +56,9 @@ def after_arrival(spark, tmp_path):
     """Deliver a file of (event id, minutes after midnight, event) and run a job up to it."""
 
     def run(job, *events):
-        rows = [(n, "s", 1, MIDNIGHT + timedelta(minutes=at), f'{{"event":"{kind}"}}', MIDNIGHT) for n, at, kind in events]
+        rows = [
+            (n, "s", 1, MIDNIGHT + timedelta(minutes=at), f'{{"event":"{kind}"}}', MIDNIGHT) for n, at, kind in events
+        ]
         write_file(tmp_path / "website_activity.parquet" / f"{events[0][0]}.parquet", "website_activity", rows)
         return job(spark, str(tmp_path), str(tmp_path / "output"))
 
