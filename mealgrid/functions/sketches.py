@@ -1,0 +1,12 @@
+"""Summaries of bounded size that can be merged."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# 2 ** 14 registers: at most 16 KB per sketch, and a standard error below 1%.
+_REGISTER_BITS = 14
+
+
+def distinct_sketch(value: Column | str) -> Column:
+    """Aggregate: a HyperLogLog sketch of the distinct integers or non-empty texts."""
+    return F.hll_sketch_agg(value, _REGISTER_BITS)

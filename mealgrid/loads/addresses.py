@@ -1,7 +1,5 @@
 """Keeping the address table current from a feed of inserts, changes and deletes."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from mealgrid.loads.incremental import IncrementalJob
@@ -41,5 +39,5 @@ def address_merge(spark: SparkSession, data_dir: str, output_dir: str | None = N
     tables.validate("customer_address", "address_updates")
     book = AddressBook(spark, output_dir)
     book.start_from(tables["customer_address"])
-    book.apply(tables["address_updates"], f"feed-{uuid.uuid4().hex}")
+    book.apply(tables["address_updates"])
     return book.result()

@@ -1,5 +1,6 @@
 """The frame shared by every job that keeps stored tables current, whether fed by hand or by a stream."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
 from datetime import date
@@ -44,9 +45,12 @@ class IncrementalJob(ABC):
             with scratch.temporary(), self.store.new_batch(label) as batch:
                 write(batch)
 
-    def apply(self, rows: DataFrame, label: str) -> None:
-        """Merge a batch of rows, unless one with this label has been merged before."""
-        self.once(label, lambda batch: self.merge(rows, batch))
+    def apply(self, rows: DataFrame, label: str | None = None) -> None:
+        """Merge a batch of rows, unless one with this label has been merged before.
+
+        Only a job to which repeated rows do no harm can do without labels.
+        """
+        self.once(label or uuid.uuid4().hex, lambda batch: self.merge(rows, batch))
         self.store.compact(self.tables, self.batches_per_snapshot)
 
     def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -74,6 +74,9 @@ class Store:
     def _batches(self) -> list[str]:
         return [name for name in files.children(self.spark, self.folder) if name[0].isdigit()]
 
+    def _next_number(self) -> int:
+        return max((int(name.split("_")[0]) + 1 for name in self._batches()), default=0)
+
     def labels(self) -> dict[str, int]:
         """The labels of the stored batches, with their numbers."""
         names = (name.split("_", 1) for name in self._batches())
@@ -84,7 +87,7 @@ class Store:
         """Write a batch, which becomes visible when the block ends without an error."""
         if not label.replace("-", "").isalnum() or label == _SNAPSHOT:
             raise ValueError(f"{label!r} cannot label a batch; use letters, digits and hyphens")
-        number = len(self._batches())
+        number = self._next_number()
         with files.appearing_at_once(self.spark, self.folder, f"{number:08d}_{label}") as draft:
             yield Batch(draft, number)
 
@@ -144,7 +147,7 @@ class Store:
         """Write the current rows of each keyed table that has over ``most_parts`` folders into a single one."""
         due = [table for table in tables if table.key and len(self._parts(table)[1]) > most_parts]
         if due:
-            with files.appearing_at_once(self.spark, self.folder, f"{len(self._batches()):08d}_{_SNAPSHOT}") as draft:
+            with files.appearing_at_once(self.spark, self.folder, f"{self._next_number():08d}_{_SNAPSHOT}") as draft:
                 for table in due:
                     _write(table, self.read(table), draft)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mealgrid.operators.ranking import top_per_group
 from mealgrid.operators.set_similarity import rarest_first, similar_only, similar_sets
 from mealgrid.operators.sizing import spread
-from mealgrid.operators.skew import find_hot_keys, lookup_join, salted_join
+from mealgrid.operators.skew import HotKeys, find_hot_keys, hot_key_rows, lookup_join, salted_join
 from mealgrid.sources.scratch import WorkTable, materialize
 
 _HALF = Fraction(1, 2)
@@ -42,7 +42,7 @@ def lookalikes(owners: DataFrame, partners: int, least_recall: float) -> DataFra
     table = WorkTable(distinct, sets="count(*)", **sizes)
     sets, small = table.rows, _affordable_size(table.measured)
 
-    pairs = _candidates(sets, small, partners + 1)
+    pairs = _candidates(table, small, partners + 1)
     shortfall = f"size(members) * ({partners + 1} - size(offers))"
     may_miss = f"2 * size(items) > {small} AND size(offers) <= {partners}"
     served = WorkTable(
@@ -74,13 +74,13 @@ def _affordable_size(measured: dict[str, int]) -> int:
     return _LARGEST_SPELLED_OUT
 
 
-def _candidates(sets: DataFrame, small: int, remembered: int) -> DataFrame:
+def _candidates(table: WorkTable, small: int, remembered: int) -> DataFrame:
     """Pair each set with the smallest sets that share a part with it.
 
     A small set's parts are all its subsets of at least half its size; a large set's are MinHash
     bands. ``largest`` is the size beyond which sharing just that part no longer makes a partner similar.
     """
-    sized = spread(sets, "set_id").selectExpr(
+    sized = spread(table.rows, "set_id").selectExpr(
         "set_id", "size(items) AS size", "transform(items, x -> xxhash64(x)) AS hashes"
     )
     subset_hash = " ^ ".join(f"IF(getbit(subset, {bit}) = 1, get(hashes, {bit}), 0)" for bit in range(small))
@@ -100,7 +100,9 @@ def _candidates(sets: DataFrame, small: int, remembered: int) -> DataFrame:
     smallest = top_per_group(parts, ["part"], ["size", "set_id"], remembered).selectExpr(
         "part", "set_id AS other_id", "size AS other_size"
     )
-    met = salted_join(parts, smallest.hint("merge"), ["part"], "inner", find_hot_keys(parts, ["part"]))
+    hot = HotKeys() if table.measured["sets"] < hot_key_rows(parts) else find_hot_keys(parts, ["part"])
+    # The optimizer does not count exploded rows, and without the hint might broadcast far too many.
+    met = salted_join(parts, smallest.hint("merge"), ["part"], "inner", hot)
     return met.where("other_size <= largest AND other_id <> set_id").select("set_id", "other_id")
 
 
@@ -116,7 +118,7 @@ def _pairs_with_large_sets(sets: DataFrame, short: DataFrame, small: int) -> Dat
 
 def _with_offers(sets: DataFrame, pairs: DataFrame, count: int) -> DataFrame:
     """Give each set its ``count`` most similar owners as ``offers``; its own members come first."""
-    candidates = materialize(pairs.union(sets.select("set_id", "set_id")).distinct())
+    candidates = materialize(spread(pairs.union(sets.select("set_id", "set_id")), "set_id").distinct())
     others = sets.selectExpr("set_id AS other_id", "items AS other_items", "members AS other_members")
     compared = lookup_join(candidates, others, ["other_id"]).join(sets.select("set_id", "items"), "set_id")
     offered = similar_only(compared, _HALF).selectExpr("set_id", "jaccard", "explode(other_members) AS partner")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealgrid.operators.sizing import spread
 from mealgrid.sources.scratch import materialize
 
 
@@ -20,8 +19,7 @@ def shortest_routes(origins: DataFrame, legs: DataFrame, most_legs: int) -> Data
         frontier = f"explode(IF(route.legs = {taken}, array(NULL, node), array(NULL))) AS frontier"
         extended = f"struct(route.length + leg_length AS length, {taken + 1} AS legs, route.origin)"
         routes = (
-            spread(routes, "node")
-            .selectExpr("node", "route", frontier)
+            routes.selectExpr("node", "route", frontier)
             .join(onward, "frontier", "left")
             .groupBy(F.expr("coalesce(next_node, node) AS node"))
             .agg(F.expr(f"min(IF(next_node IS NULL, route, {extended})) AS route"))

@@ -29,7 +29,7 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over many tasks ahead of a step that multiplies them: one per core if they are few.
+    """Deal rows out, by ``keys`` if given, ahead of a step that multiplies them; few rows get one task per core.
 
     Adaptive execution sizes partitions by the bytes going in, and would hand such a step to a single task.
     """

@@ -33,7 +33,8 @@ def taste_segments(spark: SparkSession, data_dir: str, *, segments: int = 12) ->
     def with_features(frame: DataFrame) -> DataFrame:
         return unit_length.transform(one_hot.transform(frame))
 
-    tastes = spread(customers.rows.groupBy("tags").count(), "tags").sortWithinPartitions("tags")
+    # A fixed layout makes the seeded choice of starting centres repeatable.
+    tastes = spread(customers.rows.groupBy("tags").count(), "tags", "count").sortWithinPartitions("tags")
     model = KMeans(
         k=segments, weightCol="count", predictionCol="segment", maxIter=15, seed=0
     ).fit(with_features(tastes))

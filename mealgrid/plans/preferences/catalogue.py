@@ -39,7 +39,7 @@ def frequent_tag_sets(
     """All sets of two or more tags that one in 200 tagged recipes, and at least five, carry in full."""
     tagged = recipe_tag_sets(Tables(spark, data_dir)["recipe"]).where("size(tags) > 0")
     distinct = tagged.groupBy(F.expr("tags AS items")).agg(F.expr("count(*) AS weight"))
-    baskets = WorkTable(spread(distinct, "items"), recipes="coalesce(sum(weight), 0)")
+    baskets = WorkTable(spread(distinct), recipes="coalesce(sum(weight), 0)")
     recipes = baskets.measured["recipes"]
     return (
         frequent_itemsets(baskets.rows, max(least_recipes, ceil(least_support * recipes)))

@@ -1,53 +1,15 @@
-"""Distinct sessions and users, from HyperLogLog sketches."""
+"""How the audiences of tags overlap, from HyperLogLog sketches."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealgrid.functions.clock import monday_of
+from mealgrid.functions.sketches import distinct_sketch
 from mealgrid.operators.sizing import spread
-from mealgrid.sources import scratch
-from mealgrid.sources.files import appearing_at_once, children
+from mealgrid.sources.scratch import materialize
 from mealgrid.sources.tables import Tables
 from mealgrid.staging.activity import recipe_views
 from mealgrid.staging.tags import offered_tags, recipe_tag_sets
 
-# 2 ** 14 registers: at most 16 KB per sketch, and a standard error below 1%.
-_REGISTER_BITS = 14
-
-
-def daily_sketches(activity: DataFrame) -> DataFrame:
-    """One sketch of the ``sessions`` and one of the ``users`` per ``event_date``."""
-    dated = activity.where("event_timestamp IS NOT NULL").withColumn("event_date", F.to_date("event_timestamp"))
-    # A sketch skips empty text, which is a session id like any other, so every id gets a prefix.
-    return dated.groupBy("event_date").agg(
-        F.expr(f"hll_sketch_agg('#' || session_id, {_REGISTER_BITS}) AS sessions"),
-        F.expr(f"hll_sketch_agg(user_id, {_REGISTER_BITS}) AS users"),
-    )
-
-
-def estimates_by_period(sketches: DataFrame) -> DataFrame:
-    """Merge daily sketches into days, weeks and a total. A date may come more than once, say from late arrivals."""
-    periods = sketches.withColumn("week", monday_of("event_date")).selectExpr(
-        "stack(3, 'day', event_date, 'week', week, 'all', NULL) AS (period, period_start)", "sessions", "users"
-    )
-    return periods.groupBy("period", "period_start").agg(
-        *(F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}") for name in ("sessions", "users"))
-    )
-
-
-def approx_unique_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimated distinct sessions and users per day, per week and overall.
-
-    The daily sketches are stored in a new numbered folder of ``output_dir``, and every period is
-    answered from them without reading the log again.
-    """
-    output_dir = output_dir or scratch.new_folder(spark, "sketches").path
-    version = f"{len(children(spark, output_dir)):06d}"
-    sketches = daily_sketches(Tables(spark, data_dir)["website_activity"])
-    with appearing_at_once(spark, output_dir, version) as draft:
-        sketches.write.parquet(draft)
-    return estimates_by_period(spark.read.schema(sketches.schema).parquet(f"{output_dir}/{version}"))
-
 
 def approx_tag_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every two tags on offer, estimates of the users who viewed a recipe of either tag and of both.
@@ -59,9 +21,9 @@ def approx_tag_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame
     viewers = (
         recipe_views(tables["website_activity"].where("user_id IS NOT NULL"))
         .groupBy("recipe_id")
-        .agg(F.expr(f"hll_sketch_agg(user_id, {_REGISTER_BITS}) AS sketch"))
+        .agg(distinct_sketch("user_id").alias("sketch"))
     )
-    audiences = scratch.materialize(
+    audiences = materialize(
         viewers.join(recipe_tag_sets(tables["recipe"]), "recipe_id")
         .selectExpr("explode(tags) AS tag", "sketch")
         .join(offered_tags(tables["recipe_tags"]), "tag", "left_semi")

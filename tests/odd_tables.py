@@ -92,6 +92,8 @@ def _activity(random: Random, recipe_ids: list[str]) -> list[tuple]:
         payload = {"event": event, "page": random.choice(["home", "*home*", "recipe", "search"])}
         if "recipe" in event and day != 9:
             payload["recipe_id"] = _hot_or(random, "r1", random.choice([*recipe_ids, "unknown"]))
+        if "search" in event:
+            payload["query"] = _typed(random, random.choice(_TAGS[:5]))
         details = random.choice(_BROKEN_PAYLOADS) if random.random() < 0.15 else json.dumps(payload)
         row = (
             7 if random.random() < 0.1 else event_id,

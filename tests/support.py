@@ -1,10 +1,9 @@
 """Helpers for building small tables and for comparing results."""
 
-import io
 import math
 import os
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -73,9 +72,7 @@ def select(data_dir: str, statement: str) -> list[tuple]:
 
 
 def physical_plan(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def _is_same(actual, expected) -> bool:

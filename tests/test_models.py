@@ -2,12 +2,13 @@
 
 import pytest
 
+from mealgrid.loads.audience_sketches import approx_unique_sessions
 from mealgrid.plans.customers.likeness import approx_similar_customers
 from mealgrid.plans.learning.forecast import tag_demand_forecast
 from mealgrid.plans.learning.recommender import recipe_recommender
 from mealgrid.plans.learning.return_visits import return_visit_model
 from mealgrid.plans.learning.tagging import recipe_tag_prediction
-from mealgrid.plans.sketches.audiences import approx_tag_audience_overlap, approx_unique_sessions
+from mealgrid.plans.sketches.audiences import approx_tag_audience_overlap
 from tests import brute_force
 from tests.odd_tables import odd_rows
 from tests.support import assert_same_rows, sample_dir, tuples, write_tables

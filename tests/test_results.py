@@ -1,37 +1,46 @@
-"""Every job against its SQL statement or its brute-force check."""
+"""Every job against its SQL statement or its brute-force check, on sample, odd and empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from mealgrid.catalog import jobs
 from mealgrid.crosscheck import crosscheck_sql
 from tests import brute_force
-from tests.support import AS_IF_HUGE, assert_matches_sql, physical_plan, sample_dir, settings, tuples
+from tests.support import AS_IF_HUGE, assert_matches_sql, physical_plan, sample_dir, tuples
 
-pytestmark = pytest.mark.parametrize("job", jobs().values(), ids=list(jobs()))
 
-
-def verify(spark, job, data_dir):
+def verify(spark, job, data_dir, is_empty):
     result = job(spark, data_dir)
     assert not re.search("CartesianProduct|NestedLoop|EvalPython", physical_plan(result))
     if crosscheck_sql(job):
         assert_matches_sql(result, job, data_dir)
+    elif is_empty:
+        assert result.collect() == []
     else:
         getattr(brute_force, f"check_{job.__name__}")(tuples(result), data_dir)
 
 
-def test_on_sample_tables(spark, job):
-    verify(spark, job, sample_dir("sf0.01"))
+@pytest.fixture(scope="module")
+def outcomes(request, spark, odd_dir, empty_dir):
+    """Start all selected cases, a few at a time: on small tables one job keeps hardly one core busy."""
+    as_if_huge = spark.newSession()
+    for key, value in AS_IF_HUGE.items():
+        as_if_huge.conf.set(key, value)
+    inputs = {"sample": (spark, sample_dir("sf0.01")), "odd": (as_if_huge, odd_dir), "empty": (spark, empty_dir)}
 
+    def start(tables, job):
+        session, data_dir = inputs[tables]
+        return pool.submit(verify, session, job, data_dir, tables == "empty")
 
-def test_on_odd_rows_by_the_routes_of_huge_tables(spark, job, odd_dir):
-    with settings(spark, AS_IF_HUGE):
-        verify(spark, job, odd_dir)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["job"]): start(**case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, job, empty_dir):
-    if crosscheck_sql(job):
-        verify(spark, job, empty_dir)
-    else:
-        assert job(spark, empty_dir).collect() == []
+@pytest.mark.parametrize("job", jobs().values(), ids=list(jobs()))
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_result(outcomes, tables, job):
+    outcomes[tables, job].result()
