@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.functions.clock import monday_of
-from mealgrid.functions.sketches import distinct_sketch
 from mealgrid.loads.incremental import IncrementalJob
 from mealgrid.loads.store import Batch, StoredTable
 from mealgrid.sources.tables import Tables
 
 DAILY_SKETCHES = StoredTable("daily_sketches", "event_date date, sessions binary, users binary", key=["event_date"])
 _SKETCHES = ("sessions", "users")
+# 2 ** 14 registers: at most 16 KB per sketch, and a standard error below 1%.
+_REGISTER_BITS = 14
 
 
 class AudienceSketches(IncrementalJob):
@@ -19,13 +20,13 @@ class AudienceSketches(IncrementalJob):
     tables = (DAILY_SKETCHES,)
 
     def merge(self, rows: DataFrame, batch: Batch) -> None:
-        # An empty session id is an id like any other, so all get a prefix before they are sketched.
+        # A sketch skips empty text, which is a session id like any other, so every id gets a prefix.
         arrived = (
             rows.where("event_timestamp IS NOT NULL")
             .groupBy(F.expr("to_date(event_timestamp) AS event_date"))
             .agg(
-                distinct_sketch(F.expr("'#' || session_id")).alias("sessions"),
-                distinct_sketch("user_id").alias("users"),
+                F.hll_sketch_agg(F.expr("'#' || session_id"), _REGISTER_BITS).alias("sessions"),
+                F.hll_sketch_agg("user_id", _REGISTER_BITS).alias("users"),
             )
         )
         merged = (

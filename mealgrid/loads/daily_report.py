@@ -12,7 +12,10 @@ from mealgrid.sources.tables import Tables
 from mealgrid.staging.activity import last_arrival_date
 
 _FIGURES = [
-    "total_unique_sessions", "avg_session_length_in_sec", "avg_searches_per_recipe_view", "most_viewed_recipe_id"
+    "total_unique_sessions",
+    "avg_session_length_in_sec",
+    "avg_searches_per_recipe_view",
+    "most_viewed_recipe_id",
 ]
 
 # What each batch saw of a session, or of a recipe on a date.

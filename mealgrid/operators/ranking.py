@@ -62,8 +62,10 @@ def list_top(frame: DataFrame, keys: Sequence[str], item: str, amount: str, n: i
     ``items`` lists them in their own order, separated by commas, and ``amount`` is their sum.
     """
     top = top_per_group(frame, keys, [dearest_first(amount), item], n, "_rank")
+    # A fixed slot per rank keeps this a hash aggregate, where ``listagg`` would sort all rows again.
+    slots = ", ".join(f"max(IF(_rank = {rank}, {item}, NULL))" for rank in range(1, n + 1))
     return top.groupBy(*keys).agg(
-        F.expr(f"listagg({item}, ', ') WITHIN GROUP (ORDER BY {item}) AS items"),
+        F.expr(f"array_join(CAST(sort_array(array({slots})) AS array<string>), ', ') AS items"),
         F.expr(f"sum({amount}) AS amount"),
     )
 

@@ -16,19 +16,21 @@ _DEVIATIONS_TO_P95 = 1.645
 # Keeps a measure on which nearly all sessions agree from making any difference look enormous.
 _LEAST_SPREAD = 0.25
 _THRESHOLD = 5.0
+# A minute's pace. Repeated deliveries are no sign of a machine, and do not raise it.
+_SECONDS_WITH_AN_EVENT = "bit_count(bit_or(shiftleft(1L, second(event_timestamp))))"
 
 
 def _measured_sessions(activity: DataFrame) -> DataFrame:
     minutes = (
         parsed_events(activity.where("session_id IS NOT NULL"), ["event_type"])
         .groupBy("session_id", slot_number("event_timestamp", 60).alias("minute"))
-        .agg(*session_bounds(), *event_counts())
+        .agg(*session_bounds(), *event_counts(), F.expr(f"{_SECONDS_WITH_AN_EVENT} AS pace"))
     )
     sessions = minutes.groupBy("session_id").agg(
         F.expr("min(session_start) AS session_start"),
         F.expr("max(session_end) AS session_end"),
         F.expr("count(minute) AS active_minutes"),
-        F.expr("max(IF(minute IS NULL, 0, events)) AS busiest_minute"),
+        F.expr("max(IF(minute IS NULL, 0, pace)) AS busiest_minute"),
         *(F.expr(f"sum({count}) AS {count}") for count in ("events", "recipe_views", "searches")),
     )
     return with_date_and_length(sessions).select("session_id", "session_date", *_MEASURES)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.operators.ranking import top_per_group
+from mealgrid.operators.sizing import spread
 from mealgrid.operators.skew import lookup_join
 from mealgrid.sources.scratch import materialize
 from mealgrid.sources.tables import Tables
@@ -17,7 +18,7 @@ _BLANK_RECIPES = 2
 
 def word_evidence(training: DataFrame, count: int) -> DataFrame:
     """For each word of the names, its ``count`` likeliest tags, scored by the share of its recipes that carry them."""
-    words = training.selectExpr(f"explode({_WORDS}) AS word", "tags")
+    words = spread(training, "recipe_id").selectExpr(f"explode({_WORDS}) AS word", "tags")
     together = words.selectExpr("word", "explode(tags) AS tag").groupBy("word", "tag").count()
     likeliest = top_per_group(together, ["word"], [F.desc("count"), "tag"], count)
     uses = words.groupBy("word").agg(F.expr("count(*) AS recipes"))

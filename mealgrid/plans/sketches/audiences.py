@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealgrid.functions.sketches import distinct_sketch
 from mealgrid.operators.sizing import spread
 from mealgrid.sources.scratch import materialize
 from mealgrid.sources.tables import Tables
 from mealgrid.staging.activity import recipe_views
 from mealgrid.staging.tags import offered_tags, recipe_tag_sets
 
+# 2 ** 13 registers: at most 8 KB per sketch, and a standard error of 1.2%.
+_REGISTER_BITS = 13
+
 
 def approx_tag_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every two tags on offer, estimates of the users who viewed a recipe of either tag and of both.
@@ -21,7 +23,7 @@ def approx_tag_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame
     viewers = (
         recipe_views(tables["website_activity"].where("user_id IS NOT NULL"))
         .groupBy("recipe_id")
-        .agg(distinct_sketch("user_id").alias("sketch"))
+        .agg(F.hll_sketch_agg("user_id", _REGISTER_BITS).alias("sketch"))
     )
     audiences = materialize(
         viewers.join(recipe_tag_sets(tables["recipe"]), "recipe_id")

@@ -1,6 +1,7 @@
 """Parsing arriving events into a clean table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mealgrid.loads.incremental import IncrementalJob
 from mealgrid.loads.store import Batch, StoredTable
@@ -25,7 +26,9 @@ class ActivityIngest(IncrementalJob):
     tables = (EVENTS, QUARANTINE)
 
     def merge(self, rows: DataFrame, batch: Batch) -> None:
-        parsed = WorkTable(parsed_events(rows), dates="collect_set(event_date)")
+        # Only the bad rows need their payload again.
+        slim = parsed_events(rows).withColumn("event_details", F.expr(f"IF({_IS_BAD}, event_details, NULL)"))
+        parsed = WorkTable(slim, dates="collect_set(event_date)")
         batch.write(QUARANTINE, parsed.rows.where(_IS_BAD))
         clean = parsed.rows.where(f"NOT {_IS_BAD}").drop("event_details", "loaded_at", "is_malformed").distinct()
         batch.write(EVENTS, self.store.unseen(EVENTS, clean, parsed.measured["dates"]))

@@ -298,7 +298,13 @@ def check_session_anomaly_scores(rows: list, data_dir: str) -> None:
     expected = "SELECT session_id, session_date, events, recipe_views, searches, length_in_sec FROM session_metrics"
     assert_same_rows([row[:6] for row in rows], select(data_dir, f"{expected} WHERE session_id IS NOT NULL"))
     assert all(0 <= score < math.inf and flagged == (reason is not None) for *_, score, flagged, reason in rows)
-    assert max(rows, key=lambda row: row[-3]) == max(rows, key=lambda row: row[2])
+    machines = select(
+        data_dir,
+        """SELECT session_id FROM website_activity WHERE event_timestamp IS NOT NULL
+           GROUP BY session_id, date_trunc('minute', event_timestamp) HAVING count(DISTINCT event_id) >= 60
+           UNION SELECT session_id FROM session_metrics WHERE length_in_sec > 30 * 86400""",
+    )
+    assert {row[0] for row in machines} - {None} <= {row[0] for row in rows if row[-2]}
     assert all(row[-2] for row in rows if row[2] >= 200) and sum(row[-2] for row in rows) <= max(1, 0.01 * len(rows))
 
 
