@@ -22,23 +22,26 @@ def with_outcome(activity: DataFrame) -> DataFrame:
     """
     arrival = ["loaded_at", "event_timestamp", "session_id", "user_id", "event_details"]
     checked = parsed_events(activity).withColumn("flaw", F.expr(_FLAW))
+    flawless = F.expr("IF(flaw IS NULL, true, NULL)")
     hot = find_hot_keys(activity, ["event_id"])
-    return with_previous(
-        checked, ["event_id"], arrival, F.expr("IF(flaw IS NULL, true, NULL)"), "taken", hot
-    ).selectExpr(
-        *activity.columns, "event_date", *USUAL_FIELDS, "coalesce(flaw, IF(taken, 'repeated', 'loaded')) AS outcome"
+    return (
+        with_previous(checked, ["event_id"], arrival, flawless, "is_repeat", hot)
+        .withColumn("outcome", F.expr("coalesce(flaw, IF(is_repeat, 'repeated', 'loaded'))"))
+        .select(*activity.columns, "event_date", *USUAL_FIELDS, "outcome")
     )
 
 
 def _write_load(activity: DataFrame, folder: str) -> None:
-    judged = with_outcome(activity).persist(StorageLevel.DISK_ONLY)
+    sorted_out = with_outcome(activity).persist(StorageLevel.DISK_ONLY)
     try:
-        loaded = judged.where("outcome = 'loaded'").drop("outcome")
+        loaded = sorted_out.where("outcome = 'loaded'").drop("outcome")
         # Rebalancing gives a small date one file and splits a large one over many tasks.
         loaded.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(f"{folder}/events")
-        judged.where("outcome <> 'loaded'").select(*activity.columns, "outcome").write.parquet(f"{folder}/quarantine")
+        sorted_out.where("outcome <> 'loaded'").select(
+            *activity.columns, "outcome"
+        ).write.parquet(f"{folder}/quarantine")
     finally:
-        judged.unpersist()
+        sorted_out.unpersist()
 
 
 def activity_table_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -90,22 +90,29 @@ class StoredDailyReport(IncrementalJob):
         return self._current().select("session_date", *_FIGURES, action.alias("merge_action"))
 
 
-def daily_session_report_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the rows that arrived on the log's latest day into the stored daily report, and show what changed.
+def arrivals(activity: DataFrame, after: date, until: date) -> DataFrame:
+    """The rows loaded after one day and up to the end of another, by a filter that reaches the files."""
+    return activity.where(f"loaded_at >= DATE '{after}' + 1 AND loaded_at < DATE '{until}' + 1")
 
-    Days of arrival that the report has not seen yet, at first all earlier ones, are merged
-    beforehand in a run of their own. ``merge_action`` tells whether the latest day ``inserted`` or
-    ``updated`` a date's row or left it ``unchanged``. A day is merged once, so run this after it has closed.
+
+def daily_session_report_incremental(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, day: str | None = None
+) -> DataFrame:
+    """Merge the rows that arrived on one ``day`` into the stored daily report, and show what changed.
+
+    The day is an ISO date, by default the log's latest. It is merged once, so it should have closed.
+    Earlier days that the report has not seen yet are merged beforehand, in a run of their own.
+    ``merge_action`` tells whether the day ``inserted`` or ``updated`` a date's row or left it ``unchanged``.
     """
     tables = Tables(spark, data_dir)
     tables.validate("website_activity")
     activity = tables["website_activity"]
     report = StoredDailyReport(spark, output_dir)
-    latest = last_arrival_date(activity)
-    if latest is not None:
-        for day in (latest - timedelta(days=1), latest):
-            merged_until = max(map(date.fromisoformat, report.store.labels()), default=date.min)
-            if merged_until < day:
-                unmerged = f"to_date(loaded_at) > DATE '{merged_until}' AND to_date(loaded_at) <= DATE '{day}'"
-                report.apply(activity.where(unmerged), day.isoformat())
+    newest = date.fromisoformat(day) if day else last_arrival_date(activity)
+    if newest:
+        for until in (newest - timedelta(days=1), newest):
+            # A run is labelled with the last day of arrival that it covers.
+            covered = max(map(date.fromisoformat, report.store.labels()), default=date.min)
+            if covered < until:
+                report.apply(arrivals(activity, covered, until), until.isoformat())
     return report.result_with_actions()

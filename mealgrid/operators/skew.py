@@ -11,7 +11,7 @@ from mealgrid.operators.sizing import estimated_bytes, is_small, shuffle_partiti
 from mealgrid.sources.scratch import WorkTable
 
 HOT_KEY_ROWS_SETTING = "spark.mealgrid.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 200_000
+_DEFAULT_HOT_KEY_ROWS = 50_000
 _EXPECTED_HITS = 100
 _MOST_HOT_KEYS = 1000
 

@@ -1 +1 @@
-"""Models learned from the tables. Those that predict hold back some data, so that they can be judged on it."""
+"""Models learned from the tables. Those that predict hold back some data, so that they can be measured on it."""

@@ -44,9 +44,8 @@ def _interests(viewings: WorkTable, users: DataFrame, audiences: DataFrame, reci
     compared = lookup_join(seen.join(users, "user_id"), rates, ["tag"], bounded_by=recipes).selectExpr(
         "user_id", "tag", "(count - viewed * rate) / sqrt(viewed * rate + 1) AS strength"
     )
-    return top_per_group(
-        compared.where("strength > 0"), ["user_id"], [F.desc("strength"), "tag"], _INTERESTS
-    ).drop("rank")
+    above_rate = compared.where("strength > 0")
+    return top_per_group(above_rate, ["user_id"], [F.desc("strength"), "tag"], _INTERESTS).drop("rank")
 
 
 def _circle_scores(viewings: DataFrame, interests: DataFrame, favourites: int) -> DataFrame:

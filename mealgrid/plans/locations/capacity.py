@@ -97,10 +97,10 @@ class _Market:
         """Repeat proposals and refusals until nobody is refused."""
         table = None
         while True:
-            judged = _with_seats_taken(_with_proposals(options, self.capacity))
+            answered = _with_seats_taken(_with_proposals(options, self.capacity))
             superseded = table
             table = WorkTable(
-                judged.where("room > 0 OR asking > 0 OR is_tangled"),
+                answered.where("room > 0 OR asking > 0 OR is_tangled"),
                 overflows="count_if(asking > room)",
                 contests="count_if(all_fitting > room)",
                 tangles="count_if(is_tangled)",
@@ -139,13 +139,13 @@ class _Market:
         decided = lookup_join(table.rows, refused, ["city_id", *_STRETCH], "left", bounded_by=table.rows)
         return decided.withColumn("cutoff", F.least("cutoff", "first_refused"))
 
-    def _untangled(self, options: DataFrame, judged: DataFrame) -> DataFrame:
+    def _untangled(self, options: DataFrame, answered: DataFrame) -> DataFrame:
         """Split the seats of sites that a queue finds open at the same distance.
 
         Such a queue goes back and forth between the sites in order of supplier id. So their seats are
         cut into stretches wherever the next id belongs to another site, and each becomes an option.
         """
-        rings = judged.where("is_tangled OR is_split").groupBy(*_RING).agg(F.expr("max(end_seat) AS seats"))
+        rings = answered.where("is_tangled OR is_split").groupBy(*_RING).agg(F.expr("max(end_seat) AS seats"))
         hot = hot_keys_by_weight(rings, ["tenths"], f"seats / {self.capacity}")
         merged = lookup_join(self.suppliers, rings, ["site_id"])
         cuts = (

@@ -1,6 +1,6 @@
 """The raw tables: one Parquet file or folder ``NAME.parquet`` each, in a common folder."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,8 +23,10 @@ SCHEMAS = {
     "customer": "c_custkey bigint, c_mktsegment string",
     "orders": """o_orderkey bigint, o_custkey bigint, o_totalprice double, o_orderdate timestamp_ntz,
         o_orderpriority string""",
-    "lineitem": "l_orderkey bigint, l_partkey bigint, l_linenumber int, l_quantity double, l_extendedprice double",
+    "lineitem": "l_orderkey bigint, l_partkey bigint, l_linenumber bigint, l_quantity double, l_extendedprice double",
 }
+# Stored types that the Parquet reader widens to a declared type without loss.
+_WIDENINGS = {("int", "bigint"), ("float", "double"), ("date", "timestamp_ntz")}
 
 BYTES_PER_BATCH_SETTING = "spark.mealgrid.bytesPerBatch"
 _DEFAULT_BYTES_PER_BATCH = 256 * 1024**3
@@ -40,13 +42,17 @@ class Tables:
 
     spark: SparkSession
     folder: str
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        # Opening a table lists all of its files, which is worth doing only once.
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self._opened[name]
 
     def stream(self, name: str) -> DataFrame:
         """Read a table's files as they arrive, in batches of about ``spark.mealgrid.bytesPerBatch``."""
@@ -74,5 +80,5 @@ class Tables:
         return [
             f"column {column} should be {expected} but is {stored.get(column, 'missing')}"
             for column, expected in self[name].dtypes
-            if stored.get(column) != expected
+            if stored.get(column) != expected and (stored.get(column), expected) not in _WIDENINGS
         ]

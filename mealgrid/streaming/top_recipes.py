@@ -61,6 +61,6 @@ def stream_top_recipes(
     """Keep the three most viewed recipes of every hour that starts on a quarter hour.
 
     A view counts once however often it is delivered. It is too late if it was loaded more than 24
-    hours after it happened, which is judged row by row and so does not depend on the reading order.
+    hours after it happened, which is decided row by row and so does not depend on the reading order.
     """
     return TopRecipes(spark, output_dir).catch_up(Tables(spark, data_dir).stream("website_activity"), every)

@@ -12,7 +12,7 @@ from mealgrid.loads.daily_report import daily_session_report_incremental
 from mealgrid.loads.publishing import publish_reports
 from mealgrid.loads.store import Store, StoredTable
 from mealgrid.sources.literals import small_table
-from mealgrid.sources.tables import SchemaMismatch
+from mealgrid.sources.tables import SchemaMismatch, Tables
 from tests.odd_tables import odd_rows
 from tests.support import assert_matches_sql, assert_same_rows, select, tuples, write_file, write_tables
 
@@ -49,6 +49,14 @@ class TestPublishing:
         assert not (tmp_path / "output").exists()
 
 
+def test_narrower_stored_types_are_accepted_and_widened(spark, tmp_path):
+    narrow = "o_orderkey int, o_custkey int, o_totalprice float, o_orderdate date, o_orderpriority string"
+    small_table(spark, [(1, 2, 0.5, date(1998, 8, 2), "x")], narrow).write.parquet(str(tmp_path / "orders.parquet"))
+    tables = Tables(spark, str(tmp_path))
+    tables.validate("orders")
+    assert tuples(tables["orders"]) == [(1, 2, 0.5, datetime(1998, 8, 2), "x")]
+
+
 def test_an_activity_load_keeps_every_row_once_through_a_stop_and_a_rerun(spark, odd_dir, tmp_path, monkeypatch):
     write = activity_table._write_load
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
@@ -76,11 +84,8 @@ def test_older_address_changes_that_arrive_later_undo_nothing(spark, odd_dir, tm
 
 def test_the_incremental_report_needs_only_each_days_arrivals(spark, tmp_path):
     def arrivals(day, *views):
-        rows = [
-            (
-                1, session, None, datetime(2025, 1, on), '{"recipe_id":"r"}', datetime(2025, 1, day)
-            ) for session, on in views
-        ]
+        payload, loaded_at = '{"recipe_id":"r"}', datetime(2025, 1, day)
+        rows = [(1, session, None, datetime(2025, 1, on), payload, loaded_at) for session, on in views]
         data_dir = write_tables(tmp_path / str(day), website_activity=rows)
         report = daily_session_report_incremental(spark, data_dir, str(tmp_path / "output"))
         return sorted((row[0].day, row[1], row[2], row[5]) for row in tuples(report))

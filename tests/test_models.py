@@ -37,11 +37,8 @@ def test_events_of_the_predicted_period_do_not_move_the_predictions(spark, odd_d
         (*event[:3], None, *event[4:]) if event[3] and (today - event[3].date()).days < days else event
         for event in rows["website_activity"]
     ]
-    with_period, without = (
-        tuples(
-            job(spark, data_dir).drop("returned", "actual_views")
-        ) for data_dir in (odd_dir, write_tables(tmp_path, **rows))
-    )
+    folders = odd_dir, write_tables(tmp_path, **rows)
+    with_period, without = (tuples(job(spark, folder).drop("returned", "actual_views")) for folder in folders)
     assert with_period
     assert_same_rows(without, with_period)
 

@@ -1,16 +1,19 @@
 """Properties of the physical plans that matter only on large data, and so show in no result."""
 
 import re
+from datetime import date
 
 import pytest
 
 from mealgrid.catalog import jobs
+from mealgrid.loads.daily_report import arrivals
 from mealgrid.plans.clickstream.audience import weekly_retention
 from mealgrid.plans.clickstream.recipes import trending_recipes
 from mealgrid.plans.locations.geocoding import geocode_join
 from mealgrid.plans.locations.suppliers import backup_suppliers
 from mealgrid.plans.reports.daily_sessions import daily_session_report
 from mealgrid.plans.reports.urgent_orders import urgent_orders_report
+from mealgrid.sources.tables import Tables
 from tests.support import AS_IF_HUGE, physical_plan, sample_dir, settings
 
 
@@ -34,6 +37,13 @@ def test_the_log_is_scanned_and_parsed_once(plan, job):
     assert text.count("FileScan") == 1 and text.count("parseJson") == 1
 
 
+def test_a_days_arrivals_are_picked_out_in_the_files(plan):
+    def one_day(spark, data_dir):
+        return arrivals(Tables(spark, data_dir)["website_activity"], date(2025, 3, 8), date(2025, 3, 9))
+
+    assert "GreaterThanOrEqual(loaded_at,2025-03-09T00:00), LessThan(loaded_at,2025-03-10T00:00)" in plan(one_day)
+
+
 def test_payloads_are_not_read_where_they_play_no_role(plan):
     assert "event_details" not in plan(weekly_retention)
 
