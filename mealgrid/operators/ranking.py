@@ -5,6 +5,7 @@ before the shuffle, so a group of any size sends a handful of rows per task.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from mealgrid.functions.numbers import dearest_first
 from mealgrid.sources.scratch import materialize
 
 Ordering = Sequence[Column | str]
+# How far apart ``monotonically_increasing_id`` starts consecutive partitions.
+_CODES_PER_PARTITION = 2**33
 
 
 def top_per_group(frame: DataFrame, keys: Ordering, order_by: Ordering, n: int, rank: str = "rank") -> DataFrame:
@@ -76,3 +79,16 @@ def with_order_code(frame: DataFrame, order_by: Ordering, name: str) -> DataFram
     The codes depend on how the sort was partitioned, so they are written down before anything reads them.
     """
     return materialize(frame.orderBy(*order_by).withColumn(name, F.monotonically_increasing_id()))
+
+
+def with_overall_position(frame: DataFrame, order_by: Ordering, name: str) -> DataFrame:
+    """Number all rows from 0 in the given order, without bringing them into one task.
+
+    An order code holds its partition's number above the row's place in that partition, so the size
+    of each partition is all that is needed to close the gaps.
+    """
+    coded = with_order_code(frame, order_by, name)
+    partition, place = f"int({name} div {_CODES_PER_PARTITION})", f"{name} % {_CODES_PER_PARTITION}"
+    sizes = dict(coded.groupBy(F.expr(partition)).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    return coded.withColumn(name, F.expr(f"array({', '.join(f'{start}L' for start in starts)})[{partition}] + {place}"))

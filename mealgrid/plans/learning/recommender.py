@@ -8,10 +8,9 @@ it carries itself. Users never meet users, nor recipes recipes, so the work grow
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealgrid.operators.ranking import top_per_group
-from mealgrid.operators.sequences import with_position
+from mealgrid.operators.ranking import top_per_group, with_overall_position
 from mealgrid.operators.sizing import spread
-from mealgrid.operators.skew import find_hot_keys, lookup_join
+from mealgrid.operators.skew import lookup_join
 from mealgrid.sources.scratch import WorkTable, materialize
 from mealgrid.sources.tables import Tables
 from mealgrid.staging.activity import first_of_last_days, recipe_views, signed_in
@@ -60,14 +59,12 @@ def _circle_scores(viewings: DataFrame, interests: DataFrame, favourites: int) -
 
 def _popular_reserves(users: DataFrame, audiences: DataFrame, count: int) -> DataFrame:
     """For each user, enough of the most viewed recipes that ``count`` are new to them, at a token score."""
-    chart = audiences.withColumn("chart", F.lit(0))
-    hot = find_hot_keys(chart, ["chart"])
-    placed = with_position(chart, ["chart"], [F.desc("viewers"), "recipe_id"], "place", hot)
+    placed = with_overall_position(audiences, [F.desc("viewers"), "recipe_id"], "place")
     last = f"viewed + {count - 1}"
     pages = users.selectExpr("*", f"explode(sequence(0L, {last}, {_PLACES_PER_PAGE})) AS page")
     places = f"explode(sequence(page, least(page + {_PLACES_PER_PAGE - 1}, {last}))) AS place"
     wanted = spread(pages, "user_id", "page").selectExpr("user_id", places)
-    return lookup_join(wanted, placed, ["place"], bounded_by=audiences).selectExpr(
+    return lookup_join(wanted, placed, ["place"]).selectExpr(
         "user_id", "recipe_id", "1e-3 / (place + 1) AS score"
     )
 

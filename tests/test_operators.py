@@ -19,6 +19,7 @@ from mealgrid.operators.json_objects import extract_fields
 from mealgrid.operators.lookalikes import lookalikes
 from mealgrid.operators.pagerank import pagerank
 from mealgrid.operators.quantiles import exact_median
+from mealgrid.operators.ranking import with_overall_position
 from mealgrid.operators.sequences import with_position, with_previous, with_total_before
 from mealgrid.operators.set_similarity import similar_pairs
 from mealgrid.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys, lookup_join, tiled_join
@@ -90,6 +91,13 @@ class TestSequences:
             numbered = with_position(frame, ["key"], ["n"], "position", find_hot_keys(frame, ["key"]))
             assert_same_rows(numbered, [(1, 1, position) for position in range(500)])
 
+    def test_overall_positions_run_on_across_partitions(self, spark, table):
+        frame = table(((n,) for n in range(1000)), "n long")
+        with settings(spark, UNCOALESCED):
+            numbered = with_overall_position(frame, [F.desc("n")], "position")
+        assert len(numbered.inputFiles()) > 1
+        assert_same_rows(numbered, [(n, 999 - n) for n in range(1000)])
+
     def test_exact_median(self, spark, table):
         random = Random(0)
         tallies = [
