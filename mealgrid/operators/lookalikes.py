@@ -38,13 +38,15 @@ def lookalikes(owners: DataFrame, partners: int, least_recall: float) -> DataFra
         .groupBy("items")
         .agg(F.expr("min(owner) AS set_id"), F.expr("collect_list(owner) AS members"))
     )
-    sizes = {f"of_{size}": f"count_if(size(items) = {size})" for size in range(1, _LARGEST_SPELLED_OUT + 1)}
-    table = WorkTable(distinct, sets="count(*)", **sizes)
+    counts = {f"of_{size}": f"count_if(size(items) = {size})" for size in range(1, _LARGEST_SPELLED_OUT + 1)}
+    table = WorkTable(distinct, sets="count(*)", sizes="collect_set(size(items))", **counts)
     sets, small = table.rows, _affordable_size(table.measured)
+    large_sizes = [size for size in table.measured["sizes"] if size > small]
+    may_match_large = f"2 * size(items) >= {min(large_sizes)}" if large_sizes else "false"
 
     pairs = _candidates(table, small, partners + 1)
     shortfall = f"size(members) * ({partners + 1} - size(offers))"
-    may_miss = f"2 * size(items) > {small} AND size(offers) <= {partners}"
+    may_miss = f"{may_match_large} AND size(offers) <= {partners}"
     served = WorkTable(
         _with_offers(sets, pairs, partners + 1),
         unfilled=f"coalesce(sum({shortfall}), 0)",
@@ -53,7 +55,7 @@ def lookalikes(owners: DataFrame, partners: int, least_recall: float) -> DataFra
     offers = served.rows
     found = partners * listed.measured["owners"] - served.measured["unfilled"]
     if found < least_recall * (found + served.measured["in_doubt"]):
-        missed = _pairs_with_large_sets(sets, offers.where(may_miss), small)
+        missed = _pairs_with_large_sets(sets.where(may_match_large), offers.where(may_miss), small)
         offers = materialize(_with_offers(sets, pairs.unionByName(missed), partners + 1))
 
     others = f"slice(filter(offers, offer -> offer.partner <> owner), 1, {partners})"
@@ -108,7 +110,7 @@ def _candidates(table: WorkTable, small: int, remembered: int) -> DataFrame:
 
 def _pairs_with_large_sets(sets: DataFrame, short: DataFrame, small: int) -> DataFrame:
     """All similar pairs of a set that is ``short`` of partners and another, where either is large."""
-    ordered = materialize(rarest_first(sets.where(f"2 * size(items) > {small}")))
+    ordered = materialize(rarest_first(sets))
     needy = ordered.join(short, "set_id", "left_semi")
     is_large = f"size(items) > {small}"
     upward = similar_sets(needy, ordered.where(is_large), _HALF).select("set_id", "other_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mealgrid.operators.coverage import greedy_cover
 from mealgrid.operators.itemsets import combinations, item_columns
 from mealgrid.operators.ranking import first_per_group, with_order_code
-from mealgrid.operators.sizing import spread
+from mealgrid.operators.sizing import is_small, spread
 from mealgrid.operators.skew import lookup_join
 from mealgrid.plans.reports.recipe_suggestion import with_suggestion
 from mealgrid.sources.scratch import materialize
@@ -25,32 +25,46 @@ def recommend_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggested.select("customer_id", "tag", "suggested_recipe")
 
 
-def _best_carriers(wishes: DataFrame, recipes: DataFrame, longest: int) -> DataFrame:
-    """For each distinct ``wish``, the lowest recipe ``code`` among those that carry most of it.
-
-    Wishes and recipes never meet directly. Each recipe lists the wished-for tag combinations that it
-    carries, each combination keeps its first recipe, and each wish looks up its own few combinations.
-    """
-    sizes = range(1, longest + 1)
+def _with_parts(wishes: DataFrame, longest: int) -> DataFrame:
+    """Repeat each ``wish`` for every non-empty ``part`` of its tags."""
     choices = (
         f"IF(size(wish) > {max(slots)}, array({', '.join(f'get(wish, {slot})' for slot in slots)}), NULL)"
-        for size in sizes
+        for size in range(1, longest + 1)
         for slots in itertools.combinations(range(longest), size)
     )
-    parts = wishes.selectExpr("wish", f"explode(array({', '.join(choices)})) AS part").where("part IS NOT NULL")
-    wanted = materialize(parts.select("part").distinct())
-    allowed = [
-        wanted.where(f"size(part) = {size}").selectExpr(*(f"part[{i}]" for i in range(size))).toDF(*item_columns(size))
-        for size in sizes
-    ]
+    return wishes.selectExpr("wish", f"explode(array({', '.join(choices)})) AS part").where("part IS NOT NULL")
+
+
+def _first_carriers(wanted: DataFrame, recipes: DataFrame, longest: int) -> DataFrame:
+    """For each wanted ``part``, the lowest ``code`` among the recipes that carry all of it."""
+
+    def of_size(parts: DataFrame, size: int) -> DataFrame:
+        items = (f"part[{index}] AS {name}" for index, name in enumerate(item_columns(size)))
+        return parts.where(f"size(part) = {size}").selectExpr(*items)
+
+    # The shorter parts steer the search, and remain few enough to broadcast when the longest do not.
+    shorter = wanted if is_small(wanted) else materialize(wanted.where(f"size(part) < {longest}"))
+    baskets = spread(recipes.select("code", "items"), "code")
     carriers = (
-        combinations(spread(recipes.select("code", "items"), "code"), size, allowed)
+        combinations(baskets, size, [of_size(shorter, prefix) for prefix in range(1, size)])
         .groupBy(*item_columns(size))
         .agg(F.expr("min(code) AS code"))
+        .join(of_size(wanted, size), item_columns(size), "left_semi")
         .select(F.array(*item_columns(size)).alias("part"), "code")
-        for size in sizes
+        for size in range(1, longest + 1)
     )
-    met = lookup_join(parts, reduce(DataFrame.unionByName, carriers), ["part"], bounded_by=wanted)
+    return reduce(DataFrame.unionByName, carriers)
+
+
+def _best_carriers(wishes: DataFrame, recipes: DataFrame, longest: int) -> DataFrame:
+    """For each distinct ``wish``, the lowest recipe ``code`` among those that carry most of it.
+
+    Wishes and recipes never meet directly. Each recipe lists the wished-for tag combinations that it
+    carries, each combination keeps its first recipe, and each wish looks up its own few combinations.
+    """
+    parts = _with_parts(wishes, longest)
+    wanted = materialize(parts.select("part").distinct())
+    met = lookup_join(parts, _first_carriers(wanted, recipes, longest), ["part"], bounded_by=wanted)
     scored = met.selectExpr("wish", "code", "size(part) AS matched")
     return first_per_group(scored, ["wish"], [F.desc("matched"), "code"])
 
