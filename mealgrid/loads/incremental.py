@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mealgrid.loads.store import Batch, Store, StoredTable
-from mealgrid.sources import scratch
+from mealgrid.sources import files, scratch
 
 
 def with_adjacent(dates: Iterable[date]) -> set[date]:
@@ -58,9 +58,12 @@ class IncrementalJob(ABC):
 
         A batch that Spark replays after a stop keeps its number, and so is merged exactly once.
         """
+        checkpoint = f"{self.store.folder}/_stream"
+        if "stream-0" in self.store.labels() and not files.exists(self.store.spark, checkpoint):
+            raise FileNotFoundError(f"{checkpoint} is gone, so new batches could not be told from merged ones")
         writer = stream.writeStream.foreachBatch(lambda rows, number: self.apply(rows, f"stream-{number}"))
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{self.store.folder}/_stream").trigger(**trigger).start()
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame, every: str | None = None) -> DataFrame:
         """Merge all that the stream has not delivered yet, and return the result. With ``every``, keep running."""

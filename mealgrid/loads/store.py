@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mealgrid.operators.ranking import first_per_group
+from mealgrid.operators.sizing import is_small
 from mealgrid.sources import files
 from mealgrid.sources.literals import small_table
 from mealgrid.sources.scratch import write_and_measure
@@ -60,7 +61,7 @@ class Batch:
         self._number = number
 
     def write(self, table: StoredTable, rows: DataFrame) -> Written:
-        """Write the batch's rows of a table. Columns that the table does not have are left out."""
+        """Write the batch's rows of a table, one per key if it has one. Other columns are left out."""
         return _write(table, rows.withColumn("batch_number", F.lit(self._number)), self._folder)
 
 
@@ -134,9 +135,16 @@ class Store:
             rows = rows.where(where)
         if like is not None:
             rows = _join_on_all(rows, like, "left_semi")
-        if table.key and len(parts) > 1:
-            rows = first_per_group(rows, table.key, [F.desc_nulls_last(column) for column in table.version])
-        return rows
+        return self._current_versions(table, rows, parts[1:]) if table.key and len(parts) > 1 else rows
+
+    def _current_versions(self, table: StoredTable, rows: DataFrame, later_parts: list[str]) -> DataFrame:
+        """Keep each key's highest version. A large table with few changes is scanned for that, not shuffled."""
+        newest_first = [F.desc_nulls_last(column) for column in table.version]
+        changed = self.spark.read.schema(table.stored_schema).parquet(*later_parts).select(*table.key)
+        if is_small(rows) or not is_small(changed):
+            return first_per_group(rows, table.key, newest_first)
+        contested = first_per_group(_join_on_all(rows, changed, "left_semi"), table.key, newest_first)
+        return _join_on_all(rows, changed, "left_anti").unionByName(contested)
 
     def unseen(self, table: StoredTable, rows: DataFrame, dates: Collection[date]) -> DataFrame:
         """Those of ``rows``, which all lie on the given dates, that the table does not hold yet."""

@@ -35,6 +35,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: floa
     mass moves by more than some fraction of what jumps give a node, no mass is off by more than that
     fraction of itself.
     """
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("PageRank settles only with a damping from 0 to below 1 and a positive tolerance")
     moves = materialize(_transitions(nodes, edges))
     hot = find_hot_keys(moves, ["source"])
     jump = 1 - damping

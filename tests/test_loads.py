@@ -14,7 +14,16 @@ from mealgrid.loads.store import Store, StoredTable
 from mealgrid.sources.literals import small_table
 from mealgrid.sources.tables import SchemaMismatch, Tables
 from tests.odd_tables import odd_rows
-from tests.support import assert_matches_sql, assert_same_rows, select, tuples, write_file, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    physical_plan,
+    select,
+    settings,
+    tuples,
+    write_file,
+    write_tables,
+)
 
 
 def written_files(folder: Path) -> dict[Path, int]:
@@ -119,6 +128,17 @@ class TestStore:
         assert_same_rows(store.read(self.PRICES), rows)
         assert len(store.superseded(self.PRICES)) == 3 and before.items() < written_files(tmp_path).items()
 
+    def test_a_few_changes_to_a_large_table_are_applied_by_broadcast(self, spark, tmp_path):
+        store, day = Store(spark, str(tmp_path)), date(2025, 1, 1)
+        for label, items, price in [("all", 50_000, 1), ("few", 3, 2)]:
+            rows = spark.range(items).selectExpr(f"DATE '{day}' AS day", "string(nullif(id, 0)) AS item")
+            with store.new_batch(label) as batch:
+                batch.write(self.PRICES, rows.selectExpr("*", f"{price} AS price"))
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+            current = store.read(self.PRICES)
+            assert "LeftAnti, BuildRight" in physical_plan(current)
+            assert_same_rows(current.groupBy("price").count(), [(1, 49_997), (2, 3)])
+
     def test_a_failed_batch_leaves_no_trace(self, store, tmp_path):
         before = written_files(tmp_path)
         with pytest.raises(RuntimeError), store.new_batch("failing") as batch:

@@ -84,3 +84,9 @@ def test_bad_rows_reach_the_quarantine_unchanged(spark, odd_dir, tmp_path):
     stream_activity_ingest(spark, odd_dir, str(tmp_path))
     bad = select(odd_dir, "SELECT * FROM event_fields WHERE is_malformed OR event_timestamp IS NULL")
     assert_same_rows(ActivityIngest(spark, str(tmp_path)).quarantine(), [row[:6] for row in bad])
+
+
+def test_stored_batches_without_their_checkpoint_are_refused(spark, odd_dir, tmp_path):
+    (tmp_path / "00000000_stream-0").mkdir()
+    with pytest.raises(FileNotFoundError, match="_stream is gone"):
+        stream_user_visits(spark, odd_dir, str(tmp_path))
