@@ -1,12 +1,10 @@
 """Each item's most frequent companions, exactly, even when some baskets hold nearly every item."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealgrid.operators.ranking import top_per_group, with_order_code
-from mealgrid.operators.skew import hot_key_rows, lookup_join, tiled_join
+from mealgrid.operators.skew import lookup_join, pairable_rows, tiled_join
 from mealgrid.sources.scratch import materialize
 
 _MASK_BITS = 63
@@ -28,7 +26,7 @@ def top_companions(contents: DataFrame, count: int) -> DataFrame:
 
     ordinary = lookup_join(marked.where("bit = 0"), items, ["item"]).select("basket", "code", "mask")
     pairs = (
-        tiled_join(ordinary, ordinary.toDF("basket", "other_code", "other_mask"), "basket", "code")
+        tiled_join(ordinary, ordinary.toDF("basket", "other_code", "other_mask"), "basket")
         .where("code < other_code")
         .groupBy("code", "other_code")
         .agg(F.expr("count(*) + max(bit_count(mask & other_mask)) AS baskets"))
@@ -49,7 +47,7 @@ def top_companions(contents: DataFrame, count: int) -> DataFrame:
 
 def _giant_bit(contents: DataFrame) -> Column:
     """An expression that gives each giant basket a bit of its own, and every other basket 0."""
-    sizes = contents.groupBy("basket").count().where(f"count > {2 * math.isqrt(hot_key_rows(contents))}")
+    sizes = contents.groupBy("basket").count().where(f"count > {pairable_rows(contents)}")
     giants = [F.lit(row.basket) for row in sizes.orderBy(F.desc("count")).take(_MASK_BITS)]
     if not giants:
         return F.lit(0).cast("bigint")
@@ -70,7 +68,7 @@ def _companions_in_giants(items: DataFrame, count: int) -> DataFrame:
     )
     no_lower_bit_shared = "(mask & other_mask & (shiftleft(1L, bit) - 1)) = 0"
     scored = (
-        tiled_join(masks, leading, "bit", "mask")
+        tiled_join(masks, leading, "bit")
         .where(no_lower_bit_shared)
         .selectExpr("mask", "other_code", "bigint(bit_count(mask & other_mask)) AS baskets")
     )

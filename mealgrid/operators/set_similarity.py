@@ -63,7 +63,7 @@ def similar_sets(smaller: DataFrame, larger: DataFrame, threshold: Fraction) ->
     partner_widths = f"array_distinct(transform(sequence({smallest_partner}, {size}), n -> {width('n')}))"
     index = _signatures(smaller, f"array({width(size)})", _at_least(2 * threshold / (1 + threshold), size))
     probes = _signatures(larger, partner_widths, smallest_partner).toDF("other_id", "other_items", "signature")
-    candidates = tiled_join(index, probes, "signature", "set_id").where(
+    candidates = tiled_join(index, probes, "signature").where(
         f"""size(items) >= {_at_least(threshold, "size(other_items)")}
             AND (size(items) < size(other_items) OR (size(items) = size(other_items) AND set_id < other_id))"""
     )
@@ -86,7 +86,7 @@ def similar_pairs(owners: DataFrame, threshold: Fraction) -> DataFrame:
     members = lookup_join(owners, sets, ["items"]).select("set_id", "owner")
     one_side = lookup_join(members, matches, ["set_id"])
     return (
-        tiled_join(one_side, members.toDF("other_id", "other_owner"), "other_id", "owner")
+        tiled_join(one_side, members.toDF("other_id", "other_owner"), "other_id")
         .where("set_id <> other_id OR owner < other_owner")
         .selectExpr(
             "least(owner, other_owner) AS owner_a", "greatest(owner, other_owner) AS owner_b", "shared", "jaccard"

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mealgrid.operators.sizing import estimated_bytes, is_small, shuffle_partitions, spread
+from mealgrid.operators.sizing import estimated_bytes, is_small, shuffle_partitions
 from mealgrid.sources.scratch import WorkTable
 
 HOT_KEY_ROWS_SETTING = "spark.mealgrid.hotKeyRows"
@@ -35,6 +35,11 @@ def hot_key_rows(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
+def pairable_rows(frame: DataFrame) -> int:
+    """How many rows one task may pair with as many others."""
+    return 2 * math.isqrt(hot_key_rows(frame))
+
+
 def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate which keys are hot from a thin sample of the key columns.
 
@@ -95,18 +100,30 @@ def lookup_join(
     return salted_join(facts, lookup, keys, how, find_hot_keys(facts if skewed_like is None else skewed_like, keys))
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, left_id: str) -> DataFrame:
-    """Inner many-to-many join that cuts each large key's left rows into tiles, by ``left_id``.
+def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Inner many-to-many join that cuts the pairs of each large key into tiles.
 
-    The output of a key grows with the square of its rows, so a key is split long before it is hot.
+    The output of a key grows with the product of its two sides, so it is split long before it is hot.
+    Each side is hashed into bands, and a row is copied once for each band of the other side.
     """
-    tile_rows = 2 * math.isqrt(hot_key_rows(left))
-    oversized = left.groupBy(key).agg(F.expr(f"ceil(count(*) / {tile_rows}) AS _tiles")).where("_tiles > 1")
-    tiling = WorkTable(oversized, keys="count(*)")
+    band_rows = pairable_rows(left)
+    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+    bands = sides.groupBy(key).agg(
+        F.expr(f"greatest(ceil(count_if(is_left) / {band_rows}), 1) AS _rows"),
+        F.expr(f"greatest(ceil(count_if(NOT is_left) / {band_rows}), 1) AS _columns"),
+    )
+    tiling = WorkTable(bands.where("_rows > 1 OR _columns > 1"), keys="count(*)")
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        return lookup_join(side, tiling.rows, [key], "left").selectExpr(
+            *side.columns,
+            f"pmod(xxhash64({', '.join(side.columns)}), coalesce({own}s, 1)) AS {own}",
+            f"explode(sequence(0L, coalesce({other}s, 1) - 1)) AS {other}",
+        )
+
     on = [key]
     if tiling.measured["keys"]:
-        left, right = (lookup_join(side, tiling.rows, on, "left").fillna({"_tiles": 1}) for side in (left, right))
-        left = left.withColumn("_tile", F.expr(f"pmod(xxhash64({left_id}), _tiles)")).drop("_tiles")
-        right = right.withColumn("_tile", F.expr("explode(sequence(0L, _tiles - 1))")).drop("_tiles")
-        on = [key, "_tile"]
-    return spread(left, *on).join(spread(right, *on).hint("merge"), on).drop("_tile")
+        left, right, on = tiled(left, "_row", "_column"), tiled(right, "_column", "_row"), [key, "_row", "_column"]
+    tasks = shuffle_partitions(left)
+    left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+    return left.join(right.hint("merge"), on).drop("_row", "_column")

@@ -10,13 +10,13 @@ from mealgrid.sources.scratch import materialize
 from mealgrid.sources.tables import Tables
 from mealgrid.staging.activity import event_counts, parsed_events, session_bounds, with_date_and_length
 
-_MEASURES = ("events", "recipe_views", "searches", "length_in_sec", "active_minutes", "busiest_minute")
+_MEASURES = ("events", "recipe_views", "searches", "length_in_sec", "active_minutes", "peak_pace")
 # In a normal distribution, the 95th percentile lies this many standard deviations above the median.
 _DEVIATIONS_TO_P95 = 1.645
 # Keeps a measure on which nearly all sessions agree from making any difference look enormous.
 _LEAST_SPREAD = 0.25
 _THRESHOLD = 5.0
-# A minute's pace. Repeated deliveries are no sign of a machine, and do not raise it.
+# A minute's pace is how many of its seconds have an event, which repeated deliveries do not raise.
 _SECONDS_WITH_AN_EVENT = "bit_count(bit_or(shiftleft(1L, second(event_timestamp))))"
 
 
@@ -30,7 +30,7 @@ def _measured_sessions(activity: DataFrame) -> DataFrame:
         F.expr("min(session_start) AS session_start"),
         F.expr("max(session_end) AS session_end"),
         F.expr("count(minute) AS active_minutes"),
-        F.expr("max(IF(minute IS NULL, 0, pace)) AS busiest_minute"),
+        F.expr("max(IF(minute IS NULL, 0, pace)) AS peak_pace"),
         *(F.expr(f"sum({count}) AS {count}") for count in ("events", "recipe_views", "searches")),
     )
     return with_date_and_length(sessions).select("session_id", "session_date", *_MEASURES)

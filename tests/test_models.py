@@ -4,14 +4,16 @@ import pytest
 
 from mealgrid.loads.audience_sketches import approx_unique_sessions
 from mealgrid.plans.customers.likeness import approx_similar_customers
+from mealgrid.plans.learning.anomalies import ordinary_session_report, session_anomaly_scores
 from mealgrid.plans.learning.forecast import tag_demand_forecast
 from mealgrid.plans.learning.recommender import recipe_recommender
 from mealgrid.plans.learning.return_visits import return_visit_model
 from mealgrid.plans.learning.tagging import recipe_tag_prediction
+from mealgrid.plans.reports.daily_sessions import daily_session_report
 from mealgrid.plans.sketches.audiences import approx_tag_audience_overlap
 from tests import brute_force
 from tests.odd_tables import odd_rows
-from tests.support import assert_same_rows, sample_dir, tuples, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, sample_dir, tuples, write_tables
 
 
 @pytest.mark.parametrize(
@@ -49,3 +51,11 @@ def test_tags_of_held_out_recipes_do_not_move_the_predictions(spark, odd_dir, tm
     recipes = [(key, name, ["other"] if key in held_out else tags) for key, name, tags in odd_rows(seed=1)["recipe"]]
     assert held_out
     assert_same_rows(recipe_tag_prediction(spark, write_tables(tmp_path, recipe=recipes)), predicted)
+
+
+def test_the_ordinary_report_is_the_daily_report_of_the_unflagged_sessions(spark, odd_dir, tmp_path):
+    unflagged = {row.session_id for row in session_anomaly_scores(spark, odd_dir).where("NOT is_anomalous").collect()}
+    assert unflagged and "kiosk" not in unflagged
+    events = [event for event in odd_rows(seed=1)["website_activity"] if event[1] in unflagged]
+    cleaned_dir = write_tables(tmp_path, website_activity=events)
+    assert_matches_sql(ordinary_session_report(spark, odd_dir), daily_session_report, cleaned_dir)

@@ -57,7 +57,14 @@ class TestSkew:
         with settings(spark, UNCOALESCED):
             assert largest_task_share(facts.join(lookup, "key")) > 0.75
             assert largest_task_share(lookup_join(facts, lookup, ["key"])) < 0.5
-            assert largest_task_share(tiled_join(facts, lookup, "key", "n")) < 0.3
+
+    def test_a_tiled_join_splits_a_key_that_is_large_on_either_side(self, spark, table):
+        facts, lookup = table(self.FACTS, "key long, n long"), table(self.LOOKUP, "key long, copy long")
+        for left, right in permutations([facts, lookup]):
+            with settings(spark, UNCOALESCED):
+                tiled = tiled_join(left, right, "key")
+                assert largest_task_share(tiled) < 0.3
+                assert_same_rows(tiled, tuples(left.join(right, "key")))
 
     def test_joins_that_salting_would_falsify_are_refused(self, spark, table):
         facts, lookup = table(self.FACTS, "key long, n long"), table(self.LOOKUP, "key int, copy long")
