@@ -1,0 +1,47 @@
+"""The default policy of the URL filter, as a small labelled table for teams that have none of their own yet.
+
+The URLs are composed from topic words on the domains reserved for examples; none is a real site.
+Both labels get the same shapes, so only the topics tell them apart. Names of random letters are
+allowed, which teaches the model that being unfamiliar is no reason to block a site.
+"""
+
+import random
+import string
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Topics commonly kept out of training data: gambling, pill shops, adult sites, advertising, spam, scams and piracy.
+BLOCKED_TOPICS = """casino poker bets betting slots jackpot lottery pills viagra steroids adult porn xxx escort
+    ads adserver banner popup tracker tracking spam clickbait linkfarm cheap payday giveaway replica warez
+    torrent keygen""".split()
+# Topics of ordinary sites.
+ALLOWED_TOPICS = """news wiki docs library science history museum university school journal research recipes
+    kitchen garden travel weather health music theatre books forum community city government nature
+    mathematics engineering language photography reference""".split()
+_MEANINGLESS_NAMES = 200
+# Where a topic can stand in a URL.
+_SHAPES = (
+    "https://%s.example.com/",
+    "http://www.%s.example.org/index.html",
+    "https://m.%s.example.net/about",
+    "https://blog.%s-online.example.com/2024/05/post",
+    "http://%s-hub.example.net/page/7",
+    "https://www.best-%s.example.com/list",
+    "http://my-%s.example.org/",
+    "https://example.net/%s/",
+    "https://www.example.org/topics/%s.html",
+)
+
+
+def starter_urls(spark: SparkSession) -> DataFrame:
+    """``url`` and ``blocked`` for every topic in every shape."""
+    draw = random.Random(0)
+    names = ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 9))) for _ in range(_MEANINGLESS_NAMES)]
+    topics = F.split(F.lit(" ".join([*BLOCKED_TOPICS, *ALLOWED_TOPICS, *names])), " ")
+    urls = F.array(*(F.format_string(shape, "topic") for shape in _SHAPES))
+    return (
+        spark.range(1, numPartitions=1)
+        .select(F.explode(topics).alias("topic"))
+        .select(F.explode(urls).alias("url"), F.col("topic").isin(BLOCKED_TOPICS).alias("blocked"))
+    )
