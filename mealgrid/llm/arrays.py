@@ -50,6 +50,10 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def _in_one_piece(column: pa.Array | pa.ChunkedArray) -> pa.Array:
+    return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+
+
 @dataclass(frozen=True)
 class Ragged:
     """Rows of different lengths: row ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
@@ -65,13 +69,13 @@ class Ragged:
     @classmethod
     def from_lists(cls, lists: pa.Array | pa.ChunkedArray) -> "Ragged":
         """The numbers of an Arrow list column without nulls."""
-        lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+        lists = _in_one_piece(lists)
         return cls(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
 
     @classmethod
-    def from_bytes(cls, strings: pa.Array, dtype: str = "u1") -> "Ragged":
+    def from_bytes(cls, strings: pa.Array | pa.ChunkedArray, dtype: str = "u1") -> "Ragged":
         """The bytes of an Arrow string or binary column, read as ``dtype``. A null is an empty row."""
-        strings = strings.cast(pa.large_binary()).fill_null(b"")
+        strings = _in_one_piece(strings).cast(pa.large_binary()).fill_null(b"")
         _, offsets, data = strings.buffers()
         offsets = np.frombuffer(offsets, np.int64)[strings.offset : strings.offset + len(strings) + 1]
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
@@ -113,6 +117,11 @@ class Ragged:
         """The rows as an Arrow list column."""
         return list_column(self.offsets, self.values)
 
+    def to_bytes(self) -> pa.Array:
+        """The rows as an Arrow binary column of packed values."""
+        buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())
+
 
 def list_column(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     """An Arrow list column that cuts ``values`` at ``offsets``."""

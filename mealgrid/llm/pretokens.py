@@ -54,8 +54,7 @@ class PreTokens:
         """Cut whole texts. A null or empty text has no pre-tokens."""
         text = Ragged.from_bytes(texts)
         cuts = cut_points(text)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(text.values)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        pieces = Ragged(text.values, cuts).to_bytes().dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         return cls(distinct, Ragged(pieces.indices.to_numpy(), np.searchsorted(cuts, text.offsets)))
 

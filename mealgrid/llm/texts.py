@@ -71,9 +71,8 @@ class Words:
     def spellings(self) -> pa.Array:
         """Every word as an Arrow binary value."""
         edges = np.append(np.column_stack((self.starts, self.ends)), len(self.data))
-        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
-        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
-        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2)).cast(pa.binary())
+        words_and_gaps = Ragged(np.frombuffer(self.data, np.uint8), edges).to_bytes()
+        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
 
     def hashes(self, stem_bytes: int | None = None) -> np.ndarray:
         """An unsigned 64-bit hash of every word, or of its first ``stem_bytes`` bytes."""

@@ -181,13 +181,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             ids = _decode_range(segment, 0, segment["tokens"].as_py()).astype("<u4")
             lengths = segment["doc_tokens"].values
             offsets = offsets_of(lengths.to_numpy())
-            buffers = [None, pa.py_buffer(4 * offsets), pa.py_buffer(ids)]
             yield pa.record_batch(
                 {
                     "doc_id": segment["doc_ids"].values,
                     "start": segment["start"].as_py() + offsets[:-1],
                     "n_tokens": lengths,
-                    "ids": pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary()),
+                    "ids": Ragged(ids, offsets).to_bytes(),
                 }
             )
 
