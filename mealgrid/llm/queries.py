@@ -1,15 +1,20 @@
 """Each operator applied, with production settings, to a whole table in a folder of corpus tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mealgrid.llm.domains import train_domain_model
+from mealgrid.llm.jaccard_join import jaccard_join
 from mealgrid.llm.license_catalogue import known_licenses
 from mealgrid.llm.licenses import scan_licenses
+from mealgrid.llm.mixing import fit_mixture, with_rates
 from mealgrid.llm.phrase_index import build_phrase_index, find_benchmark_passages
+from mealgrid.llm.pivot_search import build_pivot_index, top_k
 from mealgrid.llm.sharding import assign_shards, even_tree, placement
 from mealgrid.llm.tables import read_table
 from mealgrid.llm.token_counts import with_token_counts
 from mealgrid.llm.token_files import read_token_files, write_token_files
+from mealgrid.llm.toxicity import score_toxicity, train_toxicity_model
 from mealgrid.llm.url_examples import starter_urls
 from mealgrid.llm.url_filter import Rule, judge_urls, train_url_model
 from mealgrid.sources.scratch import materialize, new_folder
@@ -21,16 +26,61 @@ URL_RULES = (
     Rule("allow", "com", "/fr/"),
     Rule("block", "com", "/de/"),
 )
+# The share of the training words that each language should have.
+LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.19, "fr": 0.19, "es": 0.12}
 SHARDS = 40
 CONTEXT_TOKENS = 4096
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five other embeddings with the highest inner product, for each whose id is divisible by 50.
+
+    Components are quantised to ``floor(256 * x)``. Vectors with a null or non-finite one take no part.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").selectExpr(
+        "vec_id", "transform(embedding, x -> IF(abs(x) < double('inf'), floor(256 * double(x)), NULL)) AS vector"
+    )
+    return top_k(build_pivot_index(vectors), vectors.where("vec_id % 50 = 0"), k=5, skip_own_id=True)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL: by the longest rule that fits, else by the model of the default policy."""
     judged = judge_urls(read_table(spark, data_dir, "pages"), train_url_model(starter_urls(spark)), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group and number of links, at a Jaccard similarity of 0.75 between five-word shingles."""
+    return jaccard_join(read_table(spark, data_dir, "documents"))
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often every document should appear for the languages to reach their weights, in a mix of unchanged size.
+
+    The domains are languages because every source holds all of them: no text reveals its source.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    rated = with_rates(docs, fit_mixture(docs, train_domain_model(docs, "lang"), LANGUAGE_WEIGHTS))
+    return rated.select("doc_id", "source", "lang", "tokens", "posterior", "rate", "copies")
+
+
+def _is_held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from. A fifth, chosen by a checksum of the id, is held out to measure them."""
+    return read_table(spark, data_dir, "labels").where(~_is_held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and offending sentences, and whether its label was held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, train_toxicity_model(docs, training_labels(spark, data_dir)))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "sentences")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place among 40 shards, and as ``grown_shard`` its shard once a 41st is added.
 
