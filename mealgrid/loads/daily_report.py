@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mealgrid.loads.incremental import IncrementalJob
 from mealgrid.loads.store import Batch, StoredTable
 from mealgrid.plans.reports.daily_sessions import IS_REPORTED, SESSION_SHARES, daily_means, daily_totals, tally_events
+from mealgrid.sources.scratch import WorkTable, materialize
 from mealgrid.sources.tables import Tables
 from mealgrid.staging.activity import last_arrival_date
 
@@ -18,13 +19,16 @@ _FIGURES = [
     "most_viewed_recipe_id",
 ]
 
-# What each batch saw of a session, or of a recipe on a date.
-TALLIES = StoredTable(
-    "tallies",
-    """session_id string, event_date date, recipe_id string, session_start timestamp_ntz,
-       session_end timestamp_ntz, events bigint, searches bigint, recipe_views bigint""",
-    dated_by="event_date",
+_TALLY = "session_start timestamp_ntz, session_end timestamp_ntz, events bigint, searches bigint, recipe_views bigint"
+# A late row may belong to a session of any date, so sessions are found by a hash of their id instead.
+_BUCKET = "int(pmod(xxhash64(session_id), 1024))"
+SESSIONS = StoredTable("sessions", f"bucket int, session_id string, {_TALLY}", key=["session_id"], sorted_by=["bucket"])
+RECIPES = StoredTable(
+    "recipes", f"event_date date, recipe_id string, {_TALLY}", key=["event_date", "recipe_id"], dated_by="event_date"
 )
+# A hash of every row that was merged while its day of arrival could still receive more.
+_FINGERPRINT = "xxhash64(event_id, session_id, user_id, event_timestamp, event_details, loaded_at)"
+MERGED_ROWS = StoredTable("merged_rows", "arrival_date date, fingerprint bigint", dated_by="arrival_date")
 # The report's rows with the sums behind them. A deleted date keeps its sums, as it may come back.
 REPORT = StoredTable(
     "report",
@@ -32,9 +36,20 @@ REPORT = StoredTable(
         avg_searches_per_recipe_view bigint, most_viewed_recipe_id string, merge_action string,
         {", ".join(f"{share} bigint" for share in SESSION_SHARES)}""",
     key=["session_date"],
+    dated_by="session_date",
 )
 
 
+def _added_up(stored: DataFrame, arrived: DataFrame, *keys: str) -> DataFrame:
+    """One tally per key, which ``is_changed`` if any of it has just arrived."""
+    return stored.unionByName(arrived, allowMissingColumns=True).groupBy(*keys).agg(
+        F.expr("min(session_start) AS session_start"),
+        F.expr("max(session_end) AS session_end"),
+        *(F.expr(f"sum({count}) AS {count}") for count in ("events", "searches", "recipe_views")),
+        F.expr("any(batch_number IS NULL) AS is_changed"),
+    )
+
+
 class StoredDailyReport(IncrementalJob):
     """The stored daily session report.
 
@@ -42,35 +57,68 @@ class StoredDailyReport(IncrementalJob):
     out of its date's sums as it was, and put in again as it is now.
     """
 
-    tables = (TALLIES, REPORT)
+    tables = (SESSIONS, RECIPES, MERGED_ROWS, REPORT)
 
     def merge(self, rows: DataFrame, batch: Batch) -> None:
-        arrived, recipe_dates = batch.write(TALLIES, tally_events(rows))
-        is_session = F.isnull("event_date")
-        sessions = self.store.read(TALLIES, where=is_session, like=arrived.where(is_session).select("session_id"))
-        recipes = self.store.read(TALLIES, dates=recipe_dates)
-        before_and_after = (
-            sessions.withColumn("sign", F.expr("explode(array(-1, 1))"))
-            .unionByName(recipes.withColumn("sign", F.lit(1)))
-            .unionByName(arrived.withColumn("sign", F.lit(1)), allowMissingColumns=True)
-            .groupBy("sign", "session_id", "event_date", "recipe_id")
-            .agg(
-                F.expr("min(session_start) AS session_start"),
-                F.expr("max(session_end) AS session_end"),
-                *(F.expr(f"sum({count}) AS {count}") for count in ("events", "searches", "recipe_views")),
-            )
+        arrived = WorkTable(
+            tally_events(rows).withColumn("bucket", F.expr(f"IF(event_date IS NULL, {_BUCKET}, NULL)")),
+            buckets="array_join(collect_set(string(bucket)), ', ')",
+            dates="collect_set(event_date)",
         )
-        batch.write(REPORT, self._revised(daily_totals(before_and_after, weight="sign")))
+        new_sessions, new_recipes = (arrived.rows.where(f"event_date IS {test}") for test in ("NULL", "NOT NULL"))
+
+        in_buckets = F.expr(f"bucket IN ({arrived.measured['buckets'] or 'NULL'})")
+        before = materialize(self.store.read(SESSIONS, where=in_buckets, like=new_sessions.select("session_id")))
+        after = batch.write(SESSIONS, _added_up(before, new_sessions, "bucket", "session_id")).rows
+        recipes = _added_up(self.store.read(RECIPES, dates=arrived.measured["dates"]), new_recipes, *RECIPES.key)
+        batch.write(RECIPES, recipes.where("is_changed"))
+
+        now = after.unionByName(recipes, allowMissingColumns=True).withColumn("sign", F.lit(1))
+        changes = now.unionByName(before.withColumn("sign", F.lit(-1)), allowMissingColumns=True)
+        batch.write(REPORT, self._revised(daily_totals(changes, weight="sign")))
+
+    def merge_arrivals(self, activity: DataFrame, day: date) -> None:
+        """Merge the rows that arrived up to the end of ``day`` and have not been merged yet.
+
+        Earlier days are closed, by a batch that is labelled with the last of them, and never read
+        again. The day itself stays open: its batches are labelled as parts, and remember their rows.
+        """
+        labels, eve = self.store.labels(), day - timedelta(days=1)
+        closed = max((date.fromisoformat(label) for label in labels if "part" not in label), default=date.min)
+        if closed < eve:
+            reopened = closed + timedelta(days=1)
+            rest_of_reopened = self._not_merged(arrivals(activity, closed, reopened), reopened)
+            self.apply(rest_of_reopened.unionByName(arrivals(activity, reopened, eve)), eve.isoformat())
+        if closed < day and not (rows := self._not_merged(arrivals(activity, eve, day), day)).isEmpty():
+
+            def merge_part(batch: Batch) -> None:
+                remembered = rows.selectExpr("to_date(loaded_at) AS arrival_date", f"{_FINGERPRINT} AS fingerprint")
+                batch.write(MERGED_ROWS, remembered)
+                self.merge(rows, batch)
+
+            self.once(f"{day}-part-{self._parts_of(day)}", merge_part)
+
+    def _parts_of(self, day: date) -> int:
+        return sum(label.startswith(f"{day}-part") for label in self.store.labels())
+
+    def _not_merged(self, rows: DataFrame, day: date) -> DataFrame:
+        """A day's rows, less one for each equal row that its parts have merged."""
+        if not self._parts_of(day):
+            return rows
+        marked = rows.withColumn("fingerprint", F.expr(_FINGERPRINT))
+        new = marked.select("fingerprint").exceptAll(self.store.read(MERGED_ROWS, dates=[day]).select("fingerprint"))
+        return materialize(new.join(marked.distinct(), "fingerprint").drop("fingerprint"))
 
     def _revised(self, changes: DataFrame) -> DataFrame:
         """Add the changes of some dates to their stored sums, and work out what that does to their rows."""
-        stored = self.store.read(REPORT).select("session_date", F.struct("*").alias("was"))
+        changed = WorkTable(changes, dates="collect_set(session_date)")
+        stored = self.store.read(REPORT, dates=changed.measured["dates"]).selectExpr("session_date", "struct(*) AS was")
         unchanged = " AND ".join(f"{figure} <=> was.{figure}" for figure in _FIGURES)
         action = f"""CASE WHEN NOT ({IS_REPORTED}) THEN 'deleted'
                           WHEN was IS NULL OR was.merge_action = 'deleted' THEN 'inserted'
                           WHEN {unchanged} THEN 'unchanged' ELSE 'updated' END"""
         return (
-            changes.join(stored, "session_date", "left")
+            changed.rows.join(stored, "session_date", "left")
             .withColumns({share: F.expr(f"{share} + coalesce(was.{share}, 0)") for share in SESSION_SHARES})
             .withColumn("most_viewed_recipe_id", F.coalesce("most_viewed_recipe_id", "was.most_viewed_recipe_id"))
             .select("*", *daily_means())
@@ -100,9 +148,10 @@ def daily_session_report_incremental(
 ) -> DataFrame:
     """Merge the rows that arrived on one ``day`` into the stored daily report, and show what changed.
 
-    The day is an ISO date, by default the log's latest. It is merged once, so it should have closed.
-    Earlier days that the report has not seen yet are merged beforehand, in a run of their own.
-    ``merge_action`` tells whether the day ``inserted`` or ``updated`` a date's row or left it ``unchanged``.
+    The day is an ISO date, by default the log's latest. It need not be over: a later run merges
+    whatever it has gained, and changes nothing if it has gained none. Earlier days that the report has
+    not seen in full are merged beforehand, in a run of their own. ``merge_action`` tells whether the
+    latest merge ``inserted`` or ``updated`` a date's row or left it ``unchanged``.
     """
     tables = Tables(spark, data_dir)
     tables.validate("website_activity")
@@ -110,9 +159,5 @@ def daily_session_report_incremental(
     report = StoredDailyReport(spark, output_dir)
     newest = date.fromisoformat(day) if day else last_arrival_date(activity)
     if newest:
-        for until in (newest - timedelta(days=1), newest):
-            # A run is labelled with the last day of arrival that it covers.
-            covered = max(map(date.fromisoformat, report.store.labels()), default=date.min)
-            if covered < until:
-                report.apply(arrivals(activity, covered, until), until.isoformat())
+        report.merge_arrivals(activity, newest)
     return report.result_with_actions()

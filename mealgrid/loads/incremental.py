@@ -26,7 +26,7 @@ class IncrementalJob(ABC):
     """
 
     tables: tuple[StoredTable, ...]
-    batches_per_snapshot = 24
+    batches_per_snapshot = 7
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.store = Store(spark, output_dir or scratch.new_folder(spark, "store").path)
@@ -44,6 +44,7 @@ class IncrementalJob(ABC):
         if label not in self.store.labels():
             with scratch.temporary(), self.store.new_batch(label) as batch:
                 write(batch)
+        self.store.compact(self.tables, self.batches_per_snapshot)
 
     def apply(self, rows: DataFrame, label: str | None = None) -> None:
         """Merge a batch of rows, unless one with this label has been merged before.
@@ -51,7 +52,6 @@ class IncrementalJob(ABC):
         Only a job to which repeated rows do no harm can do without labels.
         """
         self.once(label or uuid.uuid4().hex, lambda batch: self.merge(rows, batch))
-        self.store.compact(self.tables, self.batches_per_snapshot)
 
     def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start merging a stream's batches: at an interval such as ``"5 minutes"``, or until it is drained.

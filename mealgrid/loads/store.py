@@ -1,14 +1,16 @@
 """Parquet tables that an incremental job changes a batch at a time.
 
-Every batch adds one folder, ``NUMBER_LABEL/TABLE/``, with just the rows that it adds or replaces.
-The folder appears in one rename, so a batch changes all of its tables or none, and its label tells
-a resumed run that it is done. Nothing is overwritten or deleted. One run may write at a time.
+Every batch adds one folder, ``NUMBER_LABEL/TABLE/part_date=DATE/``, with just the rows that it adds or
+replaces. The folder appears in one rename, so a batch changes all of its tables or none, and its
+label tells a resumed run that it is done. Nothing is overwritten or deleted. One run may write at a time.
 """
 
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,10 +21,9 @@ from mealgrid.operators.ranking import first_per_group
 from mealgrid.operators.sizing import is_small
 from mealgrid.sources import files
 from mealgrid.sources.literals import small_table
-from mealgrid.sources.scratch import write_and_measure
 
-_SNAPSHOT = "snapshot"
-_DATES_MARKER = "_dates_"
+_SNAPSHOT = "snapshot-"
+_DATE = "part_date"
 
 
 @dataclass(frozen=True)
@@ -30,8 +31,9 @@ class StoredTable:
     """A table's name and columns.
 
     Without a ``key`` its rows only accumulate. With one, a key's current row is the highest by
-    ``version``, by default the one written last. A table that is ``dated_by`` a column can be read
-    for a few dates cheaply: each batch notes its first and last date, and sorts its files by date.
+    ``version``, by default the one written last. ``dated_by`` is a SQL expression for a date that is
+    never null and the same in all versions of a row: each date is then read and compacted on its own.
+    The files are in order of ``sorted_by``, so that filters on those columns skip most of their pages.
     """
 
     name: str
@@ -39,6 +41,7 @@ class StoredTable:
     key: Sequence[str] = ()
     version: Sequence[str] = ("batch_number",)
     dated_by: str | None = None
+    sorted_by: Sequence[str] = ()
 
     @property
     def stored_schema(self) -> StructType:
@@ -62,7 +65,17 @@ class Batch:
 
     def write(self, table: StoredTable, rows: DataFrame) -> Written:
         """Write the batch's rows of a table, one per key if it has one. Other columns are left out."""
-        return _write(table, rows.withColumn("batch_number", F.lit(self._number)), self._folder)
+        spark, path = rows.sparkSession, f"{self._folder}/{table.name}"
+        _write(table, rows.withColumn("batch_number", F.lit(self._number)), path)
+        dates = [day for name in files.children(spark, path) if (day := _day_of(name))]
+        return Written(_read(spark, table, [path]).drop("batch_number"), dates)
+
+
+class _Part(NamedTuple):
+    """A folder of rows. A batch's own has level 0; a snapshot replaces those of lower levels just before it."""
+
+    level: int
+    path: str
 
 
 class Store:
@@ -81,33 +94,30 @@ class Store:
     def labels(self) -> dict[str, int]:
         """The labels of the stored batches, with their numbers."""
         names = (name.split("_", 1) for name in self._batches())
-        return {label: int(number) for number, label in names if label != _SNAPSHOT}
+        return {label: int(number) for number, label in names if not label.startswith(_SNAPSHOT)}
 
     @contextmanager
     def new_batch(self, label: str) -> Iterator[Batch]:
         """Write a batch, which becomes visible when the block ends without an error."""
-        if not label.replace("-", "").isalnum() or label == _SNAPSHOT:
+        if not label.replace("-", "").isalnum() or label.startswith(_SNAPSHOT):
             raise ValueError(f"{label!r} cannot label a batch; use letters, digits and hyphens")
         number = self._next_number()
         with files.appearing_at_once(self.spark, self.folder, f"{number:08d}_{label}") as draft:
             yield Batch(draft, number)
 
-    def _parts(self, table: StoredTable) -> tuple[list[str], list[str]]:
-        """The table's folders: those that a snapshot has replaced, and those to be read."""
-        parts = files.matching(self.spark, self.folder, f"[0-9]*/{table.name}")
-        snapshots = [index for index, part in enumerate(parts) if part.endswith(f"_{_SNAPSHOT}/{table.name}")]
-        start = max(snapshots, default=0)
-        return parts[:start], parts[start:]
-
-    def _parts_on(self, table: StoredTable, dates: Collection[date]) -> set[str]:
-        """The table's folders whose span of dates includes one of these."""
-        found = set()
-        for marker in files.matching(self.spark, self.folder, f"[0-9]*/{table.name}/{_DATES_MARKER}*"):
-            part, span = marker.rsplit(f"/{_DATES_MARKER}", 1)
-            first, last = map(date.fromisoformat, span.split("_"))
-            if any(first <= day <= last for day in dates):
-                found.add(part)
-        return found
+    def _folders(self, table: StoredTable) -> list[str]:
+        dates = f"/{_DATE}=*" if table.dated_by else ""
+        return files.matching(self.spark, self.folder, f"[0-9]*/{table.name}{dates}")
+
+    def _current_parts(self, table: StoredTable) -> dict[date | None, list[_Part]]:
+        """The folders to read for each date, oldest first. An undated table has the one date None."""
+        current = defaultdict(list)
+        for path in self._folders(table):
+            label = path.split("/")[-3 if table.dated_by else -2].split("_", 1)[1]
+            level = int(label.removeprefix(_SNAPSHOT)) if label.startswith(_SNAPSHOT) else 0
+            day = _day_of(path.rpartition("/")[2])
+            current[day] = [*(part for part in current[day] if part.level >= level), _Part(level, path)]
+        return current
 
     def read(
         self,
@@ -123,56 +133,78 @@ class Store:
         All three filters apply before versions are compared, so none may accept an old version of
         a row while rejecting the current one.
         """
-        _, parts = self._parts(table)
-        if dates is not None:
-            parts = sorted(self._parts_on(table, dates).intersection(parts))
-        if not parts:
-            return small_table(self.spark, [], table.stored_schema)
-        rows = self.spark.read.schema(table.stored_schema).parquet(*parts)
-        if dates is not None:
-            rows = rows.where(f"""{table.dated_by} IN ({", ".join(f"DATE '{day}'" for day in dates)})""")
+        by_date = [parts for day, parts in self._current_parts(table).items() if dates is None or day in dates]
+        rows = _read(self.spark, table, [part.path for parts in by_date for part in parts])
         if where is not None:
             rows = rows.where(where)
         if like is not None:
             rows = _join_on_all(rows, like, "left_semi")
-        return self._current_versions(table, rows, parts[1:]) if table.key and len(parts) > 1 else rows
+        later_paths = [part.path for parts in by_date for part in parts[1:]]
+        return self._current_versions(table, rows, later_paths) if table.key and later_paths else rows
 
-    def _current_versions(self, table: StoredTable, rows: DataFrame, later_parts: list[str]) -> DataFrame:
+    def _current_versions(self, table: StoredTable, rows: DataFrame, later_paths: list[str]) -> DataFrame:
         """Keep each key's highest version. A large table with few changes is scanned for that, not shuffled."""
-        newest_first = [F.desc_nulls_last(column) for column in table.version]
-        changed = self.spark.read.schema(table.stored_schema).parquet(*later_parts).select(*table.key)
+        changed = _read(self.spark, table, later_paths).select(*table.key)
         if is_small(rows) or not is_small(changed):
-            return first_per_group(rows, table.key, newest_first)
-        contested = first_per_group(_join_on_all(rows, changed, "left_semi"), table.key, newest_first)
+            return _highest_versions(table, rows)
+        contested = _highest_versions(table, _join_on_all(rows, changed, "left_semi"))
         return _join_on_all(rows, changed, "left_anti").unionByName(contested)
 
-    def unseen(self, table: StoredTable, rows: DataFrame, dates: Collection[date]) -> DataFrame:
-        """Those of ``rows``, which all lie on the given dates, that the table does not hold yet."""
+    def unseen(
+        self, table: StoredTable, rows: DataFrame, dates: Collection[date], where: Column | None = None
+    ) -> DataFrame:
+        """Those of ``rows``, which all lie on the given dates and pass the filter, that the table does not hold yet."""
         # Narrowing the table to the repeats first lets a small batch be broadcast to it.
-        return _join_on_all(rows, self.read(table, dates=dates, like=rows).select(*rows.columns), "left_anti")
+        repeats = self.read(table, dates=dates, where=where, like=rows)
+        return _join_on_all(rows, repeats.select(*rows.columns), "left_anti")
 
     def compact(self, tables: Sequence[StoredTable], most_parts: int) -> None:
-        """Write the current rows of each keyed table that has over ``most_parts`` folders into a single one."""
-        due = [table for table in tables if table.key and len(self._parts(table)[1]) > most_parts]
-        if due:
-            with files.appearing_at_once(self.spark, self.folder, f"{self._next_number():08d}_{_SNAPSHOT}") as draft:
-                for table in due:
-                    _write(table, self.read(table), draft)
+        """Wherever a date has over ``most_parts`` folders of one level, merge them into one of the next.
+
+        Dates that receive no rows are left alone, and a row is rewritten only once for each level.
+        """
+        for table in tables:
+            due = defaultdict(list)
+            for parts in self._current_parts(table).values():
+                levels = [part.level for part in parts]
+                # Like a carry in counting, a merged folder may fill up the next level too.
+                target = next(level for level in count() if levels.count(level) + bool(level) <= most_parts)
+                if target:
+                    due[target] += [part.path for part in parts if part.level < target]
+            for level, paths in due.items():
+                rows, name = _read(self.spark, table, paths), f"{self._next_number():08d}_{_SNAPSHOT}{level}"
+                with files.appearing_at_once(self.spark, self.folder, name) as draft:
+                    _write(table, _highest_versions(table, rows) if table.key else rows, f"{draft}/{table.name}")
 
     def superseded(self, table: StoredTable) -> list[str]:
         """The table's folders that are no longer read, which a retention policy may remove."""
-        return self._parts(table)[0]
+        current = {part.path for parts in self._current_parts(table).values() for part in parts}
+        return [path for path in self._folders(table) if path not in current]
 
 
-def _write(table: StoredTable, rows: DataFrame, batch_folder: str) -> Written:
-    rows, path, measures = rows.to(table.stored_schema), f"{batch_folder}/{table.name}", {}
+def _day_of(folder_name: str) -> date | None:
+    column, _, value = folder_name.partition("=")
+    return date.fromisoformat(value) if column == _DATE else None
+
+
+def _read(spark: SparkSession, table: StoredTable, paths: list[str]) -> DataFrame:
+    if not paths:
+        return small_table(spark, [], table.stored_schema)
+    return spark.read.schema(table.stored_schema).parquet(*paths, recursiveFileLookup=True)
+
+
+def _write(table: StoredTable, rows: DataFrame, path: str) -> None:
+    rows = rows.to(table.stored_schema)
     if table.dated_by:
-        rows, measures = rows.sortWithinPartitions(table.dated_by), {"dates": f"collect_set({table.dated_by})"}
-    written, measured = write_and_measure(rows, path, **measures)
-    dates = measured.get("dates", [])
-    if dates:
-        files.create_empty(rows.sparkSession, f"{path}/{_DATES_MARKER}{min(dates)}_{max(dates)}")
-    return Written(written.drop("batch_number"), dates)
+        # Rebalancing gives a small date one file and splits a large one over many tasks.
+        by_day = rows.withColumn(_DATE, F.expr(table.dated_by)).hint("rebalance", _DATE)
+        by_day.sortWithinPartitions(_DATE, *table.sorted_by).write.partitionBy(_DATE).parquet(path)
+    else:
+        (rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows).write.parquet(path)
+
+
+def _highest_versions(table: StoredTable, rows: DataFrame) -> DataFrame:
+    return first_per_group(rows, table.key, [F.desc_nulls_last(column) for column in table.version])
 
 
 def _join_on_all(rows: DataFrame, other: DataFrame, how: str) -> DataFrame:

@@ -26,6 +26,7 @@ LINKS = StoredTable(
        search_event_id bigint, search_time timestamp_ntz""",
     key=["session_id", "view_event_id", "view_time"],
     version=["search_time", "search_event_id"],
+    dated_by="to_date(view_time)",
 )
 
 

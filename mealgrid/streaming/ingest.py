@@ -15,7 +15,7 @@ EVENTS = StoredTable(
        event_type string, page_type string, recipe_id string""",
     dated_by="event_date",
 )
-QUARANTINE = StoredTable("quarantine", SCHEMAS["website_activity"])
+QUARANTINE = StoredTable("quarantine", SCHEMAS["website_activity"], dated_by="to_date(loaded_at)")
 
 _IS_BAD = "(event_timestamp IS NULL OR is_malformed)"
 

@@ -1,6 +1,8 @@
 """The most viewed recipes of the past hour."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.functions.clock import slot_number, slot_start
@@ -8,7 +10,7 @@ from mealgrid.loads.incremental import IncrementalJob, with_adjacent
 from mealgrid.loads.store import Batch, StoredTable
 from mealgrid.operators.ranking import top_per_group
 from mealgrid.operators.skew import lookup_join
-from mealgrid.sources.scratch import WorkTable
+from mealgrid.sources.scratch import WorkTable, materialize
 from mealgrid.sources.tables import Tables
 from mealgrid.staging.activity import recipe_views
 
@@ -18,35 +20,63 @@ _LISTED = 3
 _IN_TIME = "loaded_at <= event_timestamp + INTERVAL 24 HOURS"
 
 VIEWS = StoredTable(
-    "views", "event_id bigint, event_timestamp timestamp_ntz, recipe_id string, event_date date", dated_by="event_date"
+    "views",
+    "event_id bigint, event_timestamp timestamp_ntz, recipe_id string, event_date date, slot bigint",
+    dated_by="event_date",
+    sorted_by=["slot"],
+)
+SLOT_VIEWS = StoredTable(
+    "slot_views",
+    "event_date date, slot bigint, recipe_id string, views bigint",
+    key=["slot", "recipe_id"],
+    dated_by="event_date",
+    sorted_by=["slot"],
 )
 # Counts only grow, so a window's ranks are replaced but never vacated.
 TOP_RECIPES = StoredTable(
     "top_recipes",
     "window_start timestamp_ntz, recipe_rank int, recipe_id string, views bigint",
     key=["window_start", "recipe_rank"],
+    dated_by="to_date(window_start)",
 )
 
 
+def _is_near(slots: Iterable[int], distance: int) -> Column:
+    """A filter, which reaches the files, for the slots at most that far from one of these."""
+    near = {slot + shift for slot in slots for shift in range(-distance, distance + 1)}
+    return F.expr(f"slot IN ({', '.join(map(str, near)) or 'NULL'})")
+
+
 class TopRecipes(IncrementalJob):
-    """The ranking of every window. A batch ranks anew only the windows that it adds a view to."""
+    """The ranking of every window, and the views per quarter-hour slot and recipe that it is made of.
 
-    tables = (VIEWS, TOP_RECIPES)
+    A batch updates the counts of its own slots, and ranks anew only the windows that hold one of them.
+    """
+
+    tables = (VIEWS, SLOT_VIEWS, TOP_RECIPES)
 
     def merge(self, rows: DataFrame, batch: Batch) -> None:
         views = recipe_views(rows.where(_IN_TIME)).select("event_id", "event_timestamp", "recipe_id", "event_date")
-        arrived = WorkTable(views.distinct(), dates="collect_set(event_date)")
-        fresh, dates = batch.write(VIEWS, self.store.unseen(VIEWS, arrived.rows, arrived.measured["dates"]))
-
-        slot = slot_number("event_timestamp", _SLOT_SECONDS).alias("slot")
-        its_windows = f"explode(sequence(slot - {_SLOTS_PER_WINDOW - 1}, slot)) AS first_slot"
-        touched = fresh.select(slot).selectExpr(its_windows).distinct()
-        nearby = self.store.read(VIEWS, dates=with_adjacent(dates)).drop("batch_number").unionByName(fresh)
-        slot_counts = nearby.groupBy(slot, "recipe_id").count().selectExpr(its_windows, "recipe_id", "count")
+        views = views.distinct().withColumn("slot", slot_number("event_timestamp", _SLOT_SECONDS))
+        arrived = WorkTable(views, dates="collect_set(event_date)", slots="collect_set(slot)")
+        slots = arrived.measured["slots"]
+        unseen = self.store.unseen(VIEWS, arrived.rows, arrived.measured["dates"], where=_is_near(slots, 0))
+        fresh, dates = batch.write(VIEWS, unseen)
+
+        stored = self.store.read(SLOT_VIEWS, dates=with_adjacent(dates), where=_is_near(slots, _SLOTS_PER_WINDOW - 1))
+        nearby = materialize(
+            stored.unionByName(fresh.withColumn("views", F.lit(1)), allowMissingColumns=True)
+            .groupBy("event_date", "slot", "recipe_id")
+            .agg(F.expr("sum(views) AS views"), F.expr("any(batch_number IS NULL) AS is_changed"))
+        )
+        batch.write(SLOT_VIEWS, nearby.where("is_changed"))
+
+        in_windows = nearby.withColumn("first_slot", F.expr(f"explode(sequence(slot - {_SLOTS_PER_WINDOW - 1}, slot))"))
+        touched = in_windows.where("is_changed").select("first_slot").distinct()
         counts = (
-            lookup_join(slot_counts, touched, ["first_slot"], "left_semi")
+            lookup_join(in_windows, touched, ["first_slot"], "left_semi")
             .groupBy("first_slot", "recipe_id")
-            .agg(F.expr("sum(count) AS views"))
+            .agg(F.expr("sum(views) AS views"))
         )
         ranked = top_per_group(counts, ["first_slot"], [F.desc("views"), "recipe_id"], _LISTED, "recipe_rank")
         batch.write(TOP_RECIPES, ranked.withColumn("window_start", slot_start("first_slot", _SLOT_SECONDS)))

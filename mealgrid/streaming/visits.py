@@ -17,29 +17,35 @@ _LONGEST_PAUSE = timedelta(minutes=30)
 EVENTS = StoredTable(
     "events", "user_id bigint, event_id bigint, event_timestamp timestamp_ntz, event_date date", dated_by="event_date"
 )
-# A visit that is joined to an earlier one stays behind as absorbed, with the end of the joint visit.
+# Visits are stored cut at midnight, so that an event changes only its own date. One that is joined
+# to an earlier one stays behind as absorbed.
 VISITS = StoredTable(
     "visits",
     "user_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, events bigint, is_absorbed boolean",
     key=["user_id", "visit_start"],
+    dated_by="to_date(visit_start)",
 )
 
 
-def _changed_visits(spans: DataFrame) -> DataFrame:
-    """Join each user's stored and new spans across short pauses; return the rows that this changes."""
-    so_far = Window.partitionBy("user_id").orderBy("visit_start", "is_new")
+def _joined(spans: DataFrame, keys: list[str], *further: str) -> DataFrame:
+    """Join each key's spans across short pauses: ``joint_start``, ``visit_end``, ``events`` and further aggregates."""
+    so_far = Window.partitionBy(*keys).orderBy("visit_start")
     quiet_since = F.max("visit_end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("visit_start") <= quiet_since + F.lit(_LONGEST_PAUSE)
     return (
         spans.withColumn("opens_at", F.when(continues, None).otherwise(F.col("visit_start")))
         .withColumn("joint_start", F.max("opens_at").over(so_far))
-        .groupBy("user_id", "joint_start")
-        .agg(
-            F.expr("max(visit_end) AS visit_end"),
-            F.expr("sum(events) AS events"),
-            F.expr("any(is_new) AS is_changed"),
-            F.expr("collect_set(IF(is_new, joint_start, visit_start)) AS starts"),
-        )
+        .groupBy(*keys, "joint_start")
+        .agg(*map(F.expr, ("max(visit_end) AS visit_end", "sum(events) AS events", *further)))
+    )
+
+
+def _changed_visits(spans: DataFrame) -> DataFrame:
+    """Join each user's stored and new spans of a date; return the rows that this changes."""
+    dated = spans.withColumn("visit_date", F.to_date("visit_start"))
+    starts = "collect_set(IF(is_new, joint_start, visit_start)) AS starts"
+    return (
+        _joined(dated, ["user_id", "visit_date"], "any(is_new) AS is_changed", starts)
         .where("is_changed")
         .withColumn("visit_start", F.explode("starts"))
         .withColumn("is_absorbed", F.expr("visit_start > joint_start"))
@@ -66,15 +72,14 @@ class UserVisits(IncrementalJob):
             F.expr("max(event_timestamp) AS visit_end"),
             F.expr("count(*) AS events"),
         )
-        earliest_end = F.lit(str(min(dates, default=date.max))).cast("timestamp_ntz") - F.lit(_LONGEST_PAUSE)
-        users = fresh.select("user_id").distinct()
-        stored = self.store.read(VISITS, where=F.col("visit_end") >= earliest_end, like=users).where("NOT is_absorbed")
+        stored = self.store.read(VISITS, dates=dates, like=fresh.select("user_id").distinct()).where("NOT is_absorbed")
         span = ["user_id", "visit_start", "visit_end", "events"]
         spans = new_spans.selectExpr(*span, "true AS is_new").union(stored.selectExpr(*span, "false"))
         batch.write(VISITS, _changed_visits(spans))
 
     def result(self) -> DataFrame:
-        return self.store.read(VISITS).where("NOT is_absorbed").drop("is_absorbed", "batch_number")
+        across_midnight = _joined(self.store.read(VISITS).where("NOT is_absorbed"), ["user_id"])
+        return across_midnight.withColumnRenamed("joint_start", "visit_start")
 
 
 def stream_user_visits(
