@@ -1,6 +1,5 @@
 """Validating the raw event log into a clean table and a quarantine."""
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +14,10 @@ _FLAW = """CASE WHEN event_timestamp IS NULL THEN 'no_timestamp'
                 WHEN is_malformed THEN 'bad_payload' END"""
 
 
+class StaleLoad(RuntimeError):
+    """The output folder holds the load of another edition of the log."""
+
+
 def with_outcome(activity: DataFrame) -> DataFrame:
     """Parse the log and give each row its ``outcome``: its first flaw, else ``loaded`` or ``repeated``.
 
@@ -32,35 +35,39 @@ def with_outcome(activity: DataFrame) -> DataFrame:
 
 
 def _write_load(activity: DataFrame, folder: str) -> None:
-    sorted_out = with_outcome(activity).persist(StorageLevel.DISK_ONLY)
-    try:
-        loaded = sorted_out.where("outcome = 'loaded'").drop("outcome")
-        # Rebalancing gives a small date one file and splits a large one over many tasks.
-        loaded.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(f"{folder}/events")
-        sorted_out.where("outcome <> 'loaded'").select(
-            *activity.columns, "outcome"
-        ).write.parquet(f"{folder}/quarantine")
-    finally:
-        sorted_out.unpersist()
+    sorted_out = scratch.materialize(with_outcome(activity))
+    loaded = sorted_out.where("outcome = 'loaded'").drop("outcome")
+    # Rebalancing gives a small date one file and splits a large one over many tasks.
+    loaded.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(f"{folder}/events")
+    rejected = sorted_out.where("outcome <> 'loaded'").select(*activity.columns, "outcome")
+    rejected.write.parquet(f"{folder}/quarantine")
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    """The number of rows and the sum of their hashes, which do not depend on their order."""
+    return tuple(rows.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(28, 0)))").first())
 
 
 def activity_table_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the log into ``activity/events``, laid out by date, and its rejects into ``activity/quarantine``.
 
     The two tables appear together or not at all, and a run that finds them leaves them alone. The
-    result counts the stored rows by date and outcome, and adds up to the rows of the log.
+    result counts the stored rows by date and outcome, and adds up to the rows of the log. If the log
+    has changed since they were written, :class:`StaleLoad` is raised instead.
     """
+    tables = Tables(spark, data_dir)
+    tables.validate("website_activity")
+    activity = tables["website_activity"]
     output_dir = output_dir or scratch.new_folder(spark, "load").path
-    if not files.exists(spark, f"{output_dir}/activity"):
-        tables = Tables(spark, data_dir)
-        tables.validate("website_activity")
+    was_loaded = files.exists(spark, f"{output_dir}/activity")
+    if not was_loaded:
         with scratch.temporary(), files.appearing_at_once(spark, output_dir, "activity") as draft:
-            _write_load(tables["website_activity"], draft)
-    loaded = spark.read.schema("event_id bigint, event_date date").parquet(f"{output_dir}/activity/events")
+            _write_load(activity, draft)
+    loaded = spark.read.schema(activity.schema).parquet(f"{output_dir}/activity/events")
     rejected = spark.read.parquet(f"{output_dir}/activity/quarantine")
-    return (
-        loaded.selectExpr("event_date", "'loaded' AS outcome")
-        .union(rejected.select(F.to_date("event_timestamp"), "outcome"))
-        .groupBy("event_date", "outcome")
-        .agg(F.expr("count(*) AS row_count"))
+    stored = loaded.selectExpr(*activity.columns, "'loaded' AS outcome").union(rejected)
+    if was_loaded and _checksum(stored.drop("outcome")) != _checksum(activity):
+        raise StaleLoad(f"{output_dir} holds other rows than the log now has; load it into a new folder")
+    return stored.groupBy(F.expr("to_date(event_timestamp) AS event_date"), "outcome").agg(
+        F.expr("count(*) AS row_count")
     )
