@@ -4,9 +4,11 @@ Two sets are similar when their Jaccard similarity is at least a half. Among the
 a given part of mine, the smallest are the most similar to me. So each part remembers only its few
 smallest sets, and a set that asks all of its large parts misses nobody it needs. The work is
 linear in the number of sets, however many of them are alike.
+
+A large set has too many parts to spell out. MinHash bands give large sets their near copies, and
+every set that is then still short of partners is joined exactly with all that it could have missed.
 """
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -19,69 +21,48 @@ from mealgrid.operators.skew import HotKeys, find_hot_keys, hot_key_rows, lookup
 from mealgrid.sources.scratch import WorkTable, materialize
 
 _HALF = Fraction(1, 2)
-_LARGEST_SPELLED_OUT = 12
-_PARTS_PER_SET = 64
+_LARGEST_SPELLED_OUT = 10
 _BANDS = 16
 _HASHES_PER_BAND = 3
 
 
-def lookalikes(owners: DataFrame, partners: int, least_recall: float) -> DataFrame:
-    """Up to ``partners`` similar owners for each ``owner`` of sorted, non-empty ``items``.
+def lookalikes(owners: DataFrame, partners: int) -> DataFrame:
+    """``partners`` similar owners for each ``owner`` of sorted, non-empty ``items``; fewer only if no more exist.
 
-    The result has ``owner``, ``partner`` and their exact ``jaccard``. Only pairs with a set too
-    large to spell out can be missed. If those could take the result below ``least_recall`` of the
-    possible rows, an exact join serves the owners who are still short.
+    The result has ``owner``, ``partner`` and their exact ``jaccard``.
     """
-    listed = WorkTable(owners, owners="count(*)")
+    listed = materialize(owners)
     distinct = (
-        top_per_group(listed.rows, ["items"], ["owner"], partners + 1)
+        top_per_group(listed, ["items"], ["owner"], partners + 1)
         .groupBy("items")
         .agg(F.expr("min(owner) AS set_id"), F.expr("collect_list(owner) AS members"))
     )
-    counts = {f"of_{size}": f"count_if(size(items) = {size})" for size in range(1, _LARGEST_SPELLED_OUT + 1)}
-    table = WorkTable(distinct, sets="count(*)", sizes="collect_set(size(items))", **counts)
-    sets, small = table.rows, _affordable_size(table.measured)
-    large_sizes = [size for size in table.measured["sizes"] if size > small]
-    may_match_large = f"2 * size(items) >= {min(large_sizes)}" if large_sizes else "false"
-
-    pairs = _candidates(table, small, partners + 1)
-    shortfall = f"size(members) * ({partners + 1} - size(offers))"
-    may_miss = f"{may_match_large} AND size(offers) <= {partners}"
-    served = WorkTable(
-        _with_offers(sets, pairs, partners + 1),
-        unfilled=f"coalesce(sum({shortfall}), 0)",
-        in_doubt=f"coalesce(sum(IF({may_miss}, {shortfall}, 0)), 0)",
-    )
-    offers = served.rows
-    found = partners * listed.measured["owners"] - served.measured["unfilled"]
-    if found < least_recall * (found + served.measured["in_doubt"]):
-        missed = _pairs_with_large_sets(sets.where(may_match_large), offers.where(may_miss), small)
-        offers = materialize(_with_offers(sets, pairs.unionByName(missed), partners + 1))
+    table = WorkTable(distinct, sets="count(*)")
+    pairs = materialize(_candidates(table, partners + 1).distinct())
+    served = materialize(_with_offers(table.rows, table.rows, pairs, partners + 1))
+
+    may_match_large = f"2 * size(items) > {_LARGEST_SPELLED_OUT}"
+    may_miss = F.expr(f"{may_match_large} AND size(offers) <= {partners}")
+    short = served.where(may_miss).drop("offers")
+    missed = _pairs_with_large_sets(table.rows.where(may_match_large), short)
+    all_pairs = materialize(pairs.join(short, "set_id", "left_semi").union(missed).distinct())
+    offers = materialize(served.where(~may_miss).unionByName(_with_offers(short, table.rows, all_pairs, partners + 1)))
 
     others = f"slice(filter(offers, offer -> offer.partner <> owner), 1, {partners})"
     return (
-        lookup_join(listed.rows, offers.select("items", "offers"), ["items"])
+        lookup_join(listed, offers.select("items", "offers"), ["items"])
         .selectExpr("owner", f"inline({others})")
         .drop("rank")
     )
 
 
-def _affordable_size(measured: dict[str, int]) -> int:
-    """The largest set size up to which all parts can be spelled out within the budget per set."""
-    parts = 0
-    for size in range(1, _LARGEST_SPELLED_OUT + 1):
-        parts += measured[f"of_{size}"] * sum(math.comb(size, kept) for kept in range((size + 1) // 2, size + 1))
-        if parts > _PARTS_PER_SET * measured["sets"]:
-            return size - 1
-    return _LARGEST_SPELLED_OUT
-
-
-def _candidates(table: WorkTable, small: int, remembered: int) -> DataFrame:
+def _candidates(table: WorkTable, remembered: int) -> DataFrame:
     """Pair each set with the smallest sets that share a part with it.
 
     A small set's parts are all its subsets of at least half its size; a large set's are MinHash
     bands. ``largest`` is the size beyond which sharing just that part no longer makes a partner similar.
     """
+    small = _LARGEST_SPELLED_OUT
     sized = spread(table.rows, "set_id").selectExpr(
         "set_id", "size(items) AS size", "transform(items, x -> xxhash64(x)) AS hashes"
     )
@@ -108,22 +89,23 @@ def _candidates(table: WorkTable, small: int, remembered: int) -> DataFrame:
     return met.where("other_size <= largest AND other_id <> set_id").select("set_id", "other_id")
 
 
-def _pairs_with_large_sets(sets: DataFrame, short: DataFrame, small: int) -> DataFrame:
+def _pairs_with_large_sets(sets: DataFrame, short: DataFrame) -> DataFrame:
     """All similar pairs of a set that is ``short`` of partners and another, where either is large."""
     ordered = materialize(rarest_first(sets))
     needy = ordered.join(short, "set_id", "left_semi")
-    is_large = f"size(items) > {small}"
+    is_large = f"size(items) > {_LARGEST_SPELLED_OUT}"
     upward = similar_sets(needy, ordered.where(is_large), _HALF).select("set_id", "other_id")
     downward = similar_sets(ordered, needy.where(is_large), _HALF).select("other_id", "set_id")
     return upward.union(downward)
 
 
-def _with_offers(sets: DataFrame, pairs: DataFrame, count: int) -> DataFrame:
-    """Give each set its ``count`` most similar owners as ``offers``; its own members come first."""
-    candidates = materialize(spread(pairs.union(sets.select("set_id", "set_id")), "set_id").distinct())
+def _with_offers(seekers: DataFrame, sets: DataFrame, pairs: DataFrame, count: int) -> DataFrame:
+    """Give each of ``seekers`` its ``count`` most similar owners by the distinct ``pairs``; its own come first."""
+    candidates = spread(pairs.union(seekers.select("set_id", "set_id")), "set_id")
     others = sets.selectExpr("set_id AS other_id", "items AS other_items", "members AS other_members")
-    compared = lookup_join(candidates, others, ["other_id"]).join(sets.select("set_id", "items"), "set_id")
+    compared = lookup_join(candidates, others, ["other_id"], skewed_like=pairs)
+    compared = compared.join(seekers.select("set_id", "items"), "set_id")
     offered = similar_only(compared, _HALF).selectExpr("set_id", "jaccard", "explode(other_members) AS partner")
     best = top_per_group(offered, ["set_id"], [F.desc("jaccard"), "partner"], count)
     offers = best.groupBy("set_id").agg(F.expr("sort_array(collect_list(struct(rank, partner, jaccard))) AS offers"))
-    return sets.join(offers, "set_id")
+    return seekers.join(offers, "set_id")

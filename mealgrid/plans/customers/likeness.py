@@ -50,13 +50,12 @@ def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_similar_customers(
-    spark: SparkSession, data_dir: str, *, partners: int = 5, least_recall: float = 0.9
-) -> DataFrame:
+def approx_similar_customers(spark: SparkSession, data_dir: str, *, partners: int = 5) -> DataFrame:
     """For each customer, up to five others who share at least half of their combined food preferences.
 
-    Every listed similarity is exact, and at least ``least_recall`` of the rows that could be listed are.
+    Every listed similarity is exact, and a customer gets fewer only if no more are similar. Those
+    listed need not be the most similar of all.
     """
     tables = Tables(spark, data_dir)
     tastes = customer_tag_sets(tables["customer_survey"], tables["recipe_tags"]).toDF("owner", "items")
-    return lookalikes(tastes, partners, least_recall).toDF("customer_id", "similar_customer_id", "jaccard")
+    return lookalikes(tastes, partners).toDF("customer_id", "similar_customer_id", "jaccard")

@@ -121,7 +121,7 @@ def check_recipe_pagerank(rows: list, data_dir: str) -> None:
     assert math.isclose(sum(score for _, score in rows), 1)
 
 
-def check_approx_similar_customers(rows: list, data_dir: str, least_recall: float = 0.9) -> None:
+def check_approx_similar_customers(rows: list, data_dir: str) -> None:
     tags = _customer_tags(data_dir)
     assert len({row[:2] for row in rows}) == len(rows) and max(Counter(row[0] for row in rows).values()) <= 5
     for a, b, jaccard in rows:
@@ -132,7 +132,7 @@ def check_approx_similar_customers(rows: list, data_dir: str, least_recall: floa
     for block in np.array_split(chosen, len(chosen) // 1000 + 1):
         similar = 3 * (block @ chosen.T) >= block.sum(axis=1)[:, None] + sizes
         possible += np.minimum(similar.sum(axis=1) - 1, 5).sum()
-    assert len(rows) >= least_recall * possible
+    assert len(rows) == possible
 
 
 def check_approx_unique_sessions(rows: list, data_dir: str) -> None:
