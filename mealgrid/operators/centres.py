@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from mealgrid.functions.geo import miles_between
 
-_SEED_CANDIDATES = 1000
 _RANDOM_STARTS = 4
 _LEAST_GAIN = 0.01
 
@@ -33,16 +32,19 @@ def _with_nearest(points: DataFrame, placements: list[np.ndarray]) -> DataFrame:
     )
 
 
-def _first_points(points: DataFrame, order_by: list[Column], count: int) -> np.ndarray:
-    return np.array([tuple(row.point) for row in points.orderBy(*order_by).take(count)])
+def _spread_out(points: DataFrame, identifier: str, weight: str, k: int) -> list[np.ndarray]:
+    """k-means++ seeds for every random start, each drawn from all rows.
 
-
-def _spread_out(candidates: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """k-means++ seeds: each is drawn in proportion to its squared distance from the earlier ones."""
-    random = np.random.default_rng(seed)
-    seeds = candidates[[random.integers(len(candidates))]]
-    while len(seeds) < k and (gaps := ((candidates[:, None] - seeds) ** 2).sum(axis=2).min(axis=1)).any():
-        seeds = np.vstack([seeds, random.choice(candidates, p=gaps / gaps.sum())])
+    A row's chance is in proportion to its weight times its squared distance from the start's earlier seeds.
+    """
+    seeds = [np.empty((0, 3))] * _RANDOM_STARTS
+    entrants = points.selectExpr("*", f"explode(sequence(0, {_RANDOM_STARTS - 1})) AS placement", "1 AS miles")
+    for turn in range(k):
+        luck = f"(pmod(xxhash64({identifier}, placement, {turn}), 1000000007) + 1) / 1000000007"
+        winner = F.expr(f"min_by(point, -ln({luck}) / ({weight} * miles * miles))")
+        for placement, point in entrants.where("miles > 0").groupBy("placement").agg(winner).collect():
+            seeds[placement] = np.vstack([seeds[placement], tuple(point)])
+        entrants = _with_nearest(points, seeds).withColumn("miles", miles_between("point", "centre"))
     return seeds
 
 
@@ -53,13 +55,10 @@ def with_centres(points: DataFrame, identifier: str, weight: str, k: int) -> Dat
     heaviest points. All starts are improved together, in one aggregation per pass, until the best
     of them stops gaining. ``points`` is read many times, so it should be stored.
     """
-    heaviest = _first_points(points, [F.desc(weight), F.col(identifier)], k)
+    heaviest = np.array([tuple(row.point) for row in points.orderBy(F.desc(weight), identifier).take(k)])
     if not len(heaviest):
         return _with_nearest(points, []).drop("placement")
-    # The first rows in this order are a random draw in proportion to weight.
-    lottery = F.expr(f"-ln((pmod(xxhash64({identifier}), 1000000007) + 1) / 1000000007) / {weight}")
-    candidates = _first_points(points, [lottery], _SEED_CANDIDATES)
-    placements = [heaviest, *(_spread_out(candidates, k, seed) for seed in range(_RANDOM_STARTS))]
+    placements = [heaviest, *_spread_out(points, identifier, weight, k)]
 
     best, best_cost = heaviest, np.inf
     while True:

@@ -35,7 +35,8 @@ def taste_segments(spark: SparkSession, data_dir: str, *, segments: int = 12) ->
 
     # A fixed layout makes the seeded choice of starting centres repeatable.
     tastes = spread(customers.rows.groupBy("tags").count(), "tags", "count").sortWithinPartitions("tags")
-    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=15, seed=0)
+    # Only the tolerance ends the iterations.
+    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=1e-4, maxIter=2**31 - 1, seed=0)
     model = k_means.fit(with_features(tastes))
     return model.transform(with_features(customers.rows)).selectExpr(*columns)
 

@@ -1,32 +1,37 @@
 """Recommending recipes from what like-minded users viewed.
 
-A user's *interests* are the few tags that they view unusually often. Everyone who shares an interest
-forms its circle, and a recipe scores by the share of the user's circles who viewed it, whatever tags
-it carries itself. Users never meet users, nor recipes recipes, so the work grows with the views.
+A user's *interests* are all the tags that they view more often than others do, each with a weight.
+Everyone who shares an interest forms its circle, and the circle's *chart* ranks every recipe that
+they viewed, whatever its tags, by their weighted share. A recipe scores a user's highest product of
+weight and share. A user's best recipes therefore head the charts of their circles, so the final list
+is exact although users never meet users, nor most recipes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealgrid.operators.ranking import top_per_group, with_overall_position
+from mealgrid.operators.ranking import top_per_group
+from mealgrid.operators.sequences import with_position
 from mealgrid.operators.sizing import spread
-from mealgrid.operators.skew import lookup_join
+from mealgrid.operators.skew import find_hot_keys, lookup_join
 from mealgrid.sources.scratch import WorkTable, materialize
 from mealgrid.sources.tables import Tables
 from mealgrid.staging.activity import first_of_last_days, recipe_views, signed_in
 from mealgrid.staging.tags import recipe_tag_sets
 
-# The size of the model: interests per user, and favourites per circle for each recipe to recommend.
-_INTERESTS = 3
-_FAVOURITES_PER_SLOT = 3
-# Imagined members who viewed nothing, which keeps a tiny circle from being too sure.
-_SILENT_MEMBERS = 5
-# The chart is dealt out in pages, as a shared device may have viewed most of it.
+# The weight of imagined members who viewed nothing, which keeps a tiny circle from being too sure.
+_SILENT_WEIGHT = 5_000
+# All users are in this circle, with the least weight, so that plain popularity fills up a short list.
+_EVERYONE = ""
+# A chart is dealt out in pages, as a shared device may have viewed most of it.
 _PLACES_PER_PAGE = 10_000
 
 
 def _interests(viewings: WorkTable, users: DataFrame, audiences: DataFrame, recipes: DataFrame) -> DataFrame:
-    """Each user's tags that stand out most, in standard deviations above everyone's rate, as ``strength``."""
+    """Each user's ``tag`` and ``weight``: the squared standard deviations above everyone's rate, in thousandths.
+
+    Whole numbers add up the same in any order, which keeps ties and ranks repeatable.
+    """
     tags = recipe_tag_sets(recipes).select("recipe_id", "tags")
     rates = (
         audiences.join(tags, "recipe_id")
@@ -40,33 +45,40 @@ def _interests(viewings: WorkTable, users: DataFrame, audiences: DataFrame, reci
         .groupBy("user_id", "tag")
         .count()
     )
-    compared = lookup_join(seen.join(users, "user_id"), rates, ["tag"], bounded_by=recipes).selectExpr(
-        "user_id", "tag", "(count - viewed * rate) / sqrt(viewed * rate + 1) AS strength"
+    compared = lookup_join(seen.join(users, "user_id"), rates, ["tag"], bounded_by=recipes)
+    above_rate = compared.where("count > viewed * rate").selectExpr(
+        "user_id", "viewed", "tag", "ceil(1000 * pow(count - viewed * rate, 2) / (viewed * rate + 1)) AS weight"
     )
-    above_rate = compared.where("strength > 0")
-    return top_per_group(above_rate, ["user_id"], [F.desc("strength"), "tag"], _INTERESTS).drop("rank")
+    return above_rate.union(users.select("user_id", "viewed", F.lit(_EVERYONE), F.lit(1)))
 
 
-def _circle_scores(viewings: DataFrame, interests: DataFrame, favourites: int) -> DataFrame:
-    """For each user and interest, the favourites of that circle with what they add to the user's ``score``."""
-    views = lookup_join(viewings, interests, ["user_id"]).groupBy("tag", "recipe_id").count()
-    members = interests.groupBy("tag").agg(F.expr("count(*) AS members"))
-    liked = top_per_group(views, ["tag"], [F.desc("count"), "recipe_id"], favourites).join(members, "tag")
-    return lookup_join(interests, materialize(liked), ["tag"]).selectExpr(
-        "user_id", "recipe_id", f"pow(least(strength, 100), 2) * count / (members + {_SILENT_MEMBERS}) AS score"
-    )
+def _charts(viewings: DataFrame, interests: DataFrame) -> DataFrame:
+    """For each ``tag``, every recipe that its circle viewed, with its ``share`` and its ``place`` from 0."""
+    backing = lookup_join(spread(viewings, "recipe_id", "user_id"), interests, ["user_id"], skewed_like=viewings)
+    backing = backing.groupBy("tag", "recipe_id").agg(F.expr("sum(weight) AS backing"))
+    circles = interests.groupBy("tag").agg(F.expr(f"sum(weight) + {_SILENT_WEIGHT} AS circle"))
+    shares = lookup_join(backing, materialize(circles), ["tag"])
+    shares = materialize(shares.selectExpr("tag", "recipe_id", "backing / circle AS share"))
+    return with_position(shares, ["tag"], [F.desc("share"), "recipe_id"], "place", find_hot_keys(shares, ["tag"]))
+
 
+def _contenders(interests: DataFrame, charts: DataFrame, count: int) -> DataFrame:
+    """``user_id``, ``recipe_id`` and ``score`` of every chart entry that could be among a user's ``count`` best.
+
+    A chart's first ``viewed + count`` places hold that many recipes new to the user. So no later place
+    matters, and nor does any chart whose best entry scores less than the last of those.
+    """
+
+    def scores_at(place: str, of: DataFrame) -> DataFrame:
+        entries = lookup_join(of.withColumn("place", F.expr(place)), charts, ["tag", "place"])
+        return entries.withColumn("score", F.expr("weight * share"))
 
-def _popular_reserves(users: DataFrame, audiences: DataFrame, count: int) -> DataFrame:
-    """For each user, enough of the most viewed recipes that ``count`` are new to them, at a token score."""
-    placed = with_overall_position(audiences, [F.desc("viewers"), "recipe_id"], "place")
     last = f"viewed + {count - 1}"
-    pages = users.selectExpr("*", f"explode(sequence(0L, {last}, {_PLACES_PER_PAGE})) AS page")
-    places = f"explode(sequence(page, least(page + {_PLACES_PER_PAGE - 1}, {last}))) AS place"
-    wanted = spread(pages, "user_id", "page").selectExpr("user_id", places)
-    return lookup_join(wanted, placed, ["place"]).selectExpr(
-        "user_id", "recipe_id", "1e-3 / (place + 1) AS score"
-    )
+    floors = scores_at(last, interests).groupBy("user_id").agg(F.expr("max(score) AS floor"))
+    hopeful = scores_at("0L", interests).join(floors, "user_id", "left").where("score >= coalesce(floor, 0)")
+    pages = hopeful.selectExpr(*interests.columns, f"explode(sequence(0L, {last}, {_PLACES_PER_PAGE})) AS page")
+    places = f"explode(sequence(page, least(page + {_PLACES_PER_PAGE - 1}, {last})))"
+    return scores_at(places, spread(pages, "user_id", "tag", "page")).select("user_id", "recipe_id", "score")
 
 
 def recipe_recommender(spark: SparkSession, data_dir: str, *, count: int = 10, held_out_days: int = 14) -> DataFrame:
@@ -84,13 +96,11 @@ def recipe_recommender(spark: SparkSession, data_dir: str, *, count: int = 10, h
 
     interests = materialize(_interests(viewings, users, audiences, recipes))
     # A recipe that the user has viewed comes along without a score, which rules it out.
-    # Scores are added in whole billionths, so that the order of adding cannot change a rank.
     scored = (
-        _circle_scores(viewings.rows, interests, _FAVOURITES_PER_SLOT * count)
-        .unionByName(_popular_reserves(users, audiences, count))
+        _contenders(interests, materialize(_charts(viewings.rows, interests)), count)
         .unionByName(viewings.rows, allowMissingColumns=True)
         .groupBy("user_id", "recipe_id")
-        .agg(F.expr("sum(bigint(score * 1e9)) / 1e9 AS score"), F.expr("count(score) = count(*) AS is_new"))
+        .agg(F.expr("max(score) AS score"), F.expr("count(score) = count(*) AS is_new"))
         .where("is_new")
     )
     ranked = top_per_group(scored, ["user_id"], [F.desc("score"), "recipe_id"], count, "recipe_rank")
