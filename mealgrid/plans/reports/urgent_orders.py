@@ -5,22 +5,12 @@ from pyspark.sql import functions as F
 
 from mealgrid.functions.numbers import dearest_first
 from mealgrid.operators.ranking import list_top, pivot_top
-from mealgrid.operators.sizing import is_small
-from mealgrid.operators.skew import lookup_join
-from mealgrid.sources.scratch import WorkTable, materialize
+from mealgrid.sources.scratch import materialize
 from mealgrid.sources.tables import Tables
 from mealgrid.staging.orders import AUTOMOBILE, URGENT, lines_of, segment_orders
 
+LISTED_CUSTOMERS = 100
 _LINE_TIE_BREAKS = ("l_orderkey", "l_linenumber", "l_partkey", "l_quantity")
-_SHORTLISTED_PER_ROW = 4
-
-
-def _latest_first(customers: DataFrame) -> DataFrame:
-    return customers.orderBy(F.desc_nulls_last("last_order_date"), "c_custkey")
-
-
-def _last_order_dates(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("c_custkey").agg(F.expr("max(order_date) AS last_order_date"))
 
 
 def _summaries(orders: DataFrame, lineitem: DataFrame, top: int, line_key: str) -> DataFrame:
@@ -35,7 +25,9 @@ def _summaries(orders: DataFrame, lineitem: DataFrame, top: int, line_key: str)
         {"part_{}_key": line_key, "part_{}_quantity": "l_quantity", "part_{}_total_spent": "double(line_price)"},
         top,
     )
-    return _latest_first(_last_order_dates(orders).join(dearest_orders, "c_custkey").join(dearest_lines, "c_custkey"))
+    last_dates = orders.groupBy("c_custkey").agg(F.expr("max(order_date) AS last_order_date"))
+    summaries = last_dates.join(dearest_orders, "c_custkey").join(dearest_lines, "c_custkey")
+    return summaries.orderBy(F.desc_nulls_last("last_order_date"), "c_custkey")
 
 
 def build_urgent_orders_report(
@@ -46,30 +38,27 @@ def build_urgent_orders_report(
     segment: str = AUTOMOBILE,
     priority: str = URGENT,
     top: int = 3,
-    customers: int | None = 100,
+    customers: int | None = LISTED_CUSTOMERS,
     line_key: str = "l_orderkey",
 ) -> DataFrame:
     """See :func:`urgent_orders_report`.
 
     ``customers=None`` lists everyone, and ``line_key="l_partkey"`` shows real part keys.
-
-    When the orders are too many to broadcast, joining them would shuffle every line. The orders alone
-    already tell who ordered last, so a shortlist of those customers is tried first. Only if too few
-    of them have lines is everyone joined.
     """
-    urgent = segment_orders(customer, orders, segment, priority)
-    if customers is None:
-        return _summaries(urgent, lineitem, top, line_key)
-    if not is_small(urgent):
-        shortlist = _latest_first(_last_order_dates(urgent)).limit(_SHORTLISTED_PER_ROW * customers)
-        their_orders = materialize(lookup_join(urgent, shortlist, ["c_custkey"], "left_semi"))
-        attempt = WorkTable(_summaries(their_orders, lineitem, top, line_key).limit(customers), rows="count(*)")
-        if attempt.measured["rows"] == customers:
-            return _latest_first(attempt.rows)
-    return _summaries(urgent, lineitem, top, line_key).limit(customers)
+    # Three summaries read the chosen orders, and their true size decides how they are joined to the lines.
+    chosen = materialize(segment_orders(customer, orders, segment, priority))
+    summaries = _summaries(chosen, lineitem, top, line_key)
+    return summaries if customers is None else summaries.limit(customers)
 
 
-def urgent_orders_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def urgent_orders_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    segment: str = AUTOMOBILE,
+    priority: str = URGENT,
+    customers: int | None = LISTED_CUSTOMERS,
+) -> DataFrame:
     """The three dearest urgent orders and lines of the 100 automobile customers who ordered last.
 
     The lines come from all of a customer's urgent orders, not just the three listed, and a customer
@@ -77,4 +66,5 @@ def urgent_orders_report(spark: SparkSession, data_dir: str) -> DataFrame:
     readers have always seen it; ``top_n_wide`` ranks true parts.
     """
     tables = Tables(spark, data_dir)
-    return build_urgent_orders_report(tables["customer"], tables["orders"], tables["lineitem"])
+    inputs = tables["customer"], tables["orders"], tables["lineitem"]
+    return build_urgent_orders_report(*inputs, segment=segment, priority=priority, customers=customers)

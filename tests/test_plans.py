@@ -11,8 +11,8 @@ from mealgrid.plans.clickstream.audience import weekly_retention
 from mealgrid.plans.clickstream.recipes import trending_recipes
 from mealgrid.plans.locations.geocoding import geocode_join
 from mealgrid.plans.locations.suppliers import backup_suppliers
+from mealgrid.plans.reports import urgent_orders
 from mealgrid.plans.reports.daily_sessions import daily_session_report
-from mealgrid.plans.reports.urgent_orders import urgent_orders_report
 from mealgrid.sources.tables import Tables
 from tests.support import AS_IF_HUGE, physical_plan, sample_dir, settings
 
@@ -26,8 +26,14 @@ def plan(spark):
     return of
 
 
-def test_order_filters_reach_the_files(plan):
-    pushed = " ".join(re.findall(r"PushedFilters: \[.*?\]", plan(urgent_orders_report)))
+@pytest.mark.parametrize("size", [{}, AS_IF_HUGE], ids=["small", "huge"])
+def test_orders_are_filtered_once_and_in_the_files(spark, plan, monkeypatch, size):
+    plans, store = [], urgent_orders.materialize
+    monkeypatch.setattr(urgent_orders, "materialize", lambda rows: plans.append(physical_plan(rows)) or store(rows))
+    with settings(spark, size):
+        text = plan(urgent_orders.urgent_orders_report) + "".join(plans)
+    assert [text.count(f"/{table}.parquet") for table in ("orders", "customer", "lineitem")] == [1, 1, 1]
+    pushed = " ".join(re.findall(r"PushedFilters: \[.*?\]", text))
     assert "EqualTo(o_orderpriority,1-URGENT)" in pushed and "EqualTo(c_mktsegment,AUTOMOBILE)" in pushed
 
 
