@@ -1,76 +1,117 @@
-"""Each item's most frequent companions, exactly, even when some baskets hold nearly every item."""
+"""Each item's most frequent companions, exactly, even when many baskets hold a large share of all items.
 
-from pyspark.sql import Column, DataFrame
+Ordinary baskets are expanded into pairs. The *giants* are not: what they add to a pair is found by
+a membership test. Companions that an item meets only in giants are searched for under a bound. With
+the giants in order of size, two items that first meet in one of them share at most as many as either
+has *remaining* from there on. So an item looks only at members who could still displace the last
+of its best, a few at first and more in each round, and it never looks far into its largest basket.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealgrid.operators.ranking import top_per_group, with_order_code
-from mealgrid.operators.skew import lookup_join, pairable_rows, tiled_join
-from mealgrid.sources.scratch import materialize
+from mealgrid.operators.ranking import top_per_group, with_order_code, with_overall_position
+from mealgrid.operators.sequences import with_position
+from mealgrid.operators.skew import find_hot_keys, lookup_join, pairable_rows, tiled_join
+from mealgrid.sources.scratch import WorkTable, materialize
 
-_MASK_BITS = 63
+# Each round may look at this many times as many members of a giant as the round before.
+_WIDENING = 4
+# An item's giants are folded into this many 64-bit words, which travel with it and rule out most pairs at once.
+_SKETCH_WORDS = 4
 
 
 def top_companions(contents: DataFrame, count: int) -> DataFrame:
     """For each ``item`` of the ``(basket, item)`` rows, the ``count`` others that share most baskets with it.
 
     The result has ``item``, ``rank``, ``other`` and ``baskets``; ties go to the least other item.
-
-    The largest baskets are never expanded into pairs. Each item instead carries a bit mask of the
-    giants that it is in. Two items that meet in an ordinary basket add the bits they share, and the
-    few companions that meet an item only in giants are found once per mask.
     """
     contents = materialize(contents.distinct())
-    marked = contents.withColumn("bit", _giant_bit(contents))
-    masks = marked.groupBy("item").agg(F.expr("bit_or(bit) AS mask"))
-    items = with_order_code(masks, ["item"], "code")
-
-    ordinary = lookup_join(marked.where("bit = 0"), items, ["item"]).select("basket", "code", "mask")
-    pairs = (
-        tiled_join(ordinary, ordinary.toDF("basket", "other_code", "other_mask"), "basket")
-        .where("code < other_code")
-        .groupBy("code", "other_code")
-        .agg(F.expr("count(*) + max(bit_count(mask & other_mask)) AS baskets"))
-        .selectExpr("stack(2, code, other_code, other_code, code) AS (code, other_code)", "baskets")
-    )
-    by_strength = [F.desc("baskets"), "other_code"]
-    best = top_per_group(pairs, ["code"], by_strength, count)
-    in_giants = items.where("mask <> 0")
-    if not in_giants.isEmpty():
-        either = best.drop("rank").unionByName(_companions_in_giants(in_giants, count))
-        merged = either.groupBy("code", "other_code").agg(F.expr("max(baskets) AS baskets"))
-        best = top_per_group(merged, ["code"], by_strength, count)
+    items = with_order_code(contents.select("item").distinct(), ["item"], "code")
+    coded = lookup_join(contents, items, ["item"]).select("basket", "code")
+    giants = WorkTable(contents.groupBy("basket").count().where(f"count > {pairable_rows(contents)}"), rows="count(*)")
+    if giants.measured["rows"]:
+        ordinary_pairs = _pairs(lookup_join(coded, giants.rows, ["basket"], "left_anti"))
+        best = _best_with_giants(materialize(ordinary_pairs), _giant_members(coded, giants.rows), count)
+    else:
+        best = _best(_pairs(coded), count)
 
     # Both sides are shuffled just for the second join, so adaptive execution splits a popular companion.
     named = best.join(items, "code").join(items.selectExpr("code AS other_code", "item AS other"), "other_code")
     return named.select("item", "rank", "other", "baskets")
 
 
-def _giant_bit(contents: DataFrame) -> Column:
-    """An expression that gives each giant basket a bit of its own, and every other basket 0."""
-    sizes = contents.groupBy("basket").count().where(f"count > {pairable_rows(contents)}")
-    giants = [F.lit(row.basket) for row in sizes.orderBy(F.desc("count")).take(_MASK_BITS)]
-    if not giants:
-        return F.lit(0).cast("bigint")
-    position = F.array_position(F.array(*giants), F.col("basket")).cast("int")
-    return F.when(position > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), position - 1)).otherwise(0)
+def _pairs(contents: DataFrame) -> DataFrame:
+    """Every ``code`` and ``other_code``, both ways round, with the number of ``baskets`` that hold the two."""
+    return (
+        tiled_join(contents, contents.toDF("basket", "other_code"), "basket")
+        .where("code < other_code")
+        .groupBy("code", "other_code")
+        .count()
+        .selectExpr("stack(2, code, other_code, other_code, code) AS (code, other_code)", "count AS baskets")
+    )
 
 
-def _companions_in_giants(items: DataFrame, count: int) -> DataFrame:
-    """Each item's best companions by shared giants alone.
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    return top_per_group(pairs, ["code"], [F.desc("baskets"), "other_code"], count)
 
-    Items of one mask are interchangeable, so only the first few of each can be anyone's best. One
-    more than ``count`` is kept throughout, since an item may find itself among them.
+
+def _giant_members(contents: DataFrame, giants: DataFrame) -> DataFrame:
+    """Each ``giant``, numbered from the smallest, with its members' ``code``, ``remaining`` giants and ``round``.
+
+    Members with equally many remaining come up in order of their codes, as ties are decided.
     """
-    bits_of = f"explode(filter(sequence(0, {_MASK_BITS - 1}), bit -> getbit({{}}, bit) = 1)) AS bit"
-    masks = items.select("mask").distinct().selectExpr("mask", bits_of.format("mask"))
-    leading = top_per_group(items, ["mask"], ["code"], count + 1).selectExpr(
-        "mask AS other_mask", "code AS other_code", bits_of.format("mask")
-    )
-    no_lower_bit_shared = "(mask & other_mask & (shiftleft(1L, bit) - 1)) = 0"
-    scored = (
-        tiled_join(masks, leading, "bit")
-        .where(no_lower_bit_shared)
-        .selectExpr("mask", "other_code", "bigint(bit_count(mask & other_mask)) AS baskets")
-    )
-    per_mask = materialize(top_per_group(scored, ["mask"], [F.desc("baskets"), "other_code"], count + 1))
-    return lookup_join(items, per_mask, ["mask"]).where("code <> other_code").select("code", "other_code", "baskets")
+    numbered = with_overall_position(giants, ["count", "basket"], "giant")
+    members = materialize(lookup_join(contents, numbered, ["basket"]).select("giant", "code"))
+    counted = with_position(members, ["code"], [F.desc("giant")], "larger", find_hot_keys(members, ["code"]))
+    counted = materialize(counted.selectExpr("giant", "code", "larger + 1 AS remaining"))
+    peers = ["giant", "remaining"]
+    placed = with_position(counted, peers, ["code"], "place", find_hot_keys(counted, peers))
+    return materialize(placed.selectExpr(*counted.columns, f"ceil(log({_WIDENING}, place + 1)) AS round"))
+
+
+def _shared_giants(pairs: DataFrame, masks: DataFrame) -> DataFrame:
+    """Those of the distinct pairs that share giants, with their number as ``baskets``."""
+    own = lookup_join(pairs.select("code", "other_code"), masks, ["code"])
+    both = lookup_join(own, masks.toDF("other_code", "word", "other_mask"), ["other_code", "word"])
+    return both.groupBy("code", "other_code").agg(F.expr("sum(bit_count(mask & other_mask)) AS baskets"))
+
+
+def _sketches(masks: DataFrame) -> DataFrame:
+    """Each item's ``sketch``: the folded ``bits`` of its giants, and how many giants the folding has ``hidden``."""
+    folded = [f"bit_or(IF(word % {_SKETCH_WORDS} = {word}, mask, 0))" for word in range(_SKETCH_WORDS)]
+    hidden = " - ".join(["sum(bit_count(mask))", *(f"bit_count({word})" for word in folded)])
+    return masks.groupBy("code").agg(F.expr(f"struct(array({', '.join(folded)}) AS bits, {hidden} AS hidden) sketch"))
+
+
+def _contenders(members: DataFrame, last_of_best: DataFrame, round_number: int) -> DataFrame:
+    """Pair each item with those of this round's members of its giants that could displace the last of its best."""
+
+    def could_displace(*bounds: str) -> str:
+        return f"(baskets IS NULL OR (least({', '.join(bounds)}), last_code) > (baskets, other_code))"
+
+    due = members.where(f"round = {round_number}")
+    due = due.selectExpr("struct(giant, remaining) AS peers", "code AS other_code", "sketch AS other")
+    groups = due.groupBy("peers").agg(F.expr("min(other_code) AS other_code")).selectExpr("peers.giant", "*")
+    visits = lookup_join(lookup_join(members, last_of_best, ["code"], "left"), materialize(groups), ["giant"])
+    visits = materialize(visits.where(could_displace("remaining", "peers.remaining")).drop("other_code"))
+    shared_bits = (f"bit_count(sketch.bits[{word}] & other.bits[{word}])" for word in range(_SKETCH_WORDS))
+    by_sketch = " + ".join([*shared_bits, "least(sketch.hidden, other.hidden)"])
+    met = tiled_join(visits, due, "peers").where(could_displace("remaining", "peers.remaining", by_sketch))
+    return met.where("code <> other_code").select("code", "other_code")
+
+
+def _best_with_giants(ordinary_pairs: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """The best companions over all baskets, starting from the pairs in the ordinary ones."""
+    by_word = members.groupBy("code", F.expr("giant div 64 AS word"))
+    masks = materialize(by_word.agg(F.expr("bit_or(shiftleft(1L, int(giant % 64))) AS mask")))
+    counted = ordinary_pairs.union(_shared_giants(ordinary_pairs, masks)).groupBy("code", "other_code")
+    best = materialize(_best(counted.agg(F.expr("sum(baskets) AS baskets")), count))
+    sketched = WorkTable(lookup_join(members, _sketches(masks), ["code"], bounded_by=masks), rounds="max(round) + 1")
+    for round_number in range(sketched.measured["rounds"]):
+        last_of_best = best.where(f"rank = {count}").selectExpr("code", "baskets", "other_code AS last_code")
+        contenders = materialize(_contenders(sketched.rows, last_of_best, round_number).distinct())
+        # A pair that also shares ordinary baskets is undercounted here, but has had its chance in full.
+        either = best.drop("rank").union(_shared_giants(contenders, masks)).groupBy("code", "other_code")
+        best = materialize(_best(either.agg(F.expr("max(baskets) AS baskets")), count))
+    return best
