@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.operators.coverage import greedy_cover
-from mealgrid.operators.itemsets import combinations, item_columns
 from mealgrid.operators.ranking import first_per_group, with_order_code
-from mealgrid.operators.sizing import is_small, spread
+from mealgrid.operators.sizing import spread
 from mealgrid.operators.skew import lookup_join
 from mealgrid.plans.reports.recipe_suggestion import with_suggestion
 from mealgrid.sources.scratch import materialize
@@ -35,25 +34,21 @@ def _with_parts(wishes: DataFrame, longest: int) -> DataFrame:
     return wishes.selectExpr("wish", f"explode(array({', '.join(choices)})) AS part").where("part IS NOT NULL")
 
 
-def _first_carriers(wanted: DataFrame, recipes: DataFrame, longest: int) -> DataFrame:
-    """For each wanted ``part``, the lowest ``code`` among the recipes that carry all of it."""
+def _carried_parts(wanted: DataFrame, recipes: DataFrame, longest: int) -> DataFrame:
+    """Each wanted ``part`` with the ``code`` of every recipe that carries all of it.
 
-    def of_size(parts: DataFrame, size: int) -> DataFrame:
-        items = (f"part[{index}] AS {name}" for index, name in enumerate(item_columns(size)))
-        return parts.where(f"size(part) = {size}").selectExpr(*items)
-
-    # The shorter parts steer the search, and remain few enough to broadcast when the longest do not.
-    shorter = wanted if is_small(wanted) else materialize(wanted.where(f"size(part) < {longest}"))
-    baskets = spread(recipes.select("code", "items"), "code")
-    carriers = (
-        combinations(baskets, size, [of_size(shorter, prefix) for prefix in range(1, size)])
-        .groupBy(*item_columns(size))
-        .agg(F.expr("min(code) AS code"))
-        .join(of_size(wanted, size), item_columns(size), "left_semi")
-        .select(F.array(*item_columns(size)).alias("part"), "code")
-        for size in range(1, longest + 1)
-    )
-    return reduce(DataFrame.unionByName, carriers)
+    A part is grown only by the tags that follow it in some wanted part, so no other combination is ever formed.
+    """
+    by_start = wanted.groupBy(F.expr("slice(part, 1, size(part) - 1) AS start"))
+    sequels = materialize(by_start.agg(F.expr("collect_list(element_at(part, -1))")).toDF("part", "next_tags"))
+    wished_tags = sequels.where("size(part) = 0").select("next_tags").scalar()
+    narrowed = spread(recipes.select("code", F.array_intersect(wished_tags, "items").alias("items")), "code")
+    levels = [narrowed.withColumn("part", F.expr("explode(transform(items, tag -> array(tag)))"))]
+    while len(levels) < longest:
+        grown = lookup_join(levels[-1], sequels, ["part"])
+        grown = grown.withColumn("tag", F.explode(F.array_intersect("next_tags", "items")))
+        levels.append(grown.selectExpr("code", "items", "array_append(part, tag) AS part"))
+    return reduce(DataFrame.unionByName, levels).drop("items")
 
 
 def _best_carriers(wishes: DataFrame, recipes: DataFrame, longest: int) -> DataFrame:
@@ -64,7 +59,8 @@ def _best_carriers(wishes: DataFrame, recipes: DataFrame, longest: int) -> DataF
     """
     parts = _with_parts(wishes, longest)
     wanted = materialize(parts.select("part").distinct())
-    met = lookup_join(parts, _first_carriers(wanted, recipes, longest), ["part"], bounded_by=wanted)
+    first_carriers = _carried_parts(wanted, recipes, longest).groupBy("part").agg(F.expr("min(code) AS code"))
+    met = lookup_join(parts, first_carriers, ["part"], bounded_by=wanted)
     scored = met.selectExpr("wish", "code", "size(part) AS matched")
     return first_per_group(scored, ["wish"], [F.desc("matched"), "code"])
 
