@@ -10,6 +10,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The beginning of a number with sixteen digits or more, or with an exponent of three.
+_LONG_NUMBER = r"[\d.]{16}|[\d.]++[eE][-+]?\d{3}"
+
 
 def may_mention(text: str, *words: str) -> Column:
     """False only for JSON text that cannot hold any of the plain words, even spelled with escapes.
@@ -29,12 +32,35 @@ def _plain_object_pattern(most_members: int) -> str:
     return rf"^\{{{rest}\}}\z"
 
 
-def _sealed(text: str) -> str:
-    """Parse text as the first element of an array whose second is the text's own hash.
+def _number_mark(text: str) -> str:
+    """A prefix that no string within the text has."""
+    return f"concat('number', xxhash64({text}), ':')"
+
+
+def _long_numbers_quoted(text: str) -> str:
+    """The text with each number that a double might not hold turned into a marked string, which keeps its digits."""
+    skipped = rf'''(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!-?(?:{_LONG_NUMBER}))[-+.\deE]++)*+'''
+    number = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?(?=\s*[,\]}])"
+    return rf"""regexp_replace({text}, r'\G({skipped})({number})', concat('$1"', {_number_mark(text)}, '$2"'))"""
+
+
+def _long_numbers_restored(value: str, text: str) -> str:
+    mark = _number_mark(text)
+    unquoted = rf"""regexp_replace({value}, concat('"?', {mark}, r'([-+.\deE]+)"?'), '$1')"""
+    return f"IF(_has_long_number, {unquoted}, {value})"
+
+
+def _with_sealed(frame: DataFrame, text: str, is_wanted: str = "true") -> DataFrame:
+    """Add ``_sealed``: the text, as ``_exact``, parsed as the first element of an array whose second is its hash.
 
     Spark's parser ignores whatever follows the first value. Only a lone value leaves the hash in its place.
     """
-    return f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+    sealed = f"try_parse_json(concat('[', _exact, ',', xxhash64({text}), ']'))"
+    return (
+        frame.selectExpr("*", rf"{is_wanted} AND {text} RLIKE r'[-:,\[\s](?:{_LONG_NUMBER})' AS _has_long_number")
+        .selectExpr("*", f"IF(_has_long_number, {_long_numbers_quoted(text)}, {text}) AS _exact")
+        .selectExpr("*", f"IF({is_wanted}, {sealed}, NULL) AS _sealed")
+    )
 
 
 def _is_object(text: str, strict: bool = False) -> str:
@@ -52,7 +78,8 @@ def extract_fields(
 
     Keys are case-sensitive words. Strings are decoded, other values give their compact JSON, and the
     characters in ``strip`` are removed from both ends. A missing key, a JSON null and malformed
-    text give null. With ``strict``, text that does not parse fails the job instead.
+    text give null. With ``strict``, text that does not parse fails the job instead. Very long or
+    large numbers stay as written.
 
     Values of plain, flat objects are simply cut out of the text, at about a third of the cost of parsing it.
     """
@@ -63,13 +90,14 @@ def extract_fields(
         cut = f"IF(contains({text}, {label}), {next_string}, NULL)"
         parsed = f"try_variant_get(_sealed, '$[0].{key}', 'string')"
         # A variant prints 1.0 as 1 and sorts keys, so the rare values like that are read as written.
-        as_written = rf"IF({parsed} RLIKE r'^(?:-?\d+$|[\[{{])', get_json_object({text}, '$.{key}'), {parsed})"
+        as_written = rf"IF({parsed} RLIKE r'^(?:-?\d+$|[\[{{])', get_json_object(_exact, '$.{key}'), {parsed})"
+        as_written = _long_numbers_restored(as_written, text)
         return F.btrim(F.expr(f"CASE WHEN _is_plain THEN {cut} WHEN _is_object THEN {as_written} END"), F.lit(strip))
 
     columns = [value_of(key).alias(name) for name, key in fields.items()]
+    checked = frame.withColumn("_is_plain", F.rlike(text, F.lit(_plain_object_pattern(most_members=5))))
     return (
-        frame.withColumn("_is_plain", F.rlike(text, F.lit(_plain_object_pattern(most_members=5))))
-        .selectExpr("*", f"IF(_is_plain, NULL, {_sealed(text)}) AS _sealed")
+        _with_sealed(checked, text, is_wanted="NOT _is_plain")
         .selectExpr("*", f"_is_plain IS TRUE OR {_is_object(text, strict)} AS _is_object")
         # Emitting the fields from a generator stops later filters from being pushed below the parse,
         # where each of them would parse the text again.
@@ -78,14 +106,21 @@ def extract_fields(
 
 
 def explode_members(frame: DataFrame, text: str) -> DataFrame:
-    """One row per top-level member: ``json_key``, ``value_type`` and the variant ``value``.
+    """One row per top-level member: ``json_key``, ``value_type``, ``string_value`` and ``value_json``.
 
-    Malformed text and empty objects give no rows.
+    Only strings have a ``string_value``. Malformed text and empty objects give no rows.
     """
-    sealed = frame.selectExpr("*", f"{_sealed(text)} AS _sealed")
+    sealed = _with_sealed(frame, text)
     objects = sealed.selectExpr("*", f"IF({_is_object(text)}, variant_get(_sealed, '$[0]'), NULL) AS _object")
     members = objects.lateralJoin(frame.sparkSession.tvf.variant_explode(F.col("_object").outer()))
-    value_type = """CASE left(schema_of_variant(value), 4)
-                    WHEN 'STRI' THEN 'string' WHEN 'OBJE' THEN 'object' WHEN 'ARRA' THEN 'array'
-                    WHEN 'BOOL' THEN 'boolean' WHEN 'VOID' THEN 'null' ELSE 'number' END"""
-    return members.selectExpr(*frame.columns, "key AS json_key", f"{value_type} AS value_type", "value")
+    is_quoted_number = f"_has_long_number AND startswith(string(value), {_number_mark(text)})"
+    value_type = f"""CASE left(schema_of_variant(value), 4) WHEN 'STRI' THEN IF({is_quoted_number}, 'number', 'string')
+                     WHEN 'OBJE' THEN 'object' WHEN 'ARRA' THEN 'array'
+                     WHEN 'BOOL' THEN 'boolean' WHEN 'VOID' THEN 'null' ELSE 'number' END"""
+    return members.withColumn("value_type", F.expr(value_type)).selectExpr(
+        *frame.columns,
+        "key AS json_key",
+        "value_type",
+        "IF(value_type = 'string', string(value), NULL) AS string_value",
+        f"{_long_numbers_restored('to_json(value)', text)} AS value_json",
+    )

@@ -15,13 +15,8 @@ def select_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_json_object(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per event row and top-level payload key, with the value's type, text and JSON."""
     activity = Tables(spark, data_dir)["website_activity"]
-    return explode_members(activity, "event_details").selectExpr(
-        "event_id",
-        "json_key",
-        "value_type",
-        "IF(value_type = 'string', string(value), NULL) AS string_value",
-        "to_json(value) AS value_json",
-    )
+    members = explode_members(activity, "event_details")
+    return members.select("event_id", "json_key", "value_type", "string_value", "value_json")
 
 
 def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
