@@ -3,25 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealgrid.sources.scratch import materialize
+from mealgrid.sources.scratch import WorkTable, materialize
 
 
 def shortest_routes(origins: DataFrame, legs: DataFrame, most_legs: int) -> DataFrame:
     """The best route to every ``node`` within reach: least ``length``, then fewest ``legs``, then least ``origin``.
 
     ``origins`` has ``(node, origin)`` and ``legs`` has ``(node, next_node, length)`` with whole
-    lengths. Each pass extends only the routes that the pass before it improved.
+    lengths. Each pass joins only the routes that the pass before it improved.
     """
-    onward = materialize(legs.selectExpr("node AS frontier", "next_node", "length AS leg_length"))
-    routes = origins.groupBy("node").agg(F.expr("struct(0L AS length, 0 AS legs, min(origin) AS origin) AS route"))
-    for taken in range(most_legs):
-        # Every route stays as a row without a frontier, which joins no leg; a fresh one also moves on.
-        frontier = f"explode(IF(route.legs = {taken}, array(NULL, node), array(NULL))) AS frontier"
-        extended = f"struct(route.length + leg_length AS length, {taken + 1} AS legs, route.origin)"
-        routes = (
-            routes.selectExpr("node", "route", frontier)
-            .join(onward, "frontier", "left")
-            .groupBy(F.expr("coalesce(next_node, node) AS node"))
-            .agg(F.expr(f"min(IF(next_node IS NULL, route, {extended})) AS route"))
-        )
-    return routes.select("node", "route.*")
+    onward = materialize(legs.select("node", "next_node", "length"))
+    candidates = origins.selectExpr("node", "struct(0L AS length, 0 AS legs, origin) AS route")
+    routes = None
+    for taken in range(most_legs + 1):
+        superseded = routes
+        best = candidates.groupBy("node").agg(F.expr("min(route) AS route"))
+        routes = WorkTable(best, improved=f"count_if(route.legs = {taken})")
+        if superseded:
+            superseded.discard()
+        if not routes.measured["improved"]:
+            break
+        frontier = routes.rows.where(f"route.legs = {taken}").join(onward, "node")
+        extended = f"struct(route.length + length AS length, {taken + 1} AS legs, route.origin)"
+        candidates = routes.rows.union(frontier.selectExpr("next_node", extended))
+    return routes.rows.select("node", "route.*")

@@ -7,13 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mealgrid.operators.sizing import estimated_bytes, is_small, shuffle_partitions
+from mealgrid.operators.sizing import is_small, shuffle_partitions
 from mealgrid.sources.scratch import WorkTable
 
 HOT_KEY_ROWS_SETTING = "spark.mealgrid.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
 _EXPECTED_HITS = 100
-_MOST_HOT_KEYS = 1000
+_HOT_KEYS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -46,19 +46,20 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
     The answer only chooses a route for each key. Every row is processed on either route, so a
     wrong guess costs time and nothing else.
     """
-    threshold = hot_key_rows(frame)
-    if estimated_bytes(frame) < threshold:
-        return HotKeys()
-    fraction = min(1.0, _EXPECTED_HITS / threshold)
+    fraction = min(1.0, _EXPECTED_HITS / hot_key_rows(frame))
     sampled = frame.select(*keys).sample(fraction, seed=0)
     return hot_keys_by_weight(sampled, keys, f"{1 / fraction}D")
 
 
 def hot_keys_by_weight(frame: DataFrame, keys: Sequence[str], weight: str) -> HotKeys:
-    """The hot keys of a table in which each row stands for ``weight`` rows, the hottest thousand at most."""
+    """The hot keys of a table in which each row stands for ``weight`` rows.
+
+    The hottest four per shuffle partition are enough: any further key has at most a quarter of the
+    rows that a task gets anyway.
+    """
     sizes = frame.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.expr(f"sum({weight}) AS size"))
-    hottest = sizes.where(f"size >= {hot_key_rows(frame)}").orderBy(F.desc("size")).take(_MOST_HOT_KEYS)
-    return HotKeys(tuple(row["hash"] for row in hottest))
+    hottest = sizes.where(f"size >= {hot_key_rows(frame)}").orderBy(F.desc("size"))
+    return HotKeys(tuple(row["hash"] for row in hottest.take(_HOT_KEYS_PER_TASK * shuffle_partitions(frame))))
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: HotKeys) -> DataFrame:

@@ -66,33 +66,26 @@ def _sweep(pieces: DataFrame, span: list[str], order_by: str) -> DataFrame:
         F.expr("sum(change) AS change"),
         F.expr("max(peak) AS peak"),
         F.expr("min(struct(-peak AS lowest, peak_at)).peak_at AS peak_at"),
-        F.expr("any(has_start_or_end) AS has_start_or_end"),
     )
 
 
 def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day on which a session starts or ends, the most sessions open at once and when that was first reached.
 
-    A session is open from its first to its last event, both included. It opens anew at each midnight
-    that it crosses, which makes the days independent. Each day is swept in short slots first, so no
-    task sorts a whole day's sessions.
+    A session is open from its first to its last event, both included, and gives two rows however long
+    that is. Each day is swept in short slots first, so no task sorts a whole day's sessions. The
+    sessions still open at midnight are then carried over, in a running sum of one row per day.
     """
     sessions = session_spans(Tables(spark, data_dir)["website_activity"])
     instants = (
-        sessions.selectExpr("*", "explode(sequence(session_date, to_date(session_end))) AS activity_date")
-        .selectExpr(
-            "activity_date",
-            """stack(2, greatest(session_start, CAST(activity_date AS timestamp_ntz)), 1, activity_date = session_date,
-                        session_end, -1, true) AS (peak_at, change, has_start_or_end)""",
-        )
-        .where("to_date(peak_at) = activity_date")
-        .groupBy("activity_date", "peak_at")
-        .agg(
-            F.expr("sum(change) AS change"),
-            F.expr("count_if(change > 0) AS peak"),
-            F.expr("any(has_start_or_end) AS has_start_or_end"),
-        )
-        .withColumn("slot", slot_number("peak_at", _SWEEP_SLOT_SECONDS))
+        sessions.selectExpr("stack(2, session_start, 1, session_end, -1) AS (peak_at, change)")
+        .groupBy("peak_at")
+        .agg(F.expr("sum(change) AS change"), F.expr("count_if(change > 0) AS peak"))
+        .withColumns({"activity_date": F.to_date("peak_at"), "slot": slot_number("peak_at", _SWEEP_SLOT_SECONDS)})
     )
     days = _sweep(_sweep(instants, ["activity_date", "slot"], "peak_at"), ["activity_date"], "slot")
-    return days.where("has_start_or_end").selectExpr("activity_date", "peak AS peak_sessions", "peak_at")
+    return days.selectExpr(
+        "activity_date",
+        "sum(change) OVER (ORDER BY activity_date) - change + peak AS peak_sessions",
+        "IF(peak > 0, peak_at, CAST(activity_date AS timestamp_ntz)) AS peak_at",
+    )
