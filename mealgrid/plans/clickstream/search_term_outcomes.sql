@@ -4,7 +4,8 @@ WITH steps AS (
     FROM event_fields
     WHERE session_id IS NOT NULL AND event_timestamp IS NOT NULL AND event_type IN ('search', 'view_recipe')
 ), followed AS (
-    SELECT *, lead(event_type) OVER onward AS outcome
+    SELECT *, CASE WHEN lead(event_timestamp) OVER onward <= event_timestamp + INTERVAL 30 MINUTE
+                   THEN lead(event_type) OVER onward END AS outcome
     FROM steps
     WINDOW onward AS (PARTITION BY session_id ORDER BY event_timestamp, event_id, event_type, term NULLS FIRST)
 )

@@ -72,19 +72,22 @@ def search_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def search_term_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_term_outcomes(spark: SparkSession, data_dir: str, *, pause_minutes: int = 30) -> DataFrame:
     """For each search term, how often the visitor next viewed a recipe, searched again or did neither.
 
     Frequent terms with a low ``view_rate`` show what people look for and do not find. Terms are
-    trimmed and lower-cased; searches without one are counted under null.
+    trimmed and lower-cased; searches without one are counted under null. A search that nothing
+    follows within ``pause_minutes`` was abandoned.
     """
     activity = in_sessions(Tables(spark, data_dir)["website_activity"])
     order = ["event_timestamp", "event_id", "event_type", "term"]
     steps = searches_and_views(activity, "search_text").withColumn("term", lower_trimmed("search_text"))
+    is_prompt = f"next.event_timestamp <= event_timestamp + INTERVAL {pause_minutes} MINUTES"
     return (
         with_next_in_session(steps.select("session_id", *order), order, F.struct(*order), "next", activity)
         # Copies of a step follow one another, and only the last of them is kept.
         .where(f"event_type = '{SEARCH}' AND NOT next <=> struct({', '.join(order)})")
+        .withColumn("next", F.expr(f"IF({is_prompt}, next, NULL)"))
         .groupBy("term")
         .agg(
             F.expr("count(*) AS searches"),
