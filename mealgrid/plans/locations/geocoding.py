@@ -11,6 +11,9 @@ from mealgrid.sources.scratch import materialize
 from mealgrid.sources.tables import Tables
 from mealgrid.staging.places import PLACE, CityMap, in_regions, with_place
 
+# A short name is close to too many others for a difference to be taken as a typing error.
+_CHARACTERS_PER_EDIT = 4
+
 
 def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city list with cleaned names and one row per place: the listing with the lowest id."""
@@ -63,12 +66,20 @@ def geocode_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_closest_city(places: DataFrame, names: DataFrame, most_edits: int) -> DataFrame:
-    """Add to each ``typed_city`` and ``state_abbr`` the city of that state fewest edits away, ties to the lowest id."""
+def _with_closest_cities(places: DataFrame, names: DataFrame, most_edits: int) -> DataFrame:
+    """Add to each ``typed_city`` and ``state_abbr`` the city of that state fewest edits away, ties to the lowest id.
+
+    ``candidates`` counts the cities that are equally close.
+    """
     place = ["typed_city", "state_abbr"]
     names = names.where("city_name IS NOT NULL").select("city_id", *PLACE)
     close = edit_distance_join(places.select(*place), names, "typed_city", "city_name", "state_abbr", most_edits)
-    return places.join(first_per_group(close, place, ["edit_distance", "city_id"]), place, "left")
+    by_distance = close.groupBy(*place, "edit_distance").agg(
+        F.expr("min(city_id) AS city_id"),
+        F.expr("min_by(city_name, city_id) AS city_name"),
+        F.expr("count(DISTINCT city_id) AS candidates"),
+    )
+    return places.join(first_per_group(by_distance, place, ["edit_distance"]), place, "left")
 
 
 def _unknown_places(addresses: DataFrame, city_map: CityMap) -> DataFrame:
@@ -87,7 +98,7 @@ def fuzzy_city_match(spark: SparkSession, data_dir: str, *, most_edits: int = 2)
     city_map = CityMap(tables["us_cities"])
     unknown = _unknown_places(tables["customer_address"], city_map)
     as_typed = unknown.selectExpr("*", "customer_city AS typed_city", "customer_state AS state_abbr")
-    proposed = _with_closest_city(as_typed, city_map.cities, most_edits)
+    proposed = _with_closest_cities(as_typed, city_map.cities, most_edits)
     return proposed.select(*unknown.columns, "city_id", "city_name", "edit_distance")
 
 
@@ -95,7 +106,10 @@ def place_repairs(spark: SparkSession, data_dir: str, *, most_edits: int = 2) ->
     """A correction table for the typed places that match no city: the city to use, and what had to be repaired.
 
     Three repairs are combined. Tabs, no-break spaces and runs of spaces become one space; a state's
-    name becomes its code; and the closest city name is taken. Places that still fit no city are left out.
+    name becomes its code; and the closest city name is taken, allowing one edit per four characters.
+    ``status`` is ``repaired`` if exactly one city is closest, ``ambiguous`` if several are, ``incomplete``
+    if city or state has no letter or digit, and else ``unknown``. Only a repaired place has a city and a
+    ``repair``, which joins ``spacing``, ``state`` and ``spelling`` with plus signs as they apply.
     """
     tables = Tables(spark, data_dir)
     city_map = CityMap(tables["us_cities"])
@@ -106,17 +120,17 @@ def place_repairs(spark: SparkSession, data_dir: str, *, most_edits: int = 2) ->
     codes = most_frequent(city_map.listings, ["state_name"], "state_abbr").select("state_name", "state_abbr")
     coded = city_map.attach(respaced, codes, "left", on=["state_name"])
     coded = coded.withColumn("state_abbr", F.coalesce("state_abbr", "state_name"))
+    status = rf"""CASE WHEN NOT (typed_city RLIKE r'[\pL\pN]' AND state_name RLIKE r'[\pL\pN]') THEN 'incomplete'
+                       WHEN edit_distance * {_CHARACTERS_PER_EDIT} <= length(typed_city)
+                           THEN IF(candidates = 1, 'repaired', 'ambiguous')
+                       ELSE 'unknown' END"""
+    repair = """concat_ws('+', IF(typed_city <> customer_city OR state_name <> customer_state, 'spacing', NULL),
+                          IF(state_abbr <> state_name, 'state', NULL), IF(edit_distance > 0, 'spelling', NULL))"""
+    details = ("city_id", *PLACE, "repair", "edit_distance")
     return (
-        _with_closest_city(coded, city_map.cities, most_edits)
-        .where("city_id IS NOT NULL")
-        .selectExpr(
-            *unknown.columns,
-            "city_id",
-            *PLACE,
-            "typed_city <> customer_city OR state_name <> customer_state AS spacing_repaired",
-            "state_abbr <> state_name AS state_repaired",
-            "edit_distance",
-        )
+        _with_closest_cities(coded, city_map.cities, most_edits)
+        .withColumns({"status": F.expr(status), "repair": F.expr(repair)})
+        .selectExpr(*unknown.columns, "status", *(f"IF(status = 'repaired', {name}, NULL) {name}" for name in details))
     )
 
 
