@@ -12,7 +12,7 @@ from mealgrid.plans.reports.nearest_supplier import nearest_supplier_report
 from mealgrid.plans.reports.recipe_suggestion import recipe_suggestion_report
 from mealgrid.plans.reports.urgent_orders import urgent_orders_report
 from mealgrid.sources import files, scratch
-from mealgrid.sources.tables import SCHEMAS, Tables
+from mealgrid.sources.tables import REPORT_INPUTS, Tables
 
 REPORTS = {
     "nearest_supplier_report": nearest_supplier_report,
@@ -21,7 +21,6 @@ REPORTS = {
     "daily_session_report": daily_session_report,
     "urgent_orders_report": urgent_orders_report,
 }
-_REPORT_INPUTS = [name for name in SCHEMAS if name != "address_updates"]
 
 
 def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,7 +30,7 @@ def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
     complete, and a later run skips the folders that are there. So a stopped run is resumed by
     starting it again, and a new edition needs a new ``output_dir``.
     """
-    Tables(spark, data_dir).validate(*_REPORT_INPUTS)
+    Tables(spark, data_dir).validate(*REPORT_INPUTS)
     output_dir = output_dir or scratch.new_folder(spark, "reports").path
 
     def publish(name: str) -> DataFrame:

@@ -25,6 +25,7 @@ SCHEMAS = {
         o_orderpriority string""",
     "lineitem": "l_orderkey bigint, l_partkey bigint, l_linenumber bigint, l_quantity double, l_extendedprice double",
 }
+REPORT_INPUTS = tuple(name for name in SCHEMAS if name != "address_updates")
 # Stored types that the Parquet reader widens to a declared type without loss.
 _WIDENINGS = {("int", "bigint"), ("float", "double"), ("date", "timestamp_ntz")}
 
