@@ -4,15 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.functions.numbers import dearest_first
+from mealgrid.operators.differences import table_differences
 from mealgrid.operators.ranking import top_per_group
 from mealgrid.operators.skew import lookup_join
 from mealgrid.plans.reports.impacted_customers import AFFECTED_REGIONS, affected_addresses
+from mealgrid.plans.reports.nearest_supplier import build_nearest_supplier_report
 from mealgrid.sources.scratch import materialize
 from mealgrid.sources.tables import Tables
+from mealgrid.staging.address_changes import as_changes, latest_changes
 from mealgrid.staging.orders import AUTOMOBILE, URGENT, lines_of, segment_orders
 from mealgrid.staging.places import in_regions
 
 
+def reconcile_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    expected: str | None = None,
+    actual: str | None = None,
+    keys: tuple[str, ...] = ("customer_id",),
+) -> DataFrame:
+    """The keys whose rows were lost, added or changed between two Parquet tables, and in which columns.
+
+    Without paths, ``expected`` is the nearest supplier report, and ``actual`` is that report after the
+    address changes. ``operators.differences.table_differences`` explains the result and takes any DataFrames.
+    """
+    tables = Tables(spark, data_dir)
+
+    def report(addresses: DataFrame) -> DataFrame:
+        cities, customers, suppliers = tables["us_cities"], tables["customer_data"], tables["supplier_info"]
+        return build_nearest_supplier_report(cities, customers, addresses, suppliers)
+
+    def changed_addresses() -> DataFrame:
+        changes = as_changes(tables["customer_address"]).unionByName(tables["address_updates"])
+        return materialize(latest_changes(changes).where("NOT is_deleted"))
+
+    return table_differences(
+        spark.read.parquet(expected) if expected else report(tables["customer_address"]),
+        spark.read.parquet(actual) if actual else report(changed_addresses()),
+        keys,
+    )
+
+
 def reconcile_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The affected addresses that drop out of the impacted report if it demands a food preference.
 
