@@ -1,12 +1,16 @@
-"""Where customers have lived."""
+"""Where customers have lived, and who supplied them at the time."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mealgrid.functions.clock import monday_of
+from mealgrid.operators.periods import with_least_valid
 from mealgrid.operators.sequences import with_previous
 from mealgrid.operators.skew import find_hot_keys
 from mealgrid.sources.tables import Tables
+from mealgrid.staging.activity import signed_in, view_events
 from mealgrid.staging.address_changes import CHANGE_ORDER, as_changes
+from mealgrid.staging.places import CityMap
 
 
 def address_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,3 +29,29 @@ def address_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("NOT is_deleted AND (updated_at = valid_to) IS NOT TRUE")
         .selectExpr(*tables["customer_address"].columns, "updated_at AS valid_from", "valid_to")
     )
+
+
+def supplier_demand_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recipe views per week and supplier, each credited to whoever served the viewer at that moment.
+
+    That is the nearest supplier of the user's located address then, the one with the lowest id if they
+    had several; null without one. So a later move rewrites no past demand. ``former_address_views``
+    counts the views from address versions that have since ended. Repeated deliveries count once.
+    """
+    tables = Tables(spark, data_dir)
+    city_map = CityMap(tables["us_cities"])
+    nearest = city_map.nearest_suppliers(tables["supplier_info"]).select("city_id", "supplier_id")
+    versions = city_map.attach(city_map.located_addresses(address_history(spark, data_dir)), nearest, "left", ["city_id"])
+    periods = versions.selectExpr(
+        "customer_id AS user_id", "valid_from", "valid_to", "struct(address_id, valid_to, supplier_id) AS value"
+    )
+    views = view_events(signed_in(tables["website_activity"])).select("user_id", "event_id", "event_timestamp")
+    return (
+        with_least_valid(views.distinct(), periods.where("user_id IS NOT NULL"), "user_id", "event_timestamp")
+        .groupBy(monday_of("event_timestamp").alias("week_start"), "value.supplier_id")
+        .agg(
+            F.expr("count(*) AS recipe_views"),
+            F.expr("count(DISTINCT user_id) AS users"),
+            F.expr("count(value.valid_to) AS former_address_views"),
+        )
+    )

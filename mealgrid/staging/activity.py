@@ -40,10 +40,15 @@ def recipe_events(activity: DataFrame, *fields: str) -> DataFrame:
     return parsed_events(candidates, ["recipe_id", *fields]).where("recipe_id IS NOT NULL")
 
 
+def view_events(activity: DataFrame, *fields: str) -> DataFrame:
+    """The view events, with any further payload fields."""
+    parsed = parsed_events(activity.where(may_mention("event_details", VIEW)), ["event_type", *fields])
+    return parsed.where(f"event_type = '{VIEW}'")
+
+
 def recipe_views(activity: DataFrame) -> DataFrame:
     """The view events that name a recipe."""
-    parsed = parsed_events(activity.where(may_mention("event_details", VIEW)), ["event_type", "recipe_id"])
-    return parsed.where(f"event_type = '{VIEW}' AND recipe_id IS NOT NULL")
+    return view_events(activity, "recipe_id").where("recipe_id IS NOT NULL")
 
 
 def searches_and_views(activity: DataFrame, *fields: str) -> DataFrame:
