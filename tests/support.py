@@ -19,6 +19,13 @@ from mealgrid.sources.tables import SCHEMAS
 
 # With these, small tables take the routes of huge ones: nothing is broadcast and modest keys are hot.
 AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "16"}
+MILES_PER_DEGREE = 111_195.08 / 1609
+
+
+def city(city_id: int, name: str | None, state: str, miles_east: float | None = 0.0) -> tuple:
+    """A row of the city list, on the equator."""
+    point = None if miles_east is None else {"lat": 0.0, "lon": miles_east / MILES_PER_DEGREE}
+    return city_id, name, None, state, point
 
 
 def sample_dir(scale: str) -> str:

@@ -1,16 +1,20 @@
 """What the storing jobs leave behind, and how they behave when stopped or run again."""
 
+import json
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
-from mealgrid.loads import activity_table, publishing
-from mealgrid.loads.activity_table import activity_table_load
+from mealgrid.loads import account_purge, activity_table, publishing
+from mealgrid.loads.account_purge import IncompletePurge, closed_account_purge
+from mealgrid.loads.activity_table import StaleLoad, activity_table_load
 from mealgrid.loads.addresses import address_merge
 from mealgrid.loads.daily_report import daily_session_report_incremental
 from mealgrid.loads.publishing import publish_reports
+from mealgrid.loads.report_runs import report_runs_from_settings
 from mealgrid.loads.store import Store, StoredTable
+from mealgrid.plans.reports.daily_sessions import daily_session_report
 from mealgrid.sources.literals import small_table
 from mealgrid.sources.tables import SchemaMismatch, Tables
 from tests.odd_tables import odd_rows
@@ -82,6 +86,70 @@ def test_an_activity_load_keeps_every_row_once_through_a_stop_and_a_rerun(spark,
     assert_same_rows([row[:6] for rows in stored for row in rows], select(odd_dir, "SELECT * FROM website_activity"))
 
 
+def test_a_log_that_has_changed_since_its_load_is_refused(spark, tmp_path):
+    first, second = ((n, "s", 1, datetime(2025, 1, 1), "{}", datetime(2025, 1, 1)) for n in (1, 2))
+    activity_table_load(spark, write_tables(tmp_path, website_activity=[first]), str(tmp_path / "output"))
+    for rows in ([first, second], [first, first], [second]):
+        with pytest.raises(StaleLoad):
+            activity_table_load(spark, write_tables(tmp_path, website_activity=rows), str(tmp_path / "output"))
+
+
+class TestPurge:
+    def test_the_copies_lose_only_closed_accounts_and_need_no_second_purge(self, spark, odd_dir, tmp_path):
+        assert closed_account_purge(spark, odd_dir, str(tmp_path)).count() > 0
+        purged, rows = Tables(spark, str(tmp_path / "purged")), odd_rows(seed=1)
+        copied = {name: tuples(purged[name]) for name in rows if Path(purged.path(name)).exists()}
+        copy_dir = write_tables(tmp_path / "copy", **rows | copied)
+        assert len(copied) == 4 and closed_account_purge(spark, copy_dir).isEmpty()
+        assert_matches_sql(daily_session_report(spark, copy_dir), daily_session_report, odd_dir)
+        is_kept = "customer_id IS NULL OR customer_id IN (SELECT customer_id FROM customer_data)"
+        for table in ("address_merge", "customer_survey"):
+            expected = select(odd_dir, f"SELECT * FROM {table} WHERE {is_kept}")
+            assert_same_rows(select(copy_dir, f"SELECT * FROM {table}"), expected)
+
+    @pytest.mark.parametrize("fault", [lambda rows: rows, lambda rows: rows.limit(0)], ids=["keeps all", "loses all"])
+    def test_faulty_copies_are_not_published(self, spark, odd_dir, tmp_path, monkeypatch, fault):
+        monkeypatch.setattr(account_purge, "_purged", lambda table, rows, closed: fault(rows))
+        with pytest.raises(IncompletePurge):
+            closed_account_purge(spark, odd_dir, str(tmp_path))
+        assert not written_files(tmp_path)
+
+
+class TestReportRuns:
+    ORDERS, IMPACTED = {"report": "urgent_orders_report"}, {"report": "impacted_customers_report"}
+
+    def test_a_table_is_reused_only_for_its_own_settings(self, spark, odd_dir, tmp_path):
+        def rows_with(limit):
+            runs = json.dumps({"latest": self.ORDERS | {"customers": limit}})
+            return report_runs_from_settings(spark, odd_dir, str(tmp_path), runs=runs).first().row_count
+
+        assert [rows_with(1), rows_with(2)] == [1, 2]
+        stored = written_files(tmp_path)
+        assert rows_with(1) == 1 and written_files(tmp_path) == stored
+        recorded = spark.read.json(f"{tmp_path}/latest/*/settings").select("customers", "segment")
+        assert_same_rows(recorded, [(1, "AUTOMOBILE"), (2, "AUTOMOBILE")])
+
+    def test_without_hubs_there_is_no_total(self, spark, odd_dir):
+        [row] = report_runs_from_settings(spark, odd_dir, runs={"plain": self.IMPACTED | {"hubs": {}}}).collect()
+        assert row.row_count > 0 and (row.column_count, row.control_total) == (4, None)
+
+    @pytest.mark.parametrize(
+        "run",
+        [
+            {"../up": ORDERS},
+            {"bad": {"report": "other"}},
+            {"bad": ORDERS | {"hubs": {}}},
+            {"bad": ORDERS | {"customers": "5"}},
+            {"bad": IMPACTED | {"regions": {"KY": "concord"}}},
+            {"bad": IMPACTED | {"hubs": {"customer_name": ["GARY", "IN"]}}},
+        ],
+    )
+    def test_bad_settings_are_refused_before_anything_is_written(self, spark, odd_dir, tmp_path, run):
+        with pytest.raises(ValueError):
+            report_runs_from_settings(spark, odd_dir, str(tmp_path), runs={"good": self.ORDERS} | run)
+        assert not written_files(tmp_path)
+
+
 def test_older_address_changes_that_arrive_later_undo_nothing(spark, odd_dir, tmp_path):
     rows = odd_rows(seed=1)
     newest_first = sorted(rows["address_updates"], key=lambda change: (change[6], change[0]), reverse=True)
@@ -106,6 +174,23 @@ def test_the_incremental_report_needs_only_each_days_arrivals(spark, tmp_path):
     assert [row[3] for row in arrivals(7, ("d", 2))] == ["unchanged", "inserted", "unchanged", "unchanged"]
 
 
+def test_the_incremental_report_follows_a_day_that_is_still_filling(spark, tmp_path):
+    def row(session, day, hour):
+        return 1, session, None, datetime(2025, 1, 5, hour), '{"recipe_id":"r"}', datetime(2025, 1, day, hour)
+
+    morning, evening = [row("a", 5, 8)], [row("b", 5, 20), row("a", 5, 8), row("c", 5, 7)]
+    next_day = [row("a", 5, 23), row("d", 6, 1)]
+    log, output = [], tmp_path / "output"
+    for arrived in (morning, evening, next_day):
+        log += arrived
+        data_dir = write_tables(tmp_path / "data", website_activity=log)
+        report = daily_session_report_incremental(spark, data_dir, str(output))
+        assert_matches_sql(report.drop("merge_action"), daily_session_report, data_dir)
+        stored = written_files(output)
+        assert_same_rows(daily_session_report_incremental(spark, data_dir, str(output)), tuples(report))
+        assert written_files(output) == stored
+
+
 class TestStore:
     PRICES = StoredTable("prices", "day date, item string, price int", key=["day", "item"], dated_by="day")
 
@@ -122,11 +207,22 @@ class TestStore:
         assert [row.price for row in rows.collect()] == [20]
         assert all("load-1" in path for path in rows.inputFiles())
 
-    def test_a_snapshot_replaces_the_earlier_folders_without_removing_them(self, store, tmp_path):
+    def test_a_snapshot_replaces_only_crowded_dates_and_removes_nothing(self, store, tmp_path):
         before, rows = written_files(tmp_path), tuples(store.read(self.PRICES))
-        store.compact([self.PRICES], most_parts=2)
+        store.compact([self.PRICES], most_parts=1)
         assert_same_rows(store.read(self.PRICES), rows)
-        assert len(store.superseded(self.PRICES)) == 3 and before.items() < written_files(tmp_path).items()
+        assert [path.rpartition("/")[2] for path in store.superseded(self.PRICES)] == ["part_date=2025-01-01"] * 2
+        assert before.items() < written_files(tmp_path).items()
+
+    def test_rows_without_a_key_are_rewritten_once_per_level(self, spark, tmp_path):
+        store, numbers = Store(spark, str(tmp_path)), StoredTable("numbers", "id long")
+        for number in range(13):
+            with store.new_batch(f"load-{number}") as batch:
+                batch.write(numbers, spark.range(number, number + 1))
+            store.compact([numbers], most_parts=2)
+        assert_same_rows(store.read(numbers).select("id"), [(number,) for number in range(13)])
+        assert len({path.rpartition("/")[0] for path in store.read(numbers).inputFiles()}) == 3
+        assert spark.read.parquet(f"{tmp_path}/*/numbers").count() == 13 + 3 + 3 + 9 + 3
 
     def test_a_few_changes_to_a_large_table_are_applied_by_broadcast(self, spark, tmp_path):
         store, day = Store(spark, str(tmp_path)), date(2025, 1, 1)

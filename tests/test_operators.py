@@ -12,12 +12,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from mealgrid.functions.geo import point_at
+from mealgrid.operators.centres import with_centres
 from mealgrid.operators.components import connected_components
 from mealgrid.operators.cooccurrence import top_companions
+from mealgrid.operators.differences import table_differences
 from mealgrid.operators.edit_distance import edit_distance_join
 from mealgrid.operators.json_objects import extract_fields
 from mealgrid.operators.lookalikes import lookalikes
 from mealgrid.operators.pagerank import pagerank
+from mealgrid.operators.periods import with_least_valid
 from mealgrid.operators.quantiles import exact_median
 from mealgrid.operators.ranking import with_overall_position
 from mealgrid.operators.sequences import with_position, with_previous, with_total_before
@@ -58,6 +61,15 @@ class TestSkew:
             assert largest_task_share(facts.join(lookup, "key")) > 0.75
             assert largest_task_share(lookup_join(facts, lookup, ["key"])) < 0.5
 
+    def test_a_hot_key_is_found_however_well_it_compresses(self, spark):
+        constant = materialize(spark.range(500_000, numPartitions=1).selectExpr("7 AS key"))
+        assert len(find_hot_keys(constant, ["key"]).hashes) == 1
+
+    def test_more_tasks_split_more_hot_keys(self, spark):
+        facts = spark.range(1500 * 20).selectExpr("id % 1500 AS key")
+        with settings(spark, {**AS_IF_HUGE, "spark.sql.shuffle.partitions": "400"}):
+            assert len(find_hot_keys(facts, ["key"]).hashes) == 1500
+
     def test_a_tiled_join_splits_a_key_that_is_large_on_either_side(self, spark, table):
         facts, lookup = table(self.FACTS, "key long, n long"), table(self.LOOKUP, "key long, copy long")
         for left, right in permutations([facts, lookup]):
@@ -164,6 +176,13 @@ class TestSpatial:
             pairs_within(points("a", left), points("b", right), miles).select("a", "b", "tenths"), expected
         )
 
+    def test_a_remote_point_among_many_gets_a_centre(self, points):
+        random = Random(8)
+        crowd = [(random.gauss(0, 0.01), random.gauss(0, 0.01)) for _ in range(20_000)]
+        located = points("place", [*crowd, (60.0, 0.0), (60.0, 10.0)]).where("point IS NOT NULL")
+        placed = with_centres(materialize(located.selectExpr("*", "1 AS weight")), "place", "weight", 3)
+        assert sorted(size for _, size in tuples(placed.groupBy("number").count())) == [1, 1, 20_000]
+
     def test_diameters(self, points):
         random = Random(3)
         groups = [scattered(random, size) for size in (1, 2, 3, 3, 4, 5, 8, 13, 400)]
@@ -248,15 +267,63 @@ def test_similar_pairs_across_all_signature_widths(table, threshold):
     assert_same_rows(similar_pairs(as_owners(table, sets), threshold), expected)
 
 
-def test_lookalikes_miss_nobody_when_full_recall_is_asked_for(table):
+def test_lookalikes_leave_nobody_short(table):
     sets = families_of_sets(Random(5), [1, 2, 3, 4, 6, 8, 10, 13, 30] * 8, vocabulary=90)
-    found = tuples(lookalikes(as_owners(table, sets), partners=5, least_recall=1.0))
+    found = tuples(lookalikes(as_owners(table, sets), partners=5))
     assert all(a != b and jaccard == len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.5 for a, b, jaccard in found)
     possible = {a: min(5, sum(2 * len(x & y) >= len(x | y) for y in sets) - 1) for a, x in enumerate(sets)}
     assert Counter(a for a, _, _ in set(found)) == Counter(possible)
 
 
-@pytest.mark.parametrize("hot_key_rows", ["4", "100", "1000000"], ids=["too many giants", "some giants", "no giants"])
+def test_sets_that_differ_by_one_item_are_paired_at_every_size_among_strangers(table):
+    pairs = [range(100 * size, 101 * size + more) for size in range(1, 16) for more in (0, 1)]
+    strangers = [range(10_000 + 10 * (owner % 100), 10_003 + 10 * (owner % 100)) for owner in range(800)]
+    found = lookalikes(as_owners(table, [*pairs, *strangers]), partners=5).where(f"owner < {len(pairs)}")
+    assert_same_rows(found.drop("jaccard"), [(owner, owner ^ 1) for owner in range(len(pairs))])
+
+
+def test_least_valid_among_many_overlapping_periods(spark, table):
+    random = Random(9)
+    spans = [(start, start + random.choice([1, 2, 9, 60])) for start in random.choices(range(900), k=150)]
+    periods = [(1, value, *span) for value, span in enumerate([*spans, (None, 40), (950, None)])] + [(2, 0, None, None)]
+    moments = [(key, moment) for key in (1, 2, 3) for moment in range(-1, 1000)]
+
+    def least(key, moment):
+        holding = (v for k, v, a, b in periods if k == key and (a is None or a <= moment) and (b is None or moment < b))
+        return key, moment, min(holding, default=None)
+
+    stored = table(moments, "key long, moment long"), table(periods, "key long, value long, valid_from long, valid_to long")
+    with settings(spark, AS_IF_HUGE):
+        assert_same_rows(with_least_valid(*stored, "key", "moment"), [least(*row) for row in moments])
+
+
+class TestDifferences:
+    SCHEMA = "key long, status string, `a.b` array<long>"
+
+    def test_rows_cancel_one_for_one_and_nulls_are_equal(self, table):
+        same = [(0, None, None), (None, "x", [1]), (4, "x", [1])]
+        expected = table([*same, (1, "x", []), (None, "x", [1]), (3, "x", [1]), (3, "y", [2]), (4, "X", [1])], self.SCHEMA)
+        actual = table([*same, (2, "x", []), (3, "x", [2]), (3, "y", [1]), (4, None, [1, None])], self.SCHEMA)
+        assert_same_rows(
+            table_differences(expected, actual.select("`a.b`", "status", "key"), ["key"]),
+            [
+                (1, "missing", 1, 0, 1, 0, []),
+                (2, "added", 0, 1, 0, 1, []),
+                (None, "changed", 2, 1, 1, 0, []),
+                (3, "changed", 2, 2, 2, 2, []),
+                (4, "changed", 2, 2, 1, 1, ["a.b", "status"]),
+            ],
+        )
+        assert table_differences(expected, expected, expected.columns).isEmpty()
+
+    def test_other_columns_and_unknown_keys_are_refused(self, spark):
+        rows = spark.range(1)
+        for other, keys in [(rows.toDF("key"), ["id"]), (rows.selectExpr("int(id) AS id"), ["id"]), (rows, ["key"])]:
+            with pytest.raises(ValueError):
+                table_differences(rows, other, keys)
+
+
+@pytest.mark.parametrize("hot_key_rows", ["4", "100", "1000000"], ids=["mostly giants", "some giants", "no giants"])
 def test_top_companions(spark, table, hot_key_rows):
     random = Random(6)
     baskets = [random.sample(range(150), size) for size in [150, 110, 60, 25, *random.choices(range(1, 10), k=160)]]

@@ -12,14 +12,7 @@ from mealgrid.plans.reports.nearest_supplier import nearest_supplier_report
 from mealgrid.plans.reports.recipe_suggestion import recipe_suggestion_report
 from mealgrid.plans.reports.urgent_orders import build_urgent_orders_report, urgent_orders_report
 from mealgrid.sources.tables import Tables
-from tests.support import AS_IF_HUGE, assert_same_rows, settings, tuples, write_tables
-
-MILES_PER_DEGREE = 111_195.08 / 1609
-
-
-def city(city_id, name, state, miles_east=0.0):
-    point = None if miles_east is None else {"lat": 0.0, "lon": miles_east / MILES_PER_DEGREE}
-    return city_id, name, None, state, point
+from tests.support import AS_IF_HUGE, assert_same_rows, city, settings, tuples, write_tables
 
 
 def event(session, moment, kind, recipe=None):
@@ -152,7 +145,7 @@ class TestUrgentOrders:
         ]
 
     @pytest.mark.parametrize("limit, expected", [(2, [30, 31]), (20, list(range(30, 50))), (None, list(range(30, 99)))])
-    def test_customers_without_lines_never_crowd_others_off_the_shortlist(self, spark, tmp_path, limit, expected):
+    def test_customers_without_lines_never_crowd_others_off_the_list(self, spark, tmp_path, limit, expected):
         data_dir = write_tables(
             tmp_path,
             customer=[(key, "AUTOMOBILE") for key in range(99)],
