@@ -20,17 +20,17 @@ ALLOWED_TOPICS = """news wiki docs library science history museum university sch
     kitchen garden travel weather health music theatre books forum community city government nature
     mathematics engineering language photography reference""".split()
 _MEANINGLESS_NAMES = 200
-# Where a topic can stand in a URL.
+# Where a topic can stand in a URL, alone or beside a second word that changes from topic to topic.
 _SHAPES = (
-    "https://%s.example.com/",
-    "http://www.%s.example.org/index.html",
-    "https://m.%s.example.net/about",
-    "https://blog.%s-online.example.com/2024/05/post",
-    "http://%s-hub.example.net/page/7",
-    "https://www.best-%s.example.com/list",
-    "http://my-%s.example.org/",
-    "https://example.net/%s/",
-    "https://www.example.org/topics/%s.html",
+    "https://%1$s.example.com/",
+    "http://www.%1$s.example.org/%2$s.html",
+    "https://m.%1$s%2$s.example.net/about",
+    "https://blog.%1$s-%2$s.example.com/2024/05/post",
+    "http://%1$s-%2$s.example.net/page/7",
+    "https://www.%2$s-%1$s.example.com/list",
+    "http://%2$s%1$s.example.org/",
+    "https://example.net/%1$s/",
+    "https://www.example.org/%2$s/%1$s.html",
 )
 
 
@@ -39,7 +39,8 @@ def starter_urls(spark: SparkSession) -> DataFrame:
     draw = random.Random(0)
     names = ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 9))) for _ in range(_MEANINGLESS_NAMES)]
     topics = F.split(F.lit(" ".join([*BLOCKED_TOPICS, *ALLOWED_TOPICS, *names])), " ")
-    urls = F.array(*(F.format_string(shape, "topic") for shape in _SHAPES))
+    second_words = (F.lower(F.conv(F.hex(F.hash("topic", F.lit(shape))), 16, 36)).substr(-5, 5) for shape in _SHAPES)
+    urls = F.array(*(F.format_string(shape, "topic", word) for shape, word in zip(_SHAPES, second_words)))
     return (
         spark.range(1, numPartitions=1)
         .select(F.explode(topics).alias("topic"))

@@ -78,7 +78,7 @@ class UrlModel:
 
 
 def train_url_model(labelled: DataFrame, *, buckets: int = 1 << 15, penalty: float = 3e-4) -> UrlModel:
-    """Fit the model to a table of ``url`` and boolean ``blocked``, with an L2 ``penalty``.
+    """Fit the model to a table of ``url`` and boolean ``blocked``, with an L2 ``penalty``. Both labels weigh the same.
 
     Rows with a null in either column are ignored, and repeated rows count each time. Unless both
     labels occur there is nothing to tell apart, and every URL gets the smoothed share of blocked
@@ -92,7 +92,8 @@ def train_url_model(labelled: DataFrame, *, buckets: int = 1 << 15, penalty: flo
     if not (blocked and allowed):
         return UrlModel([0.0], math.log((blocked + 1) / (allowed + 1)))
     features = HashingTF(numFeatures=buckets, inputCol="grams", outputCol="features").transform(examples)
-    fitted = LogisticRegression(regParam=penalty, standardization=False, tol=1e-3).fit(features)
+    balanced = features.withColumn("weight", F.when(F.col("label") == 1, allowed / blocked).otherwise(1.0))
+    fitted = LogisticRegression(regParam=penalty, standardization=False, tol=1e-3, weightCol="weight").fit(balanced)
     return UrlModel(fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 
