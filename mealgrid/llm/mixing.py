@@ -2,8 +2,9 @@
 
 A document with ``t`` tokens and posterior ``p`` that is sampled at rate ``r`` is expected to give
 ``r * t * p[d]`` tokens to domain ``d``. The rates minimise the squared gaps between those totals and the
-targets, each divided by the domain's size, by gradient descent projected onto ``0 <= r <= max_rate``.
-With a document's step scaled by ``1 / t``, a step of full length never overshoots (Andersen and Kak, 1984).
+targets by gradient descent, projected onto ``0 <= r <= max_rate``. The gaps are weighted by the inverse of
+the domains' overlap, the sum of ``t * p[d] * p[e]``, and a document's step is scaled by ``1 / t``. A step
+of full length then never overshoots, and domains that are hard to tell apart do not slow the descent.
 
 Every step is one distributed sum over a narrow table. It changes a rate by the document's posterior
 times one number per domain, so these few numbers define all rates and no rate is ever stored.
@@ -22,6 +23,8 @@ from mealgrid.sources.scratch import WorkTable
 
 # Part of a domain's tokens lie in other domains' documents, so a default mix does not ask for all of them.
 _USABLE_SHARE = 0.95
+# Keeps the overlap invertible when two domains cannot be told apart at all.
+_RIDGE = 0.02
 
 
 def _rate(posterior: Column, start: float, steps: list[list[float]], max_rate: float) -> Column:
@@ -42,6 +45,16 @@ def _domain_tokens(members: DataFrame, rate: Column, domains: int) -> np.ndarray
     return np.array(weighted.agg(F.array(*sums)).first()[0], float)
 
 
+def _overlap(members: DataFrame, domains: int) -> np.ndarray:
+    """The tokens that each two domains have in common. A row adds up to all the tokens of its domain."""
+    shares = members.select("*", F.posexplode("posterior").alias("domain", "share"))
+    sums = F.array(*(F.expr(f"sum(tokens * share * posterior[{other}])") for other in range(domains)))
+    overlap = np.zeros((domains, domains))
+    for domain, row in shares.groupBy("domain").agg(sums).collect():
+        overlap[domain] = row
+    return overlap
+
+
 @dataclass(frozen=True)
 class Mixture:
     """Fitted rates, with the tokens that were ``wanted`` of each domain and those that are ``expected``."""
@@ -76,27 +89,30 @@ def fit_mixture(
     total_tokens: float | None = None,
     max_rate: float = 4.0,
     tolerance: float = 1e-4,
+    max_steps: int = 40,
 ) -> Mixture:
     """Fit rates at which all of ``docs`` are expected to give each domain its weight in ``targets``.
 
     Tokens are words. Domains without a target get none, and the weights of those that have tokens are
     scaled to add up to 1. The mix has ``total_tokens``: by default as many as the corpus, or fewer
-    if ``max_rate`` would not let the scarcest domain fill its share. Descent ends when a step moves less
-    than ``tolerance`` of the mix. Targets that the posteriors cannot meet get the closest fit, which
-    ``Mixture.expected`` shows. If no target names a domain with tokens, nothing is resampled.
+    if ``max_rate`` would not let the scarcest domain fill its share. Descent ends when a step moves
+    less than ``tolerance`` of the mix, or after ``max_steps``. ``Mixture.expected`` shows how close it came,
+    which matters if the posteriors cannot meet the targets. If no target names a domain with tokens,
+    nothing is resampled.
     """
     if max_rate <= 0 or tolerance <= 0 or any(weight < 0 for weight in targets.values()):
         raise ValueError("max_rate and tolerance must be positive, and no weight may be negative")
     domains = len(model.domains)
     members = WorkTable(docs.select(model.membership("text").alias("membership")).select("membership.*"))
-    available = _domain_tokens(members.rows, F.lit(1.0), domains)
+    overlap = _overlap(members.rows, domains)
+    available = overlap.sum(axis=1)
     weights = np.array([targets.get(domain, 0) for domain in model.domains], float)
     wanted = _wanted_tokens(weights, available, total_tokens, max_rate)
 
     start = min(wanted.sum() / available.sum() if wanted.any() else 1.0, max_rate)
     steps, expected, moved = [], start * available, np.inf
-    while wanted.any() and moved > tolerance * wanted.sum():
-        steps.append(((wanted - expected) / np.maximum(available, 1)).tolist())
+    while wanted.any() and moved > tolerance * wanted.sum() and len(steps) < max_steps:
+        steps.append(np.linalg.solve(overlap + np.diag(_RIDGE * available + 1), wanted - expected).tolist())
         reached = _domain_tokens(members.rows, _rate(F.col("posterior"), start, steps, max_rate), domains)
         expected, moved = reached, np.abs(reached - expected).sum()
     members.discard()

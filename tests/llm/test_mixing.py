@@ -55,6 +55,17 @@ def test_rates_stay_within_their_bounds_when_targets_are_out_of_reach(docs, mode
     assert mixture.expected["books"] < mixture.wanted["books"]
 
 
+def test_domains_that_are_hard_to_tell_apart_take_few_steps(spark):
+    draw = random.Random(8)
+    rows = [
+        (doc_id, " ".join(prose(draw, 30, "common", 50) + prose(draw, draw.randrange(2), source, 5)), source)
+        for doc_id, source in enumerate(["web", "code"] * 1000)
+    ]
+    docs = frame(spark, rows, SOURCED)
+    mixture = fit_mixture(docs, train_domain_model(docs, "source"), {"web": 0.6, "code": 0.4})
+    assert mixture.expected == pytest.approx(mixture.wanted, rel=1e-3) and len(mixture.steps) < 10
+
+
 def test_without_labels_every_row_stays(spark):
     rows = [(1, "word " * 500_000, None), (2, None, None)]
     docs = frame(spark, rows, SOURCED)
