@@ -241,8 +241,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window: int = 10
     A row is judged by its own text, even if its ``doc_id`` is null or shared. Null and empty texts stay.
     """
     row_key = F.xxhash64("doc_id", "text").alias("doc_id")
-    index = build_phrase_index(docs.select(row_key, "text"))
+    folder = new_folder(docs.sparkSession, "phrase-index")
+    index = build_phrase_index(docs.select(row_key, "text"), folder.path)
     hit = find_benchmark_passages(index, benchmark, window=window, slop=slop).where("n_hit > 0")
     contaminated = materialize(hit.select("doc_id").distinct())
+    folder.remove()
     keyed = docs.select(row_key, F.struct("*").alias("row"))
     return lookup_join(keyed, contaminated, ["doc_id"], "left_anti").select("row.*")

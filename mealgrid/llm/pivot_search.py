@@ -57,7 +57,8 @@ def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     largest = math.sqrt(_squared_lengths(queries).max() * _squared_lengths(vectors).max())
     if largest >= 2**63:
         raise OverflowError("inner products may exceed 64 bits; quantise the vectors more coarsely")
-    return (queries.astype(float) @ vectors.T.astype(float)).astype(np.int64) if largest < 2**52 else queries @ vectors.T
+    kind = float if largest < 2**52 else np.int64
+    return (queries.astype(kind) @ vectors.T.astype(kind)).astype(np.int64)
 
 
 def _score_bound(squares: np.ndarray, distance: np.ndarray, inner: np.ndarray, outer: np.ndarray) -> np.ndarray:
@@ -120,8 +121,8 @@ def build_pivot_index(vectors: DataFrame, *, region_rows: int = 2048, max_pivots
             keys = [distances.argmin(axis=1), distances.min(axis=1), _squared_lengths(matrix)]
             yield pa.record_batch([*batch.columns, *keys], ["vec_id", "vector", "pivot", "distance", "square"])
 
-    keyed = rows.rows.mapInArrow(add_keys, "vec_id long, vector array<long>, pivot long, distance double, square double")
-    entries = materialize(keyed)
+    columns = "vec_id long, vector array<long>, pivot long, distance double, square double"
+    entries = materialize(rows.rows.mapInArrow(add_keys, columns))
     rows.discard()
     extent = ("count(*) AS vectors", "min(distance) AS inner", "max(distance) AS outer", "max(square) AS square")
     return PivotIndex(pivots, entries, materialize(entries.groupBy("pivot").agg(*map(F.expr, extent))))

@@ -14,7 +14,8 @@ KEYS = 20_000
 
 
 def shards_under(spark, *trees):
-    return tuples(spark.range(KEYS).select(*(placement(F.col("id"), t)["shard"].alias(f"s{n}") for n, t in enumerate(trees))))
+    shards = (placement(F.col("id"), tree)["shard"].alias(f"under_{number}") for number, tree in enumerate(trees))
+    return tuples(spark.range(KEYS).select(*shards))
 
 
 def assert_gapless(rows):

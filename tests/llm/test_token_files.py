@@ -1,7 +1,6 @@
 import random
 import zlib
 from itertools import accumulate
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -58,7 +57,7 @@ def test_sample_reads_back_as_the_library_encodes_it(spark, tmp_path):
     expected = library_documents(sorted(sample_rows("sf0.01", "documents", "doc_id", "text")))
     assert result.schema.simpleString() == "struct<doc_id:bigint,start:bigint,n_tokens:bigint,ids_crc32:bigint>"
     assert_same_rows(result, [(*row[:3], zlib.crc32(row[3])) for row in expected])
-    assert sum(file.stat().st_size for file in Path(tmp_path).rglob("*.parquet")) < 1.3 * sum(row[2] for row in expected)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 1.3 * sum(row[2] for row in expected)
 
 
 @pytest.mark.parametrize("tokenizer_file", [BYTE_BPE, "word_bpe_49k.json"])
