@@ -3,8 +3,12 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus tables, and works
 on all that the stage before it kept. Each gives an empty result for an empty table, reads texts
 of any length whole, and passes further columns through.
+
+As a script, ``corpus_pipeline.py DATA OUTPUT`` runs all stages and writes the shards to a new folder.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mealgrid.llm.domains import train_domain_model
@@ -12,9 +16,10 @@ from mealgrid.llm.jaccard_join import drop_near_duplicates
 from mealgrid.llm.mixing import fit_mixture, resample
 from mealgrid.llm.phrase_index import drop_contaminated
 from mealgrid.llm.queries import LANGUAGE_WEIGHTS, SHARDS, training_labels
-from mealgrid.llm.sharding import assign_shards, even_tree
+from mealgrid.llm.sharding import assign_shards, even_tree, write_shards
 from mealgrid.llm.tables import read_table
 from mealgrid.llm.toxicity import drop_toxic, train_toxicity_model
+from mealgrid.session import build_session
 from mealgrid.sources import scratch
 
 
@@ -80,3 +85,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = folder
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Write the shards of a folder's documents, and remove the working data."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the shards")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    try:
+        write_shards(run(spark, options.data_dir), options.output)
+    finally:
+        scratch.clear(spark)
+
+
+if __name__ == "__main__":
+    main()
