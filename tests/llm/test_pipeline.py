@@ -29,7 +29,7 @@ def corpus_dir(spark, tmp_path_factory):
     )
 
 
-def test_each_stage_removes_its_own_cases_and_the_run_chains_them(spark, corpus_dir):
+def test_each_stage_removes_its_own_cases_and_the_run_chains_them(spark, corpus_dir, tmp_path):
     docs, removed = spark.read.parquet(f"{corpus_dir}/documents.parquet"), {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
@@ -39,7 +39,8 @@ def test_each_stage_removes_its_own_cases_and_the_run_chains_them(spark, corpus_
     assert removed == {"toxicity": TOXIC, "near_duplicates": NEAR_COPIES, "decontamination": LEAKED, "sharding": set()}
     german_share = LANGUAGE_WEIGHTS["de"] / (LANGUAGE_WEIGHTS["de"] + LANGUAGE_WEIGHTS["en"])
     assert docs.where("lang = 'de'").count() / docs.count() == pytest.approx(german_share, abs=0.06)
-    assert_same_rows(corpus_pipeline.run(spark, corpus_dir), tuples(docs))
+    corpus_pipeline.main([corpus_dir, str(tmp_path / "shards")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "shards")).select(docs.columns), tuples(docs))
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
