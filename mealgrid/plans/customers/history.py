@@ -41,8 +41,8 @@ def supplier_demand_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     city_map = CityMap(tables["us_cities"])
     nearest = city_map.nearest_suppliers(tables["supplier_info"]).select("city_id", "supplier_id")
-    versions = city_map.attach(city_map.located_addresses(address_history(spark, data_dir)), nearest, "left", ["city_id"])
-    periods = versions.selectExpr(
+    versions = city_map.located_addresses(address_history(spark, data_dir))
+    periods = city_map.attach(versions, nearest, "left", on=["city_id"]).selectExpr(
         "customer_id AS user_id", "valid_from", "valid_to", "struct(address_id, valid_to, supplier_id) AS value"
     )
     views = view_events(signed_in(tables["website_activity"])).select("user_id", "event_id", "event_timestamp")

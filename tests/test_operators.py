@@ -292,7 +292,8 @@ def test_least_valid_among_many_overlapping_periods(spark, table):
         holding = (v for k, v, a, b in periods if k == key and (a is None or a <= moment) and (b is None or moment < b))
         return key, moment, min(holding, default=None)
 
-    stored = table(moments, "key long, moment long"), table(periods, "key long, value long, valid_from long, valid_to long")
+    stored = [table(moments, "key long, moment long")]
+    stored.append(table(periods, "key long, value long, valid_from long, valid_to long"))
     with settings(spark, AS_IF_HUGE):
         assert_same_rows(with_least_valid(*stored, "key", "moment"), [least(*row) for row in moments])
 
@@ -302,8 +303,9 @@ class TestDifferences:
 
     def test_rows_cancel_one_for_one_and_nulls_are_equal(self, table):
         same = [(0, None, None), (None, "x", [1]), (4, "x", [1])]
-        expected = table([*same, (1, "x", []), (None, "x", [1]), (3, "x", [1]), (3, "y", [2]), (4, "X", [1])], self.SCHEMA)
-        actual = table([*same, (2, "x", []), (3, "x", [2]), (3, "y", [1]), (4, None, [1, None])], self.SCHEMA)
+        lost = [(1, "x", []), (None, "x", [1]), (3, "x", [1]), (3, "y", [2]), (4, "X", [1])]
+        gained = [(2, "x", []), (3, "x", [2]), (3, "y", [1]), (4, None, [1, None])]
+        expected, actual = table(same + lost, self.SCHEMA), table(same + gained, self.SCHEMA)
         assert_same_rows(
             table_differences(expected, actual.select("`a.b`", "status", "key"), ["key"]),
             [

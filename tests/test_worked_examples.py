@@ -220,8 +220,9 @@ class TestSessions:
 
     def test_a_view_counts_once_in_four_windows_unless_a_day_late(self, check):
         rows = log(("s", 0, view_of("b")), ("s", 14.99, view_of("a")), ("s", 15, view_of("b")))
-        just_in_time, too_late = ((9, "s", 1, at(0), view_of(r), at(1440 + late)) for r, late in [("c", 0), ("A", 0.01)])
-        earlier = [(at(start), rank, recipe, 1) for start in [-45] for rank, recipe in enumerate("abc", 1)]
+        just_in_time = (9, "s", 1, at(0), view_of("c"), at(1440))
+        too_late = (9, "s", 1, at(0), view_of("A"), at(1440.01))
+        earlier = [(at(-45), 1, "a", 1), (at(-45), 2, "b", 1), (at(-45), 3, "c", 1)]
         both = [(at(start), *place) for start in (-30, -15, 0) for place in [(1, "b", 2), (2, "a", 1), (3, "c", 1)]]
         expected = [*earlier, *both, (at(15), 1, "b", 1)]
         check("stream_top_recipes", expected, website_activity=[*rows, *rows, just_in_time, too_late])
