@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealgrid.operators.skew import lookup_join
-from mealgrid.sources.scratch import materialize
+from mealgrid.sources.scratch import WorkTable, materialize
 
 # Word stems that licences spell in two ways, and the spelling that stands for both.
 EQUIVALENT_SPELLINGS = {
@@ -72,7 +72,7 @@ def license_digests(known: DataFrame) -> DataFrame:
     return usable.groupBy(canonical_digest(F.col("text")).alias("digest")).agg(F.min("license").alias("license"))
 
 
-def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
+def scan_licenses(docs: DataFrame, known: DataFrame, *, broadcast_bytes: int = 16 << 20) -> DataFrame:
     """Look up every entire ``text``, and each of its lines, among the ``known`` licence texts and notices.
 
     One row per document: ``doc_id``; ``digest`` of its canonical text; ``whole_text_license``, the
@@ -81,7 +81,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
 
     A null or empty text has the digest of nothing and no licence. Rows that agree in id and
     canonical text give one row, a null id being an id like any other. Other columns are ignored,
-    and an empty table gives an empty result. No text is shuffled.
+    and an empty table gives an empty result. No text is shuffled. The known digests are broadcast if
+    they take at most ``broadcast_bytes``; beyond that the join shuffles digests and salts the common ones.
     """
     # A generator keeps the optimizer from repeating the normalisation for each use of its result.
     canonical = docs.select("doc_id", F.explode(F.array(_canonical_lines(F.col("text")))).alias("lines"))
@@ -90,7 +91,11 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     lookups = digests.select(
         "doc_id", F.col("digests")[0].alias("text_digest"), F.posexplode_outer("digests").alias("line", "digest")
     )
-    found = lookup_join(lookups, materialize(license_digests(known)), ["digest"], "left")
+    catalogue = WorkTable(license_digests(known), bytes="coalesce(sum(octet_length(digest || license)), 0)")
+    if catalogue.measured["bytes"] <= broadcast_bytes:
+        found = lookups.join(catalogue.rows.hint("broadcast"), "digest", "left")
+    else:
+        found = lookup_join(materialize(lookups), catalogue.rows, ["digest"], "left")
     return (
         found.where("line = 0 OR license IS NOT NULL")
         .groupBy("doc_id", F.col("text_digest").alias("digest"))

@@ -34,7 +34,8 @@ def test_entire_texts_match_whatever_their_layout_but_not_with_other_wording(spa
 
 
 def test_notices_in_long_and_repeated_rows(spark):
-    text = "filler\n" * 100_000 + "// SPDX-License-Identifier: MIT\nNot released under the MIT License\nAll rights reserved"
+    text = "filler\n" * 100_000
+    text += "// SPDX-License-Identifier: MIT\nNot released under the MIT License\nAll rights reserved"
     rows = [(1, text), (1, text), (None, "Licenced under GPLv3."), (None, "other")]
     docs = with_clashes(frame(spark, rows), "license", "digest", "line", "lines")
     assert_same_rows(
@@ -51,8 +52,9 @@ def test_notices_in_long_and_repeated_rows(spark):
         ([], [("a", "ours")], []),
     ],
 )
-def test_odd_and_empty_tables(spark, docs, known, expected):
-    found = scan_licenses(frame(spark, docs), frame(spark, known, KNOWN))
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000])
+def test_odd_and_empty_tables(spark, docs, known, expected, broadcast_bytes):
+    found = scan_licenses(frame(spark, docs), frame(spark, known, KNOWN), broadcast_bytes=broadcast_bytes)
     assert_same_rows(found.select("doc_id", "whole_text_license"), enumerate(expected, 1))
 
 
