@@ -84,21 +84,25 @@ def _sketches(masks: DataFrame) -> DataFrame:
     return masks.groupBy("code").agg(F.expr(f"struct(array({', '.join(folded)}) AS bits, {hidden} AS hidden) sketch"))
 
 
-def _contenders(members: DataFrame, last_of_best: DataFrame, round_number: int) -> DataFrame:
-    """Pair each item with those of this round's members of its giants that could displace the last of its best."""
+def _could_displace(*bounds: str) -> str:
+    """Whether ``other_code`` could displace the last of an item's best, if they share no more than any bound."""
+    most = f"least({', '.join(('remaining', 'peers.remaining', *bounds))})"
+    return f"(baskets IS NULL OR ({most}, last_code) > (baskets, other_code))"
 
-    def could_displace(*bounds: str) -> str:
-        return f"(baskets IS NULL OR (least({', '.join(bounds)}), last_code) > (baskets, other_code))"
 
-    due = members.where(f"round = {round_number}")
-    due = due.selectExpr("struct(giant, remaining) AS peers", "code AS other_code", "sketch AS other")
+def _visits(members: DataFrame, due: DataFrame, last_of_best: DataFrame) -> DataFrame:
+    """Each member with the groups of ``peers`` in its giant whose first could displace the last of its best."""
     groups = due.groupBy("peers").agg(F.expr("min(other_code) AS other_code")).selectExpr("peers.giant", "*")
-    visits = lookup_join(lookup_join(members, last_of_best, ["code"], "left"), materialize(groups), ["giant"])
-    visits = materialize(visits.where(could_displace("remaining", "peers.remaining")).drop("other_code"))
+    seekers = lookup_join(members, last_of_best, ["code"], "left")
+    return lookup_join(seekers, materialize(groups), ["giant"]).where(_could_displace()).drop("other_code")
+
+
+def _contenders(visits: DataFrame, due: DataFrame) -> DataFrame:
+    """The distinct pairs of a visitor and a peer that the sketches do not rule out."""
     shared_bits = (f"bit_count(sketch.bits[{word}] & other.bits[{word}])" for word in range(_SKETCH_WORDS))
     by_sketch = " + ".join([*shared_bits, "least(sketch.hidden, other.hidden)"])
-    met = tiled_join(visits, due, "peers").where(could_displace("remaining", "peers.remaining", by_sketch))
-    return met.where("code <> other_code").select("code", "other_code")
+    met = tiled_join(visits, due, "peers").where(f"code <> other_code AND {_could_displace(by_sketch)}")
+    return met.select("code", "other_code").distinct()
 
 
 def _best_with_giants(ordinary_pairs: DataFrame, members: DataFrame, count: int) -> DataFrame:
@@ -110,7 +114,13 @@ def _best_with_giants(ordinary_pairs: DataFrame, members: DataFrame, count: int)
     sketched = WorkTable(lookup_join(members, _sketches(masks), ["code"], bounded_by=masks), rounds="max(round) + 1")
     for round_number in range(sketched.measured["rounds"]):
         last_of_best = best.where(f"rank = {count}").selectExpr("code", "baskets", "other_code AS last_code")
-        contenders = materialize(_contenders(sketched.rows, last_of_best, round_number).distinct())
+        due = sketched.rows.where(f"round = {round_number}")
+        due = due.selectExpr("struct(giant, remaining) AS peers", "code AS other_code", "sketch AS other")
+        visits = WorkTable(_visits(sketched.rows, due, last_of_best), rows="count(*)")
+        # Later members have higher codes than this round's, and so no better chance.
+        if not visits.measured["rows"]:
+            break
+        contenders = materialize(_contenders(visits.rows, due))
         # A pair that also shares ordinary baskets is undercounted here, but has had its chance in full.
         either = best.drop("rank").union(_shared_giants(contenders, masks)).groupBy("code", "other_code")
         best = materialize(_best(either.agg(F.expr("max(baskets) AS baskets")), count))
