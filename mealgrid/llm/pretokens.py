@@ -1,17 +1,17 @@
-"""Cutting texts where no token can span the cut, so that a task tokenises each distinct piece only once."""
+"""Cutting texts where no token can span the cut, so that each distinct piece of a batch is tokenised once."""
 
 import os
-from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
-from mealgrid.llm.arrays import Ragged
+from mealgrid.llm.arrays import Ragged, offsets_of
+from mealgrid.llm.texts import text_slices
 
-_REMEMBERED_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 128
+# The more text is cut at once, the smaller the share of its pre-tokens that are distinct.
+PRETOKEN_BATCH_BYTES = 32 << 20
 
 
 def read_tokenizer(name: str) -> bytes:
@@ -19,19 +19,24 @@ def read_tokenizer(name: str) -> bytes:
     return Path(os.environ.get("TOKENIZER_DIR", ""), name).read_bytes()
 
 
+def _within(data: np.ndarray, first_and_last: bytes) -> np.ndarray:
+    return (data >= first_and_last[0]) & (data <= first_and_last[1])
+
+
 def cut_points(text: Ragged) -> np.ndarray:
     """The byte positions at which pre-tokens begin, followed by the end of the last.
 
-    Texts are cut before a space or line feed that follows a visible character, and before a full
-    stop or comma that follows a letter from a to z.
+    Texts are cut before a space or line feed that follows a visible character, between such a line feed
+    and a capital from A to Z, and between a small Latin letter and the punctuation from ``!`` to ``/``.
     """
     data = np.concatenate((np.zeros(3, np.uint8), text.values, np.zeros(1, np.uint8)))
     here, last, second_last, third_last = data[3:], data[2:-1], data[1:-2], data[:-3]
     # In UTF-8, white space beyond ASCII and SentencePiece's space mark all begin with C2, E1, E2 or E3.
-    follows_visible = (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
-    follows_letter = (last >= ord("a")) & (last <= ord("z"))
+    follows_visible = (last > 0x20) & (second_last != 0xC2) & ~_within(third_last, b"\xe1\xe3")
     cuts = follows_visible & ((here == ord(" ")) | (here == ord("\n")))
-    cuts |= follows_letter & ((here == ord(".")) | (here == ord(",")))
+    cuts[1:] |= cuts[:-1] & (last[1:] == ord("\n")) & _within(here[1:], b"AZ")
+    # The letters from à to ö are C3 A0 to C3 B6.
+    cuts |= _within(here, b"!/") & (_within(last, b"az") | (second_last == 0xC3) & _within(last, b"\xa0\xb6"))
     cuts[text.offsets] = True
     return np.flatnonzero(cuts)
 
@@ -46,30 +51,18 @@ def would_be_cut(tokens: list[str]) -> bool:
 class PreTokens:
     """A batch of texts as its ``distinct`` pre-tokens and, in ``by_text``, each text's positions in that list."""
 
-    distinct: list[bytes]
+    distinct: pa.Array
     by_text: Ragged
 
     @classmethod
     def of(cls, texts: pa.Array) -> "PreTokens":
-        """Cut whole texts. A null or empty text has no pre-tokens."""
-        text = Ragged.from_bytes(texts)
-        cuts = cut_points(text)
-        pieces = Ragged(text.values, cuts).to_bytes().dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return cls(distinct, Ragged(pieces.indices.to_numpy(), np.searchsorted(cuts, text.offsets)))
-
-
-class Memo:
-    """A batch function of pre-tokens that remembers its answers, and starts afresh when they fill its memory."""
-
-    def __init__(self, compute: Callable[[list[bytes]], list]):
-        self._compute, self._known, self._size = compute, {}, 0
-
-    def __call__(self, pieces: list[bytes]) -> list:
-        if self._size > _REMEMBERED_BYTES:
-            self._known, self._size = {}, 0
-        known = self._known
-        if new := [piece for piece in pieces if piece not in known]:
-            known.update(zip(new, self._compute(new), strict=True))
-            self._size += sum(map(len, new)) + _BYTES_PER_ENTRY * len(new)
-        return [known[piece] for piece in pieces]
+        """Cut one or more whole texts in valid UTF-8. A null or empty text has no pre-tokens."""
+        pieces, counts = [], []
+        for part in text_slices(texts):
+            text = Ragged.from_bytes(texts[part])
+            cuts = cut_points(text)
+            pieces.append(Ragged(text.values, cuts).to_bytes())
+            counts.append(np.diff(np.searchsorted(cuts, text.offsets)))
+        numbered = pa.concat_arrays(pieces).dictionary_encode()
+        by_text = Ragged(numbered.indices.to_numpy(), offsets_of(np.concatenate(counts)))
+        return cls(numbered.dictionary.cast(pa.string()), by_text)

@@ -15,7 +15,8 @@ import numpy as np
 from mealgrid.llm.arrays import offsets_of
 
 LANES = 64
-_PRECISION = 20
+# A table has at least 2 ** 4 slots per symbol: enough to come close to the entropy, and few enough to stay in cache.
+_SPARE_BITS = 4
 _WORD_BITS = 32
 _LOWEST_STATE = 1 << 31
 
@@ -26,7 +27,7 @@ class CorruptBlock(ValueError):
 
 @dataclass(frozen=True)
 class FrequencyTable:
-    """The ``symbols`` that occur, in ascending order, and their ``frequencies``, which add up to 2 ** 20."""
+    """The ``symbols`` that occur, in ascending order, and their ``frequencies``, which add up to a power of two."""
 
     symbols: np.ndarray
     frequencies: np.ndarray
@@ -36,13 +37,17 @@ class FrequencyTable:
         """Scale the counts of a non-empty message, leaving every symbol a frequency of at least one."""
         counts = np.bincount(message)
         symbols = np.flatnonzero(counts)
-        spare = (1 << _PRECISION) - len(symbols)
-        if spare < 0:
-            raise ValueError(f"a table holds at most {1 << _PRECISION} symbols")
-        frequencies = 1 + counts[symbols] * spare // len(message)
-        frequencies[frequencies.argmax()] += (1 << _PRECISION) - frequencies.sum()
+        slots = 1 << (len(symbols).bit_length() + _SPARE_BITS)
+        frequencies = np.maximum(counts[symbols] * (slots - len(symbols)) // len(message), 1)
+        frequencies = frequencies * slots // frequencies.sum()
+        frequencies[np.argsort(-frequencies, kind="stable")[: slots - frequencies.sum()]] += 1
         return cls(symbols.astype(np.int32), frequencies.astype(np.int32))
 
+    @property
+    def precision(self) -> int:
+        """The number of bits that the sum of the frequencies stands for."""
+        return int(self.frequencies.sum()).bit_length() - 1
+
 
 def even_block_length(symbols: int, longest: int) -> int:
     """The whole number of turns of the lanes, in symbols, that cuts a message into blocks of about ``longest``."""
@@ -58,20 +63,21 @@ def encode(message: np.ndarray, table: FrequencyTable, block_length: int) -> lis
     grid = np.pad(message, (0, -len(message) % block_length), "edge").reshape(-1, block_length // LANES, LANES)
     frequency_of = np.zeros(table.symbols[-1] + 1, np.int64)
     frequency_of[table.symbols] = table.frequencies
-    first_slot_of = offsets_of(frequency_of)
+    first_slot_of, precision = offsets_of(frequency_of), table.precision
+    by_turn = np.ascontiguousarray(grid.swapaxes(0, 1))
     states = np.full((len(grid), LANES), _LOWEST_STATE, "<i8")
-    words, written = np.empty(grid.shape, "<u4"), np.empty(grid.shape, bool)
+    words, written = np.empty(by_turn.shape, "<u4"), np.empty(by_turn.shape, bool)
     # The coder is a stack, so encoding backwards lets the decoder read forwards.
-    for turn in reversed(range(grid.shape[1])):
-        symbols = grid[:, turn].astype(np.intp)
-        frequencies = frequency_of[symbols]
-        is_full = states >> (63 - _PRECISION) >= frequencies
-        words[:, turn], written[:, turn] = states, is_full
+    for turn in reversed(range(len(by_turn))):
+        symbols = by_turn[turn].astype(np.intp)
+        frequencies = frequency_of.take(symbols)
+        is_full = states >> (63 - precision) >= frequencies
+        words[turn], written[turn] = states, is_full
         quotients, remainders = np.divmod(states >> (is_full * _WORD_BITS), frequencies)
-        states = (quotients << _PRECISION) + remainders + first_slot_of[symbols]
+        states = (quotients << precision) + remainders + first_slot_of.take(symbols)
     return [
-        {"checkpoint": last.tobytes(), "words": stream[used].tobytes(), "checksum": _checksum(symbols)}
-        for last, stream, used, symbols in zip(states, words, written, grid)
+        {"checkpoint": last.tobytes(), "words": stream.compress(used.ravel()).tobytes(), "checksum": _checksum(symbols)}
+        for last, stream, used, symbols in zip(states, words.swapaxes(0, 1), written.swapaxes(0, 1), grid)
     ]
 
 
@@ -79,23 +85,25 @@ def decode(blocks: list[dict], table: FrequencyTable, block_length: int) -> np.n
     """The symbols of any non-empty choice of a message's blocks, end to end. Raises :class:`CorruptBlock`."""
     if any(len(block["checkpoint"]) != 8 * LANES or len(block["words"]) % 4 for block in blocks):
         raise CorruptBlock("a block is cut short")
-    entry_of = np.repeat(np.arange(len(table.symbols), dtype=np.int32), table.frequencies)
-    first_slots = offsets_of(table.frequencies)
+    entry_of = np.repeat(np.arange(len(table.symbols), dtype=np.min_scalar_type(len(table.symbols))), table.frequencies)
+    frequencies, precision = table.frequencies.astype(np.int64), table.precision
+    first_slots = offsets_of(frequencies)
     states = np.frombuffer(b"".join(block["checkpoint"] for block in blocks), "<i8")
     words = np.frombuffer(b"".join(block["words"] for block in blocks) or bytes(4), "<u4")
     cursors = offsets_of(np.array([len(block["words"]) // 4 for block in blocks]))[:-1]
-    grid = np.empty((len(blocks), block_length // LANES, LANES), np.int32)
-    for turn in range(grid.shape[1]):
-        slots = states & ((1 << _PRECISION) - 1)
-        entries = entry_of[slots].astype(np.intp)
-        grid[:, turn] = table.symbols[entries].reshape(-1, LANES)
-        states = table.frequencies[entries] * (states >> _PRECISION) + slots - first_slots[entries]
+    by_turn = np.empty((block_length // LANES, len(states)), np.int32)
+    for symbols in by_turn:
+        slots = states & ((1 << precision) - 1)
+        entries = entry_of.take(slots).astype(np.intp)
+        symbols[:] = table.symbols.take(entries)
+        states = frequencies.take(entries) * (states >> precision) + slots - first_slots.take(entries)
         # The lanes that have run low take the next words of their block's stream, in the order of the lanes.
         low = np.flatnonzero(states < _LOWEST_STATE)
         taken = np.bincount(low // LANES, minlength=len(blocks))
         cursors += taken
         positions = np.repeat(cursors - np.cumsum(taken), taken) + np.arange(len(low))
         states[low] = states[low] << _WORD_BITS | words.take(positions, mode="clip")
+    grid = np.ascontiguousarray(by_turn.reshape(len(by_turn), len(blocks), LANES).swapaxes(0, 1))
     if (states != _LOWEST_STATE).any() or [block["checksum"] for block in blocks] != list(map(_checksum, grid)):
         raise CorruptBlock("a block does not match its checksum")
     return grid.ravel()

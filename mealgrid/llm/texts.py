@@ -26,11 +26,13 @@ def small_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -
     return (batch[part] for batch in batches for part in text_slices(batch["text"], limit))
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
-    """The column that ``function`` computes from small batches of a text column."""
+def map_texts(
+    function: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str, limit: int = BATCH_BYTES
+) -> Column:
+    """The column that ``function`` computes from a text column, about ``limit`` bytes at a time."""
 
     def in_small_batches(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in text_slices(texts)])
+        return pa.concat_arrays([function(texts[part]) for part in text_slices(texts, limit)])
 
     return F.arrow_udf(in_small_batches, result_type)(text)
 

@@ -10,11 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from mealgrid.llm.arrays import Ragged, find, offsets_of
-from mealgrid.llm.pretokens import Memo, PreTokens, read_tokenizer, would_be_cut
-from mealgrid.llm.texts import map_texts
+from mealgrid.llm.pretokens import PRETOKEN_BATCH_BYTES, PreTokens, read_tokenizer, would_be_cut
+from mealgrid.llm.texts import map_texts, text_slices
 
 _SPACE_MARK = "▁"
 _NO_MERGE = np.iinfo(np.int32).max
@@ -22,6 +23,7 @@ _NO_MERGE = np.iinfo(np.int32).max
 _UTF8_STEPS = (0x80, 0x800, 0x10000)
 # A sequence needs one pass per merge, so its cost grows with the square of its length.
 _LONGEST_MERGED_IN_STEP = 1024
+_BYTES_MERGED_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -116,20 +118,18 @@ def with_token_counts(docs: DataFrame, model_file: str, text: str = "text") -> D
     fence = "\U0010fffd"
     fence_tokens = len(model.encode(fence))
 
-    def count_pieces(encoded: list[bytes]) -> list[int]:
-        pieces = [piece.decode(errors="replace") for piece in encoded]
+    def count_pieces(pieces: list[str]) -> list[int]:
         merged = iter(rules.count([piece for piece in pieces if len(piece) <= _LONGEST_MERGED_IN_STEP]).tolist())
         return [
             next(merged) if len(piece) <= _LONGEST_MERGED_IN_STEP else len(model.encode(fence + piece)) - fence_tokens
             for piece in pieces
         ]
 
-    remembered = Memo(count_pieces)
-
     def count_texts(texts: pa.Array) -> pa.Array:
         filled = pc.if_else(pc.equal(texts, ""), None, texts)
         pieces = PreTokens.of(pc.binary_replace_slice(filled, 0, 0, " "))
-        counts = np.array(remembered(pieces.distinct), np.int64)
+        parts = text_slices(pieces.distinct, _BYTES_MERGED_AT_ONCE)
+        counts = np.array([count for part in parts for count in count_pieces(pieces.distinct[part].to_pylist())], int)
         return pa.array(Ragged(counts[pieces.by_text.values], pieces.by_text.offsets).sums())
 
-    return docs.withColumn("n_tokens", map_texts(count_texts, text, "long"))
+    return docs.withColumn("n_tokens", map_texts(count_texts, F.make_valid_utf8(text), "long", PRETOKEN_BATCH_BYTES))

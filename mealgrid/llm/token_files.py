@@ -10,22 +10,20 @@ failed and repeated tasks:
     The number of tokens before each part. It is written last, so a folder that has it is complete.
 """
 
-import json
-from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from mealgrid.llm.arrays import Ragged, offsets_of, one_list
-from mealgrid.llm.pretokens import Memo, PreTokens, read_tokenizer, would_be_cut
+from mealgrid.llm.pretokens import PRETOKEN_BATCH_BYTES, read_tokenizer
 from mealgrid.llm.rans import FrequencyTable, decode, encode, even_block_length
 from mealgrid.llm.tables import LARGE_ROWS
 from mealgrid.llm.texts import small_batches
+from mealgrid.llm.token_ids import TextEncoder, splits_at_pretokens
 from mealgrid.operators.sizing import shuffle_partitions
 
 _SEGMENTS = """part int, tokens_before long, tokens long, doc_ids array<long>, doc_tokens array<long>,
@@ -35,43 +33,15 @@ _BLOCK = pa.struct({"checkpoint": pa.binary(), "words": pa.binary(), "checksum":
 _PARTS = "part int, part_start long"
 
 
-def _splits_at_pretokens(definition: dict) -> bool:
-    """Whether a tokenizer is sure to give the same ids for a text as for its pre-tokens, one after the other."""
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    return (
-        definition["normalizer"] is None
-        and (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space"))
-        == ("ByteLevel", True, False)
-        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        and not would_be_cut([token["content"] for token in added])
-    )
-
-
-def _text_encoder(definition: str, by_pretoken: bool) -> Callable[[pa.Array], Ragged]:
-    """A function from a batch of texts to their ids."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def packed_ids(pieces: list[bytes]) -> list[bytes]:
-        strings = [piece.decode(errors="replace") for piece in pieces]
-        encoding = tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, "<i4").tobytes()
-        bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(pieces) + 1))
-        return [packed[start:stop] for start, stop in pairwise(bounds.tolist())]
-
-    remembered = Memo(packed_ids)
-
-    def encode_pretokens(texts: pa.Array) -> Ragged:
-        pieces = PreTokens.of(texts)
-        ids = Ragged.from_bytes(pa.array(remembered(pieces.distinct), pa.binary()).take(pieces.by_text.values), "<i4")
-        return Ragged(ids.values, ids.offsets[pieces.by_text.offsets])
-
-    def encode_whole(texts: pa.Array) -> Ragged:
-        whole = texts.cast(pa.binary()).fill_null(b"").to_pylist()
-        return Ragged.from_bytes(pa.array(packed_ids(whole), pa.binary()), "<i4")
-
-    return encode_pretokens if by_pretoken else encode_whole
+def _tokenised(
+    docs: Iterable[pa.RecordBatch], definition: str, by_pretoken: bool, end_id: int
+) -> Iterator[pa.RecordBatch]:
+    """Small batches of ``doc_id`` and ``ids``, the end id included."""
+    encoder = TextEncoder(definition, by_pretoken)
+    for batch in small_batches(docs, PRETOKEN_BATCH_BYTES):
+        for part, ids in encoder.encode(batch["text"]):
+            ended = Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.lengths + 1))
+            yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ended.to_lists()})
 
 
 def _runs(documents: Iterable[pa.RecordBatch], tokens: int) -> Iterator[pa.Table]:
@@ -126,20 +96,13 @@ def write_token_files(
     folder that reads back as empty.
     """
     definition = read_tokenizer(tokenizer_file).decode()
-    by_pretoken = _splits_at_pretokens(json.loads(definition))
-
-    def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_texts = _text_encoder(definition, by_pretoken)
-        for batch in small_batches(batches):
-            ids = encode_texts(batch["text"])
-            ended = Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.lengths + 1))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ended.to_lists()})
+    by_pretoken = splits_at_pretokens(definition)
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _segments(_runs(tokenised(batches), segment_tokens), block_tokens)
+        return _segments(_runs(_tokenised(batches, definition, by_pretoken, end_id), segment_tokens), block_tokens)
 
     order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    rows = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     ordered = rows.repartitionByRange(shuffle_partitions(docs), *order).sortWithinPartitions(*order)
     ordered.mapInArrow(write_part, _SEGMENTS).write.options(**LARGE_ROWS).parquet(f"{folder}/segments")
 

@@ -3,6 +3,7 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 from mealgrid.llm.queries import stored_token_ids
 from mealgrid.llm.rans import CorruptBlock, FrequencyTable, decode, encode, even_block_length
 from mealgrid.llm.token_files import read_token_files, read_token_range, write_token_files
+from mealgrid.llm.token_ids import TextEncoder, splits_at_pretokens
 from tests.llm.corpus import ODD_TEXTS, frame, sample_rows, tokenizer_path, with_clashes
 from tests.support import assert_same_rows, sample_dir, tuples
 
@@ -52,6 +54,16 @@ def test_damage_is_noticed(part):
             decode([block | {part: damaged}], table, 4096)
 
 
+def test_random_texts_get_the_same_ids_piece_by_piece():
+    draw, tokenizer = random.Random(1), Tokenizer.from_file(tokenizer_path(BYTE_BPE))
+    bits = [*"abAZ   \n\n\r\t.,'!/*:sé×öÉяɏ1\0\u00a0\u2003\u0085\u3000語", "<|endoftext|>", "'ll", " the"]
+    texts = ["".join(draw.choices(bits, k=draw.randrange(12))) for _ in range(30_000)]
+    assert splits_at_pretokens(tokenizer.to_str())
+    encoded = TextEncoder(tokenizer.to_str(), by_pretoken=True).encode(pa.array(texts))
+    found = [own for _, ids in encoded for own in ids.to_lists().to_pylist()]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_sample_reads_back_as_the_library_encodes_it(spark, tmp_path):
     result = stored_token_ids(spark, sample_dir("sf0.01"), str(tmp_path / "tokens"))
     expected = library_documents(sorted(sample_rows("sf0.01", "documents", "doc_id", "text")))
