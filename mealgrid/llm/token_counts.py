@@ -4,7 +4,9 @@ The pre-tokens are held as one ragged array of symbols. In each pass every seque
 lowest-ranked pair, and those with nothing left to merge drop out. What survives is the count.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ class MergeRules:
     """A BPE vocabulary as arrays: the symbol of each code point, and the rank and result of each pair of symbols.
 
     ``ranks`` and ``results`` have one more entry than ``pairs``, which stands for all pairs that never merge.
+    ``neighbours`` are the pairs of code points that stand side by side in some piece.
     """
 
     symbols: np.ndarray
@@ -38,6 +41,7 @@ class MergeRules:
     pairs: np.ndarray
     ranks: np.ndarray
     results: np.ndarray
+    neighbours: np.ndarray
 
     @classmethod
     def from_scores(cls, scores: dict[str, float]) -> "MergeRules":
@@ -52,17 +56,31 @@ class MergeRules:
         )
         pairs, results = np.array(merges, np.int64).reshape(-1, 2).T
         letters = {ord(piece): number for piece, number in ids.items() if len(piece) == 1}
-        symbols = np.full(max(letters) + 2, len(ids), np.int32)
+        symbols = np.full(max(letters) + 2, len(ids), np.int64)
         symbols[list(letters)] = list(letters.values())
-        return cls(symbols, len(ids), pairs.copy(), np.append(rank_of[results], _NO_MERGE), np.append(results, 0))
-
-    def count(self, pieces: list[str]) -> np.ndarray:
-        """The tokens of each non-empty pre-token. A character outside the vocabulary gives one per UTF-8 byte."""
-        code_points = np.frombuffer("".join(pieces).replace(" ", _SPACE_MARK).encode("utf-32-le"), np.uint32)
-        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        symbols = self.symbols.take(code_points, mode="clip").astype(np.int64)
-        further_bytes = (symbols == self.unknown) * sum(code_points >= step for step in _UTF8_STEPS)
-        return self._survivors(symbols, lengths) + Ragged(further_bytes, offsets_of(lengths)).sums()
+        neighbours = np.unique([ord(left) << 32 | ord(right) for piece in ids for left, right in pairwise(piece)])
+        ranks = np.append(rank_of[results], _NO_MERGE)
+        return cls(symbols, len(ids), pairs.copy(), ranks, np.append(results, 0), neighbours)
+
+    def count(self, pieces: list[str], count_long_run: Callable[[str], int] | None = None) -> np.ndarray:
+        """The tokens of each pre-token. A character outside the vocabulary gives one per UTF-8 byte.
+
+        Pre-tokens fall apart into runs wherever no piece joins two characters. Very long runs are
+        left to ``count_long_run``, if it is given.
+        """
+        text = "".join(pieces).replace(" ", _SPACE_MARK)
+        code_points = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+        offsets = offsets_of(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        is_bound = np.pad(find(self.neighbours, code_points[:-1] << 32 | code_points[1:]) < 0, 1)
+        is_bound[offsets] = True
+        runs = Ragged(self.symbols.take(code_points, mode="clip"), np.flatnonzero(is_bound))
+
+        is_long = (runs.lengths > _LONGEST_MERGED_IN_STEP) & (count_long_run is not None)
+        counts, in_step = np.empty(len(runs), np.int64), runs.take(~is_long)
+        counts[~is_long] = self._survivors(in_step.values, in_step.lengths)
+        counts[is_long] = [count_long_run(text[slice(*runs.offsets[run : run + 2])]) for run in np.flatnonzero(is_long)]
+        further_bytes = (runs.values == self.unknown) * sum(code_points >= step for step in _UTF8_STEPS)
+        return Ragged(counts, np.searchsorted(runs.offsets, offsets)).sums() + Ragged(further_bytes, offsets).sums()
 
     def _rule(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return find(self.pairs, left << 32 | right)
@@ -110,26 +128,24 @@ def with_token_counts(docs: DataFrame, model_file: str, text: str = "text") -> D
 
     Every row is counted on its own, without a shuffle, so repeated rows stay. A null or empty text
     has 0 tokens, and strings such as ``<s>`` are ordinary text. A column ``n_tokens`` is replaced.
-    The rare pre-token of over 1,024 characters is counted, just as exactly, by the model's own heap.
+    A run of over 1,024 characters that could all merge, such as a rule of dashes, is counted just as exactly
+    by the model itself.
     """
     model = SentencePieceProcessor(model_proto=read_tokenizer(model_file))
     rules = _merge_rules(model)
-    # The model puts a space before what it is given. An unknown character keeps that apart from a pre-token.
+    # The model puts a space before what it is given. An unknown character keeps that apart from a run.
     fence = "\U0010fffd"
     fence_tokens = len(model.encode(fence))
 
-    def count_pieces(pieces: list[str]) -> list[int]:
-        merged = iter(rules.count([piece for piece in pieces if len(piece) <= _LONGEST_MERGED_IN_STEP]).tolist())
-        return [
-            next(merged) if len(piece) <= _LONGEST_MERGED_IN_STEP else len(model.encode(fence + piece)) - fence_tokens
-            for piece in pieces
-        ]
+    def count_long_run(run: str) -> int:
+        return len(model.encode(fence + run)) - fence_tokens
 
     def count_texts(texts: pa.Array) -> pa.Array:
         filled = pc.if_else(pc.equal(texts, ""), None, texts)
         pieces = PreTokens.of(pc.binary_replace_slice(filled, 0, 0, " "))
         parts = text_slices(pieces.distinct, _BYTES_MERGED_AT_ONCE)
-        counts = np.array([count for part in parts for count in count_pieces(pieces.distinct[part].to_pylist())], int)
+        counted = (rules.count(pieces.distinct[part].to_pylist(), count_long_run) for part in parts)
+        counts = np.concatenate([np.empty(0, np.int64), *counted])
         return pa.array(Ragged(counts[pieces.by_text.values], pieces.by_text.offsets).sums())
 
     return docs.withColumn("n_tokens", map_texts(count_texts, F.make_valid_utf8(text), "long", PRETOKEN_BATCH_BYTES))

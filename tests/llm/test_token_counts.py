@@ -32,7 +32,7 @@ def test_sample_counts_equal_the_librarys(spark, count):
 
 def test_odd_random_and_very_long_texts(spark, count):
     draw = random.Random(1)
-    noise = ["".join(draw.choices("ab the  \n\r.,;é▁語🧪\u00a0-=0", k=draw.randrange(80))) for _ in range(2000)]
+    noise = ["".join(draw.choices("abA the  \n\r.,;'é▁語🧪\u00a0-=0", k=draw.randrange(80))) for _ in range(2000)]
     long = ["a" * 300_000, " " * 50_000, "x" + " " * 1000 + "y", "ab." + "=" * 2000, "some words, " * 150_000]
     rows = [(None, text) for text in [*ODD_TEXTS, *ODD_TEXTS, *noise, *long]]
     counted = with_token_counts(with_clashes(frame(spark, rows), "n_tokens"), MODEL)
