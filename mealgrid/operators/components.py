@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealgrid.operators.skew import lookup_join
-from mealgrid.sources.scratch import WorkTable
+from mealgrid.sources.scratch import WorkTable, materialize
 
 
 def _undirected(edges: DataFrame) -> WorkTable:
@@ -22,9 +22,9 @@ def _leaders(graph: DataFrame, seed: int) -> DataFrame:
     return graph.groupBy("a").agg(F.expr(f"IF({leads_itself}, a, {lowest_neighbour})")).toDF("node", "leader")
 
 
-def _relabel(frame: DataFrame, column: str, labels: DataFrame, graph: DataFrame) -> DataFrame:
-    """Replace a column by its entry in ``labels``, which has at most one row per edge of ``graph``."""
-    joined = lookup_join(frame, labels.toDF(column, "_label"), [column], "left", bounded_by=graph)
+def _relabel(frame: DataFrame, column: str, labels: DataFrame, stored: DataFrame) -> DataFrame:
+    """Replace a column by its entry in ``labels``. The table ``stored`` has that column too, and is cheap to read."""
+    joined = lookup_join(frame, labels.toDF(column, "_label"), [column], "left", skewed_like=stored)
     return joined.withColumn(column, F.coalesce("_label", column)).select(*frame.columns)
 
 
@@ -33,16 +33,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after an arbitrary one of its nodes. Each pass merges the nodes that share
     a leader, which shrinks the graph by a constant factor whatever its shape, so even a long chain
-    takes few passes and all of them together cost little more than the first.
+    takes few passes and all of them together cost little more than the first. The result is stored.
     """
     graph = _undirected(edges)
     passes = []
     while graph.measured["edges"]:
-        leaders = _leaders(graph.rows, seed=len(passes))
-        passes.append((graph.rows, leaders))
-        graph = _undirected(_relabel(_relabel(graph.rows, "a", leaders, graph.rows), "b", leaders, graph.rows))
-
-    labels, labelled_graph = graph.rows, graph.rows
-    for contracted_graph, leaders in reversed(passes):
-        labels, labelled_graph = _relabel(leaders, "leader", labels, labelled_graph), contracted_graph
+        finer, leaders = graph, materialize(_leaders(graph.rows, seed=len(passes)))
+        passes.append(leaders)
+        graph = _undirected(_relabel(_relabel(finer.rows, "a", leaders, finer.rows), "b", leaders, finer.rows))
+        finer.discard()
+
+    labels = passes.pop() if passes else graph.rows
+    for leaders in reversed(passes):
+        labels = materialize(_relabel(leaders, "leader", labels, leaders))
     return labels.toDF("node", "component")

@@ -42,7 +42,7 @@ def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     customers = tables["customer_data"]
-    linked = materialize(connected_components(_identity_links(customers, tables["customer_address"])))
+    linked = connected_components(_identity_links(customers, tables["customer_address"]))
     groups = linked.groupBy("component").agg(F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size"))
     members = lookup_join(linked, groups, ["component"]).withColumnRenamed("node", "customer_id")
     return customers.join(members, "customer_id", "left").selectExpr(
