@@ -12,7 +12,7 @@ task. Pairs of documents never leave a task: it reports one row per document, wi
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 from itertools import count, pairwise
 
 import numpy as np
@@ -150,6 +150,22 @@ def _linked_nodes(sets: DataFrame, threshold: Fraction, task_shingles: int) -> D
     return by_region.mapInArrow(join_regions, _LINKED)
 
 
+def _shared_id_edges(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """An edge from each ``doc_id`` that has different texts to the nodes of them all."""
+    spans = rows.groupBy("doc_id").agg(F.expr("min(xxhash64(digest)) < max(xxhash64(digest)) AS is_shared"))
+    shared = WorkTable(spans.where("is_shared"), ids="count(*)")
+    if not shared.measured["ids"]:
+        return shared.rows.select("doc_id", "doc_id")
+    return lookup_join(lookup_join(rows, shared.rows, ["doc_id"]), nodes, ["digest"]).select("doc_id", "node")
+
+
+def _least_reachable(edges: DataFrame) -> DataFrame:
+    """Every linked ``node`` with the ``least`` one of its component."""
+    components = materialize(connected_components(edges))
+    names = components.groupBy("component").agg(F.min("node").alias("least"))
+    return lookup_join(components, names, ["component"], bounded_by=components).select("node", "least")
+
+
 def jaccard_join(
     docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.75, task_shingles: int = 1 << 20
 ) -> DataFrame:
@@ -182,18 +198,21 @@ def jaccard_join(
     sets = materialize(located_sets(texts, nodes, digests.measured["bytes"] or 0, shingle_words, exact_threshold))
 
     linked = materialize(_linked_nodes(sets, exact_threshold, task_shingles))
-    placed = materialize(lookup_join(worded, sets, ["digest"]).select("doc_id", "node", "size", "copies"))
-    edges = linked.selectExpr("node AS a", "leader AS b").union(placed.select("doc_id", "node"))
-    components = materialize(connected_components(edges))
-    names = components.groupBy("component").agg(F.min("node").alias("component_id"))
-    named = lookup_join(components, names, ["component"], bounded_by=components).drop("component")
-
-    partners = linked.groupBy("node").agg(F.sum("links").alias("links"))
-    counted = lookup_join(placed, partners, ["node"], "left", bounded_by=linked)
-    counted = counted.selectExpr("doc_id", "size AS n_shingles", "copies - 1 + coalesce(links, 0) AS n_links")
-    everyone = counted.union(digests.rows.where("digest IS NULL").selectExpr("doc_id", "0L", "0L"))
-    joined = everyone.join(named.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return joined.selectExpr("doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id", "n_links")
+    edges = linked.selectExpr("node AS a", "leader AS b").union(_shared_id_edges(worded, nodes))
+    # One row per node again: its set, its links from every region, and its component.
+    facts = (sets.select("node", "digest", "size", "copies"), linked.select("node", "links"), _least_reachable(edges))
+    by_node = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts).groupBy("node")
+    answers = by_node.agg(
+        F.expr("collect_list(struct(digest, size, copies)) FILTER (WHERE digest IS NOT NULL) AS texts"),
+        F.expr("coalesce(max(least), node) AS component_id"),
+        F.expr("coalesce(sum(links), 0) AS links"),
+    )
+    answers = materialize(answers.selectExpr("inline(texts)", "component_id", "links"))
+    return (
+        lookup_join(worded, answers, ["digest"])
+        .selectExpr("doc_id", "size AS n_shingles", "component_id", "copies - 1 + links AS n_links")
+        .union(digests.rows.where("digest IS NULL").selectExpr("doc_id", "0L", "doc_id", "0L"))
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
