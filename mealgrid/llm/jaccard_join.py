@@ -6,14 +6,15 @@ boundary are copied into the window of the region beyond it, and the parts are j
 by further Spark passes while they are too large for a task, and within a task after that. The
 first regions are the neighbourhoods of :mod:`mealgrid.llm.shingles`.
 
-No pivot can split a large ball of near copies. It is cut into blocks, and each pair of blocks is a
-task. Pairs of documents never leave a task: it reports one row per document, with a count of links.
+No pivot can split a large ball of near copies. Its core, within half a radius of its centre, is
+linked throughout by the triangle inequality alone. The rest is cut into blocks, and each block meets
+every other in a task. Pairs never leave a task: it reports one row per document, with a count of links.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial, reduce
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 
 from mealgrid.llm.arrays import Ragged, opens_run
 from mealgrid.llm.shingles import located_sets
-from mealgrid.llm.voronoi import PIVOTS, WORTHWHILE_SHARE, Members, links, regions, unite
+from mealgrid.llm.voronoi import PIVOTS, WORTHWHILE_SHARE, Members, in_core, links, regions, unite
 from mealgrid.operators.components import connected_components
+from mealgrid.operators.ranking import first_per_group
 from mealgrid.operators.sizing import shuffle_partitions
 from mealgrid.operators.skew import lookup_join
 from mealgrid.sources.scratch import WorkTable, materialize
@@ -34,9 +36,9 @@ _LINKED = "node long, leader long, links long"
 _LEAST_WEIGHT = 256
 
 
-def _tagged(is_tagged: Column, depth: int) -> Column:
-    """The tags, with the one for this depth added to some rows. Neighbourhoods, the other tags, are not negative."""
-    return F.when(is_tagged, F.array_append("tags", F.lit(-1 - depth).cast("long"))).otherwise(F.col("tags"))
+def _with_tag(tags: Column, is_tagged: Column, reason: Column) -> Column:
+    """Add, where asked, a tag that stands for this region and reason."""
+    return F.when(is_tagged, F.array_append(tags, F.xxhash64("region", reason))).otherwise(tags)
 
 
 def _oversized(members: DataFrame, task_shingles: int) -> WorkTable:
@@ -47,37 +49,67 @@ def _oversized(members: DataFrame, task_shingles: int) -> WorkTable:
 
 
 def _around_pivots(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Add each member's ``home`` among its region's Voronoi regions, and all the ``parts`` that it belongs to."""
+    """Add each member's ``home`` Voronoi region, all the ``parts`` that it belongs to, and whether it ``is_core``."""
     rank = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("region", "node", "items")))
     pivots = materialize(members.withColumn("rank", rank).where(f"rank <= {PIVOTS}"))
     pivots = pivots.selectExpr("region", "explode(sequence(0, blocks - 1)) AS block", "rank", "size", "items", "tags")
 
     def assign(block: pa.Table, own_pivots: pa.Table) -> pa.Table:
-        homes, is_guest = regions(Members.of(block), Members.of(own_pivots.sort_by("rank")), threshold)
+        own, centres = Members.of(block), Members.of(own_pivots.sort_by("rank"))
+        homes, is_guest = regions(own, centres, threshold)
         rows, parts = np.nonzero(is_guest | (homes[:, None] == np.arange(is_guest.shape[1])))
-        with_home = block.append_column("home", pa.array(homes))
-        return with_home.append_column("parts", Ragged.from_rows(parts, rows, len(block)).to_lists())
+        # The links of a core are counted all at once, so none of them may be counted in another region too.
+        is_core = in_core(own, centres, threshold) & (own.tags.lengths == 0)
+        added = {"home": homes, "parts": Ragged.from_rows(parts, rows, len(block)).to_lists(), "is_core": is_core}
+        return pa.table([*block.columns, *added.values()], [*block.column_names, *added])
 
     by_block = members.groupBy("region", "block").cogroup(pivots.groupBy("region", "block"))
-    return by_block.applyInArrow(assign, f"{members.schema.toNullable().toDDL()}, home long, parts array<long>")
+    columns = f"{members.schema.toNullable().toDDL()}, home long, parts array<long>, is_core boolean"
+    assigned = materialize(by_block.applyInArrow(assign, columns))
+    return assigned.withColumn("tags", _with_tag(F.col("tags"), F.col("is_core"), F.lit("core")))
+
+
+def _core_links(assigned: DataFrame) -> DataFrame:
+    """``node``, ``leader`` and ``links`` for the members of the cores."""
+    core = assigned.where("is_core").select("region", "node", "copies")
+    totals = materialize(core.groupBy("region").agg(F.min("node").alias("leader"), F.sum("copies").alias("total")))
+    return lookup_join(core, totals, ["region"]).selectExpr("node", "leader", "total - copies AS links")
 
 
 def _with_worth(assigned: DataFrame) -> DataFrame:
-    """Add whether splitting the member's region ``pays``, by the pairs that are left in its parts."""
-    parts = assigned.select("region", "home", F.explode("parts").alias("part")).groupBy("region", "part")
-    sizes = parts.agg(F.count("*").alias("members"), F.expr("count_if(part = home) AS at_home"))
-    pays = F.expr(f"sum(pow(members, 2)) <= {WORTHWHILE_SHARE} * pow(sum(at_home), 2) AS pays")
+    """Add whether splitting the member's region ``pays``, by the pairs that are left to compare in its parts."""
+    parts = assigned.select("region", "home", "is_core", F.explode("parts").alias("part")).groupBy("region", "part")
+    sizes = parts.agg(
+        F.expr("pow(count(*), 2) - pow(count_if(is_core), 2) AS pairs"),
+        F.expr("count_if(part = home) AS members"),
+        F.expr("count_if(part = home AND is_core) AS core"),
+    )
+    pays = F.expr(f"sum(pairs) < {WORTHWHILE_SHARE} * (pow(sum(members), 2) - pow(sum(core), 2)) AS pays")
     return lookup_join(assigned, materialize(sizes.groupBy("region").agg(pays)), ["region"])
 
 
-def _block_pairs(members: DataFrame, depth: int) -> DataFrame:
-    """A region for each two blocks of a region. Members of one block are paired only where it meets itself."""
-    blocks = members.groupBy("region", "block", "blocks").agg(F.collect_list(F.struct(*_MEMBER[1:])).alias("members"))
-    paired = blocks.withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
-    side = F.expr(f"CASE WHEN block < other THEN array({-1 - depth}L) WHEN block > other THEN array({-2 - depth}L) END")
+def _block_pairs(members: DataFrame, task_shingles: int) -> DataFrame:
+    """A region for each two blocks of a region. Members of one block are paired only where it meets itself.
+
+    The holders of a region's commonest tag need not meet. They fill the last blocks, which meet only the others.
+    """
+    tags = members.select("region", "weight", F.explode(F.array_append("tags", F.lit(None))).alias("tag"))
+    loads = materialize(tags.groupBy("region", "tag").agg(F.sum("weight").alias("load")))
+    commonest = first_per_group(loads.where("tag IS NOT NULL"), ["region"], [F.desc("load"), "tag"])
+    layout = loads.where("tag IS NULL").selectExpr("region", "load AS whole").join(commonest, "region", "left")
+    layout = layout.fillna({"load": 0}).selectExpr(
+        "region", "tag", f"ceil(2 * (whole - load) / {task_shingles}) open", f"ceil(2 * load / {task_shingles}) settled"
+    )
+    draw = "xxhash64(node, region)"
+    block = F.expr(f"IF(array_contains(tags, tag), open + pmod({draw}, settled), pmod({draw}, open)) AS block")
+    blocks = lookup_join(members, materialize(layout), ["region"]).groupBy("region", "open", "settled", block)
+    others = "IF(open = 0, array(), sequence(0, open - 1 + IF(block < open, settled, 0)))"
+    paired = blocks.agg(F.collect_list(F.struct(*_MEMBER[1:])).alias("members"))
+    paired = paired.selectExpr("*", f"explode({others}) AS other")
 
     def tagged(member: Column) -> Column:
-        return member.withField("tags", F.coalesce(F.concat(member["tags"], side), member["tags"]))
+        side = F.expr("IF(block < other, 'lower', 'upper')")
+        return member.withField("tags", _with_tag(member["tags"], F.expr("block <> other"), side))
 
     return paired.select(
         F.expr("xxhash64(region, least(block, other), greatest(block, other)) AS region"),
@@ -85,24 +117,27 @@ def _block_pairs(members: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _task_sized_regions(members: DataFrame, threshold: Fraction, task_shingles: int) -> Iterator[DataFrame]:
-    """Split regions level by level until each fits a task. Yields rows of a ``region`` and some of its ``members``."""
+def _split_to_size(members: DataFrame, threshold: Fraction, task_shingles: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Split regions level by level until each fits a task.
+
+    Returns rows of a ``region`` and some of its ``members``, and the links that were settled on the way.
+    """
     alone = F.array(F.struct(*_MEMBER[1:])).alias("members")
-    for depth in count():
-        oversized = _oversized(members, task_shingles)
-        if not oversized.measured["regions"]:
-            yield members.select("region", alone)
-            return
+    sized, settled = [], []
+    while (oversized := _oversized(members, task_shingles)).measured["regions"]:
         members = lookup_join(members, oversized.rows, ["region"], "left")
-        yield members.where("blocks IS NULL").select("region", alone)
+        sized.append(members.where("blocks IS NULL").select("region", alone))
 
         large = members.where("blocks IS NOT NULL").withColumn("block", F.expr("pmod(xxhash64(node, region), blocks)"))
-        assigned = _with_worth(materialize(_around_pivots(large, threshold)))
-        yield _block_pairs(assigned.where("NOT pays"), depth)
+        assigned = _around_pivots(large, threshold)
+        settled.append(_core_links(assigned))
+        judged = _with_worth(assigned)
+        sized.append(_block_pairs(judged.where("NOT pays").select(*_MEMBER), task_shingles))
 
-        split = assigned.where("pays").withColumn("part", F.explode("parts"))
-        guests_tagged = _tagged(F.col("part") != F.col("home"), depth)
+        split = judged.where("pays").withColumn("part", F.explode("parts"))
+        guests_tagged = _with_tag(F.col("tags"), F.col("part") != F.col("home"), F.lit("guest"))
         members = split.withColumns({"region": F.xxhash64("region", "part"), "tags": guests_tagged}).select(*_MEMBER)
+    return reduce(DataFrame.union, sized, members.select("region", alone)), settled
 
 
 def _each_region(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -141,13 +176,13 @@ def _linked_nodes(sets: DataFrame, threshold: Fraction, task_shingles: int) -> D
             "tags": F.filter("neighbourhoods", lambda neighbourhood: neighbourhood < F.col("region")),
         }
     )
-    sized = reduce(DataFrame.union, _task_sized_regions(members.select(*_MEMBER), threshold, task_shingles))
+    sized, settled = _split_to_size(members.select(*_MEMBER), threshold, task_shingles)
 
     def join_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_join_region(region, threshold) for region in _each_region(batches) if len(region) > 1)
 
     by_region = sized.repartition(shuffle_partitions(sets), "region").sortWithinPartitions("region")
-    return by_region.mapInArrow(join_regions, _LINKED)
+    return reduce(DataFrame.union, settled, by_region.mapInArrow(join_regions, _LINKED))
 
 
 def _shared_id_edges(rows: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -161,9 +196,9 @@ def _shared_id_edges(rows: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _least_reachable(edges: DataFrame) -> DataFrame:
     """Every linked ``node`` with the ``least`` one of its component."""
-    components = materialize(connected_components(edges))
-    names = components.groupBy("component").agg(F.min("node").alias("least"))
-    return lookup_join(components, names, ["component"], bounded_by=components).select("node", "least")
+    components = connected_components(edges)
+    names = materialize(components.groupBy("component").agg(F.min("node").alias("least")))
+    return lookup_join(components, names, ["component"]).select("node", "least")
 
 
 def jaccard_join(

@@ -8,7 +8,7 @@ from itertools import combinations_with_replacement
 import numpy as np
 import pyarrow as pa
 
-from mealgrid.llm.arrays import Ragged, bounded_slices, offsets_of, opens_run
+from mealgrid.llm.arrays import Ragged, bounded_slices, find, offsets_of, opens_run
 
 PIVOTS = 16
 # A split is made only if at most this share of the region's pairs remain to be compared after it.
@@ -60,7 +60,7 @@ def overlaps(left: Ragged, right: Ragged) -> np.ndarray:
 class Members:
     """The sets in a region. ``items`` may leave out what no other set holds, which ``sizes`` still counts.
 
-    Two members that share one of their ``tags`` meet in some other region, and are not paired in this one.
+    Two members that share one of their ``tags`` are dealt with elsewhere, and are not paired here.
     """
 
     rows: np.ndarray
@@ -111,6 +111,18 @@ def regions(members: Members, pivots: Members, threshold: Fraction) -> tuple[np.
     return homes, np.pad(is_guest, ((0, 0), (0, 1)))
 
 
+def in_core(members: Members, pivots: Members, threshold: Fraction) -> np.ndarray:
+    """Which members lie within half a radius of the set of items that most pivots hold.
+
+    By the triangle inequality all of them are similar to each other, without having been compared.
+    """
+    items, holders = np.unique(pivots.items.values, return_counts=True)
+    centre = items[2 * holders > len(pivots)]
+    common = Ragged(find(centre, members.items.values) >= 0, members.items.offsets).sums()
+    least = (1 + threshold) / 2
+    return common * least.denominator >= (members.sizes + len(centre) - common) * least.numerator
+
+
 def _links_by_blocks(members: Members, threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     blocks = [members.take(slice(start, start + _BLOCK_ROWS)) for start in range(0, len(members), _BLOCK_ROWS)]
     for left, right in combinations_with_replacement(blocks, 2):

@@ -6,6 +6,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from mealgrid.llm import jaccard_join as join_module
 from mealgrid.llm import voronoi
 from mealgrid.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from mealgrid.llm.queries import near_duplicate_groups
@@ -80,11 +81,29 @@ def test_regions_too_large_for_a_task(spark):
         assert_same_rows(result, brute_force(texts, width=2))
 
 
+def test_a_large_tight_group_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    draw, size = random.Random(6), 30_000
+    base = prose(draw, 120)
+    texts = [" ".join([*base[: n % 120], f"own{n}", *base[n % 120 + 1 :]]) for n in range(size)]
+    # This one lacks a fifth of the shingles, which is too many beside some of the copies but not beside others.
+    outlier = " ".join(base[:97])
+    is_partner = [bool(similar_pairs([shingles(text, 5), shingles(outlier, 5)], 0.75)) for text in texts[:120]]
+    assert any(is_partner) and not all(is_partner)
+
+    outcomes, split = [], join_module._split_to_size
+    monkeypatch.setattr(join_module, "_split_to_size", lambda *given: outcomes.append(split(*given)) or outcomes[0])
+    result = jaccard_join(frame(spark, enumerate([*texts, outlier]))).drop("n_shingles")
+    copies = [(n, 0, size - 1 + is_partner[n % 120]) for n in range(size)]
+    assert_same_rows(result, [*copies, (size, 0, sum(is_partner) * size // 120)])
+    assert outcomes[0][0].selectExpr("sum(size(members))").first()[0] < 2 * size
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     draw = random.Random(5)
     long, short = prose(draw, 250_000), "a b c d e f g h".split()
     three_of_four = [" ".join(short), " ".join(short[:7]).upper(), " ".join(short[:6])]
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "É", "é", "A", "a b", "a  B ", *three_of_four, " ".join(long), edited(draw, long, 99)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "É", "é", "A", "a b", "a  B ", *three_of_four]
+    texts += [" ".join(long), edited(draw, long, 99)]
     docs = with_clashes(frame(spark, enumerate(texts)), "digest", "node", "region", "size", "component_id")
     assert_same_rows(jaccard_join(docs), brute_force(texts))
 
