@@ -144,8 +144,7 @@ class Store:
 
     def _current_versions(self, table: StoredTable, rows: DataFrame, later_paths: list[str]) -> DataFrame:
         """Keep each key's highest version. A large table with few changes is scanned for that, not shuffled."""
-        changed = _read(self.spark, table, later_paths).select(*table.key)
-        if is_small(rows) or not is_small(changed):
+        if is_small(rows) or not is_small(changed := _read(self.spark, table, later_paths).select(*table.key)):
             return _highest_versions(table, rows)
         contested = _highest_versions(table, _join_on_all(rows, changed, "left_semi"))
         return _join_on_all(rows, changed, "left_anti").unionByName(contested)
