@@ -84,6 +84,9 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        # Such a store would seem to have merged its batches and yet to hold no rows.
+        if files.matching(spark, folder, "0000000[01]_*/*/_dates_*"):
+            raise ValueError(f"{folder} has tables without date folders; build them anew in another folder")
 
     def _batches(self) -> list[str]:
         return [name for name in files.children(self.spark, self.folder) if name[0].isdigit()]

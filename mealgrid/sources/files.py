@@ -38,12 +38,6 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
-def create_empty(spark: SparkSession, path: str) -> None:
-    """Create an empty file that does not exist yet."""
-    system, location = _resolve(spark, path)
-    system.create(location, False).close()
-
-
 class OwnFolder:
     """A folder under a name made up by this process, and the only kind that is ever removed."""
 

@@ -235,6 +235,12 @@ class TestStore:
             assert "LeftAnti, BuildRight" in physical_plan(current)
             assert_same_rows(current.groupBy("price").count(), [(1, 49_997), (2, 3)])
 
+    def test_tables_without_date_folders_are_refused(self, spark, tmp_path):
+        (tmp_path / "00000000_load" / "prices").mkdir(parents=True)
+        (tmp_path / "00000000_load" / "prices" / "_dates_2025-01-01_2025-01-09").touch()
+        with pytest.raises(ValueError, match="without date folders"):
+            Store(spark, str(tmp_path))
+
     def test_a_failed_batch_leaves_no_trace(self, store, tmp_path):
         before = written_files(tmp_path)
         with pytest.raises(RuntimeError), store.new_batch("failing") as batch:
