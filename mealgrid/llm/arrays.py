@@ -84,9 +84,6 @@ class Ragged:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def __getitem__(self, row: int) -> np.ndarray:
-        return self.values[self.offsets[row] : self.offsets[row + 1]]
-
     @property
     def lengths(self) -> np.ndarray:
         """The number of values in each row."""
