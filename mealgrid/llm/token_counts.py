@@ -10,7 +10,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -141,11 +140,11 @@ def with_token_counts(docs: DataFrame, model_file: str, text: str = "text") -> D
         return len(model.encode(fence + run)) - fence_tokens
 
     def count_texts(texts: pa.Array) -> pa.Array:
-        filled = pc.if_else(pc.equal(texts, ""), None, texts)
-        pieces = PreTokens.of(pc.binary_replace_slice(filled, 0, 0, " "))
+        pieces = PreTokens.of(texts)
         parts = text_slices(pieces.distinct, _BYTES_MERGED_AT_ONCE)
         counted = (rules.count(pieces.distinct[part].to_pylist(), count_long_run) for part in parts)
         counts = np.concatenate([np.empty(0, np.int64), *counted])
         return pa.array(Ragged(counts[pieces.by_text.values], pieces.by_text.offsets).sums())
 
-    return docs.withColumn("n_tokens", map_texts(count_texts, F.make_valid_utf8(text), "long", PRETOKEN_BATCH_BYTES))
+    spaced = F.concat(F.lit(" "), F.nullif(F.make_valid_utf8(text), F.lit("")))
+    return docs.withColumn("n_tokens", map_texts(count_texts, spaced, "long", PRETOKEN_BATCH_BYTES))

@@ -3,6 +3,7 @@ import random
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from mealgrid.llm import token_counts
 from mealgrid.llm.queries import document_token_counts
 from mealgrid.llm.token_counts import MergeRules, with_token_counts
 from tests.llm.corpus import ODD_TEXTS, frame, sample_rows, tokenizer_path, with_clashes
@@ -22,7 +23,9 @@ def test_the_best_pair_merges_first_and_the_leftmost_of_equals():
     assert rules.count(["abc", "aab", "aaa", "aaabc", "é", "a🙂b"]).tolist() == [2, 1, 2, 3, 2, 6]
 
 
-def test_sample_counts_equal_the_librarys(spark, count):
+@pytest.mark.parametrize("batch_bytes", [200_000, token_counts.PRETOKEN_BATCH_BYTES])
+def test_sample_counts_equal_the_librarys_in_one_batch_or_many(spark, count, monkeypatch, batch_bytes):
+    monkeypatch.setattr(token_counts, "PRETOKEN_BATCH_BYTES", batch_bytes)
     result = document_token_counts(spark, sample_dir("sf0.01"))
     assert result.schema.simpleString() == "struct<doc_id:bigint,n_bytes:bigint,n_tokens:bigint,over_limit:boolean>"
     assert "Exchange" not in physical_plan(result)
