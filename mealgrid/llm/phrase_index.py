@@ -222,11 +222,12 @@ def find_benchmark_passages(
 
         return index.mapInArrow(search_segments, _MATCHES)
 
-    def add_block(so_far: DataFrame, block: int) -> DataFrame:
-        both = so_far.union(search(block).where("size(matches) > 0")).groupBy("segment", "place", "doc_id", "n_words")
-        return materialize(both.agg(F.flatten(F.collect_list("matches")).alias("matches")))
-
-    found = reduce(add_block, range(1, blocks), search(0))
+    found = search(0)
+    if blocks > 1:
+        # Storing a block's hits frees its windows. Clean documents come from the first block alone.
+        hits = (materialize(search(block).where("size(matches) > 0")) for block in range(1, blocks))
+        by_document = reduce(DataFrame.union, hits, found).groupBy("segment", "place", "doc_id", "n_words")
+        found = by_document.agg(F.flatten(F.collect_list("matches")).alias("matches"))
     return found.select("doc_id", "n_words", F.array_sort("matches").alias("matches")).withColumns(
         {
             "n_hit": _covered_words(F.col("matches")),
