@@ -15,7 +15,6 @@ from mealgrid.llm.tables import read_table
 from mealgrid.llm.token_counts import with_token_counts
 from mealgrid.llm.token_files import read_token_files, write_token_files
 from mealgrid.llm.toxicity import score_toxicity, train_toxicity_model
-from mealgrid.llm.url_examples import starter_urls
 from mealgrid.llm.url_filter import Rule, judge_urls, train_url_model
 from mealgrid.sources.scratch import materialize, new_folder
 
@@ -43,9 +42,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(build_pivot_index(vectors), vectors.where("vec_id % 50 = 0"), k=5, skip_own_id=True)
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL: by the longest rule that fits, else by the model of the default policy."""
-    judged = judge_urls(read_table(spark, data_dir, "pages"), train_url_model(starter_urls(spark)), URL_RULES)
+def page_verdicts(pages: DataFrame, labelled_urls: DataFrame) -> DataFrame:
+    """Allow or block every page's URL: by the longest rule that fits, else by a model of the labelled URLs."""
+    judged = judge_urls(pages, train_url_model(labelled_urls), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 

@@ -1,11 +1,13 @@
 """All URLs here are made up."""
 
+import random
+import string
+
 import pytest
 
-from mealgrid.llm.queries import URL_RULES, url_verdicts
-from mealgrid.llm.url_examples import ALLOWED_TOPICS, BLOCKED_TOPICS
+from mealgrid.llm.queries import URL_RULES, page_verdicts
 from mealgrid.llm.url_filter import Rule, UrlModel, judge_urls, train_url_model
-from tests.llm.corpus import frame, with_clashes, write_corpus
+from tests.llm.corpus import TABLES, frame, with_clashes
 from tests.support import assert_same_rows, physical_plan
 
 LABELLED = "url string, blocked boolean"
@@ -39,14 +41,22 @@ def test_the_first_of_equally_long_rules_wins(spark):
     assert (row.rule, row.verdict) == ("a.com/", "allow")
 
 
-def test_the_default_model_judges_unseen_urls_without_python(spark, tmp_path):
-    topics = [*BLOCKED_TOPICS, *ALLOWED_TOPICS, "bakery", "astronomy", "chess", "violin"]
-    pages = [(page_id, f"https://en.{topic}-zone.example.edu/item/{page_id}") for page_id, topic in enumerate(topics)]
-    result = url_verdicts(spark, write_corpus(tmp_path, pages=pages))
+def test_held_out_urls_are_judged_without_python(spark):
+    draw = random.Random(2)
+    topics = {"casino": True, "pills": True, "warez": True, "recipes": False, "museum": False, "weather": False}
+    shapes = ["https://{0}-{1}.example.net/", "http://www.{1}{0}.example.edu/about", "https://{1}.example.net/{0}/7"]
+
+    def example() -> tuple[str, bool]:
+        topic, name = draw.choice(list(topics)), "".join(draw.choices(string.ascii_lowercase, k=6))
+        return draw.choice(shapes).format(topic, name), topics[topic]
+
+    training, held_out = [example() for _ in range(200)], [example() for _ in range(100)]
+    pages = frame(spark, enumerate(url for url, _ in held_out), TABLES["pages"])
+    result = page_verdicts(pages, frame(spark, training, LABELLED))
     assert result.columns[:5] == ["page_id", "host", "path", "rule", "verdict"]
     assert not any(node in physical_plan(result) for node in ("Python", "UDF", "Exchange"))
-    right = [(row.verdict == "block") == (topics[row.page_id] in BLOCKED_TOPICS) for row in result.collect()]
-    assert len(right) == len(topics) and sum(right) > 0.9 * len(right)
+    right = [(row.verdict == "block") == held_out[row.page_id][1] for row in result.collect()]
+    assert len(right) == len(held_out) and sum(right) > 0.95 * len(right)
 
 
 @pytest.mark.parametrize(("labelled", "verdict"), [([], "allow"), ([("x", True), (None, False), ("y", None)], "block")])
