@@ -1,13 +1,33 @@
 """Each customer's dearest orders and parts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mealgrid.functions.numbers import dearest_first
 from mealgrid.operators.ranking import list_top, pivot_top
+from mealgrid.operators.sizing import shuffle_partitions
 from mealgrid.sources.tables import Tables
 from mealgrid.staging.orders import AUTOMOBILE, URGENT, lines_of, priced_orders, segment_orders
 
+_GROUP = ["c_custkey", "o_orderpriority"]
+_ALL_ROWS = Window.unboundedPreceding, Window.unboundedFollowing
+
+
+def _dearest_first_within(*keys: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(dearest_first("order_price"), "o_orderkey")
+
+
+def _slice_leaders(orders: DataFrame, top: int) -> DataFrame:
+    """Deal each group out into slices, and keep each slice's dearest orders with its size and latest date."""
+    sliced = orders.withColumn("slice", F.pmod(F.xxhash64("o_orderkey"), F.lit(shuffle_partitions(orders))))
+    in_slice = _dearest_first_within(*_GROUP, "slice")
+    measures = {
+        "rank": F.row_number().over(in_slice),
+        "slice_orders": F.count("*").over(in_slice.rowsBetween(*_ALL_ROWS)),
+        "slice_date": F.max("order_date").over(in_slice.rowsBetween(*_ALL_ROWS)),
+    }
+    return sliced.withColumns(measures).where(f"rank <= {top}")
+
 
 def top_n_summary(spark: SparkSession, data_dir: str, *, top: int = 3) -> DataFrame:
     """Per customer and order priority: the dearest orders and their total, beside the count and date of all.
@@ -16,14 +36,15 @@ def top_n_summary(spark: SparkSession, data_dir: str, *, top: int = 3) -> DataFr
     """
     tables = Tables(spark, data_dir)
     orders = priced_orders(tables["orders"]).where("c_custkey IS NOT NULL")
-    # Wrapped in a struct, a null priority joins like any other value.
-    grouped = orders.withColumn("group", F.struct("c_custkey", "o_orderpriority"))
-    totals = grouped.groupBy("group").agg(
-        F.expr("count(*) AS order_count"), F.expr("max(order_date) AS last_order_date")
-    )
-    summary = totals.join(list_top(grouped, ["group"], "o_orderkey", "order_price", top), "group")
+    whole_group = _dearest_first_within(*_GROUP).rowsBetween(*_ALL_ROWS)
+    totals = {
+        "order_count": F.expr("sum(IF(rank = 1, slice_orders, 0))").over(whole_group),
+        "last_order_date": F.max("slice_date").over(whole_group),
+    }
+    # This shuffle serves the totals, the ranking and the join.
+    contenders = _slice_leaders(orders, top).repartition("c_custkey").withColumns(totals)
     return (
-        summary.select("group.*", "*")
+        list_top(contenders, [*_GROUP, *totals], "o_orderkey", "order_price", top)
         .join(tables["customer"], "c_custkey")
         .selectExpr(
             "c_custkey",

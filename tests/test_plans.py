@@ -11,6 +11,7 @@ from mealgrid.plans.clickstream.audience import weekly_retention
 from mealgrid.plans.clickstream.recipes import trending_recipes
 from mealgrid.plans.locations.geocoding import geocode_join
 from mealgrid.plans.locations.suppliers import backup_suppliers
+from mealgrid.plans.orders.spending import top_n_summary
 from mealgrid.plans.reports import urgent_orders
 from mealgrid.plans.reports.daily_sessions import daily_session_report
 from mealgrid.sources.tables import Tables
@@ -37,6 +38,12 @@ def test_orders_are_filtered_once_and_in_the_files(spark, plan, monkeypatch, siz
     assert "EqualTo(o_orderpriority,1-URGENT)" in pushed and "EqualTo(c_mktsegment,AUTOMOBILE)" in pushed
 
 
+def test_the_order_summary_scans_once_and_joins_without_another_shuffle(spark, plan):
+    with settings(spark, AS_IF_HUGE):
+        text = plan(top_n_summary)
+    assert text.count("/orders.parquet") == 1 and text.count("Exchange") == 3
+
+
 @pytest.mark.parametrize("job", [daily_session_report, trending_recipes])
 def test_the_log_is_scanned_and_parsed_once(plan, job):
     text = plan(job)
