@@ -242,3 +242,17 @@ class TestSessions:
         }
         this_week = [(date(2025, 3, 3), *row) for row in [(7, 2, 1, 2), (8, 2, 1, 1), (None, 1, 1, 0)]]
         check("supplier_demand_as_of", [(date(2025, 2, 24), 7, 1, 1, 1), *this_week], **tables)
+
+
+def test_the_order_summary_of_a_customer_whose_orders_fill_every_slice(spark, tmp_path):
+    # The latest order is among the cheapest, and four orders tie for the highest price.
+    orders = [(key, 1, float(key % 100), at(60 * key), None) for key in range(1, 401)]
+    orders += [(401, 1, None, None, "LOW"), (402, 2, 5.0, MONDAY, "LOW")]
+    result = jobs()["top_n_summary"](spark, write_tables(tmp_path, customer=[(1, "BUILDING")], orders=orders))
+    assert_same_rows(
+        result,
+        [
+            (1, None, "BUILDING", 400, date(2025, 3, 19), "99, 199, 299", 297.0),
+            (1, "LOW", "BUILDING", 1, None, "401", None),
+        ],
+    )
