@@ -92,3 +92,9 @@ def with_overall_position(frame: DataFrame, order_by: Ordering, name: str) -> Da
     sizes = dict(coded.groupBy(F.expr(partition)).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
     return coded.withColumn(name, F.expr(f"array({', '.join(f'{start}L' for start in starts)})[{partition}] + {place}"))
+
+
+def with_compact_code(frame: DataFrame, order_by: Ordering, name: str) -> DataFrame:
+    """Number all rows from 0 in the given order, in 32 bits where they suffice, which halves an array of codes."""
+    numbered = with_overall_position(frame, order_by, name)
+    return numbered.withColumn(name, F.col(name).cast("int" if numbered.count() <= 2**31 else "long"))

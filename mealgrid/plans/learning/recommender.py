@@ -5,15 +5,22 @@ Everyone who shares an interest forms its circle, and the circle's *chart* ranks
 they viewed, whatever its tags, by their weighted share. A recipe scores a user's highest product of
 weight and share. A user's best recipes therefore head the charts of their circles, so the final list
 is exact although users never meet users, nor most recipes.
+
+Every view counts towards each of its user's interests, so there are far more such pairs than views.
+They are spelled out only inside the task that adds them up, and only a chart's head leaves that task.
+Until the final list, a ``recipe`` and a ``tag`` are integer codes.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mealgrid.operators.ranking import top_per_group
+from mealgrid.operators.ranking import top_per_group, with_compact_code
 from mealgrid.operators.sequences import with_position
-from mealgrid.operators.sizing import spread
-from mealgrid.operators.skew import find_hot_keys, lookup_join
+from mealgrid.operators.sizing import shuffle_partitions, spread
+from mealgrid.operators.skew import find_hot_keys, lookup_join, pairable_rows, tiled_join
 from mealgrid.sources.scratch import WorkTable, materialize
 from mealgrid.sources.tables import Tables
 from mealgrid.staging.activity import first_of_last_days, recipe_views, signed_in
@@ -22,9 +29,24 @@ from mealgrid.staging.tags import recipe_tag_sets
 # The weight of imagined members who viewed nothing, which keeps a tiny circle from being too sure.
 _SILENT_WEIGHT = 5_000
 # All users are in this circle, with the least weight, so that plain popularity fills up a short list.
-_EVERYONE = ""
+_EVERYONE = -1
 # A chart is dealt out in pages, as a shared device may have viewed most of it.
-_PLACES_PER_PAGE = 10_000
+_PLACES_PER_PAGE = 64
+_BROADCAST_TAGS = 4_096
+_PAIRS_PER_TASK = 2_000_000
+
+
+def _join_by_tag(facts: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Join one row per ``tag``. The most viewed tags have the lowest codes and are broadcast; the rest shuffle."""
+    is_common = F.col("tag") < _BROADCAST_TAGS
+    common = facts.where(is_common).join(F.broadcast(lookup.where(is_common)), "tag")
+    return common.unionByName(facts.where(~is_common).join(lookup.where(~is_common), "tag"))
+
+
+def _within_users(frame: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run groupings within each user on a single shuffle, but leave very long histories spread over all tasks."""
+    is_long = F.col("viewed") > pairable_rows(frame)
+    return step(spread(frame.where(~is_long), "user_id")).unionByName(step(frame.where(is_long)))
 
 
 def _interests(viewings: WorkTable, users: DataFrame, audiences: DataFrame, recipes: DataFrame) -> DataFrame:
@@ -32,53 +54,108 @@ def _interests(viewings: WorkTable, users: DataFrame, audiences: DataFrame, reci
 
     Whole numbers add up the same in any order, which keeps ties and ranks repeatable.
     """
-    tags = recipe_tag_sets(recipes).select("recipe_id", "tags")
-    rates = (
-        audiences.join(tags, "recipe_id")
-        .selectExpr("explode(tags) AS tag", "viewers")
-        .groupBy("tag")
-        .agg(F.expr(f"sum(viewers) / {viewings.measured['rows']} AS rate"))
-    )
-    seen = (
-        lookup_join(viewings.rows, tags, ["recipe_id"])
-        .selectExpr("user_id", "explode(tags) AS tag")
-        .groupBy("user_id", "tag")
-        .count()
-    )
-    compared = lookup_join(seen.join(users, "user_id"), rates, ["tag"], bounded_by=recipes)
+    tagged = materialize(audiences.join(recipe_tag_sets(recipes), "recipe_id").select("recipe", "viewers", "tags"))
+    named = tagged.selectExpr("recipe", "viewers", "explode(tags) AS name")
+    rates = named.groupBy("name").agg(F.expr(f"sum(viewers) / {viewings.measured['rows']} AS rate"))
+    rates = with_compact_code(rates, [F.desc("rate"), "name"], "tag")
+    tags = materialize(lookup_join(named, rates, ["name"]).groupBy("recipe").agg(F.expr("collect_list(tag) AS tags")))
+
+    def count_tags(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("tag", F.explode("tags")).groupBy("user_id", "viewed", "tag").count()
+
+    seen = _within_users(lookup_join(viewings.rows, tags, ["recipe"]), count_tags)
+    compared = _join_by_tag(seen, rates)
     above_rate = compared.where("count > viewed * rate").selectExpr(
         "user_id", "viewed", "tag", "ceil(1000 * pow(count - viewed * rate, 2) / (viewed * rate + 1)) AS weight"
     )
     return above_rate.union(users.select("user_id", "viewed", F.lit(_EVERYONE), F.lit(1)))
 
 
-def _charts(viewings: DataFrame, interests: DataFrame) -> DataFrame:
-    """For each ``tag``, every recipe that its circle viewed, with its ``share`` and its ``place`` from 0."""
-    backing = lookup_join(spread(viewings, "recipe_id", "user_id"), interests, ["user_id"], skewed_like=viewings)
-    backing = backing.groupBy("tag", "recipe_id").agg(F.expr("sum(weight) AS backing"))
-    circles = interests.groupBy("tag").agg(F.expr(f"sum(weight) + {_SILENT_WEIGHT} AS circle"))
-    shares = lookup_join(backing, materialize(circles), ["tag"])
-    shares = materialize(shares.selectExpr("tag", "recipe_id", "backing / circle AS share"))
-    return with_position(shares, ["tag"], [F.desc("share"), "recipe_id"], "place", find_hot_keys(shares, ["tag"]))
+def _backing(viewings: DataFrame, interests: DataFrame, circles: WorkTable) -> DataFrame:
+    """The summed weights behind each ``recipe`` in each circle, partitioned by ``tag`` and ``slice``.
+
+    Members send their recipes to their circles as arrays. A circle with more pairs than one task
+    should add up is cut into slices of the recipes, so every sum is complete where it is made.
+    """
+    pairs = circles.measured["pairs"] or 1
+    tasks = max(shuffle_partitions(viewings), math.ceil(pairs / _PAIRS_PER_TASK))
+    slicing = circles.rows.selectExpr("tag", "depth", f"int(ceil(pairs / {math.ceil(pairs / tasks)})) AS slices")
+    bundle = F.expr(f"pmod(xxhash64(recipe), ceil(viewed / {pairable_rows(viewings)})) AS bundle")
+    histories = viewings.groupBy("user_id", bundle).agg(F.expr("collect_list(recipe) AS recipes")).drop("bundle")
+    members = _join_by_tag(tiled_join(interests.drop("viewed"), materialize(histories), "user_id"), slicing)
+
+    slices = "IF(slices = 1, array(0), array_distinct(transform(recipes, recipe -> recipe % slices)))"
+    in_slice = "IF(slices = 1, recipes, filter(recipes, recipe -> recipe % slices = slice))"
+    return (
+        members.selectExpr("*", f"explode({slices}) AS slice")
+        .selectExpr("tag", "depth", "slice", "weight", f"{in_slice} AS recipes")
+        .repartition(tasks, "tag", "slice")
+        # No array is empty, but a plain explode would have each one built again just to check that.
+        .withColumn("recipe", F.explode_outer("recipes"))
+        .groupBy("tag", "depth", "slice", "recipe")
+        .agg(F.expr("sum(weight) AS backing"))
+    )
 
 
-def _contenders(interests: DataFrame, charts: DataFrame, count: int) -> DataFrame:
-    """``user_id``, ``recipe_id`` and ``score`` of every chart entry that could be among a user's ``count`` best.
+def _charts(viewings: DataFrame, interests: DataFrame, count: int) -> DataFrame:
+    """For each ``tag``, its circle's recipes with ``share`` and ``place`` from 0, as deep as any member needs them.
 
-    A chart's first ``viewed + count`` places hold that many recipes new to the user. So no later place
-    matters, and nor does any chart whose best entry scores less than the last of those.
+    A chart's first ``viewed + count`` places hold ``count`` recipes new to a user, so no later place matters.
     """
+    circles = interests.groupBy("tag").agg(
+        F.expr(f"sum(weight) + {_SILENT_WEIGHT} AS circle"),
+        F.expr(f"max(viewed) + {count} AS depth"),
+        F.expr("sum(viewed) AS pairs"),
+    )
+    circles = WorkTable(circles, pairs="sum(pairs)")
+    rank = F.row_number().over(Window.partitionBy("tag", "slice").orderBy(F.desc("backing"), "recipe"))
+    heads = _backing(viewings, interests, circles).withColumn("rank", rank).where("rank <= depth")
+    heads = materialize(heads.select("tag", "recipe", "backing"))
+    placed = with_position(heads, ["tag"], [F.desc("backing"), "recipe"], "place", find_hot_keys(heads, ["tag"]))
+    needed = _join_by_tag(placed, circles.rows).where("place < depth")
+    return needed.selectExpr("tag", "place", "recipe", "backing / circle AS share")
 
-    def scores_at(place: str, of: DataFrame) -> DataFrame:
-        entries = lookup_join(of.withColumn("place", F.expr(place)), charts, ["tag", "place"])
-        return entries.withColumn("score", F.expr("weight * share"))
 
+def _hopeful(interests: DataFrame, charts: DataFrame, count: int) -> DataFrame:
+    """The interests whose chart can reach the ``floor``: a score that ``count`` recipes new to the user attain.
+
+    Charts are outlined by the least share on each rung, a run of places that lengthens geometrically.
+    Every place on a rung or before it scores at least as much as that share.
+    """
+
+    def rung(place: str) -> str:
+        return f"int(4 * log2({place} + 1))"
+
+    rungs = charts.groupBy("tag", F.expr(f"{rung('place')} AS rung")).agg(
+        F.expr("min(share) AS low"), F.expr("max(share) AS high"), F.expr("count(*) AS places")
+    )
+    outlines = rungs.groupBy("tag").agg(
+        F.expr("map_from_entries(sort_array(collect_list(struct(rung, low)))) AS lows"),
+        F.expr("max(high) AS best"),
+        F.expr("sum(places) AS places"),
+    )
+    outlines = materialize(outlines)
     last = f"viewed + {count - 1}"
-    floors = scores_at(last, interests).groupBy("user_id").agg(F.expr("max(score) AS floor"))
-    hopeful = scores_at("0L", interests).join(floors, "user_id", "left").where("score >= coalesce(floor, 0)")
-    pages = hopeful.selectExpr(*interests.columns, f"explode(sequence(0L, {last}, {_PLACES_PER_PAGE})) AS page")
-    places = f"explode(sequence(page, least(page + {_PLACES_PER_PAGE - 1}, {last})))"
-    return scores_at(places, spread(pages, "user_id", "tag", "page")).select("user_id", "recipe_id", "score")
+    deep_enough = _join_by_tag(interests, outlines).where(f"places > {last}")
+    floors = materialize(deep_enough.groupBy("user_id").agg(F.expr(f"max(weight * lows[{rung(last)}]) AS floor")))
+    floored = interests.join(floors, "user_id", "left").fillna({"floor": 0})
+    hopeful = _join_by_tag(floored, outlines).where("weight * best >= floor")
+    return hopeful.selectExpr(*interests.columns, "floor", f"least({last}, places - 1) AS last_place")
+
+
+def _contenders(hopeful: DataFrame, charts: DataFrame) -> DataFrame:
+    """``user_id``, ``viewed``, ``recipe`` and ``score`` of every chart entry that could be among a user's best."""
+    pages = charts.groupBy("tag", F.expr(f"place div {_PLACES_PER_PAGE} AS page")).agg(
+        F.expr("collect_list(struct(place, recipe, share)) AS entries")
+    )
+    wanted = hopeful.selectExpr("*", f"explode(sequence(0L, last_place div {_PLACES_PER_PAGE})) AS page")
+    dealt = spread(wanted, "user_id", "page")
+    return (
+        lookup_join(dealt, materialize(pages), ["tag", "page"], skewed_like=wanted)
+        .selectExpr("*", "inline(entries)")
+        .where("place <= last_place AND weight * share >= floor")
+        .selectExpr("user_id", "viewed", "recipe", "weight * share AS score")
+    )
 
 
 def recipe_recommender(spark: SparkSession, data_dir: str, *, count: int = 10, held_out_days: int = 14) -> DataFrame:
@@ -89,19 +166,24 @@ def recipe_recommender(spark: SparkSession, data_dir: str, *, count: int = 10, h
     tables = Tables(spark, data_dir)
     activity, recipes = tables["website_activity"], tables["recipe"]
     history = signed_in(activity).where(F.col("event_timestamp") < first_of_last_days(activity, held_out_days))
-    distinct = recipe_views(history).select("user_id", "recipe_id").distinct()
-    viewings = WorkTable(distinct.join(recipes, "recipe_id", "left_semi"), rows="count(*)")
-    users = viewings.rows.groupBy("user_id").agg(F.expr("count(*) AS viewed"))
-    audiences = materialize(viewings.rows.groupBy("recipe_id").agg(F.expr("count(*) AS viewers")))
+    distinct = materialize(recipe_views(history).select("user_id", "recipe_id").distinct())
+    audiences = distinct.groupBy("recipe_id").agg(F.expr("count(*) AS viewers")).join(recipes, "recipe_id", "left_semi")
+    audiences = with_compact_code(audiences, ["recipe_id"], "recipe")
+    codes = audiences.select("recipe_id", "recipe")
+    coded = materialize(lookup_join(distinct, codes, ["recipe_id"]).select("user_id", "recipe"))
+    users = materialize(coded.groupBy("user_id").agg(F.expr("count(*) AS viewed")))
+    viewings = WorkTable(lookup_join(coded, users, ["user_id"]), rows="count(*)")
 
     interests = materialize(_interests(viewings, users, audiences, recipes))
+    charts = materialize(_charts(viewings.rows, interests, count))
+    contenders = _contenders(materialize(_hopeful(interests, charts, count)), charts)
+
+    def best_new(rows: DataFrame) -> DataFrame:
+        scored = rows.groupBy("user_id", "recipe").agg(
+            F.expr("max(score) AS score"), F.expr("count(score) = count(*) AS is_new")
+        )
+        return top_per_group(scored.where("is_new"), ["user_id"], [F.desc("score"), "recipe"], count, "recipe_rank")
+
     # A recipe that the user has viewed comes along without a score, which rules it out.
-    scored = (
-        _contenders(interests, materialize(_charts(viewings.rows, interests)), count)
-        .unionByName(viewings.rows, allowMissingColumns=True)
-        .groupBy("user_id", "recipe_id")
-        .agg(F.expr("max(score) AS score"), F.expr("count(score) = count(*) AS is_new"))
-        .where("is_new")
-    )
-    ranked = top_per_group(scored, ["user_id"], [F.desc("score"), "recipe_id"], count, "recipe_rank")
-    return ranked.select("user_id", "recipe_rank", "recipe_id", "score")
+    ranked = materialize(_within_users(contenders.unionByName(viewings.rows, allowMissingColumns=True), best_new))
+    return lookup_join(ranked, codes, ["recipe"]).select("user_id", "recipe_rank", "recipe_id", "score")

@@ -1,6 +1,8 @@
 """Work that must stay bounded as history, baskets and tag lists grow. All rows are made up."""
 
 import json
+import math
+from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -13,7 +15,9 @@ import pytest
 from mealgrid.loads import store
 from mealgrid.loads.daily_report import StoredDailyReport
 from mealgrid.operators import cooccurrence
+from mealgrid.plans.learning import recommender
 from mealgrid.plans.preferences import menus
+from mealgrid.sources import scratch
 from mealgrid.sources.scratch import materialize
 from mealgrid.streaming.daily_report import stream_daily_session_report
 from mealgrid.streaming.top_recipes import TopRecipes, stream_top_recipes
@@ -103,3 +107,61 @@ def test_a_recipe_with_300_tags_forms_only_wished_for_combinations(spark, tmp_pa
         assert_matches_sql(menus.best_recipe_match(spark, data_dir), menus.best_recipe_match, data_dir)
         # At most the tags themselves, and three pairs and one triple per customer; all triples would be 4.5 million.
         assert len(tuples(formed[0].where("code > 0"))) <= 300 + 4 * 500
+
+
+@pytest.fixture
+def work_tables(monkeypatch) -> list:
+    """Readers of all the work tables that are written during a test."""
+    tables, write = [], scratch.write_and_measure
+
+    def write_and_note(*arguments, **measures):
+        rows, measured = write(*arguments, **measures)
+        tables.append(rows)
+        return rows, measured
+
+    monkeypatch.setattr(scratch, "write_and_measure", write_and_note)
+    return tables
+
+
+def recommendations_from_whole_charts(seen: dict, tags: dict) -> list[tuple]:
+    views = [recipe for own in seen.values() for recipe in own]
+    overall = Counter(tag for recipe in views for tag in tags[recipe])
+    interests, circles, charts = {user: {None: 1} for user in seen}, Counter(), defaultdict(Counter)
+    for user, own in seen.items():
+        for tag, times in Counter(tag for recipe in own for tag in tags[recipe]).items():
+            usual = len(own) * (overall[tag] / len(views))
+            if times > usual:
+                interests[user][tag] = math.ceil(1000 * (times - usual) ** 2 / (usual + 1))
+        for tag, weight in interests[user].items():
+            circles[tag] += weight
+            charts[tag].update(dict.fromkeys(own, weight))
+    rows = []
+    for user, own in seen.items():
+        scores = Counter()
+        for tag, weight in interests[user].items():
+            for recipe, backing in charts[tag].items():
+                scores[recipe] = max(scores[recipe], weight * (backing / (circles[tag] + 5000)))
+        best = sorted(scores.keys() - set(own), key=lambda recipe: (-scores[recipe], recipe))[:10]
+        rows += [(user, rank, recipe, scores[recipe]) for rank, recipe in enumerate(best, 1)]
+    return rows
+
+
+@pytest.mark.parametrize("route", [{}, AS_IF_HUGE], ids=["small", "huge"])
+def test_recommendations_are_exact_although_only_chart_heads_are_stored(
+    spark, tmp_path, monkeypatch, work_tables, route
+):
+    draw, moment = Random(0), datetime(2025, 1, 1)
+    tags = {f"r{number}": [f"tag{tag}" for tag in draw.sample(range(40), 8)] for number in range(1500)}
+    seen = {user: draw.sample(list(tags), draw.randint(1, 20) if user else 150) for user in range(300)}
+    views = [(user, json.dumps({"event": "view_recipe", "recipe_id": key})) for user in seen for key in seen[user]]
+    data_dir = write_tables(
+        tmp_path,
+        recipe=[(key, key, own) for key, own in tags.items()],
+        website_activity=[(n, "s", user, moment, view, moment) for n, (user, view) in enumerate(views)],
+    )
+    monkeypatch.setattr(recommender, "_BROADCAST_TAGS", 20)
+    with settings(spark, route):
+        found = tuples(recommender.recipe_recommender(spark, data_dir, held_out_days=0))
+    assert_same_rows(found, recommendations_from_whole_charts(seen, tags))
+    # The whole charts have about ten rows per view.
+    assert max(table.count() for table in work_tables) < 3 * len(views)
