@@ -5,19 +5,23 @@ a given part of mine, the smallest are the most similar to me. So each part reme
 smallest sets, and a set that asks all of its large parts misses nobody it needs. The work is
 linear in the number of sets, however many of them are alike.
 
+A set that one of my parts remembers is also remembered by the whole of what we share. The largest
+part in which two sets meet therefore tells their similarity, and only each set's best few
+candidates have their items fetched and compared.
+
 A large set has too many parts to spell out. MinHash bands give large sets their near copies, and
 every set that is then still short of partners is joined exactly with all that it could have missed.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mealgrid.operators.ranking import top_per_group
+from mealgrid.operators.ranking import top_per_group, with_compact_code
 from mealgrid.operators.set_similarity import rarest_first, similar_only, similar_sets
-from mealgrid.operators.sizing import spread
-from mealgrid.operators.skew import HotKeys, find_hot_keys, hot_key_rows, lookup_join, salted_join
+from mealgrid.operators.sizing import shuffle_partitions, spread
+from mealgrid.operators.skew import HotKeys, find_hot_keys, hot_key_rows, lookup_join
 from mealgrid.sources.scratch import WorkTable, materialize
 
 _HALF = Fraction(1, 2)
@@ -38,32 +42,38 @@ def lookalikes(owners: DataFrame, partners: int) -> DataFrame:
         .agg(F.expr("min(owner) AS set_id"), F.expr("collect_list(owner) AS members"))
     )
     table = WorkTable(distinct, sets="count(*)")
-    pairs = materialize(_candidates(table, partners + 1).distinct())
-    served = materialize(_with_offers(table.rows, table.rows, pairs, partners + 1))
+    pairs = materialize(_candidates(table, partners))
+    sets = materialize(_with_item_codes(table.rows))
+    served = materialize(_with_offers(sets, sets, pairs, partners + 1))
 
     may_match_large = f"2 * size(items) > {_LARGEST_SPELLED_OUT}"
     may_miss = F.expr(f"{may_match_large} AND size(offers) <= {partners}")
     short = served.where(may_miss).drop("offers")
-    missed = _pairs_with_large_sets(table.rows.where(may_match_large), short)
+    missed = _pairs_with_large_sets(sets.where(may_match_large), short)
     all_pairs = materialize(pairs.join(short, "set_id", "left_semi").union(missed).distinct())
-    offers = materialize(served.where(~may_miss).unionByName(_with_offers(short, table.rows, all_pairs, partners + 1)))
+    completed = served.where(~may_miss).unionByName(_with_offers(short, sets, all_pairs, partners + 1))
+    offers = materialize(table.rows.join(completed.select("set_id", "offers"), "set_id").select("items", "offers"))
 
     others = f"slice(filter(offers, offer -> offer.partner <> owner), 1, {partners})"
-    return (
-        lookup_join(listed, offers.select("items", "offers"), ["items"])
-        .selectExpr("owner", f"inline({others})")
-        .drop("rank")
-    )
+    return lookup_join(listed, offers, ["items"]).selectExpr("owner", f"inline({others})").drop("rank")
+
 
+def _with_item_codes(sets: DataFrame) -> DataFrame:
+    """Replace the ``items`` by integers, which are far cheaper to send along with pairs and to compare."""
+    held = sets.selectExpr("set_id", "explode(items) AS item")
+    codes = with_compact_code(held.select("item").distinct(), ["item"], "code")
+    coded = lookup_join(held, codes, ["item"]).groupBy("set_id").agg(F.expr("sort_array(collect_list(code)) AS items"))
+    return sets.drop("items").join(coded, "set_id")
 
-def _candidates(table: WorkTable, remembered: int) -> DataFrame:
-    """Pair each set with the smallest sets that share a part with it.
+
+def _parts(sets: DataFrame) -> DataFrame:
+    """The hash of every ``part`` of each set, and the number of items ``shared`` by all sets that have it.
 
     A small set's parts are all its subsets of at least half its size; a large set's are MinHash
-    bands. ``largest`` is the size beyond which sharing just that part no longer makes a partner similar.
+    bands, for which that number is unknown.
     """
     small = _LARGEST_SPELLED_OUT
-    sized = spread(table.rows, "set_id").selectExpr(
+    sized = spread(sets, "set_id").selectExpr(
         "set_id", "size(items) AS size", "transform(items, x -> xxhash64(x)) AS hashes"
     )
     subset_hash = " ^ ".join(f"IF(getbit(subset, {bit}) = 1, get(hashes, {bit}), 0)" for bit in range(small))
@@ -71,22 +81,51 @@ def _candidates(table: WorkTable, remembered: int) -> DataFrame:
         sized.where(f"size <= {small}")
         .selectExpr("*", "explode(sequence(1, shiftleft(1, size) - 1)) AS subset")
         .where("2 * bit_count(subset) >= size")
-        .selectExpr("set_id", "size", f"{subset_hash} AS part", "3 * bit_count(subset) - size AS largest")
+        .selectExpr("size", "bit_count(subset) AS shared", f"{subset_hash} AS part", "set_id")
     )
     minima = (f"array_min(transform(hashes, x -> xxhash64(band, {row}, x)))" for row in range(_HASHES_PER_BAND))
     bands = (
         sized.where(f"size > {small}")
         .selectExpr("*", f"explode(sequence(1, {_BANDS})) AS band")
-        .selectExpr("set_id", "size", f"xxhash64({', '.join(minima)}) AS part", "2 * size AS largest")
+        .selectExpr("size", "int(NULL) AS shared", f"xxhash64({', '.join(minima)}) AS part", "set_id")
     )
-    parts = subsets.unionByName(bands)
-    smallest = top_per_group(parts, ["part"], ["size", "set_id"], remembered).selectExpr(
+    return subsets.unionByName(bands)
+
+
+def _meetings(parts: DataFrame, remembered: int, hot: HotKeys) -> DataFrame:
+    """Pair each holder of a part with the ``other_id`` and ``other_size`` of the part's smallest sets.
+
+    An ordinary part is shuffled once and paired in one task. A hot part's smallest sets are sent to its holders.
+    """
+    holders = Window.partitionBy("part").orderBy("size", "set_id")
+    other = F.expr(f"IF(rank <= {remembered}, struct(set_id AS other_id, size AS other_size), NULL)")
+    others = F.collect_list(other).over(holders.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    ordinary = parts.where(~hot.contain(["part"])) if hot else parts
+    ordinary = ordinary.repartition(shuffle_partitions(parts), "part").withColumn("rank", F.row_number().over(holders))
+    met = ordinary.withColumn("others", others).selectExpr(*parts.columns, "inline(others)")
+    if not hot:
+        return met
+    crowded = parts.where(hot.contain(["part"]))
+    smallest = top_per_group(crowded, ["part"], ["size", "set_id"], remembered).selectExpr(
         "part", "set_id AS other_id", "size AS other_size"
     )
+    return met.unionByName(crowded.join(F.broadcast(smallest), "part"))
+
+
+def _candidates(table: WorkTable, partners: int) -> DataFrame:
+    """Distinct pairs of a small set with its ``partners`` best candidates, and of a large set with all of its own.
+
+    A set's id is its lowest owner, so the best owners are always among those of the best sets.
+    """
+    parts = _parts(table.rows)
     hot = HotKeys() if table.measured["sets"] < hot_key_rows(parts) else find_hot_keys(parts, ["part"])
-    # The optimizer does not count exploded rows, and without the hint might broadcast far too many.
-    met = salted_join(parts, smallest.hint("merge"), ["part"], "inner", hot)
-    return met.where("other_size <= largest AND other_id <> set_id").select("set_id", "other_id")
+    # Beyond this size, sharing just that part no longer makes a partner similar.
+    largest = "coalesce(3 * shared - size, 2 * size)"
+    met = _meetings(parts, partners + 1, hot).where(f"other_size <= {largest} AND other_id <> set_id")
+    met = spread(met.selectExpr("set_id", "shared / (size + other_size - shared) AS jaccard", "other_id"), "set_id")
+    rated = met.groupBy("set_id", "other_id").agg(F.expr("max(jaccard) AS jaccard"))
+    rank = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("jaccard"), "other_id"))
+    return rated.withColumn("rank", rank).where(f"rank <= {partners} OR jaccard IS NULL").select("set_id", "other_id")
 
 
 def _pairs_with_large_sets(sets: DataFrame, short: DataFrame) -> DataFrame:

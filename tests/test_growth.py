@@ -15,6 +15,7 @@ import pytest
 from mealgrid.loads import store
 from mealgrid.loads.daily_report import StoredDailyReport
 from mealgrid.operators import cooccurrence
+from mealgrid.operators.lookalikes import lookalikes
 from mealgrid.plans.learning import recommender
 from mealgrid.plans.preferences import menus
 from mealgrid.sources import scratch
@@ -165,3 +166,18 @@ def test_recommendations_are_exact_although_only_chart_heads_are_stored(
     assert_same_rows(found, recommendations_from_whole_charts(seen, tags))
     # The whole charts have about ten rows per view.
     assert max(table.count() for table in work_tables) < 3 * len(views)
+
+
+@pytest.mark.parametrize("route", [{}, AS_IF_HUGE], ids=["small", "huge"])
+def test_sets_that_crowd_a_short_item_list_keep_only_their_best_candidates(spark, work_tables, route):
+    draw = Random(0)
+    sets = [set(draw.sample(range(14), draw.randint(1, 7))) for _ in range(800)]
+    expected = []
+    for owner, own in enumerate(sets):
+        rated = sorted((-len(own & other) / len(own | other), n) for n, other in enumerate(sets) if n != owner)
+        expected += [(owner, partner, -negated) for negated, partner in rated[:5] if negated <= -0.5]
+
+    rows = [(owner, sorted(f"tag{item}" for item in own)) for owner, own in enumerate(sets)]
+    with settings(spark, route):
+        assert_same_rows(lookalikes(spark.createDataFrame(rows, "owner long, items array<string>"), 5), expected)
+    assert max(table.count() for table in work_tables) <= 5 * len(sets)
