@@ -5,9 +5,10 @@ a given part of mine, the smallest are the most similar to me. So each part reme
 smallest sets, and a set that asks all of its large parts misses nobody it needs. The work is
 linear in the number of sets, however many of them are alike.
 
-A set that one of my parts remembers is also remembered by the whole of what we share. The largest
-part in which two sets meet therefore tells their similarity, and only each set's best few
-candidates have their items fetched and compared.
+A set has far more parts than ways to begin one. It is therefore shuffled once per beginning, and
+the task that receives it spells the parts out, compares the sets and passes on only the best few.
+A set that one of my parts remembers is also remembered by the whole of what we share, so two sets
+are paired in that part alone.
 
 A large set has too many parts to spell out. MinHash bands give large sets their near copies, and
 every set that is then still short of partners is joined exactly with all that it could have missed.
@@ -26,8 +27,11 @@ from mealgrid.sources.scratch import WorkTable, materialize
 
 _HALF = Fraction(1, 2)
 _LARGEST_SPELLED_OUT = 10
+_IS_LARGE = f"size(items) > {_LARGEST_SPELLED_OUT}"
 _BANDS = 16
 _HASHES_PER_BAND = 3
+# Few enough for a task to sort them without spilling.
+_PARTS_PER_TASK = 1_000_000
 
 
 def lookalikes(owners: DataFrame, partners: int) -> DataFrame:
@@ -39,112 +43,196 @@ def lookalikes(owners: DataFrame, partners: int) -> DataFrame:
     distinct = (
         top_per_group(listed, ["items"], ["owner"], partners + 1)
         .groupBy("items")
-        .agg(F.expr("min(owner) AS set_id"), F.expr("collect_list(owner) AS members"))
+        .agg(F.expr("min(owner) AS set_id"), F.expr("sort_array(collect_list(owner)) AS members"))
     )
-    table = WorkTable(distinct, sets="count(*)")
-    pairs = materialize(_candidates(table, partners))
-    sets = materialize(_with_item_codes(table.rows))
-    served = materialize(_with_offers(sets, sets, pairs, partners + 1))
-
-    may_match_large = f"2 * size(items) > {_LARGEST_SPELLED_OUT}"
-    may_miss = F.expr(f"{may_match_large} AND size(offers) <= {partners}")
-    short = served.where(may_miss).drop("offers")
-    missed = _pairs_with_large_sets(sets.where(may_match_large), short)
-    all_pairs = materialize(pairs.join(short, "set_id", "left_semi").union(missed).distinct())
-    completed = served.where(~may_miss).unionByName(_with_offers(short, sets, all_pairs, partners + 1))
-    offers = materialize(table.rows.join(completed.select("set_id", "offers"), "set_id").select("items", "offers"))
+    table = WorkTable(
+        distinct,
+        small=f"count_if(NOT {_IS_LARGE})",
+        large=f"count_if({_IS_LARGE})",
+        subsets=f"coalesce(sum(IF({_IS_LARGE}, 0, shiftleft(1, size(items)))), 0)",
+    )
+    sets = materialize(_with_item_codes(table.rows.selectExpr("set_id", "size(members) AS owners", "items")))
+    copies = materialize(table.rows.where("size(members) > 1").selectExpr("set_id AS other_id", "members"))
+
+    pairs = materialize(_small_pairs(table, sets, partners).unionByName(_near_copies(table, sets, partners)))
+    own = table.rows.selectExpr("set_id", "explode(members) AS partner", "1D AS jaccard")
+    served = materialize(_best_offers(own.unionByName(_offered(pairs, copies)), partners + 1))
+
+    is_short = F.expr(f"size(offers) <= {partners}")
+    short = materialize(served.where(is_short))
+    missed = _offered(materialize(_pairs_with_large_sets(sets, short)), copies)
+    known = short.selectExpr("set_id", "inline(offers)").drop("rank")
+    completed = served.where(~is_short).unionByName(_best_offers(known.unionByName(missed).distinct(), partners + 1))
 
+    members = completed.selectExpr("explode(filter(offers, offer -> offer.jaccard = 1).partner) AS owner", "offers")
     others = f"slice(filter(offers, offer -> offer.partner <> owner), 1, {partners})"
-    return lookup_join(listed, offers, ["items"]).selectExpr("owner", f"inline({others})").drop("rank")
+    paired = members.selectExpr("owner", f"inline({others})").drop("rank")
+    return paired.unionByName(_further_owners(listed, table.rows, partners))
 
 
 def _with_item_codes(sets: DataFrame) -> DataFrame:
-    """Replace the ``items`` by integers, which are far cheaper to send along with pairs and to compare."""
-    held = sets.selectExpr("set_id", "explode(items) AS item")
+    """Replace the ``items`` by integers, which are far cheaper to shuffle and to compare."""
+    rest = sets.drop("items").columns
+    held = sets.selectExpr(*rest, "explode(items) AS item")
     codes = with_compact_code(held.select("item").distinct(), ["item"], "code")
-    coded = lookup_join(held, codes, ["item"]).groupBy("set_id").agg(F.expr("sort_array(collect_list(code)) AS items"))
-    return sets.drop("items").join(coded, "set_id")
+    return lookup_join(held, codes, ["item"]).groupBy(*rest).agg(F.expr("sort_array(collect_list(code)) AS items"))
 
 
-def _parts(sets: DataFrame) -> DataFrame:
-    """The hash of every ``part`` of each set, and the number of items ``shared`` by all sets that have it.
-
-    A small set's parts are all its subsets of at least half its size; a large set's are MinHash
-    bands, for which that number is unknown.
-    """
-    small = _LARGEST_SPELLED_OUT
-    sized = spread(sets, "set_id").selectExpr(
-        "set_id", "size(items) AS size", "transform(items, x -> xxhash64(x)) AS hashes"
+def _beginnings(sets: DataFrame) -> DataFrame:
+    """Each set once per ``first`` and ``second`` item of a subset of at least half its size; a lone item is both."""
+    return (
+        sets.selectExpr("*", "posexplode(items) AS (i, first)")
+        .selectExpr("*", "posexplode(items) AS (j, second)")
+        .where("i <= j AND 2 * IF(i = j, 1, size(items) - j + 1) >= size(items)")
+        .drop("i", "j")
     )
-    subset_hash = " ^ ".join(f"IF(getbit(subset, {bit}) = 1, get(hashes, {bit}), 0)" for bit in range(small))
-    subsets = (
-        sized.where(f"size <= {small}")
-        .selectExpr("*", "explode(sequence(1, shiftleft(1, size) - 1)) AS subset")
-        .where("2 * bit_count(subset) >= size")
-        .selectExpr("size", "bit_count(subset) AS shared", f"{subset_hash} AS part", "set_id")
+
+
+def _subsets(beginnings: DataFrame) -> DataFrame:
+    """The hash of every such subset that begins so, as ``part``, and its number of items."""
+    chosen = (f"IF(getbit(rest, {n}) = 1, get(items, begun + {n}), NULL)" for n in range(_LARGEST_SPELLED_OUT - 2))
+    return (
+        beginnings.selectExpr("*", "size(items) AS size", "int(array_position(items, second)) AS begun")
+        .selectExpr("*", "explode(sequence(0, IF(first = second, 0, shiftleft(1, size - begun) - 1))) AS rest")
+        .selectExpr("*", "IF(first = second, 1, 2) + bit_count(rest) AS part_size")
+        .where("2 * part_size >= size")
+        .selectExpr(*beginnings.columns, "size", "part_size", f"xxhash64(first, second, {', '.join(chosen)}) AS part")
     )
-    minima = (f"array_min(transform(hashes, x -> xxhash64(band, {row}, x)))" for row in range(_HASHES_PER_BAND))
-    bands = (
-        sized.where(f"size > {small}")
-        .selectExpr("*", f"explode(sequence(1, {_BANDS})) AS band")
-        .selectExpr("size", "int(NULL) AS shared", f"xxhash64({', '.join(minima)}) AS part", "set_id")
+
+
+def _hot_keys(holders: DataFrame, keys: list[str], set_count: int) -> HotKeys:
+    """A set holds a key once, so few sets need not be searched for hot ones."""
+    return HotKeys() if set_count < hot_key_rows(holders) else find_hot_keys(holders, keys)
+
+
+def _dealt(holders: DataFrame, keys: list[str], hot: HotKeys, part_count: int) -> DataFrame:
+    """Bring the holders of each key that is not hot into one task."""
+    tasks = max(shuffle_partitions(holders), part_count // _PARTS_PER_TASK)
+    return (holders.where(~hot.contain(keys)) if hot else holders).repartition(tasks, *keys)
+
+
+def _with_remembered(parts: DataFrame, keys: list[str], remembered: int) -> DataFrame:
+    """Describe the smallest sets of each part in ``other``, which is null for the rest.
+
+    Beside the id, the size and any items it tells how many owners, of smaller sets still, are ``ahead``.
+    """
+    same_part = Window.partitionBy(*keys)
+    smaller = same_part.orderBy("size").rangeBetween(Window.unboundedPreceding, -1)
+    items = ", items AS other_items" if "items" in parts.columns else ""
+    other = F.expr(f"struct(set_id AS other_id, size AS other_size, ahead{items})")
+    return (
+        parts.withColumn("rank", F.row_number().over(same_part.orderBy("size", "set_id")))
+        .withColumn("ahead", F.coalesce(F.sum("owners").over(smaller), F.lit(0)))
+        .withColumn("other", F.when(F.expr(f"rank <= {remembered} AND ahead < {remembered}"), other))
     )
-    return subsets.unionByName(bands)
 
 
-def _meetings(parts: DataFrame, remembered: int, hot: HotKeys) -> DataFrame:
-    """Pair each holder of a part with the ``other_id`` and ``other_size`` of the part's smallest sets.
+def _meetings_in_task(parts: DataFrame, keys: list[str], remembered: int) -> DataFrame:
+    """Pair each holder of a part with the sets that the part remembers, where they all lie in one task already."""
+    holders = Window.partitionBy(*keys).orderBy("size", "set_id")
+    others = F.collect_list("other").over(holders.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    met = _with_remembered(parts, keys, remembered).withColumn("others", others)
+    return met.selectExpr(*parts.columns, "inline(others)")
+
+
+def _meetings(parts: DataFrame, remembered: int, set_count: int, part_count: int) -> DataFrame:
+    """Pair each holder of a part with the sets that the part remembers, wherever they lie.
 
     An ordinary part is shuffled once and paired in one task. A hot part's smallest sets are sent to its holders.
     """
-    holders = Window.partitionBy("part").orderBy("size", "set_id")
-    other = F.expr(f"IF(rank <= {remembered}, struct(set_id AS other_id, size AS other_size), NULL)")
-    others = F.collect_list(other).over(holders.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    ordinary = parts.where(~hot.contain(["part"])) if hot else parts
-    ordinary = ordinary.repartition(shuffle_partitions(parts), "part").withColumn("rank", F.row_number().over(holders))
-    met = ordinary.withColumn("others", others).selectExpr(*parts.columns, "inline(others)")
+    hot = _hot_keys(parts, ["part"], set_count)
+    met = _meetings_in_task(_dealt(parts, ["part"], hot, part_count), ["part"], remembered)
     if not hot:
         return met
     crowded = parts.where(hot.contain(["part"]))
-    smallest = top_per_group(crowded, ["part"], ["size", "set_id"], remembered).selectExpr(
-        "part", "set_id AS other_id", "size AS other_size"
-    )
-    return met.unionByName(crowded.join(F.broadcast(smallest), "part"))
+    smallest = top_per_group(crowded, ["part"], ["size", "set_id"], remembered)
+    others = _with_remembered(smallest, ["part"], remembered).where("other IS NOT NULL").select("part", "other.*")
+    return met.unionByName(crowded.join(F.broadcast(others), "part"))
 
 
-def _candidates(table: WorkTable, partners: int) -> DataFrame:
-    """Distinct pairs of a small set with its ``partners`` best candidates, and of a large set with all of its own.
+def _best_pairs(pairs: DataFrame, partners: int) -> DataFrame:
+    """The best of each set's distinct pairs: one for every partner that its own ``owners`` cannot be to each other.
 
     A set's id is its lowest owner, so the best owners are always among those of the best sets.
     """
-    parts = _parts(table.rows)
-    hot = HotKeys() if table.measured["sets"] < hot_key_rows(parts) else find_hot_keys(parts, ["part"])
+    best = top_per_group(pairs, ["set_id"], [F.desc("jaccard"), "other_id"], partners)
+    return best.where(f"rank + owners - 1 <= {partners}").select("set_id", "other_id", "jaccard")
+
+
+def _small_pairs(table: WorkTable, sets: DataFrame, partners: int) -> DataFrame:
+    """Each small set paired with the small sets that are most similar to it.
+
+    A beginning that is too common for one task is spelled out in many, and its parts are shuffled.
+    """
+    keys, set_count, part_count = ["first", "second"], table.measured["small"], table.measured["subsets"]
+    beginnings = _beginnings(sets.where(f"NOT {_IS_LARGE}"))
+    hot = _hot_keys(beginnings, keys, set_count)
+    met = _meetings_in_task(_subsets(_dealt(beginnings, keys, hot, part_count)), ["part", *keys], partners + 1)
+    if hot:
+        crowded = _subsets(spread(beginnings.where(hot.contain(keys)), "set_id"))
+        met = met.unionByName(_meetings(crowded, partners + 1, set_count, part_count))
     # Beyond this size, sharing just that part no longer makes a partner similar.
-    largest = "coalesce(3 * shared - size, 2 * size)"
-    met = _meetings(parts, partners + 1, hot).where(f"other_size <= {largest} AND other_id <> set_id")
-    met = spread(met.selectExpr("set_id", "shared / (size + other_size - shared) AS jaccard", "other_id"), "set_id")
-    rated = met.groupBy("set_id", "other_id").agg(F.expr("max(jaccard) AS jaccard"))
-    rank = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("jaccard"), "other_id"))
-    return rated.withColumn("rank", rank).where(f"rank <= {partners} OR jaccard IS NULL").select("set_id", "other_id")
+    similar = met.where("other_size <= 3 * part_size - size AND other_id <> set_id")
+    # The owners ahead are all more similar than the other set's, and include a smaller set's own.
+    needed = similar.where(f"ahead + IF(size < other_size, 0, owners) <= {partners}")
+    rated = needed.where("size(array_intersect(items, other_items)) = part_size").selectExpr(
+        "set_id", "owners", "other_id", "part_size / (size + other_size - part_size) AS jaccard"
+    )
+    return _best_pairs(rated, partners)
+
+
+def _near_copies(table: WorkTable, sets: DataFrame, partners: int) -> DataFrame:
+    """Each large set paired with the most similar of those it meets in its MinHash bands."""
+    hashed = table.rows.where(_IS_LARGE).selectExpr("set_id", "transform(items, x -> xxhash64(x)) AS hashes")
+    minima = (f"array_min(transform(hashes, x -> xxhash64(band, {row}, x)))" for row in range(_HASHES_PER_BAND))
+    # A band's smallest sets need not be similar ones, so each counts as one owner and its copies displace nobody.
+    bands = (
+        spread(hashed, "set_id")
+        .selectExpr("*", f"explode(sequence(1, {_BANDS})) AS band")
+        .selectExpr("set_id", "1 AS owners", "size(hashes) AS size", f"xxhash64({', '.join(minima)}) AS part")
+    )
+    met = _meetings(bands, partners + 1, table.measured["large"], _BANDS * table.measured["large"])
+    in_reach = met.where("other_size <= 2 * size AND other_id <> set_id")
+    candidates = materialize(in_reach.select("set_id", "other_id").distinct())
+    large = sets.where(_IS_LARGE)
+    compared = lookup_join(candidates, large.selectExpr("set_id AS other_id", "items AS other_items"), ["other_id"])
+    return _best_pairs(similar_only(compared.join(large, "set_id"), _HALF), partners)
 
 
 def _pairs_with_large_sets(sets: DataFrame, short: DataFrame) -> DataFrame:
     """All similar pairs of a set that is ``short`` of partners and another, where either is large."""
-    ordered = materialize(rarest_first(sets))
-    needy = ordered.join(short, "set_id", "left_semi")
-    is_large = f"size(items) > {_LARGEST_SPELLED_OUT}"
-    upward = similar_sets(needy, ordered.where(is_large), _HALF).select("set_id", "other_id")
-    downward = similar_sets(ordered, needy.where(is_large), _HALF).select("other_id", "set_id")
-    return upward.union(downward)
-
-
-def _with_offers(seekers: DataFrame, sets: DataFrame, pairs: DataFrame, count: int) -> DataFrame:
-    """Give each of ``seekers`` its ``count`` most similar owners by the distinct ``pairs``; its own come first."""
-    candidates = spread(pairs.union(seekers.select("set_id", "set_id")), "set_id")
-    others = sets.selectExpr("set_id AS other_id", "items AS other_items", "members AS other_members")
-    compared = lookup_join(candidates, others, ["other_id"], skewed_like=pairs)
-    compared = compared.join(seekers.select("set_id", "items"), "set_id")
-    offered = similar_only(compared, _HALF).selectExpr("set_id", "jaccard", "explode(other_members) AS partner")
+    in_reach = rarest_first(sets.where(f"2 * size(items) > {_LARGEST_SPELLED_OUT}"))
+    table = WorkTable(
+        in_reach.join(short.selectExpr("set_id", "true AS is_short"), "set_id", "left"),
+        least_served=f"min(IF({_IS_LARGE} AND is_short IS NULL, size(items), NULL))",
+    )
+    needy, large = table.rows.where("is_short"), table.rows.where(_IS_LARGE)
+
+    def similar(smaller: DataFrame, larger: DataFrame, larger_from: int) -> DataFrame:
+        return similar_sets(smaller, larger, _HALF, larger_from=larger_from).select("set_id", "other_id", "jaccard")
+
+    # Two sets that are both short are compared once, and the pair serves them both.
+    found = materialize(similar(table.rows, large.where("is_short"), _LARGEST_SPELLED_OUT + 1))
+    pairs = found.join(needy, "set_id", "left_semi").unionByName(found.toDF("other_id", "set_id", "jaccard"))
+    if least_served := table.measured["least_served"]:
+        pairs = pairs.unionByName(similar(needy, large.where("is_short IS NULL"), least_served))
+    return pairs
+
+
+def _offered(pairs: DataFrame, copies: DataFrame) -> DataFrame:
+    """Replace each ``other_id`` by its members, as ``partner``. A set without ``copies`` has its id as sole member."""
+    named = lookup_join(pairs, copies, ["other_id"], "left")
+    return named.selectExpr("set_id", "explode(coalesce(members, array(other_id))) AS partner", "jaccard")
+
+
+def _best_offers(offered: DataFrame, count: int) -> DataFrame:
+    """Each set's ``count`` most similar owners, as ``offers``; its own members come first."""
     best = top_per_group(offered, ["set_id"], [F.desc("jaccard"), "partner"], count)
-    offers = best.groupBy("set_id").agg(F.expr("sort_array(collect_list(struct(rank, partner, jaccard))) AS offers"))
-    return seekers.join(offers, "set_id")
+    return best.groupBy("set_id").agg(F.expr("sort_array(collect_list(struct(rank, partner, jaccard))) AS offers"))
+
+
+def _further_owners(owners: DataFrame, sets: DataFrame, partners: int) -> DataFrame:
+    """Pair the owners who come after their set's ``members`` with the first of those, whose set is the same."""
+    full = materialize(sets.where(f"size(members) > {partners}").select("items", "members"))
+    further = lookup_join(owners, full, ["items"]).where("owner > array_max(members)")
+    return further.selectExpr("owner", f"explode(slice(members, 1, {partners})) AS partner", "1D AS jaccard")

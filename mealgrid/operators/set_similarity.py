@@ -47,12 +47,15 @@ def _signatures(sets: DataFrame, widths: str, least_shared: str) -> DataFrame:
     return signed.select("set_id", "items", "signature")
 
 
-def similar_sets(smaller: DataFrame, larger: DataFrame, threshold: Fraction) -> DataFrame:
+def similar_sets(smaller: DataFrame, larger: DataFrame, threshold: Fraction, *, larger_from: int = 0) -> DataFrame:
     """All similar pairs of a ``set_id`` from ``smaller`` and an ``other_id`` from ``larger`` that is not smaller.
 
     Both inputs come from one call of :func:`rarest_first`. Similar sets must share so many items
     that their rarest common ones stand near the front of both, so sets meet only where a few of
     their leading items coincide. Items that nearly every set holds stand last and cause no work.
+
+    ``larger_from`` is a size that every set of ``larger`` reaches. A set below it must share more
+    of its items to be similar, and so needs fewer signatures.
     """
 
     def width(size: str) -> str:
@@ -61,7 +64,8 @@ def similar_sets(smaller: DataFrame, larger: DataFrame, threshold: Fraction) ->
     size = "size(items)"
     smallest_partner = _at_least(threshold, size)
     partner_widths = f"array_distinct(transform(sequence({smallest_partner}, {size}), n -> {width('n')}))"
-    index = _signatures(smaller, f"array({width(size)})", _at_least(2 * threshold / (1 + threshold), size))
+    least_shared = _at_least(threshold / (1 + threshold), f"({size} + greatest({size}, {larger_from}))")
+    index = _signatures(smaller, f"array({width(size)})", least_shared)
     probes = _signatures(larger, partner_widths, smallest_partner).toDF("other_id", "other_items", "signature")
     candidates = tiled_join(index, probes, "signature").where(
         f"""size(items) >= {_at_least(threshold, "size(other_items)")}

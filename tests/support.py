@@ -82,6 +82,23 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run a DataFrame and count the rows that its shuffles write."""
+    frame.collect()
+    steps, rows = [frame._jdf.queryExecution().executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        name, children = step.nodeName(), step.children()
+        steps += [children.apply(n) for n in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif name.endswith("QueryStage"):
+            steps.append(step.plan())
+        elif name == "Exchange":
+            rows += step.metrics().apply("shuffleRecordsWritten").value()
+    return rows
+
+
 def _is_same(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-12) or (math.isnan(actual) and math.isnan(expected))

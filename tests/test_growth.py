@@ -28,6 +28,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     settings,
+    shuffled_rows,
     tuples,
     write_file,
     write_tables,
@@ -181,3 +182,45 @@ def test_sets_that_crowd_a_short_item_list_keep_only_their_best_candidates(spark
     with settings(spark, route):
         assert_same_rows(lookalikes(spark.createDataFrame(rows, "owner long, items array<string>"), 5), expected)
     assert max(table.count() for table in work_tables) <= 5 * len(sets)
+
+
+def most_similar_owners(sets: list[set]) -> list[tuple]:
+    found = []
+    for owner, own in enumerate(sets):
+        rated = sorted((-len(own & other) / len(own | other), n) for n, other in enumerate(sets) if n != owner)
+        found += [(owner, partner, -negated) for negated, partner in rated[:5] if negated <= -0.5]
+    return found
+
+
+def lookalikes_of(spark, sets: list[set]):
+    rows = [(owner, sorted(f"tag{item}" for item in own)) for owner, own in enumerate(sets)]
+    return lookalikes(spark.createDataFrame(rows, "owner long, items array<string>"), 5)
+
+
+def test_lookalikes_are_found_without_shuffling_the_subsets(spark, monkeypatch):
+    draw = Random(1)
+    distinct = [set(draw.sample(range(22), draw.randint(8, 10))) for _ in range(300)]
+    sets = [own for own in distinct for _ in range(draw.choice([1, 1, 1, 2, 5, 8]))]
+    draw.shuffle(sets)
+    shuffled, write = [], scratch.write_and_measure
+
+    def count_and_write(frame, path, **measures):
+        shuffled.append(shuffled_rows(frame))
+        return write(frame, path, **measures)
+
+    monkeypatch.setattr(scratch, "write_and_measure", count_and_write)
+    found = lookalikes_of(spark, sets)
+    shuffled.append(shuffled_rows(found))
+    assert_same_rows(found, most_similar_owners(sets))
+    # On average these sets have 350 subsets of at least half their size.
+    assert len(distinct) < sum(shuffled) < 100 * len(distinct)
+
+
+@pytest.mark.parametrize("route", [{}, AS_IF_HUGE], ids=["small", "huge"])
+def test_sets_of_half_the_size_find_large_ones_with_or_without_partners_of_their_own(spark, route):
+    sets = []
+    for start, (size, owners) in enumerate([(11, 1), (12, 2), (20, 1), (14, 8), (15, 6), (22, 7)]):
+        items = range(100 * start, 100 * start + size)
+        sets += [set(items[size // 2 :]), *[set(items)] * owners]
+    with settings(spark, route):
+        assert_same_rows(lookalikes_of(spark, sets), most_similar_owners(sets))
