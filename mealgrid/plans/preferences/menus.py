best_recipe_match: shuffle a recipe once per tag, not per tag pair

Symptom: Ten times the recipes and answers took 29 times the CPU and 81 times the shuffle.
Evidence: Once the wished-for combinations outgrew a broadcast, 4.8 million recipe and tag pair rows were shuffled with their whole text tag lists (631 MB), and joining them took 69 of 149 CPU seconds.
Fix: Number the tags and start each combination with its rarest, so that one join on that tag brings all its continuations and the combinations are grown and reduced within the task; hot tags are salted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1247 -> 569 s, shuffle 2.38 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.27 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 279 -> 151 MB; at 6 GB of input CPU 6798 -> 1367 s, shuffle 11.27 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.57 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 646 -> 369 MB; with hot keys, at 1 GB of input CPU 985 -> 454 s, shuffle 1.87 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.26 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 195 -> 134 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mealgrid.operators.coverage import greedy_cover
 from mealgrid.operators.ranking import first_per_group, with_order_code
 from mealgrid.operators.sizing import spread
-from mealgrid.operators.skew import lookup_join
+from mealgrid.operators.skew import find_hot_keys, lookup_join, salted_join
 from mealgrid.plans.reports.recipe_suggestion import with_suggestion
 from mealgrid.sources.scratch import materialize
 from mealgrid.sources.tables import Tables
@@ -24,45 +24,76 @@ def recommend_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggested.select("customer_id", "tag", "suggested_recipe")
 
 
+def _slots(name: str, longest: int) -> list[str]:
+    """The columns that hold a wish or a part of one: its tag numbers, rarest first, and then zeros."""
+    return [f"{name}_{slot}" for slot in range(longest)]
+
+
+def _tag_numbers(recipes: DataFrame, recipe_tags: DataFrame) -> DataFrame:
+    """Each offered ``tag`` that some recipe carries, with a ``number`` from 1 for the commonest."""
+    uses = recipes.selectExpr("explode(items) AS tag").groupBy("tag").count()
+    offered = uses.join(offered_tags(recipe_tags), "tag", "left_semi")
+    # The list of offered tags is fixed, so one row can hold it.
+    in_order = offered.agg(F.expr("sort_array(collect_list(struct(count, tag)), false).tag AS tags"))
+    return in_order.selectExpr("posexplode(tags) AS (position, tag)").selectExpr("tag", "position + 1 AS number")
+
+
+def _numbered(frame: DataFrame, tags: str, numbers: DataFrame) -> DataFrame:
+    """Replace the list ``tags`` by the numbers of those that have one, rarest first. The other columns are the key."""
+    listed = lookup_join(frame.withColumn("tag", F.explode(tags)).drop(tags), numbers, ["tag"], "left")
+    return listed.groupBy(*frame.drop(tags).columns).agg(F.expr(f"sort_array(collect_list(number), false) AS {tags}"))
+
+
 def _with_parts(wishes: DataFrame, longest: int) -> DataFrame:
-    """Repeat each ``wish`` for every non-empty ``part`` of its tags."""
-    choices = (
-        f"IF(size(wish) > {max(slots)}, array({', '.join(f'get(wish, {slot})' for slot in slots)}), NULL)"
+    """Repeat each wish for every non-empty part of its tags; ``matched`` is the size of the part."""
+    choices = [
+        ", ".join([*tags, *["0"] * (longest - size), str(size), f"{tags[-1]} > 0"])
         for size in range(1, longest + 1)
-        for slots in itertools.combinations(range(longest), size)
-    )
-    return wishes.selectExpr("wish", f"explode(array({', '.join(choices)})) AS part").where("part IS NOT NULL")
+        for tags in itertools.combinations(_slots("wish", longest), size)
+    ]
+    columns = ", ".join([*_slots("part", longest), "matched", "is_filled"])
+    parts = wishes.selectExpr("*", f"stack({len(choices)}, {', '.join(choices)}) AS ({columns})")
+    return parts.where("is_filled").drop("is_filled")
+
+
+def _sequels(wanted: DataFrame, longest: int) -> DataFrame:
+    """For each first tag, a map from a tag to those that follow it in the wanted parts that begin so."""
+    parts = wanted.select("part_0", F.array_remove(F.array(*_slots("part", longest)), 0).alias("tags"))
+    by_tag = parts.where("size(tags) > 1").groupBy("part_0", F.expr("element_at(tags, -2) AS tag"))
+    following = by_tag.agg(F.expr("collect_set(element_at(tags, -1)) AS next_tags"))
+    return following.groupBy("part_0").agg(F.expr("map_from_entries(collect_list(struct(tag, next_tags))) AS sequels"))
 
 
 def _carried_parts(wanted: DataFrame, recipes: DataFrame, longest: int) -> DataFrame:
-    """Each wanted ``part`` with the ``code`` of every recipe that carries all of it.
+    """Each wanted part with the ``code`` of every recipe that carries all of it.
 
-    A part is grown only by the tags that follow it in some wanted part, so no other combination is ever formed.
+    A part is grown only by the tags that follow in some wanted part. One join on the first tag serves all
+    steps, so a recipe is shuffled once per tag and not once per combination. Parts begin with their rarest
+    tag, which leaves the tags of very many recipes with the least to grow.
     """
-    by_start = wanted.groupBy(F.expr("slice(part, 1, size(part) - 1) AS start"))
-    sequels = materialize(by_start.agg(F.expr("collect_list(element_at(part, -1))")).toDF("part", "next_tags"))
-    wished_tags = sequels.where("size(part) = 0").select("next_tags").scalar()
-    narrowed = spread(recipes.select("code", F.array_intersect(wished_tags, "items").alias("items")), "code")
-    levels = [narrowed.withColumn("part", F.expr("explode(transform(items, tag -> array(tag)))"))]
-    while len(levels) < longest:
-        grown = lookup_join(levels[-1], sequels, ["part"])
-        grown = grown.withColumn("tag", F.explode(F.array_intersect("next_tags", "items")))
-        levels.append(grown.selectExpr("code", "items", "array_append(part, tag) AS part"))
-    return reduce(DataFrame.unionByName, levels).drop("items")
+    begun = spread(recipes, "code").selectExpr("code", "items", "posexplode(items) AS (position, part_0)")
+    begun = begun.selectExpr("code", "part_0", "slice(items, position + 2, size(items)) AS later_tags")
+    # Shuffling brings the carriers of a part together. After a broadcast, every task would report every part.
+    sequels = _sequels(wanted, longest).hint("shuffle_hash")
+    hot = find_hot_keys(recipes.selectExpr("explode(items) AS part_0"), ["part_0"])
+    grown = salted_join(begun, sequels, ["part_0"], "left", hot)
+    for last, slot in itertools.pairwise(_slots("part", longest)):
+        carried = f"array_intersect(try_element_at(sequels, {last}), later_tags)"
+        grown = grown.selectExpr("*", f"explode(array_append(coalesce({carried}, array()), 0)) AS {slot}")
+    return grown.drop("sequels", "later_tags")
 
 
 def _best_carriers(wishes: DataFrame, recipes: DataFrame, longest: int) -> DataFrame:
-    """For each distinct ``wish``, the lowest recipe ``code`` among those that carry most of it.
+    """For each distinct wish, the lowest recipe ``code`` among those that carry most of it.
 
     Wishes and recipes never meet directly. Each recipe lists the wished-for tag combinations that it
     carries, each combination keeps its first recipe, and each wish looks up its own few combinations.
     """
-    parts = _with_parts(wishes, longest)
-    wanted = materialize(parts.select("part").distinct())
-    first_carriers = _carried_parts(wanted, recipes, longest).groupBy("part").agg(F.expr("min(code) AS code"))
-    met = lookup_join(parts, first_carriers, ["part"], bounded_by=wanted)
-    scored = met.selectExpr("wish", "code", "size(part) AS matched")
-    return first_per_group(scored, ["wish"], [F.desc("matched"), "code"])
+    parts, part = _with_parts(wishes, longest), _slots("part", longest)
+    wanted = materialize(parts.select(*part).distinct())
+    first_carriers = _carried_parts(wanted, recipes, longest).groupBy(*part).agg(F.expr("min(code) AS code"))
+    met = lookup_join(parts, first_carriers, part, bounded_by=wanted)
+    return first_per_group(met.drop(*part), wishes.columns, [F.desc("matched"), "code"])
 
 
 def best_recipe_match(spark: SparkSession, data_dir: str, *, preferences: int = 3) -> DataFrame:
@@ -72,15 +103,23 @@ def best_recipe_match(spark: SparkSession, data_dir: str, *, preferences: int =
     """
     tables = Tables(spark, data_dir)
     tag_sets = customer_tag_sets(tables["customer_survey"], tables["recipe_tags"])
-    customers = materialize(tag_sets.selectExpr("customer_id", f"slice(tags, 1, {preferences}) AS wish"))
+    leading = tag_sets.selectExpr("customer_id", f"slice(tags, 1, {preferences}) AS wish")
     recipes = with_order_code(
         recipe_tag_sets(tables["recipe"]).withColumnRenamed("tags", "items"),
         [F.asc_nulls_last("recipe_name"), "recipe_id"],
         "code",
     )
-    best = _best_carriers(customers.select("wish").distinct(), recipes, preferences).join(recipes.drop("items"), "code")
-    return lookup_join(customers, best, ["wish"], "left", bounded_by=customers).selectExpr(
-        "customer_id", "size(wish) AS preferences", "recipe_id", "recipe_name", "coalesce(matched, 0) AS matched"
+    numbers, wish = materialize(_tag_numbers(recipes, tables["recipe_tags"])), _slots("wish", preferences)
+    customers = materialize(
+        _numbered(leading.withColumn("preferences", F.size("wish")), "wish", numbers)
+        .withColumns({slot: F.zeroifnull(F.get("wish", position)) for position, slot in enumerate(wish)})
+        .drop("wish")
+    )
+    wishes = materialize(customers.select(*wish).distinct())
+    carriers = materialize(_numbered(recipes.select("code", "items"), "items", numbers))
+    best = _best_carriers(wishes, carriers, preferences).join(recipes.drop("items"), "code")
+    return lookup_join(customers, best, wish, "left", bounded_by=customers).selectExpr(
+        "customer_id", "preferences", "recipe_id", "recipe_name", "coalesce(matched, 0) AS matched"
     )
 
 

@@ -111,6 +111,43 @@ def test_a_recipe_with_300_tags_forms_only_wished_for_combinations(spark, tmp_pa
         assert len(tuples(formed[0].where("code > 0"))) <= 300 + 4 * 500
 
 
+def test_a_recipe_is_shuffled_once_per_tag_and_not_per_pair_of_tags(spark, tmp_path):
+    draw, tags = Random(0), [f"tag{number}" for number in range(40)]
+    data_dir = write_tables(
+        tmp_path,
+        recipe_tags=enumerate(tags),
+        recipe=[(f"r{number}", f"name{number % 90}", [tags[0], *draw.sample(tags, 19)]) for number in range(500)],
+        customer_survey=[(customer, tag, True) for customer in range(500) for tag in draw.sample(range(40), 3)],
+    )
+    with settings(spark, AS_IF_HUGE):
+        matches = menus.best_recipe_match(spark, data_dir)
+        # The recipes hold 10,000 tags and 90,000 pairs of them; a wish has seven parts.
+        assert shuffled_rows(matches) < 4 * (10_000 + 7 * 500)
+        assert_matches_sql(matches, menus.best_recipe_match, data_dir)
+
+
+@pytest.mark.parametrize(("preferences", "size"), [(1, {}), (3, {}), (3, AS_IF_HUGE), (5, {})])
+def test_recipe_matches_with_nulls_repeated_ids_and_tags_on_no_recipe(spark, tmp_path, preferences, size):
+    draw, tags = Random(preferences), list("abcdefghijkl")
+    # No recipe carries "a" or "b", nobody can choose "z", and each id stands for two recipes that do not add up.
+    recipes = [(f"r{n // 2}", draw.choice(["x", "y", None]), draw.sample([*tags[2:], "z"], n % 7)) for n in range(30)]
+    wishes = [["a"], ["a", "b"], *(sorted(draw.sample(tags, 1 + n % 6)) for n in range(120))]
+    answers = [(customer, tags.index(tag), True) for customer, wish in enumerate(wishes) for tag in wish]
+    data_dir = write_tables(
+        tmp_path,
+        recipe_tags=enumerate([*tags, None, " "]),
+        recipe=[*recipes, ("untagged", "a", None), ("blank", "a", [None, ""])],
+        customer_survey=[*answers, *answers, (None, 3, True), (0, None, True), (0, 12, True), (0, 13, True)],
+    )
+    expected = []
+    for customer, wish in enumerate(wish[:preferences] for wish in wishes):
+        scored = ((-len({*wish} & {*carried}), name is None, name, key) for key, name, carried in recipes)
+        score, _, name, key = min(scored)
+        expected.append((customer, len(wish), *((key, name) if score else (None, None)), -score))
+    with settings(spark, size):
+        assert_same_rows(menus.best_recipe_match(spark, data_dir, preferences=preferences), expected)
+
+
 @pytest.fixture
 def work_tables(monkeypatch) -> list:
     """Readers of all the work tables that are written during a test."""
