source_column_profile: hold fewer and narrower values in each task

Symptom: On large tables the tasks that count values run out of memory and spill, both before and after the shuffle.
Evidence: A task kept every distinct value of its share under a key as wide as the whole table, so on the large input a task held 201 MB while scanning the event log and 168 MB after the shuffle.
Fix: Key the counts by column position and one field per type, and run the job in a copy of the session that gives a task at most 8 MB and adds shuffle partitions as the largest table grows; each table is still scanned once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1242 -> 1208 s, shuffle 2.79 -> 3.44 GB, spill 0.78 -> 0.00 GB, read 1.90 -> 1.91 GB, longest task 56 -> 13 s, peak JVM execution memory of a task 839 -> 403 MB; at 6 GB of input CPU 8985 -> 5469 s, shuffle 15.40 -> 23.65 GB, spill 10.01 -> 0.00 GB, read 12.19 -> 12.37 GB, longest task 120 -> 13 s, peak JVM execution memory of a task 1611 -> 772 MB; with hot keys, at 1 GB of input CPU 1563 -> 1043 s, shuffle 2.75 -> 3.36 GB, spill 0.74 -> 0.00 GB, read 1.88 -> 1.88 GB, longest task 66 -> 9 s, peak JVM execution memory of a task 839 -> 369 MB.

@@ -6,32 +6,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.functions.text import upper_trimmed
+from mealgrid.operators.sizing import estimated_bytes, shuffle_partitions
+from mealgrid.sources import scratch
 from mealgrid.sources.literals import small_table
 from mealgrid.sources.tables import REPORT_INPUTS, Tables
 
+# Counting keeps each distinct value in a hash table: about 100 bytes, for a value that is stored in a few.
+_BYTES_PER_TASK = 8 * 1024**2
+
+
+def _session_with_small_tasks(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose tasks read at most ``_BYTES_PER_TASK``, as far as the data can be divided."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+        session.conf.set(key, min(as_bytes(spark.conf.get(key)), _BYTES_PER_TASK))
+    return session
+
+
+def _cells(table: DataFrame) -> DataFrame:
+    """One row per cell, with its column's ``position``. Columns of one type share a field, to keep the rows narrow."""
+    kinds = [kind for _, kind in table.dtypes]
+    fields = {kind: f"value_{kinds.index(kind)}" for kind in kinds}
+    cells = (
+        ", ".join([str(position), *(f"column_{position}" if kind == own else "NULL" for kind in fields)])
+        for position, own in enumerate(kinds)
+    )
+    numbered = table.toDF(*(f"column_{position}" for position in range(len(kinds))))
+    return numbered.selectExpr(f"stack({len(kinds)}, {', '.join(cells)})").toDF("position", *fields.values())
+
 
 def _value_counts(table: DataFrame, table_name: str) -> DataFrame:
     """From one scan, the ``rows`` of each value of each column, whether it ``is_null``, and its ``cleaned`` text."""
-    columns = [f"column_{number}" for number in range(len(table.columns))]
-    texts = [column for column, (_, kind) in zip(columns, table.dtypes) if kind == "string"]
-    name = F.coalesce(*(F.when(F.grouping(column) == 0, name) for column, name in zip(columns, table.columns)))
-    by_value = table.toDF(*columns).groupingSets([[column] for column in columns], *columns)
-    return by_value.agg(name.alias("column_name"), F.expr("count(*) AS rows")).select(
+    cells = _cells(table)
+    texts = [field for field, kind in cells.dtypes if kind == "string"]
+    by_value = cells.groupBy(*cells.columns)
+    return by_value.agg(F.expr("count(*) AS rows")).select(
         F.lit(table_name).alias("table_name"),
-        "column_name",
+        F.get(F.lit(table.columns), "position").alias("column_name"),
         "rows",
-        F.expr(" AND ".join(f"{column} IS NULL" for column in columns)).alias("is_null"),
+        F.expr(" AND ".join(f"{field} IS NULL" for field in cells.drop("position").columns)).alias("is_null"),
         upper_trimmed(F.coalesce(*texts, F.lit(None).cast("string"))).alias("cleaned"),
     )
 
 
-def source_column_profile(spark: SparkSession, data_dir: str, *, tables: tuple[str, ...] = REPORT_INPUTS) -> DataFrame:
-    """Exact counts for every stored column: its rows, nulls, distinct values and the rows of its commonest value.
-
-    Text columns also get ``blank_rows``, which are empty once trimmed, and ``cleaned_values``, the
-    distinct values once trimmed and upper-cased. Fewer of those than of values means untidy spellings.
-    """
+def _profile(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> DataFrame:
+    """The profile, in a session of its own that is given more shuffle partitions as the tables grow."""
     stored = {name: spark.read.parquet(Tables(spark, data_dir).path(name)) for name in tables}
+    tasks = max(max(shuffle_partitions(table), estimated_bytes(table) // _BYTES_PER_TASK) for table in stored.values())
+    spark.conf.set("spark.sql.shuffle.partitions", tasks)
     columns = [(name, column, kind == "string") for name, table in stored.items() for column, kind in table.dtypes]
     names = ["table_name", "column_name"]
     by_spelling = (
@@ -53,3 +78,14 @@ def source_column_profile(spark: SparkSession, data_dir: str, *, tables: tuple[s
             F.expr("IF(any(is_text), count(cleaned), NULL) AS cleaned_values"),
         )
     )
+
+
+def source_column_profile(spark: SparkSession, data_dir: str, *, tables: tuple[str, ...] = REPORT_INPUTS) -> DataFrame:
+    """Exact counts for every stored column: its rows, nulls, distinct values and the rows of its commonest value.
+
+    Text columns also get ``blank_rows``, which are empty once trimmed, and ``cleaned_values``, the
+    distinct values once trimmed and upper-cased. Fewer of those than of values means untidy spellings.
+    """
+    folder = scratch.new_folder(spark, "profile").path
+    _profile(_session_with_small_tasks(spark), data_dir, tables).write.parquet(folder)
+    return spark.read.parquet(folder)
