activity_table_load: write loaded rows once instead of copying them

Symptom: A load read five times as many rows as the log holds, and wrote every row twice.
Evidence: All rows went to a work table that was then scanned in full twice, for the events and for the quarantine: 5.3 of the 13.3 million rows read on the large input.
Fix: Write the rows once inside the hidden draft, laid out by outcome and date, rename the loaded files into the events table, and copy only the rejects to the quarantine.
Effect: at 1 GB of input CPU 784 -> 763 s, shuffle 4.76 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 0.97 GB, longest task 24 -> 31 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2762 -> 2226 s, shuffle 29.07 -> 29.93 GB, spill 0.00 -> 0.00 GB, read 26.77 -> 5.82 GB, longest task 30 -> 34 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 812 -> 611 s, shuffle 4.60 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 0.96 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -35,12 +35,20 @@ def with_outcome(activity: DataFrame) -> DataFrame:
 
 
 def _write_load(activity: DataFrame, folder: str) -> None:
-    sorted_out = scratch.materialize(with_outcome(activity))
-    loaded = sorted_out.where("outcome = 'loaded'").drop("outcome")
-    # Rebalancing gives a small date one file and splits a large one over many tasks.
-    loaded.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(f"{folder}/events")
+    """Write all rows once, by outcome. The loaded files become ``events`` as they are; only the rejects are copied."""
+    spark = activity.sparkSession
+    by_outcome = files.OwnFolder(spark, folder, "_outcomes")
+    dated = with_outcome(activity).withColumn("event_date", F.expr("IF(outcome = 'loaded', event_date, NULL)"))
+    # Rebalancing gives a small date one file and splits a large one, or many rejects, over many tasks.
+    balanced = dated.hint("rebalance", "event_date")
+    sorted_out = scratch.materialize(balanced, into=by_outcome, by=["outcome", "event_date"])
     rejected = sorted_out.where("outcome <> 'loaded'").select(*activity.columns, "outcome")
     rejected.write.parquet(f"{folder}/quarantine")
+    if files.exists(spark, f"{by_outcome.path}/outcome=loaded"):
+        by_outcome.hand_over("outcome=loaded", f"{folder}/events")
+    # Appending no rows marks the table as complete, and creates it if nothing was loaded.
+    sorted_out.drop("outcome").limit(0).write.mode("append").partitionBy("event_date").parquet(f"{folder}/events")
+    by_outcome.remove()
 
 
 def _checksum(rows: DataFrame) -> tuple:

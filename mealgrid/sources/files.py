@@ -45,6 +45,12 @@ class OwnFolder:
         self._spark = spark
         self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
 
+    def hand_over(self, name: str, target: str) -> None:
+        """Rename a subfolder to ``target``, an unused path on the same file system."""
+        system, location = _resolve(self._spark, target)
+        if system.exists(location) or not system.rename(_resolve(self._spark, f"{self.path}/{name}")[1], location):
+            raise OSError(f"could not rename {self.path}/{name} to {target}")
+
     def remove(self) -> None:
         """Delete the folder with all that was written to it."""
         system, location = _resolve(self._spark, self.path)

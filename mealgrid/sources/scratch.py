@@ -5,7 +5,7 @@ and unlike a checkpoint it tells the optimizer its true size, which decides what
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -71,9 +71,16 @@ class WorkTable:
         self._folder.remove()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a DataFrame once, for several later readers."""
-    return WorkTable(frame).rows
+def materialize(frame: DataFrame, *, into: OwnFolder | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Compute a DataFrame once, for several later readers.
+
+    A caller that will keep some of the files has them written ``into`` a folder of its own, laid out
+    ``by`` the given columns, and removes that folder itself.
+    """
+    if into is None:
+        return WorkTable(frame).rows
+    frame.write.partitionBy(*by).parquet(into.path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(into.path)
 
 
 @contextmanager

@@ -15,6 +15,7 @@ from mealgrid.loads.publishing import publish_reports
 from mealgrid.loads.report_runs import report_runs_from_settings
 from mealgrid.loads.store import Store, StoredTable
 from mealgrid.plans.reports.daily_sessions import daily_session_report
+from mealgrid.sources import scratch
 from mealgrid.sources.literals import small_table
 from mealgrid.sources.tables import SchemaMismatch, Tables
 from tests.odd_tables import odd_rows
@@ -86,6 +87,46 @@ def test_an_activity_load_keeps_every_row_once_through_a_stop_and_a_rerun(spark,
     assert_same_rows([row[:6] for rows in stored for row in rows], select(odd_dir, "SELECT * FROM website_activity"))
 
 
+def test_loaded_rows_are_written_once_and_only_rejects_are_read_again(spark, odd_dir, tmp_path, monkeypatch):
+    written, plans, store = [], [], scratch.materialize
+
+    def store_and_note(*arguments, **options):
+        rows = store(*arguments, **options)
+        written.extend(Path(file).parts[-2:] for file in rows.inputFiles())
+        plans.append(physical_plan(rows.where("outcome <> 'loaded'")))
+        return rows
+
+    monkeypatch.setattr(scratch, "materialize", store_and_note)
+    activity_table_load(spark, odd_dir, str(tmp_path))
+    events = {file.parts[-2:] for file in (tmp_path / "activity" / "events").rglob("*.parquet")}
+    assert events and events < set(written)
+    assert "PartitionFilters: [isnotnull(outcome" in plans[0]
+
+
+@pytest.mark.parametrize("kept", [slice(0), slice(1), slice(2, None), slice(None)], ids=["none", "good", "bad", "all"])
+def test_an_activity_load_always_leaves_both_tables_with_their_own_columns(spark, tmp_path, kept):
+    # The sessions and payloads are made up.
+    at, view = datetime(2025, 3, 9, 2, 30), '{"event":"view_recipe","page":"recipe","recipe_id":"*r1*"}'
+    rows = [
+        (1, "s", None, at, view, at, "loaded"),
+        (1, "s", None, at, view, at, "repeated"),
+        (1, "s", 7, at, None, datetime(2025, 1, 1), "bad_payload"),
+        (2, None, 7, at, view, at, "no_session"),
+        (3, None, None, None, "", at, "no_timestamp"),
+    ][kept]
+    data_dir, stored = write_tables(tmp_path, website_activity=[row[:-1] for row in rows]), tmp_path / "activity"
+    assert_matches_sql(activity_table_load(spark, data_dir, str(tmp_path)), activity_table_load, data_dir)
+    assert {table.name: (table / "_SUCCESS").exists() for table in stored.iterdir()} == {
+        "events": True,
+        "quarantine": True,
+    }
+    assert_same_rows(spark.read.parquet(str(stored / "quarantine")), [row for row in rows if row[-1] != "loaded"])
+    loaded = [(*row[:-1], "view_recipe", "recipe", "r1", at.date()) for row in rows if row[-1] == "loaded"]
+    assert len(list((stored / "events").rglob("*.parquet"))) == len(loaded)
+    if loaded:
+        assert_same_rows(spark.read.parquet(str(stored / "events")), loaded)
+
+
 def test_a_log_that_has_changed_since_its_load_is_refused(spark, tmp_path):
     first, second = ((n, "s", 1, datetime(2025, 1, 1), "{}", datetime(2025, 1, 1)) for n in (1, 2))
     activity_table_load(spark, write_tables(tmp_path, website_activity=[first]), str(tmp_path / "output"))
